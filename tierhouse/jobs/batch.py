@@ -10,18 +10,18 @@ import math
 import threading
 import time
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from enum import IntEnum
+from functools import partial
 from graphlib import TopologicalSorter
 from typing import Protocol
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.periods import Grain
+from tierhouse.session import run_together
 from tierhouse.sources.feeds import MissingDelivery
 from tierhouse.sources.files import Journal
 from tierhouse.sources.warehouse import Warehouse
@@ -156,13 +156,9 @@ def _run_period(batch: Batch, warehouse: Warehouse, progress: Progress) -> dict[
     def is_ready(name: str) -> bool:
         return name not in outcomes and all(outcomes.get(other) is Status.DONE for other in batch.steps[name].after)
 
-    @inheritable_thread_target(warehouse.spark)
-    def run_job(name: str) -> Status:
-        return _run_job(batch, name, warehouse, progress)
-
-    with ThreadPoolExecutor(batch.parallel_jobs) as pool:
-        while ready := list(filter(is_ready, by_priority)):
-            outcomes.update(zip(ready, pool.map(run_job, ready)))
+    while ready := list(filter(is_ready, by_priority)):
+        jobs = [partial(_run_job, batch, name, warehouse, progress) for name in ready]
+        outcomes.update(zip(ready, run_together(warehouse.spark, jobs, batch.parallel_jobs)))
     for name in by_priority:
         if name not in outcomes:
             progress.record(name)

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from tierhouse.functions.periods import PERIOD_PLACEHOLDER, Grain, fill_period, period_of
 from tierhouse.operators.history import apply_snapshot, empty_history, snapshot_conflicts
 from tierhouse.operators.joins import matched, unmatched
-from tierhouse.operators.rows import STAT_TIME, scan_period
+from tierhouse.operators.rows import STAT_TIME, in_snapshot, scan_period
 from tierhouse.session import materialize
 from tierhouse.sources.warehouse import Warehouse
 
 Builder = Callable[[Warehouse, str], DataFrame]
+RangeBuilder = Callable[[Warehouse, Sequence[str]], DataFrame]
+
+SNAPSHOTS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -143,21 +146,35 @@ class ExtendHistory:
 
     def run(self, warehouse: Warehouse, period: str) -> DataFrame:
         """Publish the history through the period's day, rewind and new versions together, and return it."""
+        self._fold_in(warehouse, period, self.rows(warehouse, period))
+        return warehouse.read(self.target)
+
+    def backfill(self, warehouse: Warehouse, first: str, last: str, snapshots: RangeBuilder) -> DataFrame:
+        """Load the days from `first` to `last` in order, computing the snapshots of many days at once.
+
+        `snapshots` gives the rows that `rows` would, with an `in_snapshot` column per period. Every day starts
+        with a rewind, so a stopped backfill is simply run again, from any day that it had reached.
+        """
+        days = Grain.DAY.span(first, last)
+        for start in range(0, len(days), SNAPSHOTS_AT_ONCE):
+            periods = days[start : start + SNAPSHOTS_AT_ONCE]
+            rows = snapshots(warehouse, periods).select(*self.keys, *self.attributes, *map(in_snapshot, periods))
+            rows = materialize(rows)
+            for period in periods:
+                self._fold_in(warehouse, period, rows.where(in_snapshot(period)))
+        return warehouse.read(self.target)
+
+    def _fold_in(self, warehouse: Warehouse, period: str, rows: DataFrame) -> None:
         day = Grain.DAY.start(period).date()
-        rows = self.rows(warehouse, period).select(*self.keys, *self.attributes).distinct()
-        snapshot = warehouse.versioned(self.staging).replace(rows, label=period).read()
+        distinct = rows.select(*self.keys, *self.attributes).distinct()
+        snapshot = warehouse.versioned(self.staging).replace(distinct, label=period).read()
 
-        conflicts = snapshot_conflicts(snapshot, self.keys, self.attributes).withColumn(STAT_TIME, F.lit(period))
-        warehouse.partitioned(self.quarantine).create(conflicts.schema, by=STAT_TIME).reload_from(conflicts, period)
+        conflicts = snapshot_conflicts(snapshot, self.keys).withColumn(STAT_TIME, F.lit(period))
+        quarantine = warehouse.partitioned(self.quarantine).create(conflicts.schema, by=STAT_TIME)
+        quarantine.reload_from(conflicts, period)
+        held = quarantine.read(period)
 
         history = warehouse.versioned(self.target)
         if not history.exists():
             history.replace(empty_history(snapshot))
-        history.update(lambda old: apply_snapshot(old, snapshot, self.keys, self.attributes, day), label=period)
-        return history.read()
-
-    def backfill(self, warehouse: Warehouse, first: str, last: str) -> DataFrame:
-        """Run the days from `first` to `last` in order. As each rewinds, a stopped backfill is simply run again."""
-        for period in Grain.DAY.span(first, last):
-            self.run(warehouse, period)
-        return warehouse.read(self.target)
+        history.update(lambda old: apply_snapshot(old, snapshot, self.keys, day, held), label=period)

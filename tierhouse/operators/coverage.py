@@ -1,8 +1,8 @@
 """Which days the versions of a type-2 history cover: compaction, soundness and daily counts.
 
-Versions are never compared in pairs or expanded into days. They are reduced to the number that begin and
-end on each date, and a running sum over these dates gives the number valid at any time. A key's window thus
-holds one row per calendar date at most, however many versions it has.
+Versions are never compared in pairs or expanded into days. They are aggregated by the dates on which they
+begin or end, and a window then sweeps over these dates. It holds one row per calendar date at most, however
+many versions a key has.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tierhouse.functions.predicates import is_true
 from tierhouse.operators.history import BEGIN, END, is_open
 
 
@@ -41,13 +42,18 @@ def _boundaries(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fuse_ranges(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key and unbroken stretch of covered days: ranges that overlap or touch become one."""
-    valid_before = F.col("_valid") - F.col("_opened") + F.col("_closed")
+    # Sorting on a hash first spares comparing all the keys.
+    timeline = Window.partitionBy("_hash", *keys).orderBy(BEGIN)
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    everything = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        _boundaries(history, keys)
-        .where((valid_before == 0) | (F.col("_valid") == 0))
-        .withColumn(END, F.lead("_day").over(_timeline(keys)))
-        .where(F.col("_valid") > 0)
-        .select(*keys, F.col("_day").alias(BEGIN), END)
+        history.where(_covers_a_day())
+        .groupBy(*keys, BEGIN)
+        .agg(F.max(END).alias(END))
+        .withColumn("_hash", F.xxhash64(*keys))
+        .withColumns({"_reached": F.max(END).over(earlier), "_last": F.max(END).over(everything)})
+        .where(~is_true(F.col(BEGIN) <= F.col("_reached")))
+        .select(*keys, BEGIN, F.coalesce(F.lead("_reached").over(timeline), "_last").alias(END))
     )
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tierhouse.functions.periods import period_day
 from tierhouse.functions.predicates import is_true, non_null
 from tierhouse.operators.joins import matched, unmatched
-from tierhouse.operators.latest import latest
-from tierhouse.operators.rows import PERIOD, update_where
+from tierhouse.operators.latest import latest_at
+from tierhouse.operators.rows import PERIOD, in_snapshot, union_padded, update_where
 from tierhouse.operators.skew import per_key
 
 BEGIN = "dw_beg_date"
@@ -44,39 +44,34 @@ def rewind(history: DataFrame, day: date) -> DataFrame:
     return update_where(history.where(F.col(BEGIN) < day), F.col(END) >= day, {END: F.lit(OPEN_END)})
 
 
-def _snapshot_states(snapshot: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """One row per non-null key: a state of it, and whether the snapshot gives it any other."""
-    state = F.struct(*attributes)
-    conflict = F.min(state) != F.max(state)
-    return per_key(snapshot.where(non_null(*keys)), keys, F.min(state).alias("_state"), conflict.alias("_conflict"))
-
-
-def snapshot_conflicts(snapshot: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """The rows that `apply_snapshot` cannot use: those of keys with several states, and those without a key."""
-    conflicting = _snapshot_states(snapshot, keys, attributes).where("_conflict")
-    return matched(snapshot, conflicting, keys).unionByName(snapshot.where(~non_null(*keys)))
+def snapshot_conflicts(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that keep a snapshot from having one row per key: those that share theirs, and those without one."""
+    shared = per_key(snapshot, keys, F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    return matched(snapshot, shared, keys).unionByName(snapshot.where(~non_null(*keys)))
 
 
 def apply_snapshot(
-    history: DataFrame, snapshot: DataFrame, keys: Sequence[str], attributes: Sequence[str], day: date
+    history: DataFrame, snapshot: DataFrame, keys: Sequence[str], day: date, conflicts: DataFrame | None = None
 ) -> DataFrame:
-    """Rewind the history to `day` and fold that day's full snapshot into it.
+    """Rewind the history to `day` and fold in that day's full snapshot of keys and attributes.
 
     Open versions that equal their key's snapshot row stay open. The others end on `day`, also when the key
-    is gone from the snapshot, and a key left without an open version gets a new one. A key with conflicting
-    snapshot rows stays as rewound. Closed versions pass through without being shuffled.
+    is gone from the snapshot, and a key left without an open version gets a new one. The keys among the
+    `snapshot_conflicts`, which may be passed if they are at hand, stay as rewound. Closed versions pass
+    through without being shuffled.
     """
+    conflicts = snapshot_conflicts(snapshot, keys) if conflicts is None else conflicts
+    state = F.struct(*snapshot.drop(*keys).columns).alias("_state")
+    states = unmatched(snapshot.where(non_null(*keys)), conflicts, keys).select(*keys, state)
+    held = per_key(conflicts, keys).withColumn("_held", F.lit(True))
+
     rewound = rewind(history, day)
-    states = _snapshot_states(snapshot, keys, attributes)
     current = rewound.where(is_open())
+    stays_open = is_true(F.col("_held") | (state == F.col("_state")))
+    carried = update_where(current.join(union_padded(states, held), list(keys), "left"), ~stays_open, {END: F.lit(day)})
 
-    stays_open = is_true(F.col("_conflict") | (F.struct(*attributes) == F.col("_state")))
-    carried = update_where(current.join(states, list(keys), "left"), ~stays_open, {END: F.lit(day)})
-
-    known = current.select(*keys, F.struct(*attributes).alias("_state"))
-    opened = unmatched(states.where(~F.col("_conflict")), known, [*keys, "_state"])
+    opened = unmatched(states, current.select(*keys, state), [*keys, "_state"])
     opened = opened.select(*keys, "_state.*", F.lit(day).alias(BEGIN), F.lit(OPEN_END).alias(END))
-
     return rewound.where(~is_open()).unionByName(carried.select(*history.columns)).unionByName(opened)
 
 
@@ -109,9 +104,15 @@ def snapshots_on(
     history: DataFrame, keys: Sequence[str], attributes: Sequence[str], days: Sequence[date]
 ) -> DataFrame:
     """The distinct states valid on each of `days`. Where a key's versions overlap, the last begun count."""
-    covered = F.filter(F.array(*map(F.lit, days)), valid_on)
-    valid = history.select(F.explode(covered).alias("snapshot_date"), *keys, *attributes, BEGIN)
-    return latest(valid, ["snapshot_date", *keys], [BEGIN]).drop(BEGIN).distinct()
+    moments = {in_snapshot(f"{day:%Y%m%d}"): day for day in days}
+    flagged = history.withColumns({moment: valid_on(day) for moment, day in moments.items()})
+    return (
+        latest_at(flagged, keys, F.col(BEGIN), list(moments))
+        .groupBy(*keys, *attributes)
+        .agg(F.array(*(F.when(F.bool_or(moment), day) for moment, day in moments.items())).alias("_days"))
+        .select(F.explode("_days").alias("snapshot_date"), *keys, *attributes)
+        .where(non_null("snapshot_date"))
+    )
 
 
 def changes_between(

@@ -46,7 +46,8 @@ def drop_overtaken(
     last = per_key(deletions, keys, F.max(time).alias("_deleted_at"))
     last = last.withColumnsRenamed({key: f"_deleted_{key}" for key in keys})
     same_key = all_of(F.col(key) == F.col(f"_deleted_{key}") for key in keys)
-    return df.join(last, same_key & (as_column(activity) < F.col("_deleted_at")), "left_anti")
+    overtaken = same_key & (F.col("_active_at") < F.col("_deleted_at"))
+    return df.withColumn("_active_at", as_column(activity)).join(last, overtaken, "left_anti").drop("_active_at")
 
 
 def where_all(parents: DataFrame, children: DataFrame, keys: Sequence[str], test: Column, count: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.predicates import ColumnOrName, all_of, as_column
+from tierhouse.functions.predicates import ColumnOrName, any_of, as_column
 from tierhouse.operators.skew import per_key
 
 
@@ -21,12 +21,30 @@ def latest(
 
     With `contenders`, the top rank is sought among those rows, and the rows of `df` that have it are returned.
     """
-    ranks = {f"_rank_{position}": as_column(column) for position, column in enumerate(order)}
-    best = F.max(F.struct(*(column.alias(name) for name, column in ranks.items()))).alias("_best")
-    tops = per_key(df if contenders is None else contenders, keys, best)
-    tops = tops.select("_best.*", *(F.col(key).alias(f"_top_{key}") for key in keys))
-    compared = ranks | {f"_top_{key}": F.col(key) for key in keys}
-    return df.join(tops, all_of(column.eqNullSafe(F.col(top)) for top, column in compared.items()), "left_semi")
+    ranks = [as_column(column).alias(f"_rank_{position}") for position, column in enumerate(order)]
+    tops = per_key(df if contenders is None else contenders, keys, F.max(F.struct(*ranks)).alias("_best"))
+    tops = tops.select(F.struct(*keys, "_best.*").alias("_top"))
+    # Key and rank together spread a hot key over all partitions. Their hash is the only join key, because one
+    # number sorts and probes fastest; `between` compares the values exactly without becoming a key as well.
+    is_top = (F.xxhash64("_place") == F.xxhash64("_top")) & F.col("_place").between(F.col("_top"), F.col("_top"))
+    return df.withColumn("_place", F.struct(*keys, *ranks)).join(tops, is_top, "left_semi").drop("_place")
+
+
+def latest_at(df: DataFrame, keys: Sequence[str], rank: Column, moments: Sequence[str]) -> DataFrame:
+    """Each key's rows of the greatest non-null `rank` at each of several moments, for about the cost of one.
+
+    `moments` names one boolean column per moment, true for the rows that exist then. In the result it is true
+    for those that are on top then, and rows that never are have gone.
+    """
+    ranked = df.withColumns({"_group": F.struct(*keys), "_rank": rank})
+    bests = [F.max(F.when(F.col(moment), F.col("_rank"))).alias(f"_best_{moment}") for moment in moments]
+    on_top = {moment: F.col(moment) & (F.col("_rank") == F.col(f"_best_{moment}")) for moment in moments}
+    return (
+        ranked.join(per_key(ranked, ["_group"], *bests), "_group", "left")
+        .withColumns(on_top)
+        .where(any_of(map(F.col, moments)))
+        .select(*df.columns)
+    )
 
 
 def latest_values(name: str, value: str, order: Sequence[str], columns: Mapping[str, str]) -> list[Column]:

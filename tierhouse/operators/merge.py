@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.predicates import all_of, non_null
 from tierhouse.operators.joins import unmatched, with_last_time
-from tierhouse.operators.rows import DELETED, PERIOD, delete_where, update_where
+from tierhouse.operators.latest import latest_at
+from tierhouse.operators.rows import DELETED, PERIOD, delete_where, in_snapshot, through_period, update_where
 from tierhouse.operators.skew import per_key
 
 
@@ -73,6 +74,15 @@ def current_rows(deliveries: DataFrame, keys: Sequence[str], sequence: str = PER
     )
 
 
+def current_rows_at(deliveries: DataFrame, keys: Sequence[str], periods: Sequence[str]) -> DataFrame:
+    """`current_rows` as of each of several periods, in one pass, with an `in_snapshot` column for each."""
+    moments = {in_snapshot(period): F.col(PERIOD) <= period for period in periods}
+    # Rows without a key form a group per period, in which they all tie, so none replaces another.
+    keyless = F.when(~non_null(*keys), F.col(PERIOD))
+    rows = through_period(deliveries, max(periods)).withColumns({**moments, "_keyless": keyless})
+    return latest_at(rows, [*keys, "_keyless"], F.col(PERIOD).cast("bigint"), list(moments)).drop("_keyless")
+
+
 def flag_deleted(
     table: DataFrame, deletions: DataFrame, keys: Sequence[str], modified: str, deleted: str
 ) -> DataFrame:

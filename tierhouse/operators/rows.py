@@ -18,6 +18,11 @@ DELETED = "record_is_delete"
 STAT_TIME = "stat_time"
 
 
+def in_snapshot(period: str) -> str:
+    """In a frame that holds the snapshots of several periods, the column that is true for this period's rows."""
+    return f"in_{period}"
+
+
 def scan_period(df: DataFrame, period: str) -> DataFrame:
     """The rows of one period. On a partitioned table only that partition is read."""
     return df.where(F.col(PERIOD) == period)

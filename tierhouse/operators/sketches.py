@@ -9,20 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.periods import Grain
-from tierhouse.operators.rows import PERIOD
+from tierhouse.operators.rows import PERIOD, union_padded
 
 # 2**14 HyperLogLog registers: about 8 KB per summary, for a standard error of 0.8%.
 LOG_REGISTERS = 14
 
 
-def _distinct_summary(name: str) -> Column:
-    # The summary takes only a few types and skips the empty string; a 64-bit hash stands in for any value.
-    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), LOG_REGISTERS)
+def _fingerprint(name: str) -> Column:
+    """A 64-bit hash of a non-null value. The summary itself takes only a few types, and skips the empty string."""
+    return F.when(F.col(name).isNotNull(), F.xxhash64(name))
 
 
 def period_summaries(df: DataFrame, column: str) -> DataFrame:
     """Per period, a `summary` of the distinct non-null values of `column`."""
-    return df.groupBy(PERIOD).agg(_distinct_summary(column).alias("summary"))
+    return df.groupBy(PERIOD).agg(F.hll_sketch_agg(_fingerprint(column), LOG_REGISTERS).alias("summary"))
 
 
 def calendar_estimates(summaries: DataFrame, estimate: str) -> DataFrame:
@@ -65,16 +65,27 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: its nulls, estimated distinct values and, for text, blanks and greatest length."""
-
-    def profile(position: int, name: str, is_text: bool) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
+    texts = [position for position, (_, kind) in enumerate(df.dtypes, 1) if kind == "string"]
+    cells = [
+        F.struct(
             F.lit(position).alias("column_position"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            (F.count_if(F.col(name) == "") if is_text else F.lit(None)).cast("bigint").alias("empty_count"),
-            (F.max(F.length(name)) if is_text else F.lit(None)).cast("int").alias("max_length"),
-            F.hll_sketch_estimate(_distinct_summary(name)).alias("distinct_estimate"),
+            _fingerprint(name).alias("fingerprint"),
+            (F.length(name) if position in texts else F.lit(None).cast("int")).alias("length"),
         )
-
-    profiles = [profile(position, name, kind == "string") for position, (name, kind) in enumerate(df.dtypes, 1)]
-    return df.agg(F.array(*profiles).alias("_profiles")).select(F.inline("_profiles"))
+        for position, name in enumerate(df.columns, 1)
+    ]
+    position = F.col("column_position")
+    # One added row of nulls, which is not counted, gives the columns of an empty table their groups too.
+    padded = union_padded(df, df.sparkSession.range(1, numPartitions=1).select())
+    return (
+        padded.select(F.array(*cells).alias("cells"))
+        .select(F.inline_outer("cells"))
+        .groupBy(position)
+        .agg(
+            (F.count_if(F.col("fingerprint").isNull()) - 1).alias("null_count"),
+            F.when(position.isin(texts), F.count_if(F.col("length") == 0)).alias("empty_count"),
+            F.max("length").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("fingerprint", LOG_REGISTERS)).alias("distinct_estimate"),
+        )
+        .select(F.element_at(F.lit(df.columns), position).alias("column_name"), "*")
+    )

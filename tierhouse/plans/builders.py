@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tierhouse.operators.rows import scan_period, through_period
 from tierhouse.plans import marts
-from tierhouse.plans.dimension import business_core, business_dimension
-from tierhouse.plans.orders import current_orders
+from tierhouse.plans.dimension import Lookups, business_core, business_dimension
+from tierhouse.plans.orders import current_orders, latest_live_orders, latest_live_orders_at
 from tierhouse.sources.warehouse import Warehouse
 
 BATCH_SETTINGS = Path(__file__).with_name("batches.toml")
@@ -17,18 +18,10 @@ BATCH_SETTINGS = Path(__file__).with_name("batches.toml")
 
 def dimension(warehouse: Warehouse, period: str) -> DataFrame:
     """The business dimension, from the three detail tables that the batch loads and the other inputs."""
-    return business_dimension(
-        orders=warehouse.read("dwd.biz_order"),
-        work_job=warehouse.read("dwd.work_job"),
-        order_attr=warehouse.read("dwd.order_attr"),
-        deletions=warehouse.read("input.biz_order_his"),
-        industry=warehouse.read("input.industry"),
-        item_price=warehouse.read("input.item_price"),
-        city=warehouse.read("input.city"),
-        site=warehouse.read("input.site"),
-        site_del=warehouse.read("input.site_del"),
-        work_job_del=warehouse.read("input.work_job_del"),
-    )
+    loaded = ("work_job", "order_attr")
+    tables = Lookups(*(warehouse.read(f"dwd.{name}" if name in loaded else f"input.{name}") for name in Lookups._fields))
+    orders = latest_live_orders(warehouse.read("dwd.biz_order"), warehouse.read("input.biz_order_his"))
+    return business_dimension(orders, tables)
 
 
 def staged_dimension(warehouse: Warehouse, period: str) -> DataFrame:
@@ -38,12 +31,18 @@ def staged_dimension(warehouse: Warehouse, period: str) -> DataFrame:
 
 def past_snapshot(warehouse: Warehouse, period: str) -> DataFrame:
     """The businesses as the orders delivered through any past period show them, for rerunning the history."""
-    return business_core(
-        orders=current_orders(through_period(warehouse.read("input.biz_order_ods"), period)),
-        deletions=warehouse.read("input.biz_order_his"),
-        industry=warehouse.read("input.industry"),
-        item_price=warehouse.read("input.item_price"),
-    )
+    orders = current_orders(through_period(warehouse.read("input.biz_order_ods"), period))
+    return _core(warehouse, latest_live_orders(orders, warehouse.read("input.biz_order_his")))
+
+
+def past_snapshots(warehouse: Warehouse, periods: Sequence[str]) -> DataFrame:
+    """The `past_snapshot` of several periods from one pass over the orders, with an `in_snapshot` column each."""
+    orders = latest_live_orders_at(warehouse.read("input.biz_order_ods"), warehouse.read("input.biz_order_his"), periods)
+    return _core(warehouse, orders)
+
+
+def _core(warehouse: Warehouse, latest_orders: DataFrame) -> DataFrame:
+    return business_core(latest_orders, warehouse.read("input.industry"), warehouse.read("input.item_price"))
 
 
 def product_mix(warehouse: Warehouse, period: str) -> DataFrame:

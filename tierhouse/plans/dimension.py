@@ -6,6 +6,8 @@ one of them being picked at random; `fanout` shows where that happens.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tierhouse.operators.joins import lookup
 from tierhouse.operators.latest import latest, latest_values
 from tierhouse.operators.rows import DELETED, PERIOD, live, stack, union_padded
 from tierhouse.plans.model import BUSINESS
-from tierhouse.plans.orders import latest_live_orders, with_city, with_partner, with_price
+from tierhouse.plans.orders import with_city, with_partner, with_price
 
 # The work-order attributes that have a column, by that column's name.
 ATTRIBUTE_KEYS = {"saas_product_type": "PM_HYSAAS", "term": "PM_TERM", "pay_mode": "PM_PAYMODE", "promo": "PM_PROMO"}
@@ -41,6 +43,19 @@ COLUMNS = """
 """.split()
 
 
+class Lookups(NamedTuple):
+    """The tables from which the dimension adds to the orders."""
+
+    city: DataFrame
+    item_price: DataFrame
+    industry: DataFrame
+    site: DataFrame
+    site_del: DataFrame
+    work_job: DataFrame
+    work_job_del: DataFrame
+    order_attr: DataFrame
+
+
 def latest_industries(industry: DataFrame) -> DataFrame:
     """Each business's latest classification that names an industry, with its one-letter class."""
     newest = latest(industry.where(non_blank("buid", "industry_id")), BUSINESS, ["modify_time", "id"])
@@ -78,36 +93,24 @@ def wide_attributes(order_attr: DataFrame) -> DataFrame:
     return entries.groupBy("order_id").agg(*values, F.count("*").alias("attr_rows"))
 
 
-def business_core(orders: DataFrame, deletions: DataFrame, industry: DataFrame, item_price: DataFrame) -> DataFrame:
+def business_core(latest_orders: DataFrame, industry: DataFrame, item_price: DataFrame) -> DataFrame:
     """The latest live orders with partner, industry and price, which is all that the history tracks.
 
     The dimension's other lookups can repeat these rows but neither change nor lose any.
     """
     classes = {"_industry": "industry_type", "industry_name": "industry_name"}
-    rows = lookup(latest_live_orders(orders, deletions), "buid", latest_industries(industry), "buid", classes)
+    rows = lookup(latest_orders, "buid", latest_industries(industry), "buid", classes)
     rows = rows.withColumns(industry_columns("_industry", "industry_name")).drop("_industry")
     return with_partner(with_price(rows, item_price))
 
 
-def business_dimension(
-    *,
-    orders: DataFrame,
-    deletions: DataFrame,
-    industry: DataFrame,
-    item_price: DataFrame,
-    city: DataFrame,
-    site: DataFrame,
-    site_del: DataFrame,
-    work_job: DataFrame,
-    work_job_del: DataFrame,
-    order_attr: DataFrame,
-) -> DataFrame:
-    """The dimension, from the detail tables. The joins on `buid` come first, so that they share a partitioning."""
-    sites = latest_sites(site, site_del)
-    jobs = latest_work_jobs(named_work_jobs(work_job, work_job_del))
-    products = latest_products(order_attr)
-
-    rows = with_city(business_core(orders, deletions, industry, item_price), city)
+def business_dimension(latest_orders: DataFrame, tables: Lookups) -> DataFrame:
+    """The dimension. The joins on `buid` come before the one on the work order, so they share a partitioning."""
+    sites = latest_sites(tables.site, tables.site_del)
+    jobs = latest_work_jobs(named_work_jobs(tables.work_job, tables.work_job_del))
+    products = latest_products(tables.order_attr)
+
+    rows = with_city(business_core(latest_orders, tables.industry, tables.item_price), tables.city)
     rows = lookup(rows, "buid", sites, "buid", _SITE_COLUMNS)
     rows = lookup(rows, "buid", jobs, "buid", {"typt_hy_status": "status"})
     rows = lookup(rows, "sps_orderid", products, "order_id", {"saas_product_type": "saas_product_type"})
@@ -115,27 +118,16 @@ def business_dimension(
     return rows.fillna("", ["site_url"]).withColumns(fixed).select(*COLUMNS)
 
 
-def fanout(
-    *,
-    orders: DataFrame,
-    deletions: DataFrame,
-    industry: DataFrame,
-    item_price: DataFrame,
-    city: DataFrame,
-    site: DataFrame,
-    site_del: DataFrame,
-    work_job: DataFrame,
-    work_job_del: DataFrame,
-    order_attr: DataFrame,
-) -> DataFrame:
+def fanout(latest_orders: DataFrame, tables: Lookups) -> DataFrame:
     """The keys that have several rows in an input of the dimension where one is expected."""
+    jobs = named_work_jobs(tables.work_job, tables.work_job_del)
     repeats = {
-        "latest_live_order": repeated_values(latest_live_orders(orders, deletions), "buid"),
-        "latest_industry": repeated_values(latest_industries(industry), "buid"),
-        "latest_site": repeated_values(latest_sites(site, site_del), "buid"),
-        "latest_work_job": repeated_values(latest_work_jobs(named_work_jobs(work_job, work_job_del)), "buid"),
-        "latest_saas_attribute": repeated_values(latest_products(order_attr), "order_id"),
-        "city": repeated_values(city, "area_code"),
-        "item_price": repeated_values(item_price, "sale_item_code"),
+        "latest_live_order": repeated_values(latest_orders, "buid"),
+        "latest_industry": repeated_values(latest_industries(tables.industry), "buid"),
+        "latest_site": repeated_values(latest_sites(tables.site, tables.site_del), "buid"),
+        "latest_work_job": repeated_values(latest_work_jobs(jobs), "buid"),
+        "latest_saas_attribute": repeated_values(latest_products(tables.order_attr), "order_id"),
+        "city": repeated_values(tables.city, "area_code"),
+        "item_price": repeated_values(tables.item_price, "sale_item_code"),
     }
     return stack("input_name", repeats)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from tierhouse.functions import business
 from tierhouse.functions.predicates import is_true, non_blank
 from tierhouse.functions.times import epoch_seconds
 from tierhouse.operators.joins import drop_overtaken, lookup, unmatched
-from tierhouse.operators.latest import latest, top_k
-from tierhouse.operators.merge import current_rows
-from tierhouse.operators.rows import live, stamp_live
+from tierhouse.operators.latest import latest, latest_at, top_k
+from tierhouse.operators.merge import current_rows, current_rows_at
+from tierhouse.operators.rows import in_snapshot, live, stamp_live
 from tierhouse.operators.skew import per_key
 from tierhouse.plans.model import BUSINESS, RECORD
 
@@ -42,16 +44,26 @@ def last_activity() -> Column:
     return F.greatest(*ACTIVITY_TIMES)
 
 
+def _alive(orders: DataFrame, deletions: DataFrame) -> DataFrame:
+    return drop_overtaken(countable(orders), last_activity(), countable(deletions), BUSINESS, "delete_time")
+
+
+def _recency() -> list[Column]:
+    return [F.coalesce(epoch_seconds("complete_time"), F.lit(UNFINISHED_RANK)), F.col("id")]
+
+
 def latest_live_orders(orders: DataFrame, deletions: DataFrame) -> DataFrame:
-    """Each business's last completed order among those active at or after its last decommissioning."""
+    """Each business's last completed order among those active at or after its last decommissioning.
+
+    The winning rank is found on a few columns. Whole rows are cut down to it before they meet the deletions.
+    """
+    return _alive(latest(orders, BUSINESS, _recency(), contenders=_alive(orders, deletions)), deletions)
 
-    def alive(df: DataFrame) -> DataFrame:
-        return drop_overtaken(df, last_activity(), countable(deletions), BUSINESS, "delete_time")
 
-    candidates = countable(orders)
-    rank = [F.coalesce(epoch_seconds("complete_time"), F.lit(UNFINISHED_RANK)), "id"]
-    # The winning rank is found on a few columns. Whole rows are cut down to it before they meet the deletions.
-    return alive(latest(candidates, BUSINESS, rank, contenders=alive(candidates)))
+def latest_live_orders_at(raw_orders: DataFrame, deletions: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """The latest live orders as of each of several periods, with an `in_snapshot` column for each."""
+    orders = _alive(stamp_live(current_rows_at(raw_orders, RECORD, periods)), deletions)
+    return latest_at(orders, BUSINESS, F.struct(*_recency()), [in_snapshot(period) for period in periods])
 
 
 def never_decommissioned(orders: DataFrame, deletions: DataFrame) -> DataFrame:

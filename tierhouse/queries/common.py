@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.plans.dimension import Lookups
 from tierhouse.plans.model import open_tables
-from tierhouse.plans.orders import current_orders
+from tierhouse.plans.orders import current_orders, latest_live_orders
 from tierhouse.session import scratch_folder
 from tierhouse.sources.archive import feed_files, restore_files
 from tierhouse.sources.feeds import Feed
@@ -36,11 +37,11 @@ def restore_drop(warehouse: Warehouse, *feeds: Feed, drop: str = INBOX, period:
     return root / drop
 
 
-def dimension_inputs(tables: ParquetTables) -> dict[str, DataFrame]:
-    """The ten inputs of the business dimension, with the orders merged from their increments."""
-    names = ("industry", "item_price", "city", "site", "site_del", "work_job", "work_job_del", "order_attr")
-    return {
-        "orders": current_orders(tables["biz_order_ods"]),
-        "deletions": tables["biz_order_his"],
-        **{name: tables[name] for name in names},
-    }
+def latest_orders(tables: ParquetTables) -> DataFrame:
+    """Each business's latest live order, from the increments of all periods."""
+    return latest_live_orders(current_orders(tables["biz_order_ods"]), tables["biz_order_his"])
+
+
+def lookups(tables: ParquetTables) -> Lookups:
+    """The tables from which the dimension adds to the orders."""
+    return Lookups(*(tables[name] for name in Lookups._fields))

@@ -7,24 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tierhouse.operators.rows import PERIOD
 from tierhouse.plans import dimension, orders
 from tierhouse.plans.model import open_tables
-from tierhouse.queries.common import dimension_inputs, new_warehouse, store
+from tierhouse.queries.common import latest_orders, lookups, new_warehouse, store
 
 
 def biz_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Stage each business's latest live order with its city, price, industry, site, work job and product."""
     warehouse = new_warehouse(spark, folder)
-    return store(warehouse, "staging.business", dimension.business_dimension(**dimension_inputs(warehouse.inputs)))
+    rows = dimension.business_dimension(latest_orders(warehouse.inputs), lookups(warehouse.inputs))
+    return store(warehouse, "staging.business", rows)
 
 
 def dimension_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The ties and repeated lookup keys that can give a business several rows in the dimension."""
-    return dimension.fanout(**dimension_inputs(open_tables(spark, folder)))
+    tables = open_tables(spark, folder)
+    return dimension.fanout(latest_orders(tables), lookups(tables))
 
 
 def latest_live_order(spark: SparkSession, folder: str) -> DataFrame:
     """Each business's latest order that no decommissioning has overtaken."""
-    tables = open_tables(spark, folder)
-    newest = orders.latest_live_orders(orders.current_orders(tables["biz_order_ods"]), tables["biz_order_his"])
+    newest = latest_orders(open_tables(spark, folder))
     return newest.select("buid", "id", "sps_orderid", "edition", "status", "complete_time", PERIOD)
 
 

@@ -11,7 +11,7 @@ from tierhouse.functions.periods import month_ends
 from tierhouse.jobs.builds import ExtendHistory
 from tierhouse.operators import coverage, history
 from tierhouse.operators.history import BEGIN, END
-from tierhouse.plans.builders import past_snapshot
+from tierhouse.plans.builders import past_snapshot, past_snapshots
 from tierhouse.plans.model import BUSINESS, ORDER_TRACKED, RECORD, TRACKED, open_tables
 from tierhouse.plans.orders import current_orders
 from tierhouse.queries.common import RUN_PERIOD, new_warehouse, store
@@ -32,7 +32,7 @@ def history_backfill(spark: SparkSession, folder: str, first: str = RUN_PERIOD,
     """Rerun the history of businesses for a range of days, each building on the day before."""
     warehouse = new_warehouse(spark, folder)
     store(warehouse, BUSINESS_HISTORY.target, warehouse.read("input.biz_info"))
-    return BUSINESS_HISTORY.backfill(warehouse, first, last)
+    return BUSINESS_HISTORY.backfill(warehouse, first, last, past_snapshots)
 
 
 def history_rewind(spark: SparkSession, folder: str, day: date = date(2019, 3, 13)) -> DataFrame:

@@ -15,7 +15,7 @@ from tierhouse.plans import builders, marts
 from tierhouse.plans.dimension import business_core
 from tierhouse.plans.model import RECORD, open_tables
 from tierhouse.plans.orders import current_orders, with_city
-from tierhouse.queries.common import RUN_PERIOD, new_warehouse, store
+from tierhouse.queries.common import RUN_PERIOD, latest_orders, new_warehouse, store
 
 
 def biz_stats_mart_reload(
@@ -55,8 +55,7 @@ def dimension_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension's businesses and prices by city, industry class and package, with subtotals."""
     warehouse = new_warehouse(spark, folder)
     tables = warehouse.inputs
-    orders = current_orders(tables["biz_order_ods"])
-    core = business_core(orders, tables["biz_order_his"], tables["industry"], tables["item_price"])
+    core = business_core(latest_orders(tables), tables["industry"], tables["item_price"])
     return store(warehouse, "mart.revenue", marts.revenue_rollup(with_city(core, tables["city"])))
 
 

@@ -4,34 +4,54 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+Result = TypeVar("Result")
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    SPLIT_SKEWED_JOINS: "true",
-    # Spares sorting wide rows for a join whenever every partition of the other side is measured to be small.
+# What the operators count on at scale. None of these changes a result.
+QUERY_DEFAULTS = {
+    # Split a hot join partition even when the next join could have reused the partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Don't sort wide rows for a join when every partition of its other side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a larger method, which is what fusing the parsers of a wide feed would make.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# Settings that can only be made when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A batch runs the same large plans period after period; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tierhouse").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session for running jobs. Without `master`, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("tierhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark)
+    return spark
 
 
-def allow_skew_splitting(spark: SparkSession) -> None:
-    """Have Spark split a hot join partition even at the price of a shuffle, unless the session says otherwise.
+def apply_defaults(spark: SparkSession) -> None:
+    """Make those of the `QUERY_DEFAULTS` that the session has no setting of its own for."""
+    for key, value in QUERY_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
-    By default a skewed join is left alone when the next join reuses its partitioning.
-    """
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
+    """Run independent actions side by side, so that small Spark jobs share the cluster, and return their results."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
 
 
 def scratch_folder(spark: SparkSession) -> str:

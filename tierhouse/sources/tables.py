@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tierhouse.functions.periods import fill_period
 from tierhouse.operators.rows import PERIOD
+from tierhouse.session import run_together
 from tierhouse.sources.files import Folder, Journal
 
 
@@ -59,12 +61,6 @@ class PeriodTable:
             self.folder.write_text(self._LAYOUT, json.dumps({"schema": schema.jsonValue(), "by": by}))
         return self
 
-    def _layout(self) -> tuple[StructType, str]:
-        if not self.exists():
-            raise MissingTable(self.folder.path)
-        layout = json.loads(self.folder.read_text(self._LAYOUT))
-        return StructType.fromJson(layout["schema"]), layout["by"]
-
     def periods(self) -> list[str]:
         """The periods that have been written, in order, also those that hold no rows."""
         prefix = f"{self._layout()[1]}="
@@ -73,7 +69,7 @@ class PeriodTable:
     def read(self, period: str | None = None) -> DataFrame:
         """The whole table, or one period of it. For one period, no other folder is even listed."""
         schema, by = self._layout()
-        name = fill_period(by + "=${period}", period) if period else ""
+        name = _partition(by, period) if period else ""
         if not self.folder.has(name):
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
@@ -83,11 +79,11 @@ class PeriodTable:
         """Make `df` the content of `period`, which its rows are stamped with. A failure leaves the period empty."""
         schema, by = self._layout()
         rows = conform(df.withColumn(by, F.lit(period)), schema).drop(by)
-        path = self.folder / fill_period(by + "=${period}", period)
+        path = self.folder / _partition(by, period)
         try:
             rows.write.mode("overwrite").parquet(path)
         except Exception:
-            rows.limit(0).write.mode("overwrite").parquet(path)
+            self._empty([period])
             raise
 
     def overwrite_periods(self, df: DataFrame, expected: Collection[str] = ()) -> None:
@@ -99,8 +95,7 @@ class PeriodTable:
         writer = rows.write.partitionBy(by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
         if expected:
-            for period in sorted(set(expected) - set(seen.get["periods"])):
-                self.overwrite(no_rows(self.spark, schema), period)
+            self._empty(set(expected) - set(seen.get["periods"]))
 
     def load(self, df: DataFrame, by: str = PERIOD) -> PeriodTable:
         """Create the table if need be and write rows of many periods, which may come in any order.
@@ -112,15 +107,32 @@ class PeriodTable:
 
     def clear(self, periods: Iterable[str]) -> None:
         """Remove the rows of these periods from storage. A period that was never written is no error."""
-        nothing = no_rows(self.spark, self._layout()[0])
-        for period in sorted(set(periods) & set(self.periods())):
-            self.overwrite(nothing, period)
+        self._empty(set(periods) & set(self.periods()))
 
     def reload_from(self, df: DataFrame, period: str) -> None:
         """Make `df` the content of `period`, and discard all later periods, which were built on the old one."""
         self.clear(later for later in self.periods() if later > period)
         self.overwrite(df, period)
 
+    def _layout(self) -> tuple[StructType, str]:
+        if not self.exists():
+            raise MissingTable(self.folder.path)
+        layout = json.loads(self.folder.read_text(self._LAYOUT))
+        return StructType.fromJson(layout["schema"]), layout["by"]
+
+    def _empty(self, periods: Collection[str]) -> None:
+        if not periods:
+            return
+        schema, by = self._layout()
+        nothing = no_rows(self.spark, schema).drop(by)
+        paths = [self.folder / _partition(by, period) for period in periods]
+        run_together(self.spark, [partial(nothing.write.parquet, path, mode="overwrite") for path in paths])
+
+
+def _partition(by: str, period: str) -> str:
+    """The name of a period's folder. Anything but a real period is refused, so it cannot point elsewhere."""
+    return fill_period(by + "=${period}", period)
+
 
 @dataclass(frozen=True)
 class Version:

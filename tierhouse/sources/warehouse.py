@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.operators.rows import scan_period
-from tierhouse.session import allow_skew_splitting
+from tierhouse.session import apply_defaults
 from tierhouse.sources.tables import MissingTable, PeriodTable, VersionedTable
 
 INPUT_LAYER = "input."
@@ -22,7 +22,7 @@ class ParquetTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str] | None = None):
-        allow_skew_splitting(spark)
+        apply_defaults(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schemas = schemas or {}
@@ -58,7 +58,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, inputs: ParquetTables | None = None):
-        allow_skew_splitting(spark)
+        apply_defaults(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs
