@@ -34,10 +34,15 @@ password_variable = "SHOP_PASSWORD"
 [batches.things]
 grain = "D"
 first_period = "20190313"
-jobs.count = { kind = "reload_mart", target = "mart.things", after = ["merge"], rows = { file = "count.sql", tables = { things = "dwd.things" } } }
 jobs.merge = { kind = "merge", source = "ods.things", target = "dwd.things", keys = ["id"], after = ["land"] }
 jobs.land = { kind = "land", feed = "thing", folder = "${inbox}", target = "ods.things" }
 
+[batches.things.jobs.count]
+kind = "reload_mart"
+rows = { file = "count.sql", tables = { things = "dwd.things" } }
+target = "mart.things"
+after = ["merge"]
+
 [batches.handover]
 grain = "M"
 first_period = "201903"

@@ -152,8 +152,9 @@ def test_features_know_nothing_of_later_days(spark, tmp_path):
 
     tables = awkward_tables(seed=3)
     still_open = {"dw_end_date": date(9999, 12, 31)}
+    begun = [version for version in tables["biz_info"] if version["dw_beg_date"] <= day]
     as_known = {
-        "biz_info": [v | still_open if v["dw_end_date"] > day else v for v in tables["biz_info"] if v["dw_beg_date"] <= day],
+        "biz_info": [version | still_open if version["dw_end_date"] > day else version for version in begun],
         "biz_order_ods": [row for row in tables["biz_order_ods"] if row["etl_time"] <= "20190212"],
         "biz_order_his": [row | {"delete_time": datetime(2019, 2, 20)} for row in tables["biz_order_his"]],
     }

@@ -48,7 +48,8 @@ def test_item_codes_are_padded_to_four_levels():
 
 
 def test_price_and_label():
-    cases = {(58, 200): "058", (128, None): "128", (99, 5): "05", (None, 1288): "1288", (0, 100): "100", (9, None): "030"}
+    cases = {(58, 200): "058", (128, None): "128", (99, 5): "05", (None, 1288): "1288"}
+    cases |= {(0, 100): "100", (9, None): "030"}
     assert_maps("own int, listed int", business.package_label(business.resolve_price("own", "listed")), cases)
 
 
@@ -114,7 +115,10 @@ def test_fields_lose_only_what_would_break_the_line():
 
 
 def test_a_fraction_of_a_second_is_written_with_six_digits_or_not_at_all():
-    cases = {datetime(2019, 3, 1): "2019-03-01 00:00:00", datetime(2019, 3, 1, 0, 0, 0, 5000): "2019-03-01 00:00:00.005000"}
+    cases = {
+        datetime(2019, 3, 1): "2019-03-01 00:00:00",
+        datetime(2019, 3, 1, microsecond=5000): "2019-03-01 00:00:00.005000",
+    }
     assert_maps("time timestamp_ntz", delimited.format_field("time", "timestamp_ntz"), cases)
 
 

@@ -34,8 +34,9 @@ def stored():
 @pytest.fixture
 def ranges():
     rng = random.Random(0)
-    drawn = [(str(rng.randrange(25)), rng.choice(["x", None]), rng.randint(2, 20), rng.randint(-1, 6)) for _ in range(90)]
-    return [(key, value, begin, begin + length) for key, value, begin, length in drawn + drawn[:5]]
+    begun = [(str(rng.randrange(25)), rng.choice(["x", None]), rng.randint(2, 20)) for _ in range(90)]
+    drawn = [(key, value, begin, begin + rng.randint(-1, 6)) for key, value, begin in begun]
+    return drawn + drawn[:5]
 
 
 def test_rewind(stored):
@@ -56,7 +57,8 @@ def test_a_snapshot_changes_closes_keeps_and_opens(stored):
 def test_keys_in_doubt_stay_as_rewound():
     snapshot = frame(SNAPSHOT, ("A", "y"), ("A", "z"), ("E", "x"), ("E", None), (None, "x"))
     assert bag(snapshot_conflicts(snapshot, KEY)) == bag(snapshot)
-    assert bag(apply_snapshot(versions(("A", "x", 1, 14)), snapshot, KEY, march(13))) == bag(versions(("A", "x", 1, None)))
+    applied = apply_snapshot(versions(("A", "x", 1, 14)), snapshot, KEY, march(13))
+    assert bag(applied) == bag(versions(("A", "x", 1, None)))
 
 
 def test_a_history_built_from_snapshots_gives_each_one_back():

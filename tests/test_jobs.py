@@ -45,8 +45,8 @@ def test_a_merge_needs_something_to_match_on():
 
 
 def test_an_append_matches_columns_by_name_and_leaves_earlier_periods(warehouse):
-    log = frame("record_is_delete int, etl_time string, name string, id bigint", (1, FIRST, "a", 1), (0, SECOND, "left", 9))
-    warehouse.partitioned("dwd.log").load(log)
+    reordered = "record_is_delete int, etl_time string, name string, id bigint"
+    warehouse.partitioned("dwd.log").load(frame(reordered, (1, FIRST, "a", 1), (0, SECOND, "left over", 9)))
     earlier = data_files(f"{warehouse.path('dwd.log')}/etl_time={FIRST}")
     warehouse.partitioned(f"ods.things_{SECOND}").load(frame(RAW, (2, "b", SECOND), (2, "b", SECOND)))
 
@@ -70,7 +70,8 @@ def test_restating_covers_the_day_that_a_row_left(warehouse):
 
     rows = [created(1, 1, FIRST), created(2, 2, FIRST), created(3, 2, FIRST), created(4, 3, FIRST)]
     rows += [created(1, 4, SECOND), created(2, 4, SECOND)]
-    warehouse.partitioned("ods.orders").load(frame("id int, create_time timestamp_ntz, status int, etl_time string", *rows))
+    columns = "id int, create_time timestamp_ntz, status int, etl_time string"
+    warehouse.partitioned("ods.orders").load(frame(columns, *rows))
     merge = Merge("ods.orders", "dwd.orders", ["id"])
     mart = RestateMart("dwd.orders", ["id"], "create_time", status_counts, "mart.orders")
 

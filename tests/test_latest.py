@@ -61,7 +61,8 @@ def test_which_order_stands_for_a_business(spark, tmp_path):
         deletions.append(LOADED | {"buid": "deletion does not count", "delete_time": march(10)} | void)
     raw = [LOADED | {"buid": buid, "id": number, "complete_time": time} for buid, number, time in orders]
 
-    found = dimension.latest_live_order(spark, write_tables(tmp_path, {"biz_order_ods": raw, "biz_order_his": deletions}))
+    folder = write_tables(tmp_path, {"biz_order_ods": raw, "biz_order_his": deletions})
+    found = dimension.latest_live_order(spark, folder)
     assert sorted(row.id for row in found.collect()) == [1, 4, 5, 8, 9, 11]
 
 

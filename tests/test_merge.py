@@ -1,7 +1,6 @@
 """Merges and row changes."""
 
 import random
-from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,7 +51,9 @@ def test_one_pass_equals_merging_period_after_period():
     rng = random.Random(0)
     periods = [f"2019031{day}" for day in range(4)]
     raw = frame(ROWS, *((rng.choice([None, *range(25)]), rng.choice("ab"), rng.choice(periods)) for _ in range(90)))
-    merged = reduce(lambda table, period: upsert(table, scan_period(raw, period), ["id"], period), periods, raw.limit(0))
+    merged = frame(ROWS)
+    for period in periods:
+        merged = upsert(merged, scan_period(raw, period), ["id"], period)
     assert bag(current_rows(raw, ["id"])) == bag(merged)
 
     at_once = current_rows_at(raw, ["id"], periods[1:3])
@@ -73,7 +74,8 @@ def test_assignments_see_the_old_values():
 
 
 def test_rows_are_flagged_by_deletions_at_or_after_their_last_change():
-    table = frame("id int, changed int, record_is_delete int", (1, 5, 0), (1, 6, 0), (1, None, 0), (2, None, 0), (3, 9, 1))
+    columns = "id int, changed int, record_is_delete int"
+    table = frame(columns, (1, 5, 0), (1, 6, 0), (1, None, 0), (2, None, 0), (3, 9, 1))
     deletions = frame("id int, deleted int", (1, 5), (1, 2), (2, None), (3, 1), (None, 9), (8, 9))
     flagged = flag_deleted(table, deletions, ["id"], "changed", "deleted")
     assert bag(flagged) == bag([(1, 5, 1), (1, 6, 0), (1, None, 1), (2, None, 0), (3, 9, 1)])

@@ -54,13 +54,23 @@ def test_an_increment_that_comes_again_changes_nothing(table):
 
 def test_a_large_table_is_rewritten_only_when_increments_have_piled_up(table):
     patient = replace(table, small_bytes=0, backlog_share=100)
-    for number, rows in enumerate(INCREMENTS):
-        patient.absorb(frame(ROWS, *rows), number)
-    assert len({version.parts["base"] for version in table.table.versions()}) == 1
+    for number in (0, 1, 2, 2):
+        patient.absorb(frame(ROWS, *INCREMENTS[number]), number)
+    assert bag(table.table.read()) == bag(INCREMENTS[0])
     assert bag(patient.read()) == bag(MERGED)
 
-    replace(patient, backlog_share=0.5).absorb(frame(ROWS), len(INCREMENTS))
-    assert bag(table.table.read()) == bag(MERGED)
+    replace(patient, backlog_share=0.5).absorb(frame(ROWS), 3)
+    assert bag(table.table.read()) == bag(patient.read()) == bag(MERGED)
+
+    patient.absorb(frame(ROWS, (3, "c", THIRD)), 4)
+    assert bag(patient.read()) == bag([*MERGED, (3, "c", THIRD)])
+
+
+def test_a_stream_carries_on_from_a_table_that_batches_built(table):
+    table.table.replace(frame(ROWS, *INCREMENTS[0]), label=SECOND)
+    for number, rows in enumerate(INCREMENTS[1:]):
+        table.absorb(frame(ROWS, *rows), number)
+    assert bag(table.read()) == bag(MERGED)
 
 
 def test_a_stop_between_the_write_and_the_checkpoint_doubles_nothing(table, source):
@@ -118,7 +128,8 @@ def test_a_late_period_splits_and_fuses_versions(warehouse):
     first, second, third = (date(2019, 3, day) for day in (13, 14, 15))
     unbroken = [(1, "a", first, OPEN_END), (2, None, first, OPEN_END)]
 
-    history.absorb(frame(columns, (1, FIRST, 0, "a"), (1, THIRD, 0, "a"), (2, FIRST, 0, None), (None, FIRST, 0, "n")), 0)
+    opening = [(1, FIRST, 0, "a"), (1, THIRD, 0, "a"), (2, FIRST, 0, None), (None, FIRST, 0, "n")]
+    history.absorb(frame(columns, *opening), 0)
     assert bag(history.read()) == bag(unbroken)
 
     # The load stops between its two tables, and takes the increment again.

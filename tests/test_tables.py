@@ -66,6 +66,13 @@ def test_neither_a_period_nor_a_name_can_point_elsewhere(warehouse, log):
         warehouse.versioned("dwd.../things")
 
 
+def test_a_folder_holds_one_kind_of_table(warehouse, log, table):
+    with pytest.raises(FileExistsError):
+        warehouse.partitioned("dwd.things").load(log.read())
+    with pytest.raises(ValueError):
+        warehouse.versioned("dwd.log")
+
+
 def test_reading_a_table_that_was_never_created(warehouse):
     for name in ("dwd.nothing", "input.nothing"):
         with pytest.raises(MissingTable):

@@ -123,28 +123,30 @@ def advance(batch: Batch, warehouse: Warehouse, first: str | None = None, last:
     """Run a batch from where it stands, period after period. Returns DONE, or the status that held it up.
 
     Jobs that an earlier run finished are not run again; one that was stopped midway is. `first` moves the
-    batch to that period beforehand, to run it again. The run ends after `last`, and in any case before a day
-    or month that is not over yet. A batch of seconds runs one period, and the clock names its next.
+    batch to that period beforehand, to run it again. The run ends after `last` or, without it, before the
+    period that is not over yet. A batch of seconds runs one period, and the clock names its next.
     """
+    grain = batch.grain
+    if not all(grain.accepts(period) for period in (first, last) if period):
+        raise ValueError(f"the periods of batch {batch.name} are written like {batch.first_period}")
     progress = Progress(warehouse, batch.name)
     start = first or progress.period or batch.first_period
-    final = batch.grain.start(last) if last else datetime.max
-    deadline = time.monotonic() + batch.max_minutes * 60
     if start != progress.period:
-        batch.grain.start(start)
         progress.open(start)
 
-    while batch.grain.start(progress.period) <= final and time.monotonic() < deadline:
-        if progress.period >= batch.grain.label(datetime.now()):
-            break
+    def is_due(period: str) -> bool:
+        return period <= last if last else period < grain.label(datetime.now())
+
+    deadline = time.monotonic() + batch.max_minutes * 60
+    while is_due(progress.period) and time.monotonic() < deadline:
         outcomes = _run_period(batch, warehouse, progress)
         for holdup in (Status.FAILED, Status.FILE_MISSING):
             if holdup in outcomes.values():
                 return holdup
-        if batch.grain is Grain.SECOND:
-            progress.open(batch.grain.label(datetime.now()))
+        if grain is Grain.SECOND:
+            progress.open(max(grain.label(datetime.now()), grain.after(progress.period)))
             break
-        progress.open(batch.grain.after(progress.period))
+        progress.open(grain.after(progress.period))
     return Status.DONE
 
 

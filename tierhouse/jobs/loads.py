@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tierhouse.functions.periods import fill_period
 from tierhouse.operators.merge import upsert, upsert_on
 from tierhouse.operators.rows import stamp_live
+from tierhouse.sources.buckets import BucketedTable
 from tierhouse.sources.feeds import Deliveries, Feed, MissingDelivery, find_deliveries, read_deliveries, read_delivery
 from tierhouse.sources.files import Folder
 from tierhouse.sources.warehouse import Warehouse
@@ -68,7 +69,8 @@ def _delta(warehouse: Warehouse, source: str, period: str) -> DataFrame | None:
 class Merge:
     """Merge a period of the raw table `source` into the detail table `target`, which is created if absent.
 
-    Without `condition`, rows match on the columns in `keys`. With it, see `upsert_on`.
+    Without `condition`, rows match on the columns in `keys`. With it, see `upsert_on`. A large table that
+    is merged by key should be given a number of `buckets`; see `BucketedTable`.
     """
 
     source: str
@@ -76,10 +78,13 @@ class Merge:
     keys: Sequence[str] = ()
     condition: str | None = None
     greatest: str | None = None
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if not self.keys and not self.condition:
             raise ValueError(f"the merge into {self.target} needs keys or a condition")
+        if self.buckets and self.condition:
+            raise ValueError(f"the merge into {self.target} can use buckets only if it matches on keys alone")
 
     def merged(self, target: DataFrame, delta: DataFrame, period: str) -> DataFrame:
         """The rows that the merge leaves."""
@@ -91,9 +96,13 @@ class Merge:
         """Publish the merged table as a version labelled with the period, and return it."""
         table = warehouse.versioned(self.target)
         delta = _delta(warehouse, self.source, period)
-        if delta is not None:
-            if not table.exists():
-                table.replace(delta.limit(0))
+        if delta is None:
+            return table.read()
+        if not table.exists():
+            table.replace(delta.limit(0))
+        if self.buckets:
+            BucketedTable(warehouse.spark, table.folder.path, self.keys, self.buckets).merge(delta, period)
+        else:
             table.update(lambda target: self.merged(target, delta, period), label=period)
         return table.read()
 

@@ -25,10 +25,10 @@ HELD_OUT_ENDINGS = ("0", "5")
 
 
 def known_classes(industry: DataFrame) -> DataFrame:
-    """The businesses whose latest classifications agree on a class other than 'other'."""
-    letter = "fix_industry_type"
-    classes = per_key(latest_industries(industry), BUSINESS, F.min(letter).alias("known_class"), F.max(letter).alias("last"))
-    return classes.where((F.col("known_class") == F.col("last")) & (F.col("last") != OTHER_INDUSTRY)).drop("last")
+    """Each classified business's class, if its latest classifications agree on one that is not 'other'."""
+    least, greatest = F.min("fix_industry_type"), F.max("fix_industry_type")
+    agreed = F.when((least == greatest) & (least != OTHER_INDUSTRY), least)
+    return per_key(latest_industries(industry), BUSINESS, agreed.alias("known_class"))
 
 
 def name_samples(raw_orders: DataFrame, industry: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def predict_classes(raw_orders: DataFrame, industry: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="pairs", outputCol="features", numFeatures=FEATURES, binary=True)
     featured = hashing.transform(samples.withColumn("pairs", pairs))
     label = F.array_position(F.lit(classes), F.col("known_class")) - 1
-    model = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(featured.where(is_training).withColumn("label", label))
+    training = featured.where(is_training).withColumn("label", label)
+    model = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(training)
 
     chance = F.col("chances")
     candidates = [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.periods import period_day
 from tierhouse.functions.predicates import is_true, non_null
-from tierhouse.operators.joins import matched, unmatched
+from tierhouse.operators.joins import keys_with_more_rows, matched, unmatched
 from tierhouse.operators.latest import latest_at
 from tierhouse.operators.rows import PERIOD, in_snapshot, union_padded, update_where
 from tierhouse.operators.skew import per_key
@@ -46,7 +46,7 @@ def rewind(history: DataFrame, day: date) -> DataFrame:
 
 def snapshot_conflicts(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that keep a snapshot from having one row per key: those that share theirs, and those without one."""
-    shared = per_key(snapshot, keys, F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    shared = keys_with_more_rows(snapshot, keys, 1)
     return matched(snapshot, shared, keys).unionByName(snapshot.where(~non_null(*keys)))
 
 

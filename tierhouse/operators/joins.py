@@ -34,6 +34,11 @@ def _filter_by_keys(df: DataFrame, other: DataFrame, keys: Sequence[str], how: s
     return df.join(per_key(other.where(non_null(*keys)), keys), list(keys), how).select(*df.columns)
 
 
+def keys_with_more_rows(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """The keys that have more than `rows` rows."""
+    return per_key(df, keys, F.count("*").alias("_rows")).where(F.col("_rows") > rows).drop("_rows")
+
+
 def with_last_time(df: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
     """Add, as `name`, the greatest `time` among the events of each row's key."""
     return df.join(per_key(events, keys, F.max(time).alias(name)), list(keys), "left").select(*df.columns, name)

@@ -18,8 +18,8 @@ BATCH_SETTINGS = Path(__file__).with_name("batches.toml")
 
 def dimension(warehouse: Warehouse, period: str) -> DataFrame:
     """The business dimension, from the three detail tables that the batch loads and the other inputs."""
-    loaded = ("work_job", "order_attr")
-    tables = Lookups(*(warehouse.read(f"dwd.{name}" if name in loaded else f"input.{name}") for name in Lookups._fields))
+    layers = dict.fromkeys(Lookups._fields, "input") | {"work_job": "dwd", "order_attr": "dwd"}
+    tables = Lookups(**{name: warehouse.read(f"{layer}.{name}") for name, layer in layers.items()})
     orders = latest_live_orders(warehouse.read("dwd.biz_order"), warehouse.read("input.biz_order_his"))
     return business_dimension(orders, tables)
 
@@ -37,8 +37,8 @@ def past_snapshot(warehouse: Warehouse, period: str) -> DataFrame:
 
 def past_snapshots(warehouse: Warehouse, periods: Sequence[str]) -> DataFrame:
     """The `past_snapshot` of several periods from one pass over the orders, with an `in_snapshot` column each."""
-    orders = latest_live_orders_at(warehouse.read("input.biz_order_ods"), warehouse.read("input.biz_order_his"), periods)
-    return _core(warehouse, orders)
+    raw_orders, deletions = warehouse.read("input.biz_order_ods"), warehouse.read("input.biz_order_his")
+    return _core(warehouse, latest_live_orders_at(raw_orders, deletions, periods))
 
 
 def _core(warehouse: Warehouse, latest_orders: DataFrame) -> DataFrame:

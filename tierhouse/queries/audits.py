@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.functions.business import pad_item_code
 from tierhouse.operators import audit
-from tierhouse.operators.rows import stack, union_padded
+from tierhouse.operators.rows import stack
 from tierhouse.plans.model import RECORD, SCHEMAS, open_tables
 
 KEYED_TABLES = ("industry", "site", "site_del", "work_job", "work_job_del")
@@ -14,7 +14,7 @@ KEYED_TABLES = ("industry", "site", "site_del", "work_job", "work_job_del")
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each table's row count, size in bytes and column names."""
-    return union_padded(*map(open_tables(spark, folder).profile, SCHEMAS))
+    return open_tables(spark, folder).profile(SCHEMAS)
 
 
 def period_row_counts(spark: SparkSession, folder: str) -> DataFrame:

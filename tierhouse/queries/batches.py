@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.jobs.batch import Progress, Status
@@ -11,6 +13,7 @@ from tierhouse.plans.builders import BATCH_SETTINGS
 from tierhouse.plans.model import ATTRIBUTE_FEED, INDUSTRY_FEED, WORK_JOB_FEED
 from tierhouse.plans.orders import current_orders
 from tierhouse.queries.common import RUN_PERIOD, new_warehouse, restore_drop, store
+from tierhouse.session import run_together
 from tierhouse.sources.warehouse import Warehouse
 
 
@@ -49,8 +52,13 @@ def warehouse_period_run(spark: SparkSession, folder: str, period: str = RUN_PER
 
 def open_all_layers(warehouse: Warehouse, period: str) -> str:
     """Store the tables that the batch `all_layers` starts a period from, and return the folder of its feeds."""
-    store(warehouse, "dwd.biz_order", current_orders(before_period(warehouse.read("input.biz_order_ods"), period)))
-    store(warehouse, "dwd.work_job", warehouse.read("input.work_job"))
-    store(warehouse, "dim.biz_info", warehouse.read("input.biz_info"))
-    warehouse.partitioned("dwd.order_attr").load(warehouse.read("input.order_attr"))
-    return restore_drop(warehouse, WORK_JOB_FEED, ATTRIBUTE_FEED, period=period)
+    earlier_orders = current_orders(before_period(warehouse.read("input.biz_order_ods"), period))
+    steps = [
+        partial(store, warehouse, "dwd.biz_order", earlier_orders),
+        partial(store, warehouse, "dwd.work_job", warehouse.read("input.work_job")),
+        partial(store, warehouse, "dim.biz_info", warehouse.read("input.biz_info")),
+        partial(warehouse.partitioned("dwd.order_attr").load, warehouse.read("input.order_attr")),
+        partial(restore_drop, warehouse, WORK_JOB_FEED, ATTRIBUTE_FEED, period=period),
+    ]
+    *_, inbox = run_together(warehouse.spark, steps)
+    return inbox

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.operators.rows import scan_period
 from tierhouse.plans.dimension import Lookups
 from tierhouse.plans.model import open_tables
 from tierhouse.plans.orders import current_orders, latest_live_orders
@@ -30,6 +31,11 @@ def store(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return warehouse.versioned(name).replace(rows).read()
 
 
+def store_period(warehouse: Warehouse, name: str, rows: DataFrame, period: str) -> None:
+    """Put one period of `rows` into a raw table."""
+    warehouse.partitioned(name).create(rows.schema).overwrite(scan_period(rows, period), period)
+
+
 def restore_drop(warehouse: Warehouse, *feeds: Feed, drop: str = INBOX, period: str | None = None) -> str:
     """Restore the feeds' archived files, of one period or of all, and return the drop folder's path."""
     root = Folder(warehouse.spark, warehouse.path("files.restored"))

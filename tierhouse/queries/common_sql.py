@@ -38,8 +38,10 @@ def field_value(position: int, kind: str) -> str:
     if kind == "TEXT":
         return rf"nullif({text}, '\N')"
     if kind == "TIMESTAMP":
-        return f"CASE WHEN regexp_full_match({text}, '{_TIME}') AND {text} >= '0001' THEN try_cast({text} AS {kind}) END"
-    return rf"CASE WHEN regexp_full_match({text}, '-?\d+') THEN try_cast({text} AS {kind}) END"
+        readable = f"regexp_full_match({text}, '{_TIME}') AND {text} >= '0001'"
+    else:
+        readable = rf"regexp_full_match({text}, '-?\d+')"
+    return f"CASE WHEN {readable} THEN try_cast({text} AS {kind}) END"
 
 
 def feed_files(feed: str, drop: str = "inbox") -> str:

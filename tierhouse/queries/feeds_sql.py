@@ -23,7 +23,7 @@ CORRECTED_PERIODS = f"""
 def _readiness(feed: str, step: str | None) -> str:
     form = PERIOD_FORMATS[feed]
     between = f"generate_series(strptime(min(period), '{form}'), strptime(max(period), '{form}'), INTERVAL 1 {step})"
-    calendar = f"SELECT strftime(unnest({between}), '{form}') AS period FROM came" if step else "SELECT period FROM came"
+    periods = f"strftime(unnest({between}), '{form}')" if step else "period"
     return f"""(
         WITH came AS (
             SELECT period, bool_or(extension = 'dat') AS dat, bool_or(extension = 'chk') AS chk,
@@ -31,7 +31,7 @@ def _readiness(feed: str, step: str | None) -> str:
             FROM ({feed_files(feed)}) GROUP BY period)
         SELECT '{feed}' AS feed, period AS run_period, dat IS TRUE AS has_data, chk IS TRUE AS has_check,
                CASE WHEN dat THEN lines END AS line_count, CASE WHEN dat AND chk THEN 0 ELSE 2 END AS status
-        FROM ({calendar}) LEFT JOIN came USING (period))"""
+        FROM (SELECT {periods} AS period FROM came) LEFT JOIN came USING (period))"""
 
 
 _STEPS = {"work_job": "DAY", "order_attr": "DAY", "industry": "MONTH", "biz_order_his": None}

@@ -17,7 +17,12 @@ from tierhouse.plans.orders import current_orders
 from tierhouse.queries.common import RUN_PERIOD, new_warehouse, store
 
 BUSINESS_HISTORY = ExtendHistory(
-    past_snapshot, BUSINESS, TRACKED, target="dim.biz_info", staging="staging.biz_info", quarantine="quarantine.biz_info"
+    rows=past_snapshot,
+    keys=BUSINESS,
+    attributes=TRACKED,
+    target="dim.biz_info",
+    staging="staging.biz_info",
+    quarantine="quarantine.biz_info",
 )
 
 

@@ -6,11 +6,15 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.functions.periods import Grain
 from tierhouse.jobs.loads import Append, Land, Merge
-from tierhouse.operators.rows import PERIOD, before_period, scan_period, stamp_live
-from tierhouse.plans.model import ATTRIBUTE_FEED, FEEDS, RECORD
+from tierhouse.operators.audit import count_differences
+from tierhouse.operators.rows import PERIOD, before_period, stamp_live
+from tierhouse.plans.model import ATTRIBUTE_FEED, FEEDS, RECORD, WORK_JOB_FEED
 from tierhouse.plans.orders import current_orders
-from tierhouse.queries.common import RUN_PERIOD, new_warehouse, restore_drop, store
+from tierhouse.queries.common import RUN_PERIOD, new_warehouse, restore_drop, store, store_period
+
+WORK_JOB_MERGE = Merge("ods.work_job", "dwd.work_job", RECORD)
 
 
 def detail_merge_by_key(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
@@ -20,12 +24,29 @@ def detail_merge_by_key(spark: SparkSession, folder: str, period: str = RUN_PERI
     return Merge("input.biz_order_ods", "dwd.biz_order", RECORD).run(warehouse, period)
 
 
+def detail_merge_bucketed(
+    spark: SparkSession, folder: str, first: str = RUN_PERIOD, last: str = "20190315", buckets: int | None = None
+) -> DataFrame:
+    """Merge periods of orders one by one into a table kept in buckets, which only the first merge has to shuffle.
+
+    By default there are as many buckets as the cluster has cores.
+    """
+    warehouse = new_warehouse(spark, folder)
+    orders = warehouse.read("input.biz_order_ods")
+    job = Merge("ods.biz_order", "dwd.biz_order", RECORD, buckets=buckets or spark.sparkContext.defaultParallelism)
+    store(warehouse, job.target, current_orders(before_period(orders, first)))
+    warehouse.partitioned(job.source).load(orders.where(orders[PERIOD].between(first, last)))
+    for period in Grain.DAY.span(first, last):
+        job.run(warehouse, period)
+    return warehouse.read(job.target)
+
+
 def detail_append_no_key(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Append one period of orders, from a raw table named after it, to the log of the earlier ones, twice over."""
     warehouse = new_warehouse(spark, folder)
     orders = warehouse.read("input.biz_order_ods")
     warehouse.partitioned("dwd.biz_order_log").load(stamp_live(before_period(orders, period)))
-    warehouse.partitioned(f"ods.biz_order_{period}").create(orders.schema).overwrite(scan_period(orders, period), period)
+    store_period(warehouse, f"ods.biz_order_{period}", orders, period)
 
     job = Append("ods.biz_order_${period}", "dwd.biz_order_log")
     job.run(warehouse, period)
@@ -43,13 +64,12 @@ def merge_replay_old_period(spark: SparkSession, folder: str, period: str = "201
     warehouse = new_warehouse(spark, folder)
     orders = warehouse.read("input.biz_order_ods").select("id", "buid", "order_price", "status", "update_time", PERIOD)
     store(warehouse, "dwd.order_status", current_orders(orders))
-    warehouse.partitioned("ods.order_status").create(orders.schema).overwrite(scan_period(orders, period), period)
+    store_period(warehouse, "ods.order_status", orders, period)
     return Merge("ods.order_status", "dwd.order_status", RECORD).run(warehouse, period)
 
 
-def _land_and_merge(spark: SparkSession, folder: str, table: str, merge: Merge, period: str) -> DataFrame:
+def _land_and_merge(warehouse: Warehouse, table: str, merge: Merge, period: str) -> DataFrame:
     """Take a period's file through the raw layer into a stored copy of the detail table of the feed's name."""
-    warehouse = new_warehouse(spark, folder)
     store(warehouse, merge.target, warehouse.read(f"input.{table}"))
     inbox = restore_drop(warehouse, FEEDS[table], period=period)
     Land(FEEDS[table], inbox, merge.source, optional=True).run(warehouse, period)
@@ -58,13 +78,36 @@ def _land_and_merge(spark: SparkSession, folder: str, table: str, merge: Merge,
 
 def feed_to_keyed_detail(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Land a period's work-job file and merge it by id. Without a complete delivery the table stays as it is."""
-    return _land_and_merge(spark, folder, "work_job", Merge("ods.work_job", "dwd.work_job", RECORD), period)
+    return _land_and_merge(new_warehouse(spark, folder), "work_job", WORK_JOB_MERGE, period)
+
+
+def merge_change_feed(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """What a period's merge did to the work jobs: each row it removed or added, with its copies before and after."""
+    warehouse = new_warehouse(spark, folder)
+    after = _land_and_merge(warehouse, "work_job", WORK_JOB_MERGE, period)
+    table = warehouse.versioned(WORK_JOB_MERGE.target)
+    return count_differences(table.read(table.before(period)), after, "copies_before", "copies_after")
+
+
+def merge_undo_by_restore(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Merge the work-job files of a period and the next, then take the second merge back, copying no data."""
+    warehouse = new_warehouse(spark, folder)
+    _land_and_merge(warehouse, "work_job", WORK_JOB_MERGE, period)
+
+    unwanted = Grain.DAY.after(period)
+    inbox = restore_drop(warehouse, WORK_JOB_FEED, period=unwanted)
+    Land(WORK_JOB_FEED, inbox, WORK_JOB_MERGE.source, optional=True).run(warehouse, unwanted)
+    WORK_JOB_MERGE.run(warehouse, unwanted)
+
+    table = warehouse.versioned(WORK_JOB_MERGE.target)
+    table.restore(table.before(unwanted).number)
+    return table.read()
 
 
 def merge_on_composite_key(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Merge a period's attribute file on work order and attribute name, so new values replace all old ones."""
     merge = Merge("ods.order_attr", "dwd.order_attr", keys=["order_id", "attr_key"])
-    return _land_and_merge(spark, folder, "order_attr", merge, period)
+    return _land_and_merge(new_warehouse(spark, folder), "order_attr", merge, period)
 
 
 def merge_on_condition(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
@@ -79,7 +122,7 @@ def merge_on_condition(spark: SparkSession, folder: str, period: str = RUN_PERIO
         condition="a.modify_time <= b.modify_time",
         greatest="modify_time",
     )
-    return _land_and_merge(spark, folder, "work_job", merge, period)
+    return _land_and_merge(new_warehouse(spark, folder), "work_job", merge, period)
 
 
 def feed_to_keyless_detail(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:

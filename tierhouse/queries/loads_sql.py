@@ -4,6 +4,8 @@ from tierhouse.queries.common_sql import CURRENT_ORDERS, landed_rows, merged_by_
 
 MERGED_ORDERS = f"SELECT *, 0 AS record_is_delete FROM ({orders_through('20190313')})"
 
+THRICE_MERGED_ORDERS = f"SELECT *, 0 AS record_is_delete FROM ({orders_through('20190315')})"
+
 ORDER_LOG = "SELECT *, 0 AS record_is_delete FROM biz_order_ods WHERE etl_time <= '20190313'"
 
 REBUILT_ORDERS = f"SELECT *, 0 AS record_is_delete FROM ({CURRENT_ORDERS})"
@@ -17,6 +19,11 @@ REPLAYED_ORDERS = f"""
 
 MERGED_WORK_JOBS = merged_by_id("work_job", f"FROM ({ready_periods('work_job')}) WHERE period = '20190313'")
 
+WORK_JOB_CHANGES = f"""
+    SELECT * EXCLUDE (old), count(*) FILTER (old) AS copies_before, count(*) FILTER (NOT old) AS copies_after
+    FROM (SELECT *, true AS old FROM work_job UNION ALL SELECT *, false FROM ({MERGED_WORK_JOBS}))
+    GROUP BY ALL HAVING copies_before <> copies_after"""
+
 
 def _loaded(table: str, goes: str) -> str:
     """A detail table with period 20190313 as `delta`, without its old rows `a` for which `goes` holds."""

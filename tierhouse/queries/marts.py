@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tierhouse.functions.periods import month_ends
 from tierhouse.jobs.builds import Builder, ReloadMart, RestateMart
 from tierhouse.jobs.loads import Merge
-from tierhouse.operators.rows import PERIOD, STAT_TIME, before_period, scan_period
+from tierhouse.operators.rows import PERIOD, STAT_TIME, before_period
 from tierhouse.plans import builders, marts
 from tierhouse.plans.dimension import business_core
 from tierhouse.plans.model import RECORD, open_tables
 from tierhouse.plans.orders import current_orders, with_city
-from tierhouse.queries.common import RUN_PERIOD, latest_orders, new_warehouse, store
+from tierhouse.queries.common import RUN_PERIOD, latest_orders, new_warehouse, store, store_period
 
 
 def biz_stats_mart_reload(
@@ -36,7 +36,7 @@ def mart_restate_late_rows(spark: SparkSession, folder: str, period: str = RUN_P
 
     orders = warehouse.read("input.biz_order_ods").select("id", "create_time", "status", PERIOD)
     store(warehouse, merge.target, current_orders(before_period(orders, period)))
-    warehouse.partitioned(merge.source).create(orders.schema).overwrite(scan_period(orders, period), period)
+    store_period(warehouse, merge.source, orders, period)
     mart.rebuild(warehouse)
 
     merge.run(warehouse, period)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.delimited import first_unreadable, split_line
 from tierhouse.functions.periods import PERIOD_PLACEHOLDER, Grain, fill_period, is_period, periods_between
-from tierhouse.functions.predicates import any_of
+from tierhouse.functions.predicates import any_of, non_null
 from tierhouse.operators.rows import stack
 from tierhouse.sources.feeds import Feed
 from tierhouse.sources.files import Folder
@@ -34,7 +34,8 @@ def feed_files(feeds: Iterable[Feed], drop: str, period: str | None = None) -> C
     templates = [template for feed in feeds for template in (feed.data_file, feed.check_file)]
     if period:
         return F.col("file_path").isin([f"{drop}/{fill_period(template, period)}" for template in templates])
-    return any_of(_starts_like(drop, template) for template in templates)
+    in_subfolder = F.col("file_path").like(f"{drop}/%/%")
+    return any_of(_starts_like(drop, template) for template in templates) & ~in_subfolder
 
 
 def restore_files(archive: DataFrame, root: Folder) -> None:
@@ -44,11 +45,13 @@ def restore_files(archive: DataFrame, root: Folder) -> None:
     """
     keyed = archive.withColumn("file", F.md5("file_path"))
     with root.staging() as staging:
-        lines = keyed.where(F.col("line_text").isNotNull()).select("line_text", "file")
+        lines = keyed.where(non_null("line_text")).select("line_text", "file")
         lines.hint("rebalance", "file").write.partitionBy("file").text(staging.path)
         written = set(staging.names())
         listing = archive.select("file_path").distinct().withColumn("file", F.md5("file_path"))
         for path, key in listing.collect():
+            if ".." in path.split("/"):
+                raise ValueError(f"the archived path {path!r} leads out of its folder")
             if f"file={key}" in written:
                 root.move_in(staging / f"file={key}", path)
             else:
@@ -58,28 +61,23 @@ def restore_files(archive: DataFrame, root: Folder) -> None:
 def archived_rows(archive: DataFrame, feed: Feed, drop: str, period: str) -> DataFrame:
     """What one period's data file holds, parsed as a landing would, with or without a check file."""
     in_file = F.col("file_path") == f"{drop}/{fill_period(feed.data_file, period)}"
-    return feed.parse(archive.where(in_file & F.col("line_text").isNotNull()), "line_text")
+    return feed.parse(archive.where(in_file & non_null("line_text")), "line_text")
 
 
 def bad_lines(archive: DataFrame, feed: Feed, drop: str) -> DataFrame:
     """The data lines that would lose something when landed, with `field_count`, `problem` and `bad_column`."""
     miscounted = F.size("_fields") != len(feed.fields)
-    verdict = F.struct(
-        F.size("_fields").alias("field_count"),
-        F.when(miscounted, "field_count").otherwise("unreadable").alias("problem"),
-        F.when(~miscounted, first_unreadable("_fields", feed.fields)).alias("bad_column"),
-    )
+    unreadable = first_unreadable("_fields", feed.fields)
+    verdict = F.struct(F.size("_fields").alias("field_count"), F.when(~miscounted, unreadable).alias("bad_column"))
+    problem = F.when(F.col("field_count") != len(feed.fields), "field_count").when(non_null("bad_column"), "unreadable")
     return (
-        archive.where(_starts_like(drop, feed.data_file) & F.col("line_text").isNotNull())
+        archive.where(_starts_like(drop, feed.data_file) & non_null("line_text"))
         .withColumn("_fields", split_line("line_text", feed.separator))
         # As a generator's output the verdict is computed once, not again inside the filter on it.
         .select(*archive.columns, F.inline(F.array(verdict)))
-        .where(
-            F.when(
-                (F.col("problem") == "field_count") | F.col("bad_column").isNotNull(),
-                _period_in_path(feed, drop, feed.data_file),
-            ).isNotNull()
-        )
+        .select(*archive.columns, "field_count", problem.alias("problem"), "bad_column")
+        # The exact test of the file's name is costly, so only bad lines get it.
+        .where(F.when(non_null("problem"), non_null(_period_in_path(feed, drop, feed.data_file))))
     )
 
 
@@ -101,7 +99,7 @@ def _feed_calendar(files: DataFrame, feed: Feed, drop: str) -> DataFrame:
         F.struct(_period_in_path(feed, drop, template).alias("_period"), F.lit(is_data).alias("_is_data"))
         for template, is_data in ((feed.data_file, True), (feed.check_file, False))
     ]
-    delivered = files.select("_lines", F.inline(F.array(*roles))).where(F.col("_period").isNotNull())
+    delivered = files.select("_lines", F.inline(F.array(*roles))).where(non_null("_period"))
     if feed.grain is Grain.SECOND:
         calendar = delivered.withColumn("run_period", F.col("_period"))
     else:

@@ -36,9 +36,8 @@ class Feed:
 
     def raw_schema(self) -> StructType:
         """The columns of the raw table that the feed lands in."""
-        return StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in self.fields.items())).add(
-            PERIOD, "string"
-        )
+        columns = {**self.fields, PERIOD: "string"}
+        return StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
 
     def name_pattern(self, template: str) -> str:
         """A regular expression for the names made from one of the templates, with the period as its group."""
@@ -93,12 +92,13 @@ def parse_files(feed: Feed, lines: DataFrame) -> DataFrame:
 def export_deliveries(df: DataFrame, feed: Feed, folder: Folder, expected: Sequence[str] = ()) -> None:
     """Deliver each period of `df` as a data file and then a check file, in one job.
 
-    An `expected` period without rows gets an empty data file.
+    A data file has one part for each task that holds rows of its period. An `expected` period without rows
+    gets an empty one.
 
     A delivery is never rewritten, because its consumer may be reading it: a period whose data file is there
     only gets its check file, if a stopped export left it without one. Send corrections to another folder.
     """
-    lines = df.hint("rebalance", PERIOD).select(format_line(feed.fields, feed.separator), PERIOD)
+    lines = df.select(format_line(feed.fields, feed.separator), PERIOD)
     prefix = f"{PERIOD}="
     with folder.staging() as staging:
         lines.write.partitionBy(PERIOD).text(staging.path)
@@ -119,6 +119,7 @@ def dump_text(df: DataFrame, path: str, separator: str = SEPARATOR) -> None:
 
     Raises FileExistsError if the folder holds anything that a dump would not have put there.
     """
-    if foreign := [name for name in Folder(df.sparkSession, path).names() if not name.startswith(("part-", "_"))]:
+    part_of_a_dump = re.compile(r"part-.*\.txt|_SUCCESS|_temporary").fullmatch
+    if foreign := [name for name in Folder(df.sparkSession, path).names() if not part_of_a_dump(name)]:
         raise FileExistsError(f"{path} is not an earlier dump: it holds {foreign[0]}")
     df.select(format_line(dict(df.dtypes), separator)).write.mode("overwrite").text(path)

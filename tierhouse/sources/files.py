@@ -27,6 +27,10 @@ class Folder:
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(self / name)
 
+    def uri(self, name: str) -> str:
+        """The path of an entry, with its file system and from the root."""
+        return self._fs.makeQualified(self._entry(name)).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name is here."""
         return self._fs.exists(self._entry(name))

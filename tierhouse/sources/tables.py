@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import islice, pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,15 +57,21 @@ class PeriodTable:
         return self.folder.has(self._LAYOUT)
 
     def create(self, schema: StructType, by: str = PERIOD) -> PeriodTable:
-        """Create the table, empty and partitioned `by` a text column of periods, unless it exists."""
+        """Create the table, empty and partitioned `by` a text column of periods, unless it exists.
+
+        Raises FileExistsError if the folder holds anything else, which the table's writes might replace.
+        """
         if not self.exists():
+            if any(not name.startswith("_") for name in self.folder.names()):
+                raise FileExistsError(f"{self.folder.path} holds something other than a partitioned table")
             self.folder.write_text(self._LAYOUT, json.dumps({"schema": schema.jsonValue(), "by": by}))
         return self
 
     def periods(self) -> list[str]:
         """The periods that have been written, in order, also those that hold no rows."""
         prefix = f"{self._layout()[1]}="
-        return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
+        values = (name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix))
+        return [value for value in values if value.isdigit()]
 
     def read(self, period: str | None = None) -> DataFrame:
         """The whole table, or one period of it. For one period, no other folder is even listed."""
@@ -174,14 +181,15 @@ class VersionedTable:
             return version
         raise MissingTable(self.folder.path)
 
-    def before(self, label: str) -> Version | None:
-        """The version on which the last change with this label, and its immediate reruns, were made."""
-        seen = False
-        for version in self.versions():
-            if seen and version.label != label:
-                return version
-            seen = version.label == label
-        return None
+    def before(self, label: str) -> Version:
+        """The version on which the last change with this label, and its immediate reruns, were made.
+
+        If there was no such change, that is the current version.
+        """
+        for later, earlier in pairwise(self.versions()):
+            if later.label == label != earlier.label:
+                return earlier
+        return self.current()
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. The frame is not affected by later changes."""
@@ -189,6 +197,10 @@ class VersionedTable:
         paths = [self.folder / name for name in version.parts.values()]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
+    def size(self) -> int:
+        """The bytes that the current version takes up."""
+        return sum(map(self.folder.size, self.current().parts.values()))
+
     def replace(self, df: DataFrame, label: str | None = None) -> VersionedTable:
         """Make `df` the table, with its columns, whether or not the table exists."""
         number = self._journal.last_number() + 1
@@ -220,10 +232,13 @@ class VersionedTable:
 
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The data folders that none of the newest `keep` versions needs, for a retention policy to remove."""
-        needed = {name for _, version in zip(range(keep), self.versions()) for name in version.parts.values()}
+        needed = {name for version in islice(self.versions(), keep) for name in version.parts.values()}
         return [self.folder / name for name in self.folder.names() if name.startswith("data-") and name not in needed]
 
+    def _new_folder(self) -> str:
+        return f"data-{uuid.uuid4().hex}"
+
     def _write(self, df: DataFrame) -> str:
-        name = f"data-{uuid.uuid4().hex}"
+        name = self._new_folder()
         df.write.parquet(self.folder / name)
         return name

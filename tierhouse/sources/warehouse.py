@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.rows import scan_period
+from tierhouse.operators.rows import scan_period, stack, union_padded
 from tierhouse.session import apply_defaults
 from tierhouse.sources.tables import MissingTable, PeriodTable, VersionedTable
 
@@ -31,21 +31,18 @@ class ParquetTables:
         reader = self.spark.read.schema(self.schemas[name]) if name in self.schemas else self.spark.read
         return reader.parquet(self._path(name))
 
-    def profile(self, name: str) -> DataFrame:
-        """One row with a table's name, row count, stored size and columns, from file listings and footers."""
-        stored = self.spark.read.parquet(self._path(name))
-        files = self.spark.read.format("binaryFile").load(self._path(name)).select("length")
-        return (
-            stored.agg(F.count("*").alias("rows"))
-            .unionByName(files, allowMissingColumns=True)
-            .agg(
-                F.lit(name).alias("table_name"),
-                F.sum("rows").alias("row_count"),
-                F.coalesce(F.sum("length"), F.lit(0)).alias("byte_size"),
-                F.lit(len(stored.columns)).alias("column_count"),
-                F.lit(",".join(stored.columns)).alias("column_names"),
-            )
-        )
+    def profile(self, names: Iterable[str]) -> DataFrame:
+        """Each table's name, row count, stored size and columns, from file listings and footers alone."""
+
+        def measures(name: str) -> DataFrame:
+            rows = self.spark.read.parquet(self._path(name))
+            files = self.spark.read.format("binaryFile").load(self._path(name))
+            both = union_padded(rows.select(F.lit(1).alias("row")), files.select("length"))
+            columns = {"column_count": F.lit(len(rows.columns)), "column_names": F.lit(",".join(rows.columns))}
+            size = F.coalesce(F.sum("length"), F.lit(0))
+            return both.agg(F.count("row").alias("row_count"), size.alias("byte_size")).withColumns(columns)
+
+        return stack("table_name", {name: measures(name) for name in names})
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -75,6 +72,8 @@ class Warehouse:
 
     def versioned(self, name: str) -> VersionedTable:
         """The table of that name, as one that changes as a whole."""
+        if self.partitioned(name).exists():
+            raise ValueError(f"{name} is a partitioned table")
         return VersionedTable(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:

@@ -8,14 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tierhouse.operators.rows import union_padded
 from tierhouse.sources.tables import VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_LABEL = "increment "
+
 
 def writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that stops when it has caught up or, given an interval such as '1 minute', keeps looking."""
@@ -25,14 +29,14 @@ def writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamW
 
 @dataclass(frozen=True)
 class FoldedTable:
-    """A table that always reads as `fold` applied to all increments so far.
+    """A table that reads as `fold` applied to the rows it started with and all increments so far.
 
     `fold` must keep its input's columns, and folding any parts first must not change its result, as holds for
     sums, maxima and 'the latest rows per key'. The result then cannot depend on how the stream is cut or ordered.
 
-    A table of up to `small_bytes` is rewritten with each increment. A larger one takes increments as parts of
-    their own, which `read` folds in, and is rewritten once these amount to `backlog_share` of its size. The
-    bytes written thus stay in proportion to the increments, however large the table grows.
+    A table of up to `small_bytes` is rewritten with each increment. For a larger one, increments wait in a
+    backlog until they amount to `backlog_share` of its size, so that the bytes written stay in proportion to
+    the increments. `read` folds the backlog in; a reader of `table` itself sees a whole but earlier state.
     """
 
     table: VersionedTable
@@ -45,29 +49,47 @@ class FoldedTable:
         """The stream's progress lies inside the table's folder, since neither is of use without the other."""
         return self.table.folder / "_checkpoint"
 
+    @cached_property
+    def backlog(self) -> VersionedTable:
+        """The increments that wait. It is void whenever `table` has taken in a later one."""
+        return VersionedTable(self.table.spark, self.table.folder / "backlog")
+
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start absorbing a stream."""
         return writer(stream, self.checkpoint, every).foreachBatch(self.absorb).start()
 
     def absorb(self, increment: DataFrame, number: int) -> None:
         """Take in the stream's increment with this number, unless it already has been before a failure."""
-        label = str(number)
+        merged, waiting = _last_increment(self.table), _last_increment(self.backlog)
+        if number <= max(merged, waiting):
+            return
+        label = f"{_LABEL}{number}"
+        backlog = [self.backlog.read()] if waiting > merged else []
         if not self.table.exists():
             self.table.replace(self.fold(increment), label)
-        elif number <= int(self.table.current().label):
-            return
-        elif self._is_worth_rewriting():
-            self.table.update(lambda stored: self.fold(stored.unionByName(increment)), label)
+        elif self._is_worth_rewriting(self.backlog.size() if backlog else 0):
+            self.table.update(lambda stored: self.fold(union_padded(stored, *backlog, increment)), label)
+        elif backlog:
+            self.backlog.append(self.fold(increment), label)
         else:
-            self.table.append(self.fold(increment), label)
+            self.backlog.replace(self.fold(increment), label)
 
     def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
-        """The folded rows. `narrow` may first pick out whole groups of the fold, to save folding the others."""
-        version = self.table.current()
-        stored = narrow(self.table.read(version))
-        return stored if len(version.parts) == 1 else self.fold(stored)
-
-    def _is_worth_rewriting(self) -> bool:
-        sizes = {part: self.table.folder.size(name) for part, name in self.table.current().parts.items()}
-        base = sizes.pop(VersionedTable.BASE)
-        return base <= self.small_bytes or sum(sizes.values()) >= self.backlog_share * base
+        """The up-to-date rows. `narrow` may first pick out whole groups of the fold, to save folding the others."""
+        stored = self.table.current()
+        has_backlog = _last_increment(self.backlog) > _last_increment(self.table)
+        rows = self.table.read(stored).unionByName(self.backlog.read()) if has_backlog else self.table.read(stored)
+        if self.table.current() != stored:
+            # The table was rewritten meanwhile, so what was seen of the backlog may not belong to `stored`.
+            return self.read(narrow)
+        return self.fold(narrow(rows)) if has_backlog else narrow(rows)
+
+    def _is_worth_rewriting(self, backlog_bytes: int) -> bool:
+        size = self.table.size()
+        return size <= self.small_bytes or backlog_bytes >= self.backlog_share * size
+
+
+def _last_increment(table: VersionedTable) -> int:
+    """The number of the last increment written to a table, -1 if there is none."""
+    labels = (version.label or "" for version in table.versions())
+    return next((int(label.removeprefix(_LABEL)) for label in labels if label.startswith(_LABEL)), -1)

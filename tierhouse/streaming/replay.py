@@ -21,20 +21,23 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, increments:
     Rows are dealt to the increments by a hash, so periods arrive cut up and out of order. The load is stopped
     after each increment and started again from its checkpoint for the next.
     """
-    spark = tables[0].sparkSession
-    folders = [Folder(spark, scratch_folder(spark)) for _ in tables]
-    for table, folder in zip(tables, folders):
-        dealt = table.withColumn("_increment", F.pmod(F.xxhash64(*table.columns), F.lit(increments)))
-        dealt.hint("rebalance").write.partitionBy("_increment").parquet(folder / "held")
+    for streams in zip(*(_growing_stream(table, increments) for table in tables)):
+        start(*streams).awaitTermination()
+
 
+def _growing_stream(table: DataFrame, increments: int) -> Iterator[DataFrame]:
+    """Yield a stream of the table's rows again and again, each time after one more increment has arrived in it."""
+    spark = table.sparkSession
+    folder = Folder(spark, scratch_folder(spark))
+    dealt = table.withColumn("increment", F.pmod(F.xxhash64(*table.columns), F.lit(increments)))
+    dealt.write.partitionBy("increment").parquet(folder / "held")
     for number in range(increments):
-        for table, folder in zip(tables, folders):
-            if folder.has(f"held/_increment={number}"):
-                folder.move_in(folder / f"held/_increment={number}", f"arrived/{number}")
-            else:
-                table.limit(0).write.parquet(folder / f"arrived/{number}")
-        streams = [spark.readStream.schema(t.schema).parquet(folder / "arrived/*") for t, folder in zip(tables, folders)]
-        start(*streams).awaitTermination()
+        held, arrived = f"held/increment={number}", f"arrived/{number}"
+        if folder.has(held):
+            folder.move_in(folder / held, arrived)
+        else:
+            table.limit(0).write.parquet(folder / arrived)
+        yield spark.readStream.schema(table.schema).parquet(folder / "arrived", recursiveFileLookup=True)
 
 
 def arrivals(held: Folder, inbox: Folder, increments: int = INCREMENTS) -> Iterator[list[str]]:
