@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, data_files, frame, settings
 from tierhouse.operators.merge import upsert
 from tierhouse.sources.buckets import BucketedTable
+from tierhouse.sources.files import Folder
 
 ROWS = "id bigint, name string, etl_time string"
 OLD, FIRST, SECOND = "20190312", "20190313", "20190314"
@@ -48,11 +49,11 @@ def test_hot_and_null_keys_stay_out_of_the_buckets_and_files_do_not_multiply(spa
     assert len(data_files(bucketed)) <= 2 * BUCKETS
 
 
-def test_the_buckets_are_not_shuffled(spark, table):
+def test_the_buckets_are_not_shuffled(spark, table, tmp_path):
     table.merge(rows(FIRST, []), FIRST)
     delta = spark.range(1000).withColumns({"name": F.lit("new"), "etl_time": F.lit(SECOND)})
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        bucketed, _ = table.merged_parts(table.current(), delta, SECOND)
+        bucketed, _ = table.merged_parts(table.current(), delta, SECOND, Folder(spark, str(tmp_path)))
         plan = bucketed._jdf.queryExecution().executedPlan().toString()
     above_the_scan = re.match(r"(.*?)Bucketed: true", plan, re.DOTALL)[1]
     assert "Exchange" not in above_the_scan

@@ -39,6 +39,11 @@ def test_a_merge_creates_its_table_and_can_be_rerun_and_undone(warehouse, raw):
     assert bag(table.read()) == after_first
 
 
+def test_the_source_may_be_a_table_of_the_sessions_catalog(warehouse, raw):
+    raw.read().createOrReplaceGlobalTempView(f"things_{FIRST}")
+    assert Merge("catalog.global_temp.things_${period}", "dwd.things", ["id"]).run(warehouse, FIRST).count() == 3
+
+
 def test_a_merge_needs_something_to_match_on():
     with pytest.raises(ValueError):
         Merge("ods.things", "dwd.things")

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.helpers import settings
-from tierhouse.session import QUERY_DEFAULTS, apply_defaults, materialize, scratch_folder
+from tierhouse.session import QUERY_DEFAULTS, apply_defaults
+from tierhouse.sources.scratch import materialize, scratch_folder, temporary_folder
 
 
 def cluster(**conf):
@@ -25,10 +26,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch_folder(cluster())
 
 
-def test_a_materialized_frame_is_read_from_files(spark):
-    rows = materialize(spark.range(5))
-    assert rows.inputFiles()
-    assert rows.count() == 5
+def test_a_temporary_folder_goes_with_the_frames_materialized_in_it(spark):
+    with temporary_folder(spark) as scratch:
+        rows = materialize(spark.range(5), scratch)
+        assert rows.count() == 5
+        assert rows.inputFiles()
+    assert not scratch.has("")
 
 
 def test_defaults_leave_the_sessions_own_settings_alone(spark):

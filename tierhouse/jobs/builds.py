@@ -19,7 +19,7 @@ from tierhouse.functions.periods import PERIOD_PLACEHOLDER, Grain, fill_period,
 from tierhouse.operators.history import apply_snapshot, empty_history, snapshot_conflicts
 from tierhouse.operators.joins import matched, unmatched
 from tierhouse.operators.rows import STAT_TIME, in_snapshot, scan_period
-from tierhouse.session import materialize
+from tierhouse.sources.scratch import materialize, temporary_folder
 from tierhouse.sources.warehouse import Warehouse
 
 Builder = Callable[[Warehouse, str], DataFrame]
@@ -123,10 +123,12 @@ class RestateMart:
         day = period_of(self.time).alias(STAT_TIME)
         delta = scan_period(detail, period)
         replaced = matched(source.read(source.before(period)), delta, self.keys)
-        touched = materialize(delta.select(day).union(replaced.select(day)).distinct())
-        fresh = self.summarise(matched(detail.select("*", day), touched, [STAT_TIME]).drop(STAT_TIME))
-        fresh = fresh.withColumn("restated_by", F.lit(period))
-        return mart.update(lambda old: unmatched(old, touched, [STAT_TIME]).unionByName(fresh), label=period).read()
+        with temporary_folder(warehouse.spark) as scratch:
+            touched = materialize(delta.select(day).union(replaced.select(day)).distinct(), scratch)
+            fresh = self.summarise(matched(detail.select("*", day), touched, [STAT_TIME]).drop(STAT_TIME))
+            fresh = fresh.withColumn("restated_by", F.lit(period))
+            mart.update(lambda old: unmatched(old, touched, [STAT_TIME]).unionByName(fresh), label=period)
+        return mart.read()
 
 
 @dataclass(frozen=True)
@@ -159,9 +161,10 @@ class ExtendHistory:
         for start in range(0, len(days), SNAPSHOTS_AT_ONCE):
             periods = days[start : start + SNAPSHOTS_AT_ONCE]
             rows = snapshots(warehouse, periods).select(*self.keys, *self.attributes, *map(in_snapshot, periods))
-            rows = materialize(rows)
-            for period in periods:
-                self._fold_in(warehouse, period, rows.where(in_snapshot(period)))
+            with temporary_folder(warehouse.spark) as scratch:
+                rows = materialize(rows, scratch)
+                for period in periods:
+                    self._fold_in(warehouse, period, rows.where(in_snapshot(period)))
         return warehouse.read(self.target)
 
     def _fold_in(self, warehouse: Warehouse, period: str, rows: DataFrame) -> None:

@@ -17,7 +17,7 @@ from typing import Any
 from tierhouse.functions.periods import PERIOD_PLACEHOLDER, Grain
 from tierhouse.jobs.batch import Batch, Status, Step, advance
 from tierhouse.jobs.builds import ExtendHistory, Insert, Refresh, ReloadMart, RestateMart, SqlQuery
-from tierhouse.jobs.exchange import Export, Extract, Publish
+from tierhouse.jobs.exchange import Dump, Export, Extract, Publish
 from tierhouse.jobs.loads import Append, Land, Merge
 from tierhouse.sources.feeds import Feed
 from tierhouse.sources.jdbc import Database
@@ -33,6 +33,7 @@ JOB_KINDS = {
     "restate_mart": RestateMart,
     "extend_history": ExtendHistory,
     "extract": Extract,
+    "dump": Dump,
     "publish": Publish,
     "export": Export,
 }

@@ -17,7 +17,7 @@ from tierhouse.functions.predicates import non_blank
 from tierhouse.operators.skew import per_key
 from tierhouse.plans.dimension import latest_industries
 from tierhouse.plans.model import BUSINESS
-from tierhouse.session import materialize
+from tierhouse.sources.scratch import materialize
 
 FEATURES = 2**15
 SMOOTHING = 0.05

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.history import BEGIN, valid_on
 from tierhouse.operators.rows import PERIOD, live, through_period, union_padded
-from tierhouse.session import materialize
+from tierhouse.sources.scratch import materialize
 
 HORIZON = timedelta(days=28)
 FEATURES = 512

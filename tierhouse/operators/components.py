@@ -1,6 +1,6 @@
 """Grouping keys that are linked, directly or through chains, by values they share.
 
-The graph is contracted with the alternating large-star and small-star steps of Kiveris et al., "Connected
+The graph is collapsed with the alternating large-star and small-star steps of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). The number of edges never grows, and the number of iterations
 grows with about the logarithm of the longest chain.
 """
@@ -12,9 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.predicates import non_blank
+from tierhouse.functions.predicates import non_blank, non_null
 from tierhouse.operators.skew import per_key
-from tierhouse.session import materialize
+from tierhouse.sources.files import Folder
+from tierhouse.sources.scratch import materialize, temporary_folder
+
+# Further hops cost one join each, and save whole iterations on long chains.
+HOPS = 3
 
 
 def link_groups(df: DataFrame, key: str, links: Sequence[str]) -> DataFrame:
@@ -22,21 +26,19 @@ def link_groups(df: DataFrame, key: str, links: Sequence[str]) -> DataFrame:
 
     Two keys are linked if they have rows with the same non-blank text in the same one of the `links` columns.
     """
-    rows = materialize(df.where(F.col(key).isNotNull()).select(F.col(key).alias("node"), *links).distinct())
-    stars = _contract(_shared_value_edges(rows, links))
-    sizes = per_key(stars, ["parent"], (F.count("*") + 1).alias("group_size"))
-    return (
-        rows.select("node")
-        .distinct()
-        .join(stars, "node", "left")
-        .withColumn("parent", F.coalesce("parent", "node"))
-        .join(sizes, "parent", "left")
-        .select(
-            F.col("node").alias(key),
-            F.col("parent").alias("group_key"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    with temporary_folder(df.sparkSession) as scratch:
+        rows = materialize(df.where(non_null(key)).select(F.col(key).alias("node"), *links).distinct(), scratch)
+        stars = _collapse_to_stars(_shared_value_edges(rows, links), scratch)
+        sizes = per_key(stars, ["parent"], (F.count("*") + 1).alias("group_size"))
+        groups = (
+            rows.select("node")
+            .distinct()
+            .join(stars, "node", "left")
+            .withColumn("parent", F.coalesce("parent", "node"))
+            .join(sizes, "parent", "left")
+            .fillna(1, ["group_size"])
         )
-    )
+        return materialize(groups.select(F.col("node").alias(key), F.col("parent").alias("group_key"), "group_size"))
 
 
 def _edges(*pairs: tuple[str, str]) -> Column:
@@ -56,19 +58,31 @@ def _shared_value_edges(rows: DataFrame, links: Sequence[str]) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _collapse_to_stars(edges: DataFrame, scratch: Folder) -> DataFrame:
     """Rewire edges, which run from a node to a lesser parent, until each ends at its component's least node."""
     while True:
-        edges = materialize(edges)
-        both_ways = edges.select(_edges(("node", "parent"), ("parent", "node")))
-        neighbours = per_key(both_ways, ["node"], F.min("parent").alias("least"), F.max("parent").alias("greatest"))
-        # In a finished group, a node that has a lesser neighbour has no other.
-        unsettled = neighbours.where((F.col("least") < F.col("node")) & (F.col("least") != F.col("greatest")))
-        unsettled = materialize(unsettled.select(F.col("node").alias("parent"), "least"))
-        if unsettled.isEmpty():
+        edges = materialize(edges, scratch)
+        shortcuts = materialize(_shortcuts(edges), scratch)
+        if shortcuts.isEmpty():
             return edges
-        large_star = edges.join(unsettled, "parent", "left")
-        edges = _small_star(large_star.select("node", F.coalesce("least", "parent").alias("parent")))
+        edges = _small_star(_large_star(edges, shortcuts))
+
+
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """The `least` neighbour of each node that has a lesser neighbour and another one. A finished star has none."""
+    both_ways = edges.select(_edges(("node", "parent"), ("parent", "node")))
+    return (
+        per_key(both_ways, ["node"], F.min("parent").alias("least"), F.max("parent").alias("greatest"))
+        .where((F.col("least") < F.col("node")) & (F.col("least") != F.col("greatest")))
+        .select(F.col("node").alias("parent"), "least")
+    )
+
+
+def _large_star(edges: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    """Move each edge on from its parent to that parent's least neighbour, several times over."""
+    for _ in range(HOPS):
+        edges = edges.join(shortcuts, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    return edges
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

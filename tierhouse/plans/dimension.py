@@ -93,24 +93,29 @@ def wide_attributes(order_attr: DataFrame) -> DataFrame:
     return entries.groupBy("order_id").agg(*values, F.count("*").alias("attr_rows"))
 
 
-def business_core(latest_orders: DataFrame, industry: DataFrame, item_price: DataFrame) -> DataFrame:
-    """The latest live orders with partner, industry and price, which is all that the history tracks.
-
-    The dimension's other lookups can repeat these rows but neither change nor lose any.
-    """
+def _describe(latest_orders: DataFrame, industries: DataFrame, item_price: DataFrame) -> DataFrame:
+    """Add industry, price and partner."""
     classes = {"_industry": "industry_type", "industry_name": "industry_name"}
-    rows = lookup(latest_orders, "buid", latest_industries(industry), "buid", classes)
+    rows = lookup(latest_orders, "buid", industries, "buid", classes)
     rows = rows.withColumns(industry_columns("_industry", "industry_name")).drop("_industry")
     return with_partner(with_price(rows, item_price))
 
 
+def business_core(latest_orders: DataFrame, industry: DataFrame, item_price: DataFrame) -> DataFrame:
+    """The dimension's order, industry, price and partner columns, for readers that want its distinct rows.
+
+    The other lookups, and copies among the industries, would only repeat rows, and are left out.
+    """
+    return _describe(latest_orders, latest_industries(industry).distinct(), item_price)
+
+
 def business_dimension(latest_orders: DataFrame, tables: Lookups) -> DataFrame:
     """The dimension. The joins on `buid` come before the one on the work order, so they share a partitioning."""
     sites = latest_sites(tables.site, tables.site_del)
     jobs = latest_work_jobs(named_work_jobs(tables.work_job, tables.work_job_del))
     products = latest_products(tables.order_attr)
 
-    rows = with_city(business_core(latest_orders, tables.industry, tables.item_price), tables.city)
+    rows = with_city(_describe(latest_orders, latest_industries(tables.industry), tables.item_price), tables.city)
     rows = lookup(rows, "buid", sites, "buid", _SITE_COLUMNS)
     rows = lookup(rows, "buid", jobs, "buid", {"typt_hy_status": "status"})
     rows = lookup(rows, "sps_orderid", products, "order_id", {"saas_product_type": "saas_product_type"})

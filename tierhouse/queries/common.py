@@ -8,10 +8,10 @@ from tierhouse.operators.rows import scan_period
 from tierhouse.plans.dimension import Lookups
 from tierhouse.plans.model import open_tables
 from tierhouse.plans.orders import current_orders, latest_live_orders
-from tierhouse.session import scratch_folder
 from tierhouse.sources.archive import feed_files, restore_files
 from tierhouse.sources.feeds import Feed
 from tierhouse.sources.files import Folder
+from tierhouse.sources.scratch import scratch_folder
 from tierhouse.sources.warehouse import ParquetTables, Warehouse
 
 RUN_PERIOD = "20190313"

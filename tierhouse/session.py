@@ -1,15 +1,13 @@
-"""Spark sessions, and the shared folder in which jobs keep intermediate tables."""
+"""Spark sessions and their settings."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
@@ -52,24 +50,3 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], a
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path under `spark.checkpoint.dir`, which every executor can reach."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tierhouse-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/tierhouse-{uuid.uuid4().hex}"
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared folder and read it back.
-
-    This cuts the lineage in a way that survives lost executors, and gives the planner true sizes to go on.
-    """
-    path = scratch_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,7 +18,8 @@ from tierhouse.functions.predicates import non_null
 from tierhouse.operators.joins import keys_with_more_rows, unmatched
 from tierhouse.operators.merge import upsert
 from tierhouse.operators.rows import union_padded
-from tierhouse.session import materialize
+from tierhouse.sources.files import Folder
+from tierhouse.sources.scratch import materialize, temporary_folder
 from tierhouse.sources.tables import Version, VersionedTable, conform, no_rows
 
 
@@ -40,16 +41,17 @@ class BucketedTable(VersionedTable):
     def merge(self, delta: DataFrame, period: str) -> None:
         """Publish `upsert` of the delta as a version labelled with the period."""
         old = self.current()
-        bucketed, loose = self.merged_parts(old, delta, period)
-        parts = {self._bucketed: self._write_buckets(bucketed), self.BASE: self._write(loose)}
+        with temporary_folder(self.spark) as scratch:
+            bucketed, loose = self.merged_parts(old, delta, period, scratch)
+            parts = {self._bucketed: self._write_buckets(bucketed), self.BASE: self._write(loose)}
         self.publish(Version(old.number + 1, old.schema, parts, period))
 
-    def merged_parts(self, old: Version, delta: DataFrame, period: str) -> tuple[DataFrame, DataFrame]:
+    def merged_parts(self, old: Version, delta: DataFrame, period: str, scratch: Folder) -> tuple[DataFrame, DataFrame]:
         """The rows that a merge leaves in the buckets, a bucket per partition, and those it leaves loose."""
         keys, schema = self.keys, StructType.fromJson(old.schema)
         others = {part: folder for part, folder in old.parts.items() if part != self._bucketed}
         loose, delta = self.read(replace(old, parts=others)), conform(delta, schema)
-        hot = materialize(keys_with_more_rows(loose.union(delta), keys, self.hot_rows))
+        hot = materialize(keys_with_more_rows(loose.union(delta), keys, self.hot_rows), scratch)
 
         def in_buckets(df: DataFrame) -> DataFrame:
             return df.where(non_null(*keys)).join(hot, keys, "left_anti").repartition(self.buckets, *keys)

@@ -13,6 +13,7 @@ from tierhouse.session import apply_defaults
 from tierhouse.sources.tables import MissingTable, PeriodTable, VersionedTable
 
 INPUT_LAYER = "input."
+CATALOG_LAYER = "catalog."
 
 
 class ParquetTables:
@@ -51,7 +52,8 @@ class ParquetTables:
 class Warehouse:
     """The tables under one root folder, named `<layer>.<table>`, such as `ods.work_job` or `dwd.work_job`.
 
-    The layer `input` stands for the read-only tables in `inputs`, which something else maintains.
+    Two layers stand for read-only tables that something else maintains: `input.<table>` for those in `inputs`,
+    and `catalog.<database>.<table>` for those in the session's catalog, such as a Hive metastore.
     """
 
     def __init__(self, spark: SparkSession, root: str, inputs: ParquetTables | None = None):
@@ -78,6 +80,8 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table of any kind."""
+        if name.startswith(CATALOG_LAYER):
+            return self.spark.table(name.removeprefix(CATALOG_LAYER))
         if name.startswith(INPUT_LAYER):
             if self.inputs is None:
                 raise MissingTable(f"{name}: this warehouse was given no input folder")
@@ -87,7 +91,7 @@ class Warehouse:
 
     def read_period(self, name: str, period: str) -> DataFrame | None:
         """One period of a table, or None if it is a partitioned table in which that period was never landed."""
-        table = self.partitioned(name)
-        if not table.exists():
+        if name.startswith((INPUT_LAYER, CATALOG_LAYER)) or not self.partitioned(name).exists():
             return scan_period(self.read(name), period)
+        table = self.partitioned(name)
         return table.read(period) if period in table.periods() else None

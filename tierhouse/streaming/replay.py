@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.session import scratch_folder
 from tierhouse.sources.files import Folder
+from tierhouse.sources.scratch import temporary_folder
 
 INCREMENTS = 3
 
@@ -21,14 +21,16 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, increments:
     Rows are dealt to the increments by a hash, so periods arrive cut up and out of order. The load is stopped
     after each increment and started again from its checkpoint for the next.
     """
-    for streams in zip(*(_growing_stream(table, increments) for table in tables)):
-        start(*streams).awaitTermination()
+    with temporary_folder(tables[0].sparkSession) as scratch:
+        growing = [_growing_stream(table, scratch / str(place), increments) for place, table in enumerate(tables)]
+        for streams in zip(*growing):
+            start(*streams).awaitTermination()
 
 
-def _growing_stream(table: DataFrame, increments: int) -> Iterator[DataFrame]:
+def _growing_stream(table: DataFrame, path: str, increments: int) -> Iterator[DataFrame]:
     """Yield a stream of the table's rows again and again, each time after one more increment has arrived in it."""
     spark = table.sparkSession
-    folder = Folder(spark, scratch_folder(spark))
+    folder = Folder(spark, path)
     dealt = table.withColumn("increment", F.pmod(F.xxhash64(*table.columns), F.lit(increments)))
     dealt.write.partitionBy("increment").parquet(folder / "held")
     for number in range(increments):
