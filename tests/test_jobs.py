@@ -3,10 +3,10 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, data_files, frame
+from tests.helpers import bag, data_files, failing, frame
 from tierhouse.jobs.builds import ExtendHistory, Insert, ReloadMart, RestateMart, SqlQuery
 from tierhouse.jobs.loads import Append, Merge
 from tierhouse.operators.history import OPEN_END
@@ -61,6 +61,15 @@ def test_an_append_matches_columns_by_name_and_leaves_earlier_periods(warehouse)
     assert earlier < data_files(warehouse.path("dwd.log"))
 
 
+def test_a_failed_append_leaves_no_rows_of_its_period(warehouse, raw):
+    for period in (FIRST, SECOND):
+        Append("ods.things", "dwd.log").run(warehouse, period)
+    failing(raw.read(), "name").fillna(SECOND, ["etl_time"]).createOrReplaceGlobalTempView("unreadable")
+    with pytest.raises(SparkRuntimeException):
+        Append("catalog.global_temp.unreadable", "dwd.log").run(warehouse, SECOND)
+    assert bag(warehouse.read("dwd.log").select("etl_time")) == bag([(FIRST,)] * 3)
+
+
 def test_reloading_a_mart_discards_later_periods_even_if_its_own_is_empty(warehouse, raw):
     job = ReloadMart(lambda *where: delivered(*where).groupBy("id").count(), "mart.things")
     job.run(warehouse, FIRST)

@@ -33,12 +33,15 @@ def test_overwriting_a_period_leaves_the_files_of_the_others(log):
     assert others < data_files(log.folder.path)
 
 
-def test_clearing_removes_the_rows_from_storage_and_may_be_repeated(log):
+def test_clearing_takes_out_the_folder_keeps_a_backup_and_may_be_repeated(spark, log):
     before = data_files(log.folder.path)
     for _ in range(2):
         log.clear([SECOND, "20200101"])
     assert bag(log.read()) == bag([(FIRST, "a"), (THIRD, "c")])
+    assert log.periods() == [FIRST, THIRD]
     assert {file.parent.name for file in before - data_files(log.folder.path)} == {f"etl_time={SECOND}"}
+    assert spark.read.parquet(log.folder.path).count() == 2
+    assert [len(data_files(backup)) for backup in log.unused_folders()] == [1]
 
 
 def test_reloading_discards_later_periods(log):
@@ -46,10 +49,17 @@ def test_reloading_discards_later_periods(log):
     assert bag(log.read()) == bag([(FIRST, "a"), (SECOND, "x")])
 
 
-def test_a_failed_load_leaves_no_rows_of_its_period(log):
+def test_a_failed_write_leaves_the_period_and_its_files_as_they_were(log):
+    before = data_files(log.folder.path)
     with pytest.raises(SparkRuntimeException):
         log.overwrite(failing(names("x", "y"), "name"), SECOND)
-    assert bag(log.read()) == bag([(FIRST, "a"), (THIRD, "c")])
+    assert bag(log.read()) == bag([(FIRST, "a"), (SECOND, "b"), (THIRD, "c")])
+    assert data_files(log.folder.path) == before
+
+
+def test_a_period_may_be_rewritten_from_itself(log):
+    log.overwrite(log.read(SECOND).union(log.read(SECOND)), SECOND)
+    assert bag(log.read(SECOND)) == bag([(SECOND, "b")] * 2)
 
 
 def test_rows_that_do_not_fit_are_refused_before_anything_is_written(log):

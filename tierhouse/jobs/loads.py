@@ -111,7 +111,7 @@ class Merge:
 class Append:
     """Add a period of the raw table `source` to the keyless detail table `target`, which is created if absent.
 
-    Whatever an earlier attempt left of that period is replaced.
+    Whatever an earlier attempt left of that period is replaced, and a load that fails leaves no rows of it.
     """
 
     source: str
@@ -121,6 +121,12 @@ class Append:
         """Write the period and return the whole table."""
         table = warehouse.partitioned(self.target)
         delta = _delta(warehouse, self.source, period)
-        if delta is not None:
-            table.create(delta.schema).overwrite(delta, period)
+        if delta is None:
+            return table.read()
+        table.create(delta.schema)
+        try:
+            table.overwrite(delta, period)
+        except Exception:
+            table.clear([period])
+            raise
         return table.read()

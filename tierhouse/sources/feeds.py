@@ -6,6 +6,7 @@ read and written by the executors.
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -115,11 +116,15 @@ def export_deliveries(df: DataFrame, feed: Feed, folder: Folder, expected: Seque
 
 
 def dump_text(df: DataFrame, path: str, separator: str = SEPARATOR) -> None:
-    """Write all columns of `df` as a folder of delimited text, in place of an earlier dump.
+    """Write all columns of `df` as a folder of delimited text, in place of an earlier dump, which is set aside.
 
     Raises FileExistsError if the folder holds anything that a dump would not have put there.
     """
-    part_of_a_dump = re.compile(r"part-.*\.txt|_SUCCESS|_temporary").fullmatch
+    part_of_a_dump = re.compile(r"part-.*\.txt|_SUCCESS").fullmatch
     if foreign := [name for name in Folder(df.sparkSession, path).names() if not part_of_a_dump(name)]:
         raise FileExistsError(f"{path} is not an earlier dump: it holds {foreign[0]}")
-    df.select(format_line(dict(df.dtypes), separator)).write.mode("overwrite").text(path)
+    parent, name = posixpath.split(path.rstrip("/"))
+    folder = Folder(df.sparkSession, parent or ".")
+    with folder.staging() as staging:
+        df.select(format_line(dict(df.dtypes), separator)).write.text(staging / name)
+        folder.swap_in(staging / name, name)

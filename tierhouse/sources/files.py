@@ -7,6 +7,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder, which need not exist yet, on any Hadoop file system."""
 
+    BACKUPS = "_backups"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -72,6 +75,21 @@ class Folder:
         if not self._fs.rename(self._hadoop_path(source), target):
             raise OSError(f"could not move {source} to {self / name}")
 
+    def make_folder(self, name: str) -> None:
+        """Create a subfolder, unless it exists."""
+        self._fs.mkdirs(self._entry(name))
+
+    def set_aside(self, name: str) -> None:
+        """Take an entry, if it is here, out of readers' sight. It is kept under `_backups`, to be recoverable."""
+        if self.has(name):
+            stamp = f"{datetime.now(UTC):%Y%m%d%H%M%S}-{uuid.uuid4().hex}"
+            self.move_in(self / name, f"{self.BACKUPS}/{name}-{stamp}")
+
+    def swap_in(self, source: str, name: str) -> None:
+        """Give the file or folder at `source` a name here, and set aside what had that name."""
+        self.set_aside(name)
+        self.move_in(source, name)
+
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new hidden subfolder to assemble files in. It is removed afterwards, with whatever is left in it."""

@@ -1,25 +1,24 @@
 """Stored Parquet tables: those that change a period at a time, and those that change as a whole.
 
 A table has one writer at a time. Its columns are fixed when it is created, and rows are matched to them by name.
+No stored data is ever deleted here: `unused_folders` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 from itertools import islice, pairwise
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.functions.periods import fill_period
 from tierhouse.operators.rows import PERIOD
-from tierhouse.session import run_together
 from tierhouse.sources.files import Folder, Journal
 
 
@@ -43,7 +42,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 class PeriodTable:
     """A table with one folder per period, such as `etl_time=20190313`: a raw table, a keyless log or a mart.
 
-    A write replaces whole periods and touches no others, so any load can be repeated.
+    A write replaces whole periods and touches no others, so any load can be repeated. The new folders are
+    written out of sight and then swapped in, so a write that fails changes nothing.
     """
 
     _LAYOUT = "_table.json"
@@ -83,26 +83,23 @@ class PeriodTable:
         return reader.parquet(self.folder / name).select(*schema.names)
 
     def overwrite(self, df: DataFrame, period: str) -> None:
-        """Make `df` the content of `period`, which its rows are stamped with. A failure leaves the period empty."""
+        """Make `df` the content of `period`, which its rows are stamped with."""
         schema, by = self._layout()
-        rows = conform(df.withColumn(by, F.lit(period)), schema).drop(by)
-        path = self.folder / _partition(by, period)
-        try:
-            rows.write.mode("overwrite").parquet(path)
-        except Exception:
-            self._empty([period])
-            raise
-
-    def overwrite_periods(self, df: DataFrame, expected: Collection[str] = ()) -> None:
+        rows, name = conform(df.withColumn(by, F.lit(period)), schema).drop(by), _partition(by, period)
+        with self.folder.staging() as staging:
+            rows.write.parquet(staging / name)
+            self.folder.swap_in(staging / name, name)
+
+    def overwrite_periods(self, df: DataFrame, expected: Iterable[str] = ()) -> None:
         """Replace, in one job, every period in which `df` has rows. Other `expected` periods become empty."""
         schema, by = self._layout()
-        rows, seen = conform(df, schema), Observation()
-        if expected:
-            rows = rows.observe(seen, F.collect_set(by).alias("periods"))
-        writer = rows.write.partitionBy(by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder.path)
-        if expected:
-            self._empty(set(expected) - set(seen.get["periods"]))
+        with self.folder.staging() as staging:
+            conform(df, schema).write.partitionBy(by).parquet(staging.path)
+            for period in expected:
+                staging.make_folder(_partition(by, period))
+            for name in staging.names():
+                if name.startswith(f"{by}="):
+                    self.folder.swap_in(staging / name, name)
 
     def load(self, df: DataFrame, by: str = PERIOD) -> PeriodTable:
         """Create the table if need be and write rows of many periods, which may come in any order.
@@ -113,28 +110,27 @@ class PeriodTable:
         return self
 
     def clear(self, periods: Iterable[str]) -> None:
-        """Remove the rows of these periods from storage. A period that was never written is no error."""
-        self._empty(set(periods) & set(self.periods()))
+        """Take these periods' folders out of the table. A period that was never written is no error."""
+        by = self._layout()[1]
+        for period in periods:
+            self.folder.set_aside(_partition(by, period))
 
     def reload_from(self, df: DataFrame, period: str) -> None:
         """Make `df` the content of `period`, and discard all later periods, which were built on the old one."""
-        self.clear(later for later in self.periods() if later > period)
+        self.clear([later for later in self.periods() if later > period])
         self.overwrite(df, period)
 
+    def unused_folders(self) -> list[str]:
+        """The backups of replaced and cleared periods, for a retention policy to remove."""
+        backups = Folder(self.spark, self.folder / Folder.BACKUPS)
+        return [backups / name for name in backups.names()]
+
     def _layout(self) -> tuple[StructType, str]:
         if not self.exists():
             raise MissingTable(self.folder.path)
         layout = json.loads(self.folder.read_text(self._LAYOUT))
         return StructType.fromJson(layout["schema"]), layout["by"]
 
-    def _empty(self, periods: Collection[str]) -> None:
-        if not periods:
-            return
-        schema, by = self._layout()
-        nothing = no_rows(self.spark, schema).drop(by)
-        paths = [self.folder / _partition(by, period) for period in periods]
-        run_together(self.spark, [partial(nothing.write.parquet, path, mode="overwrite") for path in paths])
-
 
 def _partition(by: str, period: str) -> str:
     """The name of a period's folder. Anything but a real period is refused, so it cannot point elsewhere."""
