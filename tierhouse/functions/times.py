@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from tierhouse.functions.predicates import ColumnOrName, as_column
 
 
-def local_time(text: str) -> Column:
-    """A timestamp literal without a zone."""
-    return F.lit(text).cast("timestamp_ntz")
-
-
 def epoch_seconds(time: ColumnOrName) -> Column:
     """Seconds since 1970, cut down to a whole second, also for times before 1970."""
     time = as_column(time)
     toward_zero = F.unix_timestamp(time)
-    cut_upward = (time < local_time("1970-01-01")) & (F.date_part(F.lit("SECOND"), time) != F.second(time))
-    return F.when(cut_upward, toward_zero - 1).otherwise(toward_zero)
+    is_negative = time < F.lit("1970-01-01").cast("timestamp_ntz")
+    has_fraction = F.date_part(F.lit("SECOND"), time) != F.second(time)
+    return F.when(is_negative & has_fraction, toward_zero - 1).otherwise(toward_zero)
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -15,6 +15,7 @@ from tierhouse.sources.buckets import BucketedTable
 from tierhouse.sources.feeds import Deliveries, Feed, MissingDelivery, find_deliveries, read_deliveries, read_delivery
 from tierhouse.sources.files import Folder
 from tierhouse.sources.warehouse import Warehouse
+from tierhouse.streaming.loads import append_ready_files
 
 log = logging.getLogger(__name__)
 
@@ -130,3 +131,21 @@ class Append:
             table.clear([period])
             raise
         return table.read()
+
+
+@dataclass(frozen=True)
+class AppendReady:
+    """Append to the keyless detail table `target` each of the feed's files that has become ready since the last run.
+
+    This is the load of a near-real-time batch: rows are stamped with their file's period, not the batch's.
+    """
+
+    feed: Feed
+    folder: str
+    target: str
+
+    def run(self, warehouse: Warehouse, period: str) -> DataFrame:
+        """Load the new files and return the whole table."""
+        table = warehouse.partitioned(self.target)
+        append_ready_files(self.feed, Folder(warehouse.spark, self.folder), table)
+        return table.read()

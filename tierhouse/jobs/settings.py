@@ -17,8 +17,9 @@ from typing import Any
 from tierhouse.functions.periods import PERIOD_PLACEHOLDER, Grain
 from tierhouse.jobs.batch import Batch, Status, Step, advance
 from tierhouse.jobs.builds import ExtendHistory, Insert, Refresh, ReloadMart, RestateMart, SqlQuery
+from tierhouse.jobs.changes import Delete, Update
 from tierhouse.jobs.exchange import Dump, Export, Extract, Publish
-from tierhouse.jobs.loads import Append, Land, Merge
+from tierhouse.jobs.loads import Append, AppendReady, Land, Merge
 from tierhouse.sources.feeds import Feed
 from tierhouse.sources.jdbc import Database
 from tierhouse.sources.warehouse import Warehouse
@@ -27,6 +28,9 @@ JOB_KINDS = {
     "land": Land,
     "merge": Merge,
     "append": Append,
+    "append_ready": AppendReady,
+    "delete": Delete,
+    "update": Update,
     "refresh": Refresh,
     "insert": Insert,
     "reload_mart": ReloadMart,

@@ -26,8 +26,8 @@ def latest(
     tops = tops.select(F.struct(*keys, "_best.*").alias("_top"))
     # Key and rank together spread a hot key over all partitions. Their hash is the only join key, because one
     # number sorts and probes fastest; `between` compares the values exactly without becoming a key as well.
-    is_top = (F.xxhash64("_place") == F.xxhash64("_top")) & F.col("_place").between(F.col("_top"), F.col("_top"))
-    return df.withColumn("_place", F.struct(*keys, *ranks)).join(tops, is_top, "left_semi").drop("_place")
+    is_top = (F.col("_hash") == F.xxhash64("_top")) & F.struct(*keys, *ranks).between(F.col("_top"), F.col("_top"))
+    return df.withColumn("_hash", F.xxhash64(F.struct(*keys, *ranks))).join(tops, is_top, "left_semi").drop("_hash")
 
 
 def latest_at(df: DataFrame, keys: Sequence[str], rank: Column, moments: Sequence[str]) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.jobs.batch import Progress, Status
 from tierhouse.jobs.settings import run_batch
+from tierhouse.operators.audit import period_counts
 from tierhouse.operators.rows import before_period
 from tierhouse.plans.builders import BATCH_SETTINGS
-from tierhouse.plans.model import ATTRIBUTE_FEED, INDUSTRY_FEED, WORK_JOB_FEED
+from tierhouse.plans.model import ATTRIBUTE_FEED, DELETION_FEED, INDUSTRY_FEED, WORK_JOB_FEED
 from tierhouse.plans.orders import current_orders
 from tierhouse.queries.common import RUN_PERIOD, new_warehouse, restore_drop, store
 from tierhouse.session import run_together
@@ -40,6 +41,13 @@ def run_monthly_batch(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read("dwd.industry")
 
 
+def run_near_real_time_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch that follows the clock, which appends all ready decommissioning files. Counts rows per file."""
+    warehouse = new_warehouse(spark, folder)
+    _run(warehouse, "near_real_time", restore_drop(warehouse, DELETION_FEED))
+    return period_counts(warehouse.read("dwd.biz_order_his"))
+
+
 def warehouse_period_run(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Take one period from its files through the detail tables and the dimension to the history and the mart.
 

@@ -35,6 +35,9 @@ DAILY_JOB_STATUSES = f"""
 
 MERGED_INDUSTRIES = merged_by_id("industry", unbroken_run("industry", "2019-02-01", "month"))
 
+DELETIONS_PER_FILE = f"""
+    SELECT etl_time, count(*) AS row_count, count(*) AS live_count FROM ({landed_rows("biz_order_his")}) GROUP BY ALL"""
+
 PRODUCT_MIX = f"""
     SELECT '20190313' AS stat_time, city_name, package_type, saas_product_type, typt_hy_status,
            count(*) AS dimension_rows, count(DISTINCT buid) AS business_count

@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.functions.times import local_time
 from tierhouse.jobs.builds import Insert, SqlQuery
+from tierhouse.jobs.changes import Delete, Update
 from tierhouse.operators.merge import flag_deleted
-from tierhouse.operators.rows import DELETED, PERIOD, delete_where, union_padded, update_where
+from tierhouse.operators.rows import DELETED, PERIOD, union_padded
 from tierhouse.plans.model import RECORD
-from tierhouse.queries.common import RUN_PERIOD, new_warehouse
+from tierhouse.queries.common import RUN_PERIOD, new_warehouse, store
 
 JOB_STATUS_QUERY = Path(__file__).with_name("job_status_counts.sql")
-WITHDRAWN = 4
+
+OBSOLETE_SITE = "edition = 0 OR modify_time < TIMESTAMP_NTZ '2018-07-01 00:00:00'"
+STALE_JOB = "status IN (0, 1, 2) AND modify_time < TIMESTAMP_NTZ '2019-01-01 00:00:00'"
+WITHDRAWAL = {"status": "4", "modify_time": "TIMESTAMP_NTZ '2019-03-13 00:00:00'"}
 
 
 def append_period_undo(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
@@ -36,28 +38,20 @@ def table_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return table.replace(both.select(*both.drop(PERIOD, DELETED).columns, PERIOD, DELETED)).read()
 
 
-def table_delete_where(
-    spark: SparkSession,
-    folder: str,
-    condition: Column | str = "edition = 0 OR modify_time < TIMESTAMP_NTZ '2018-07-01 00:00:00'",
-) -> DataFrame:
+def table_delete_where(spark: SparkSession, folder: str, condition: str = OBSOLETE_SITE) -> DataFrame:
     """Delete rows of the stored sites; by default those of the basic edition and the long unchanged."""
     warehouse = new_warehouse(spark, folder)
-    table = warehouse.versioned("dwd.site").replace(warehouse.read("input.site"))
-    return table.update(lambda sites: delete_where(sites, condition)).read()
+    store(warehouse, "dwd.site", warehouse.read("input.site"))
+    return Delete("dwd.site", condition).run(warehouse, RUN_PERIOD)
 
 
 def table_update_where(
-    spark: SparkSession,
-    folder: str,
-    condition: Column | str = "status IN (0, 1, 2) AND modify_time < TIMESTAMP_NTZ '2019-01-01 00:00:00'",
-    assignments: Mapping[str, Column] | None = None,
+    spark: SparkSession, folder: str, condition: str = STALE_JOB, assignments: Mapping[str, str] = WITHDRAWAL
 ) -> DataFrame:
     """Update rows of the stored work jobs; by default, withdraw those left open since the year before."""
-    assignments = assignments or {"status": F.lit(WITHDRAWN), "modify_time": local_time("2019-03-13 00:00:00")}
     warehouse = new_warehouse(spark, folder)
-    table = warehouse.versioned("dwd.work_job").replace(warehouse.read("input.work_job"))
-    return table.update(lambda jobs: update_where(jobs, condition, assignments)).read()
+    store(warehouse, "dwd.work_job", warehouse.read("input.work_job"))
+    return Update("dwd.work_job", condition, assignments).run(warehouse, RUN_PERIOD)
 
 
 def flag_deleted_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,7 @@ def restore_files(archive: DataFrame, root: Folder) -> None:
     """Write archived files back under `root`, so that they can be loaded again.
 
     A file with lines becomes a folder of parts under the file's name, which lets many tasks write a large one.
+    Only the names are collected, one per file, as listing the restored folder would.
     """
     keyed = archive.withColumn("file", F.md5("file_path"))
     with root.staging() as staging:
@@ -55,7 +56,7 @@ def restore_files(archive: DataFrame, root: Folder) -> None:
             if f"file={key}" in written:
                 root.move_in(staging / f"file={key}", path)
             else:
-                root.write_text(path)
+                root.touch(path)
 
 
 def archived_rows(archive: DataFrame, feed: Feed, drop: str, period: str) -> DataFrame:

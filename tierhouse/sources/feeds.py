@@ -105,14 +105,14 @@ def export_deliveries(df: DataFrame, feed: Feed, folder: Folder, expected: Seque
         lines.write.partitionBy(PERIOD).text(staging.path)
         written = {name.removeprefix(prefix) for name in staging.names() if name.startswith(prefix)}
         for period in set(expected) - written:
-            staging.write_text(prefix + period)
+            staging.touch(prefix + period)
         present = set(folder.names())
         for period in sorted(written.union(expected)):
             data_file, check_file = fill_period(feed.data_file, period), fill_period(feed.check_file, period)
             if data_file not in present:
                 folder.move_in(staging / (prefix + period), data_file)
             if check_file not in present:
-                folder.write_text(check_file)
+                folder.touch(check_file)
 
 
 def dump_text(df: DataFrame, path: str, separator: str = SEPARATOR) -> None:

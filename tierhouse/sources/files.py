@@ -56,7 +56,7 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str = "") -> None:
+    def write_text(self, name: str, text: str) -> None:
         """Create a small file, which appears whole or not at all. Raises FileExistsError if the name is taken."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
@@ -66,6 +66,10 @@ class Folder:
             stream.close()
         self.move_in(self / draft, name)
 
+    def touch(self, name: str) -> None:
+        """Create an empty file under a name that is not taken."""
+        self._fs.create(self._entry(name), False).close()
+
     def move_in(self, source: str, name: str) -> None:
         """Give the file or folder at `source` a name here. Raises FileExistsError if the name is taken."""
         target = self._entry(name)

@@ -23,15 +23,15 @@ from tierhouse.streaming.fold import FoldedTable, writer
 def append_ready_files(feed: Feed, folder: Folder, table: PeriodTable) -> None:
     """Append each of the feed's files that has become ready since the last call, stamped with its period.
 
-    The file source cannot wait for a check file, and offers no file twice. So each call shows it only the
-    files that are ready now, and the checkpoint tells which of these are new. Those are complete and come in
-    one increment, which replaces their periods and can therefore be repeated after a failure.
+    The file source cannot wait for a check file, and offers no file twice. So each call resumes the stream
+    with a pattern for just the files that are ready and not loaded. Those are complete and come in one
+    increment, which replaces their periods and can therefore be repeated after a failure.
     """
     table.create(feed.raw_schema().add(DELETED, "integer"))
-    ready = find_deliveries(feed, folder).ready
-    if not ready:
+    due = sorted(set(find_deliveries(feed, folder).ready) - set(table.periods()))
+    if not due:
         return
-    pattern = feed.data_file.replace(PERIOD_PLACEHOLDER, "{" + ",".join(ready) + "}")
+    pattern = feed.data_file.replace(PERIOD_PLACEHOLDER, "{" + ",".join(due) + "}")
     # By default a file is ignored if it is a week older than the newest one, as one waiting for its check may be.
     lines = folder.spark.readStream.option("maxFileAge", "36500d").text(folder / pattern)
     rows = writer(stamp_live(parse_files(feed, lines)), table.folder / "_checkpoint", every=None)
