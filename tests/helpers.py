@@ -50,8 +50,9 @@ def deliver(folder: Path, period: str, *rows: tuple, data: bool = True, check: b
 
 
 def data_files(path: str) -> set[Path]:
-    """The Parquet files under a folder. Each write gives its files new names."""
-    return set(Path(path).rglob("*.parquet"))
+    """The Parquet files under a folder that a reader would see. Each write gives its files new names."""
+    files = Path(path).rglob("*.parquet")
+    return {file for file in files if not any(part.startswith("_") for part in file.relative_to(path).parts)}
 
 
 @contextmanager

@@ -185,6 +185,8 @@ def test_the_command_line(warehouse, inbox, settings_file, tmp_path, capsys):
     command("versions", "dwd.things", "--restore", "1")
     assert bag(warehouse.read("mart.things")) == bag([(FIRST, 2)])
     assert bag(warehouse.read("dwd.things")) == bag(opening)
+    command("unused", "mart.things")
+    assert f"_backups/stat_time={SECOND}" in capsys.readouterr().out
 
 
 def test_rerunning_a_period_through_all_layers_gives_the_same_tables(spark, awkward):

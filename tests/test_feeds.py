@@ -52,7 +52,7 @@ def test_an_empty_correction_clears_just_its_period(warehouse, inbox, landing, t
     deliver(tmp_path, SECOND)
     Land(FEED, str(tmp_path), "ods.things").run_backlog(warehouse)
     assert bag(warehouse.read("ods.things")) == bag([(1, "a", FIRST)])
-    assert untouched < data_files(warehouse.path("ods.things"))
+    assert data_files(warehouse.path("ods.things")) == untouched
 
 
 def test_an_exported_period_lands_as_it_was_even_without_rows(warehouse, inbox, landing):
@@ -68,7 +68,7 @@ def test_a_failed_export_leaves_neither_data_nor_check_files(spark, inbox):
     rows = failing(frame(RAW, (1, "a", FIRST)), "name").fillna(FIRST, ["etl_time"])
     with pytest.raises(SparkRuntimeException):
         export_deliveries(rows, FEED, Folder(spark, str(inbox)))
-    assert not list(inbox.iterdir())
+    assert not list(inbox.glob("[!_]*"))
 
 
 def test_a_folder_that_does_not_exist_holds_no_deliveries(spark, tmp_path):

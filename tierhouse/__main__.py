@@ -51,6 +51,12 @@ def _undo(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return 0
 
 
+def _unused(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    for path in warehouse.table(options.table).unused_folders():
+        print(path)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierhouse", description="Load and maintain a layered warehouse.")
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables and the batches' state")
@@ -84,6 +90,10 @@ def _parser() -> argparse.ArgumentParser:
     undo.add_argument("table")
     undo.add_argument("period")
     undo.set_defaults(command=_undo)
+
+    unused = commands.add_parser("unused", help="list the backups and old versions of a table that is at rest")
+    unused.add_argument("table")
+    unused.set_defaults(command=_unused)
     return parser
 
 

@@ -11,12 +11,10 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# What the operators count on at scale. None of these changes a result.
+# What the operators count on at scale. Neither changes a result.
 QUERY_DEFAULTS = {
     # Split a hot join partition even when the next join could have reused the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Don't sort wide rows for a join when every partition of its other side is measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles a larger method, which is what fusing the parsers of a wide feed would make.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

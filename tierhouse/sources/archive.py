@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.delimited import first_unreadable, split_line
 from tierhouse.functions.periods import PERIOD_PLACEHOLDER, Grain, fill_period, is_period, periods_between
 from tierhouse.functions.predicates import any_of, non_null
-from tierhouse.operators.rows import stack
+from tierhouse.operators.rows import stack, union_padded
 from tierhouse.sources.feeds import Feed
 from tierhouse.sources.files import Folder
 
@@ -38,6 +38,22 @@ def feed_files(feeds: Iterable[Feed], drop: str, period: str | None = None) -> C
     return any_of(_starts_like(drop, template) for template in templates) & ~in_subfolder
 
 
+def archive_files(root: Folder, drop: str) -> DataFrame:
+    """The files now in folder `drop` under `root` as rows of the archive, to be stored or checked."""
+    folder = Folder(root.spark, root / drop)
+    lines = root.spark.read.text(folder.path, recursiveFileLookup=True)
+    # Spark gives the path as a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(F.substring_index(path, folder.uri("") + "/", -1), "/", 1)
+    listed = F.lit([entry for entry in folder.names() if not entry.startswith(("_", "."))]).cast("array<string>")
+    files = root.spark.range(1).select(F.explode(listed).alias("name"))
+    return union_padded(lines.select(name.alias("name"), "value"), files).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.concat(F.lit(f"{drop}/"), "name").alias("file_path"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def restore_files(archive: DataFrame, root: Folder) -> None:
     """Write archived files back under `root`, so that they can be loaded again.
 

@@ -227,7 +227,10 @@ class VersionedTable:
         self._journal.add(version.number, asdict(version))
 
     def unused_folders(self, keep: int = 2) -> list[str]:
-        """The data folders that none of the newest `keep` versions needs, for a retention policy to remove."""
+        """The data folders that none of the newest `keep` versions needs, for a retention policy to remove.
+
+        Ask while no job is writing the table, since a folder that is not yet published counts as unused.
+        """
         needed = {name for version in islice(self.versions(), keep) for name in version.parts.values()}
         return [self.folder / name for name in self.folder.names() if name.startswith("data-") and name not in needed]
 

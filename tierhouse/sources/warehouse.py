@@ -78,6 +78,11 @@ class Warehouse:
             raise ValueError(f"{name} is a partitioned table")
         return VersionedTable(self.spark, self.path(name))
 
+    def table(self, name: str) -> PeriodTable | VersionedTable:
+        """The table of that name, of whichever kind it was created."""
+        partitioned = self.partitioned(name)
+        return partitioned if partitioned.exists() else VersionedTable(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table of any kind."""
         if name.startswith(CATALOG_LAYER):
@@ -86,8 +91,7 @@ class Warehouse:
             if self.inputs is None:
                 raise MissingTable(f"{name}: this warehouse was given no input folder")
             return self.inputs[name.removeprefix(INPUT_LAYER)]
-        table = self.partitioned(name)
-        return table.read() if table.exists() else self.versioned(name).read()
+        return self.table(name).read()
 
     def read_period(self, name: str, period: str) -> DataFrame | None:
         """One period of a table, or None if it is a partitioned table in which that period was never landed."""

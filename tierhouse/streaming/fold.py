@@ -41,7 +41,7 @@ class FoldedTable:
 
     table: VersionedTable
     fold: Transform
-    small_bytes: int = 2**30
+    small_bytes: int = 128 * 2**20
     backlog_share: float = 0.1
 
     @property
