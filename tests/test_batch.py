@@ -8,7 +8,7 @@ import pytest
 from tests.helpers import bag, deliver, frame
 from tierhouse.__main__ import main
 from tierhouse.functions.periods import Grain
-from tierhouse.jobs.batch import Batch, Progress, Status, Step, advance
+from tierhouse.jobs.batch import Batch, Progress, Status, Step, WaitFor, advance
 from tierhouse.jobs.settings import read_batch, run_batch
 from tierhouse.plans.builders import BATCH_SETTINGS
 from tierhouse.queries import history
@@ -110,6 +110,16 @@ def test_a_stopped_batch_resumes_at_the_unfinished_job(warehouse):
     assert runs == [(SECOND, "b"), (THIRD, "a"), (THIRD, "b")]
 
 
+def test_a_month_waits_for_the_last_day_of_another_batch(warehouse):
+    days = Batch("days", Grain.DAY, "20190330", {"a": Step(Probe("a", []))})
+    months = Batch("months", Grain.MONTH, "201903", {"wait": Step(WaitFor("days"))})
+    assert advance(months, warehouse) is Status.FILE_MISSING
+    for last, month in (("20190330", "201903"), ("20190331", "201904")):
+        advance(days, warehouse, last=last)
+        advance(months, warehouse)
+        assert Progress(warehouse, "months").period == month
+
+
 def test_a_batch_waits_for_its_day_to_end(warehouse):
     runs = []
     start = Grain.DAY.label(datetime.now() - timedelta(days=2))

@@ -119,6 +119,21 @@ class Progress:
         )
 
 
+@dataclass(frozen=True)
+class WaitFor:
+    """A prerequisite in another `batch`, of any grain. It counts as a missing delivery until that batch is past."""
+
+    batch: str
+
+    def run(self, warehouse: Warehouse, period: str) -> DataFrame:
+        """Succeed, with no rows, if the other batch has finished all the time that `period` covers."""
+        stands_at = Progress(warehouse, self.batch).period or ""
+        coarser = min(len(stands_at), len(period))
+        if stands_at[:coarser] <= period[:coarser]:
+            raise MissingDelivery(f"batch {self.batch} has not finished {period}")
+        return warehouse.spark.range(0)
+
+
 def advance(batch: Batch, warehouse: Warehouse, first: str | None = None, last: str | None = None) -> Status:
     """Run a batch from where it stands, period after period. Returns DONE, or the status that held it up.
 

@@ -15,7 +15,7 @@ from pkgutil import resolve_name
 from typing import Any
 
 from tierhouse.functions.periods import PERIOD_PLACEHOLDER, Grain
-from tierhouse.jobs.batch import Batch, Status, Step, advance
+from tierhouse.jobs.batch import Batch, Status, Step, WaitFor, advance
 from tierhouse.jobs.builds import ExtendHistory, Insert, Refresh, ReloadMart, RestateMart, SqlQuery
 from tierhouse.jobs.changes import Delete, Update
 from tierhouse.jobs.exchange import Dump, Export, Extract, Publish
@@ -40,6 +40,7 @@ JOB_KINDS = {
     "dump": Dump,
     "publish": Publish,
     "export": Export,
+    "wait_for": WaitFor,
 }
 
 _STEP_SETTINGS = ("after", "retries", "priority")

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from tierhouse.functions.predicates import non_null
 from tierhouse.operators.joins import keys_with_more_rows, unmatched
 from tierhouse.operators.merge import upsert
-from tierhouse.operators.rows import union_padded
 from tierhouse.sources.files import Folder
 from tierhouse.sources.scratch import materialize, temporary_folder
 from tierhouse.sources.tables import Version, VersionedTable, conform, no_rows
@@ -53,17 +52,16 @@ class BucketedTable(VersionedTable):
         loose, delta = self.read(replace(old, parts=others)), conform(delta, schema)
         hot = materialize(keys_with_more_rows(loose.union(delta), keys, self.hot_rows), scratch)
 
-        def in_buckets(df: DataFrame) -> DataFrame:
-            return df.where(non_null(*keys)).join(hot, keys, "left_anti").repartition(self.buckets, *keys)
+        def ordinary(df: DataFrame) -> DataFrame:
+            return df.where(non_null(*keys)).join(hot, keys, "left_anti")
 
         def left_out(df: DataFrame) -> DataFrame:
             return df.where(~non_null(*keys)).unionByName(df.join(hot, keys, "left_semi"))
 
         # For a broadcast join Spark would stop reading by bucket, and the files would multiply with each merge.
-        replacing = delta.hint("shuffle_hash")
-        stored = self._read_buckets(old.parts.get(self._bucketed), schema)
-        surviving = [unmatched(rows, replacing, keys) for rows in (stored, in_buckets(loose))]
-        return union_padded(*surviving, in_buckets(delta)), upsert(left_out(loose), left_out(delta), keys, period)
+        staying = unmatched(self._read_buckets(old.parts.get(self._bucketed), schema), delta.hint("shuffle_hash"), keys)
+        entering = upsert(ordinary(loose), ordinary(delta), keys, period).repartition(self.buckets, *keys)
+        return staying.unionByName(entering), upsert(left_out(loose), left_out(delta), keys, period)
 
     def _read_buckets(self, folder: str | None, schema: StructType) -> DataFrame:
         if folder is None:
