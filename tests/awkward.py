@@ -71,12 +71,12 @@ POOLS = {
     "etl_time": PERIODS,
     "int": [0, 1],
     "double": [0.0, -0.0, 0.1 + 0.2, 1e-300, 1.5e300],
-    "string": ["", " a\t", "x\r\ny", "u\x01v", "\\N", "\\\nN", "NULL", 'q"|\\', "语 ", "long " * 8000],
+    "string": ["", " a\t", "x\r\ny", "u\x01v", "\\N", "\\\nN", "NULL", 'q"|\\', "语\u2028", "long " * 8000],
     "timestamp_ntz": TIMES,
 }
 
 # Deliberately corrupted spellings of numbers and times.
-BAD_NUMBERS = ["", " 7", "7 ", "+7", "7.0", "1e3", "７", "-", "n/a", "7 ", "007", "-0", str(2**31), str(2**63)]
+BAD_NUMBERS = ["", " 7", "7 ", "+7", "7.0", "1e3", "７", "-", "n/a", "7\u2028", "007", "-0", str(2**31), str(2**63)]
 BAD_TIMES = ["", "2019-03-13", "2019-02-29 00:00:00", "2019-03-13 24:00:00", "2019-03-13 10:00:60"]
 BAD_TIMES += ["2019-03-13T10:00:00", "2019-03-13 10:00:00.", "2019-03-13 10:00:00.1234567", "2019-3-13 10:00:00"]
 BAD_TIMES += ["2019-03-13 10:00:00Z", "0000-01-01 00:00:00", "2019-03-13 10:00:00.5"]

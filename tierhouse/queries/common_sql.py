@@ -3,7 +3,7 @@
 OPEN_END = "DATE '9999-12-31'"
 TRACKED = "sms_id, area_code, partner_code, industry_type, order_price, status"
 LAST_ACTIVITY = "greatest(create_time, update_time, recept_time, complete_time, construct_time, audit_time)"
-COMPLETION_SECONDS = "CAST(floor(epoch(complete_time)) - floor(epoch(create_time)) AS BIGINT)"
+COMPLETION_SECONDS = "date_diff('second', date_trunc('second', create_time), date_trunc('second', complete_time))"
 
 ITEM_CODE = """o.sale_item_code || CASE length(o.sale_item_code) - length(replace(o.sale_item_code, '-', ''))
     WHEN 1 THEN '-1-1' WHEN 2 THEN '-1' ELSE '' END"""
