@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import FEED, bag, data_files, deliver, frame
 from tierhouse.operators.history import OPEN_END
 from tierhouse.sources.files import Folder
+from tierhouse.sources.tables import PeriodTable
 from tierhouse.streaming.fold import FoldedTable
 from tierhouse.streaming.loads import StreamedHistory, append_ready_files, append_rows, keyed_table
 
@@ -121,10 +122,31 @@ def test_a_file_is_loaded_once_and_only_with_its_check_file(warehouse, inbox):
     assert files < data_files(log.folder.path)
 
 
-def test_a_late_period_splits_and_fuses_versions(warehouse):
+def test_files_of_a_failed_increment_are_loaded_by_the_next_call(warehouse, inbox):
+    class Unwritable(PeriodTable):
+        def overwrite_periods(self, df, expected=()):
+            raise OSError("made to fail")
+
+    folder, log = Folder(warehouse.spark, str(inbox)), warehouse.partitioned("dwd.log")
+    deliver(inbox, FIRST, (1, "a"))
+    append_ready_files(FEED, folder, log)
+    deliver(inbox, SECOND, (2, "b"))
+    with pytest.raises(StreamingQueryException):
+        append_ready_files(FEED, folder, Unwritable(warehouse.spark, log.folder.path))
+
+    (inbox / f"thing_{FIRST}.dat").unlink()
+    deliver(inbox, THIRD, (3, "c"))
+    append_ready_files(FEED, folder, log)
+    assert bag(log.read()) == bag([(1, "a", FIRST, 0), (2, "b", SECOND, 0), (3, "c", THIRD, 0)])
+
+
+@pytest.mark.parametrize("small_bytes", [2**30, 0])
+def test_a_late_period_splits_and_fuses_versions(warehouse, small_bytes):
     columns = "id int, etl_time string, time int, name string"
     tables = warehouse.versioned("dim.things"), warehouse.versioned("dim.states")
     history = StreamedHistory(*tables, ["id"], "time", ["name"])
+    history.states = replace(history.states, small_bytes=small_bytes, backlog_share=100)
+    history.versions = replace(history.versions, small_bytes=small_bytes, backlog_share=100)
     first, second, third = (date(2019, 3, day) for day in (13, 14, 15))
     unbroken = [(1, "a", first, OPEN_END), (2, None, first, OPEN_END)]
 
