@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, data_files, frame, settings
+from tests.helpers import bag, data_files, frame
 from tierhouse.operators.merge import upsert
+from tierhouse.session import settings
 from tierhouse.sources.buckets import BucketedTable
 from tierhouse.sources.files import Folder
 

@@ -6,13 +6,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, settings
+from tests.helpers import frame
 from tierhouse.operators import history, joins, latest, merge
 from tierhouse.operators.rows import delete_where, scan_period
 from tierhouse.plans.dimension import business_dimension
 from tierhouse.plans.model import open_tables
 from tierhouse.queries import dimension
 from tierhouse.queries.common import latest_orders, lookups
+from tierhouse.session import settings
 
 PERIOD = "20190313"
 DAY = date(2019, 3, 13)

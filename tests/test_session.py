@@ -4,8 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import settings
-from tierhouse.session import QUERY_DEFAULTS, apply_defaults
+from tierhouse.session import QUERY_DEFAULTS, apply_defaults, settings
 from tierhouse.sources.scratch import materialize, scratch_folder, temporary_folder
 
 

@@ -28,7 +28,7 @@ def link_groups(df: DataFrame, key: str, links: Sequence[str]) -> DataFrame:
     """
     with temporary_folder(df.sparkSession) as scratch:
         rows = materialize(df.where(non_null(key)).select(F.col(key).alias("node"), *links).distinct(), scratch)
-        stars = _collapse_to_stars(_shared_value_edges(rows, links), scratch)
+        stars = collapse_to_stars(_shared_value_edges(rows, links), scratch)
         sizes = per_key(stars, ["parent"], (F.count("*") + 1).alias("group_size"))
         groups = (
             rows.select("node")
@@ -58,8 +58,8 @@ def _shared_value_edges(rows: DataFrame, links: Sequence[str]) -> DataFrame:
     )
 
 
-def _collapse_to_stars(edges: DataFrame, scratch: Folder) -> DataFrame:
-    """Rewire edges, which run from a node to a lesser parent, until each ends at its component's least node."""
+def collapse_to_stars(edges: DataFrame, scratch: Folder) -> DataFrame:
+    """Rewire distinct edges from a `node` to a lesser `parent` until each ends at its component's least node."""
     while True:
         edges = materialize(edges, scratch)
         shortcuts = materialize(_shortcuts(edges), scratch)

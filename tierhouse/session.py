@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,9 +29,9 @@ STARTUP_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running jobs. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tierhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tierhouse").config(map={**STARTUP_SETTINGS, **(overrides or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark
@@ -43,6 +44,22 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that hold for a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Run independent actions side by side, so that small Spark jobs share the cluster, and return their results."""
     with ThreadPoolExecutor(at_once) as pool:
