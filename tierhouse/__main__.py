@@ -102,7 +102,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     # Periods in the folder names of imported and input tables are text, although they look like numbers.
-    spark = build_session(settings={"spark.sql.sources.partitionColumnTypeInference.enabled": "false"})
+    spark = build_session(overrides={"spark.sql.sources.partitionColumnTypeInference.enabled": "false"})
     inputs = ParquetTables(spark, options.inputs) if options.inputs else None
     return options.command(Warehouse(spark, options.warehouse, inputs), options)
 

@@ -57,11 +57,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file, as `write_bytes` does."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, which appears whole or not at all. Raises FileExistsError if the name is taken."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move_in(self / draft, name)
