@@ -31,15 +31,15 @@ def count_where(values: Column, condition: Callable[[Column], Column]) -> Column
     return F.size(F.filter(values, condition))
 
 
-def running_sums(numbers: Column) -> Column:
-    """The sums of an integer array's first 1, 2, ... elements, by doubling strides in O(n log n)."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of an array of integers from 0 up, by doubling strides in O(n log n)."""
 
-    def add_shifted(sums: Column, step: Column) -> Column:
+    def widen(so_far: Column, step: Column) -> Column:
         stride = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda value, place: value + F.coalesce(F.get(sums, place - stride), F.lit(0)))
+        return F.transform(so_far, lambda own, place: combine(own, F.coalesce(F.get(so_far, place - stride), F.lit(0))))
 
     def scan(values: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, add_shifted)
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, widen)
 
     return let(numbers.cast("array<int>"), scan)
 

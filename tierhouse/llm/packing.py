@@ -82,7 +82,8 @@ def _ranked(stored: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFr
     """Number the pieces of each size from 0: those of earlier stripes come first."""
     up_to_here = F.sum("count").over(Window.partitionBy("size").orderBy("stripe"))
     earlier = counts.select("size", "stripe", (up_to_here - F.col("count")).alias("earlier"))
-    in_stripe = F.row_number().over(Window.partitionBy("size", "stripe").orderBy(*(F.col("piece")[key] for key in keys)))
+    by_keys = [F.col("piece")[key] for key in keys]
+    in_stripe = F.row_number().over(Window.partitionBy("size", "stripe").orderBy(by_keys))
     return stored.join(earlier, ["size", "stripe"]).withColumn("rank", F.col("earlier") + in_stripe - 1)
 
 

@@ -2,16 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.llm import jaccard, packing, quality, tokens
+from tierhouse.llm import (
+    decontamination,
+    extraction,
+    jaccard,
+    language,
+    licenses,
+    packing,
+    quality,
+    sanitisation,
+    tokens,
+    warc,
+)
+from tierhouse.llm.expressions import count_where
+from tierhouse.llm.identifiers import IDENTIFIERS
+from tierhouse.sources.scratch import scratch_folder, temporary_folder
 from tierhouse.sources.warehouse import ParquetTables
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 
+# The licenses whose first template, a bare phrase that names them, is reported on its own.
+BASE_LICENSES = ("mit", "apache-2", "cc-by-nc")
+
+FOLDS = 5
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article as plain text, and its length."""
+    texts = extraction.extract_main_text(ParquetTables(spark, folder)["pages"])
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "by_consensus")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages, normalise the archives, and read each page's payload back through the index."""
+    archives = scratch_folder(spark)
+    with temporary_folder(spark) as monolithic:
+        warc.write_pages(ParquetTables(spark, folder)["pages"], monolithic.path)
+        warc.normalise(spark, monolithic.path, archives)
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = warc.read_records(warc.read_index(spark, archives), archives).withColumns(measures).drop("payload")
+    return warc.resolve_revisits(records, list(measures)).select(
+        F.col("page_id").cast("long"),
+        *measures,
+        "record_type",
+        F.col("original_page_id").cast("long").alias("refers_to"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers, names and units."""
+    tables = ParquetTables(spark, folder)
+    docs = tables["documents"]
+    return decontamination.flag_contaminated(docs, decontamination.find_leaks(docs, tables["benchmark"]))
+
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
@@ -25,6 +73,25 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packing.pack(summed, SEQUENCE_LENGTH)
 
 
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses in each document and its best score, with the places where the base licenses are named."""
+    base = F.filter("matches", lambda match: match["label"].isin(*BASE_LICENSES) & (match["template"] == 0))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    return licenses.scan_licenses(ParquetTables(spark, folder)["documents"]).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, and how many documents it is similar to."""
     return jaccard.similarity_classes(ParquetTables(spark, folder)["documents"])
@@ -37,3 +104,31 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed = F.array_join("failed_rules", ",").alias("failed_rules")
     return verdicts.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", failed)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many identifiers of each kind each document has, a digest of their spans, and all its sensitive spans."""
+    kinds = [identifier.kind for identifier in IDENTIFIERS]
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(written, ",")
+
+    def count_of(kind: str) -> Column:
+        return count_where(F.col("spans"), lambda one: one["kind"] == kind).cast("long").alias(f"n_{kind}")
+
+    return sanitisation.sensitive_spans(ParquetTables(spark, folder)["documents"]).select(
+        "doc_id",
+        *map(count_of, kinds),
+        F.sha2(listed(F.filter("spans", lambda one: one["kind"].isin(kinds))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's nearest language, by a model that has not seen the fifth of them that is held out."""
+    docs = ParquetTables(spark, folder)["documents"]
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    return language.predict(docs, language.fit(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), F.col("nearest").alias("lang_pred"), "score", "rejected"
+    )
