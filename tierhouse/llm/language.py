@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.expressions import text_of
 from tierhouse.llm.tasks import Batches, as_columns, as_rows, map_batches, map_rows
+from tierhouse.operators.skew import per_key
+from tierhouse.sources.files import Folder
 from tierhouse.sources.scratch import materialize, temporary_folder
 
 UNDETERMINED = "und"
@@ -32,6 +34,7 @@ MOST_CENTROIDS = 1024
 _LONGEST_GRAM = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _ITERATIONS = 10
+_LOTS = 1 << 62
 
 # A language gets a further centroid only for this many further texts.
 _FEWEST_MEMBERS = 20
@@ -81,8 +84,9 @@ class Model:
 def fit(docs: DataFrame, training: Training = Training(), text_column: str = "text", label: str = "lang") -> Model:
     """Fit a model to the rows that have a label and a letter. Without any, it calls every text `UNDETERMINED`."""
     labelled = docs.select(F.col(label).cast("string").alias("lang"), text_of(text_column).alias("text"))
-    sample = _sample(labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")), training.sample_size)
+    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     with temporary_folder(docs.sparkSession) as scratch:
+        sample = _sample(labelled, training.sample_size, scratch)
         schema = "lang string, lot long, dimensions array<int>, counts array<int>"
         counted = materialize(map_rows(sample, _counted, schema), scratch)
         n_texts, n_languages = counted.agg(F.count("*"), F.count_distinct("lang")).first()
@@ -142,22 +146,21 @@ def _cosines(vector: Vector, centroids: np.ndarray) -> np.ndarray:
     return vector.values @ centroids.take(vector.dimensions, axis=0)
 
 
-def _sample(labelled: DataFrame, size: int) -> DataFrame:
+def _sample(labelled: DataFrame, size: int, scratch: Folder) -> DataFrame:
     """The distinct texts of each language that have the lowest `lot`, a hash, and `size` of them at most.
 
     A filter first cuts each language down to about twice that, so no task ranks a language's whole corpus.
     """
-    lots = 1 << 40
-    rates = materialize(labelled.groupBy("lang").agg((2 * size / F.count("*")).alias("rate")))
-    return (
-        labelled.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(lots)))
-        .join(rates, "lang")
-        .where(F.col("lot") < F.col("rate") * lots)
-        .dropDuplicates(["lang", "lot"])
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
+    drawn = labelled.select("lang", F.pmod(F.xxhash64("text"), F.lit(_LOTS)).alias("lot"), "text")
+    lots = materialize(drawn.select("lang", "lot").distinct(), scratch)
+    rates = per_key(lots, ["lang"], (2 * size / F.count("*")).alias("rate"))
+    chosen = (
+        lots.join(rates, "lang")
+        .where(F.col("lot") < F.col("rate") * _LOTS)
+        .select("lang", "lot", F.row_number().over(Window.partitionBy("lang").orderBy("lot")).alias("rank"))
         .where(F.col("rank") <= size)
-        .select("lang", "lot", "text")
     )
+    return drawn.join(materialize(chosen.drop("rank"), scratch), ["lang", "lot"], "left_semi").distinct()
 
 
 def _counted(lang: str, lot: int, text: str) -> Iterator[tuple]:
