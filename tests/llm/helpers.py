@@ -12,7 +12,7 @@ from tests.helpers import frame
 _SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu".split()
 _FUNCTION_WORDS = "the of and to in is that it for was".split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Two  words\n", "\x00", "é ß İ 😀 漢字", "...", "a b c a b c"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Two  words\n", "\x00", "é\u00a0ß\u2003İ 😀 漢字", "...", "a b c a b c"]
 
 
 def prose(seed: int, n_words: int = 120) -> str:

@@ -40,7 +40,7 @@ def test_each_script_of_a_language_has_a_centroid_near_it(model):
 
 
 def test_a_far_text_is_rejected_and_one_without_letters_has_no_language(model):
-    found = by_id(predict(corpus("Ξένη γλώσσα εδώ", None, "", "12 + 3 😀 ́", written("other", 998)), model))
+    found = by_id(predict(corpus("Ξένη γλώσσα εδώ", None, "", "12 + 3 😀 \u0301", written("other", 998)), model))
     assert (found[0].nearest in ("kk", "oo"), found[0].language, found[4].language) == (True, UNDETERMINED, "oo")
     assert {tuple(found[place][1:]) for place in (1, 2, 3)} == {(UNDETERMINED, 0.0, True, UNDETERMINED)}
 

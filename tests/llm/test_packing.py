@@ -19,7 +19,7 @@ from tierhouse.llm.packing import pack, sequences
 from tierhouse.llm.queries import TOKENIZER
 from tierhouse.llm.tokens import ID_TYPE, Encoder, token_pieces, tokenizer_file
 
-FRAGMENTS = [*"a Z 1 é 漢 😀 . ' 's 'll <|endoftext|>".split(), *" \n\r\t\x1c\x7f\x85\xa0 　", "  "]
+FRAGMENTS = [*"a Z 1 é 漢 😀 . ' 's 'll <|endoftext|>".split(), *" \n\r\t\x1c\x7f\x85\xa0\u2003\u3000", "  "]
 
 
 @cache

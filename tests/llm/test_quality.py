@@ -25,7 +25,7 @@ def plain_counts(text):
 
 def test_the_counts_are_those_of_plain_python(spark):
     random = Random(1)
-    jumbles = ["".join(random.choices("ab😀A#<  \n\n\r\x0b\x1c ", k=random.randrange(80))) for _ in range(300)]
+    jumbles = ["".join(random.choices("ab😀A#<  \n\n\r\x0b\x1c\u00a0", k=random.randrange(80))) for _ in range(300)]
     texts = [*ODD_TEXTS, *jumbles, "x x x", "x x x x", "go " * 50_000, prose(1, 100_000)]
     found = by_id(assess(corpus(*texts)))
     for doc_id, text in enumerate(texts):

@@ -82,14 +82,18 @@ def test_alpha_sets_the_threshold_and_a_taxonomy_the_substitutes(spark, texts):
     def trades(term):
         return F.when(term.isin("94107", "baker"), F.array(F.lit("something local")))
 
-    assert bag(disclosing_terms(corpus(*texts), Policy(alpha=1, generalise=trades))) == bag([("94107", "something local")])
+    terms = disclosing_terms(corpus(*texts), Policy(alpha=1, generalise=trades))
+    assert bag(terms) == bag([("94107", "something local")])
 
 
 def test_nothing_is_left_of_overlapping_identifiers(spark):
-    docs = corpus("﻿😀 +378282246310005, 1.2.3.4@b.cd, 1.2.3.4111111111111111 ﻿", "+1 (555) 010-0199@b.cd")
-    assert bag(sanitise(docs.union(docs)).select("text")) == bag(
-        [("﻿😀 [CARD], [EMAIL], 1.2.3.[CARD] ﻿".replace("[CARD]", "[PHONE]", 1),), ("[PHONE][EMAIL]",)] * 2
-    )
+    cases = {
+        "\N{BOM}😀 +378282246310005 \N{BOM}": "\N{BOM}😀 [PHONE] \N{BOM}",
+        "1.2.3.4@b.cd, 1.2.3.4111111111111111": "[EMAIL], 1.2.3.[CARD]",
+        "+1 (555) 010-0199@b.cd": "[PHONE][EMAIL]",
+    }
+    docs = corpus(*cases)
+    assert bag(sanitise(docs.union(docs)).select("text")) == bag([(text,) for text in cases.values()] * 2)
 
 
 def test_an_empty_table(spark):
