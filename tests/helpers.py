@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable
 from functools import partial
@@ -54,6 +55,13 @@ def data_files(path: str) -> set[Path]:
     return {file for file in files if not any(part.startswith("_") for part in file.relative_to(path).parts)}
 
 
+def operators_above(plan: str, pattern: str) -> str:
+    """The lines of a plan through which the rows of the first line that matches a pattern pass, from the top down."""
+    lines = plan[: re.search(pattern, plan).end()].splitlines()
+    depths = [re.search(r"\w", line).start() for line in lines]
+    return "\n".join(line for place, line in enumerate(lines[:-1]) if depths[place] < min(depths[place + 1 :]))
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the tables of a folder as views."""
     connection = duckdb.connect()

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import FEED, bag, deliver, frame
-from tierhouse.sources.archive import archive_files, bad_lines, delivery_calendar, restore_files
+from tierhouse.sources.archive import archive_files, bad_lines, delivery_calendar, feed_files, restore_files
 from tierhouse.sources.files import Folder
 
 
@@ -30,6 +30,15 @@ def test_no_file_is_restored_outside_the_folder(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_strays_are_not_restored_and_a_marked_line_is_not_bad(spark, tmp_path):
+    endings = [".dat", ".dat.10:30", " copy.dat", "[*].dat", ".dat/part"]
+    rows = [(f"inbox/thing_20190313{ending}", "\N{BOM}7\x01a") for ending in endings]
+    files = frame("file_path string, line_text string", *rows)
+    restore_files(files.where(feed_files([FEED], "inbox")), Folder(spark, str(tmp_path)))
+    assert Folder(spark, str(tmp_path / "inbox")).names() == ["thing_20190313.dat"]
+    assert bad_lines(files, FEED, "inbox").isEmpty()
+
+
 def test_the_calendar_tells_empty_from_missing_and_shows_gaps(archive):
     expected = [("20190227", True, True, 5), ("20190228", False, False, None)]
     expected += [("20190301", True, False, 0), ("20190302", False, True, None)]

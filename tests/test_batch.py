@@ -5,14 +5,17 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.helpers import bag, deliver, frame
+from tests.awkward import awkward_tables, write_tables
+from tests.helpers import bag, data_files, deliver, duck, frame
 from tierhouse.__main__ import main
 from tierhouse.functions.periods import Grain
 from tierhouse.jobs.batch import Batch, Progress, Status, Step, WaitFor, advance
 from tierhouse.jobs.settings import read_batch, run_batch
-from tierhouse.plans.builders import BATCH_SETTINGS
+from tierhouse.plans.builders import BATCH_SETTINGS, latest_orders_through
+from tierhouse.plans.orders import last_activity
 from tierhouse.queries import history
-from tierhouse.queries.batches import open_all_layers
+from tierhouse.queries.batches import LOADING_BATCHES, open_all_layers, open_detail_layer
+from tierhouse.queries.batches_sql import PRODUCT_MIX
 from tierhouse.queries.common import new_warehouse
 from tierhouse.sources.feeds import MissingDelivery
 
@@ -113,7 +116,7 @@ def test_a_stopped_batch_resumes_at_the_unfinished_job(warehouse):
 def test_a_month_waits_for_the_last_day_of_another_batch(warehouse):
     days = Batch("days", Grain.DAY, "20190330", {"a": Step(Probe("a", []))})
     months = Batch("months", Grain.MONTH, "201903", {"wait": Step(WaitFor("days"))})
-    assert advance(months, warehouse) is Status.FILE_MISSING
+    assert advance(months, warehouse) is Status.WAITING
     for last, month in (("20190330", "201903"), ("20190331", "201904")):
         advance(days, warehouse, last=last)
         advance(months, warehouse)
@@ -138,8 +141,27 @@ def test_a_batch_of_seconds_runs_one_period_and_takes_the_next_from_the_clock(wa
 
 def test_no_period_is_begun_once_the_time_is_used_up(warehouse):
     runs = []
-    advance(Batch("test", Grain.DAY, FIRST, {"a": Step(Probe("a", runs))}, max_minutes=0), warehouse)
-    assert runs == []
+    batch = Batch("test", Grain.DAY, FIRST, {"a": Step(Probe("a", runs))}, max_minutes=0)
+    assert (advance(batch, warehouse), runs) == (Status.OUT_OF_TIME, [])
+
+
+def test_a_job_goes_ahead_without_what_it_uses_and_runs_again_when_that_has_come(warehouse):
+    runs = []
+    batch = daily(
+        late=Step(Probe("late", runs, {FIRST: [RuntimeError(), MissingDelivery(), MissingDelivery()]})),
+        load=Step(Probe("load", runs), after=["late"]),
+        build=Step(Probe("build", runs), uses=["load"]),
+        report=Step(Probe("report", runs), after=["build"]),
+    )
+    attempts = [
+        (Status.FAILED, ["late"]),
+        (Status.FILE_MISSING, ["late", "build", "report"]),
+        (Status.FILE_MISSING, ["late"]),
+        (Status.DONE, ["late", "load", "build", "report"]),
+    ]
+    for expected in attempts:
+        runs.clear()
+        assert (advance(batch, warehouse, last=FIRST), [name for _, name in runs]) == expected
 
 
 def test_two_runs_of_a_batch_cannot_both_go_on(warehouse):
@@ -211,3 +233,54 @@ def test_rerunning_a_period_through_all_layers_gives_the_same_tables(spark, awkw
     once = run()
     assert once["dim.biz_info"] == bag(history.biz_dimension_daily_load(spark, awkward))
     assert run() == once
+
+
+def test_a_late_file_is_loaded_by_the_next_run_through_all_layers(spark, awkward, inbox):
+    warehouse = new_warehouse(spark, awkward)
+    delivered = open_all_layers(warehouse, FIRST)
+
+    def run(folder):
+        return advance(read_batch(BATCH_SETTINGS, "all_layers", {"inbox": folder}), warehouse, last=FIRST)
+
+    assert run(str(inbox)) is Status.FILE_MISSING
+    assert Progress(warehouse, "all_layers").period == FIRST
+    assert not warehouse.read("mart.product_mix").isEmpty()
+    assert run(delivered) is Status.DONE
+    assert bag(warehouse.read("mart.product_mix")) == bag(duck(awkward).sql(PRODUCT_MIX).fetchall())
+
+
+def test_the_dimension_waits_for_its_loads_and_a_delivered_decommissioning_removes_a_business(spark, inbox, tmp_path):
+    warehouse = new_warehouse(spark, write_tables(tmp_path, awkward_tables(1, {})))
+    open_detail_layer(warehouse)
+
+    def run(*batch_ids):
+        return [run_batch(warehouse, BATCH_SETTINGS, batch_id, {"inbox": str(inbox)}) for batch_id in batch_ids][-1]
+
+    def arrive(stem, text=""):
+        (inbox / f"{stem}.dat").write_text(text)
+        (inbox / f"{stem}.chk").touch()
+
+    def businesses():
+        return {row.buid for row in warehouse.read("staging.business").collect()}
+
+    arrive("industry_201902")
+    arrive("industry_201903")
+    for day in Grain.DAY.span(FIRST, "20190316"):
+        arrive(f"work_job_{day}")
+        arrive(f"order_attr_{day}")
+    assert run(*LOADING_BATCHES, "dimension") is Status.WAITING
+    assert not warehouse.versioned("staging.business").exists()
+
+    arrive("biz_order_his_20190315000000")
+    run("near_real_time", "dimension")
+    timeless = warehouse.read("input.biz_order_ods").where(last_activity().isNull())
+    undisturbed = latest_orders_through(warehouse, "20190316", "input.biz_order_ods", "input.biz_order_his")
+    before = {row.buid for row in undisturbed.select("buid").collect()}
+    gone = min(before & businesses() - {row.buid for row in timeless.collect()})
+    arrive("biz_order_his_20190316120000", f"{gone}\x011\x012030-01-01 00:00:00\n")
+    run("near_real_time", "dimension")
+    assert businesses() == before - {gone}
+
+    files = data_files(warehouse.root)
+    assert run(*LOADING_BATCHES, "dimension") is Status.WAITING
+    assert (Progress(warehouse, "dimension").period, data_files(warehouse.root)) == ("20190317", files)

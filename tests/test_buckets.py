@@ -1,15 +1,20 @@
 """Merging into a table that is kept in buckets."""
 
 import re
+from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.helpers import bag, data_files, frame
+from tests.helpers import bag, data_files, frame, operators_above
+from tierhouse.jobs.loads import Merge
+from tierhouse.jobs.settings import read_batch
 from tierhouse.operators.merge import upsert
+from tierhouse.plans.builders import BATCH_SETTINGS
 from tierhouse.session import settings
-from tierhouse.sources.buckets import BucketedTable
-from tierhouse.sources.files import Folder
+from tierhouse.sources import buckets
+from tierhouse.sources.buckets import Buckets
+from tierhouse.sources.tables import VersionedTable
+from tierhouse.streaming.loads import keyed_table
 
 ROWS = "id bigint, name string, etl_time string"
 OLD, FIRST, SECOND = "20190312", "20190313", "20190314"
@@ -22,39 +27,89 @@ def rows(period, ids):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    bucketed = BucketedTable(spark, str(tmp_path / "it's a table"), ["id"], BUCKETS, hot_rows=3)
-    bucketed.replace(rows(OLD, [*range(40), None, *[7] * 5]))
-    return bucketed
+    return VersionedTable(spark, str(tmp_path / "it's a table")).replace(rows(OLD, [*range(40), None, *[7] * 5]))
 
 
-def test_the_rows_are_those_of_an_ordinary_merge(spark, table):
-    regrouped = BucketedTable(spark, table.folder.path, ["id"], BUCKETS + 1)
+@pytest.fixture
+def bucketed(table):
+    return Buckets(table, ["id"], BUCKETS, hot_rows=3)
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans by which buckets get written while nothing may be broadcast."""
+    found, write = [], Buckets._write_buckets
+
+    def noting(self, df, count):
+        found.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df, count)
+
+    monkeypatch.setattr(Buckets, "_write_buckets", noting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield found
+
+
+def above_the_buckets(plan):
+    return operators_above(plan, "Bucketed: true")
+
+
+def test_the_rows_are_those_of_an_ordinary_merge(spark, table, bucketed):
     merges = [
-        (table, FIRST, [1, 1, 50, None, *[8] * 5]),
-        (table, FIRST, [1, 1, 50, None, *[8] * 5]),
-        (table, SECOND, [7, 8, *[50] * 5]),
-        (regrouped, SECOND, []),
+        (bucketed, FIRST, [1, 1, 50, None, *[8] * 5]),
+        (bucketed, FIRST, [1, 1, 50, None, *[8] * 5]),
+        (bucketed, SECOND, [7, 8, *[50] * 5]),
+        (Buckets(table, ["id"], BUCKETS + 1), SECOND, []),
+        (Buckets(table, ["etl_time", "id"]), SECOND, [7, 9]),
     ]
     for target, period, ids in merges:
-        expected = bag(upsert(target.read(), rows(period, ids), ["id"], period))
+        expected = bag(upsert(table.read(), rows(period, ids), target.keys, period))
         target.merge(rows(period, ids), period)
-        assert bag(target.read()) == expected
+        assert bag(table.read()) == expected
     assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("tierhouse_")]
 
 
-def test_hot_and_null_keys_stay_out_of_the_buckets_and_files_do_not_multiply(spark, table):
+def test_hot_and_null_keys_stay_out_of_the_buckets_and_files_do_not_multiply(spark, table, bucketed):
     for number in range(3):
-        table.merge(rows(FIRST, range(100 * number + 10, 100 * number + 50)), FIRST)
-        bucketed, loose = (table.folder / folder for folder in table.current().parts.values())
+        bucketed.merge(rows(FIRST, range(100 * number + 10, 100 * number + 50)), FIRST)
+        in_buckets, loose = (table.folder / folder for folder in table.current().parts.values())
         assert {row.id for row in spark.read.parquet(loose).collect()} == {7, None}
-        assert len(data_files(bucketed)) <= 2 * BUCKETS
+        assert len(data_files(in_buckets)) <= 2 * BUCKETS
 
 
-def test_the_buckets_are_not_shuffled(spark, table, tmp_path):
-    table.merge(rows(FIRST, []), FIRST)
-    delta = spark.range(1000).withColumns({"name": F.lit("new"), "etl_time": F.lit(SECOND)})
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        bucketed, _ = table.merged_parts(table.current(), delta, SECOND, Folder(spark, str(tmp_path)))
-        plan = bucketed._jdf.queryExecution().executedPlan().toString()
-    above_the_scan = re.match(r"(.*?)Bucketed: true", plan, re.DOTALL)[1]
-    assert "Exchange" not in above_the_scan
+@pytest.mark.parametrize("batch_id", ["daily", "monthly", "all_layers"])
+def test_the_merges_of_the_shipped_batches_do_not_shuffle_their_table(warehouse, plans, batch_id):
+    warehouse.partitioned("ods.things").load(rows(FIRST, range(20)).union(rows(SECOND, range(10, 30))))
+    for step in read_batch(BATCH_SETTINGS, batch_id, {"inbox": "unused"}).steps.values():
+        if isinstance(step.job, Merge):
+            for period in (FIRST, SECOND):
+                replace(step.job, source="ods.things").run(warehouse, period)
+            assert "Exchange" not in above_the_buckets(plans[-1])
+    assert plans
+
+
+def test_a_stream_does_not_shuffle_its_table(table, plans):
+    for number in range(2):
+        keyed_table(table, ["id"]).absorb(rows(FIRST, [number]), number)
+    assert "Exchange" not in above_the_buckets(plans[-1])
+
+
+def test_the_deltas_keys_are_hashed_only_if_they_are_few_enough(bucketed, plans, monkeypatch):
+    monkeypatch.setattr(buckets, "HASHED_KEYS", 10)
+    for ids in (range(5), range(5), range(50)):
+        bucketed.merge(rows(FIRST, ids), FIRST)
+    assert [re.findall(r"\w+Join", above_the_buckets(plan)) for plan in plans[1:]] == [
+        ["ShuffledHashJoin"],
+        ["SortMergeJoin"],
+    ]
+
+
+def test_the_number_of_buckets_is_stored_and_follows_the_size(table, bucketed, monkeypatch):
+    automatic = Buckets(table, ["id"])
+
+    def count_after_merge(target):
+        target.merge(rows(FIRST, [1]), FIRST)
+        return target.stored_count(table.current())
+
+    assert list(map(count_after_merge, [automatic, bucketed, automatic])) == [buckets.FEWEST_BUCKETS, BUCKETS, BUCKETS]
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 300)
+    assert count_after_merge(automatic) in (16, 32)

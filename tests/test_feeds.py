@@ -64,6 +64,20 @@ def test_an_exported_period_lands_as_it_was_even_without_rows(warehouse, inbox,
     assert bag(warehouse.read("ods.things")) == bag(rows)
 
 
+def test_exporting_a_period_again_with_other_rows_is_refused(warehouse, inbox):
+    table = warehouse.partitioned("dwd.things").load(frame(RAW, (1, "a", FIRST)))
+    job = Export("dwd.things", FEED, str(inbox))
+    job.run(warehouse, FIRST)
+    table.overwrite(table.read().union(table.read()), FIRST)
+    with pytest.raises(FileExistsError):
+        job.run(warehouse, FIRST)
+
+
+def test_a_byte_order_mark_counts_alike_on_every_line(warehouse, inbox, landing):
+    deliver(inbox, FIRST, *[("\N{BOM}7", "a")] * 2)
+    assert bag(landing.run(warehouse, FIRST)) == bag([(7, "a", FIRST)] * 2)
+
+
 def test_a_failed_export_leaves_neither_data_nor_check_files(spark, inbox):
     rows = failing(frame(RAW, (1, "a", FIRST)), "name").fillna(FIRST, ["etl_time"])
     with pytest.raises(SparkRuntimeException):

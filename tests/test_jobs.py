@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, data_files, failing, frame
+from tests.helpers import FEED, bag, data_files, deliver, failing, frame
 from tierhouse.jobs.builds import ExtendHistory, Insert, ReloadMart, RestateMart, SqlQuery
-from tierhouse.jobs.loads import Append, Merge
+from tierhouse.jobs.loads import Append, Land, Merge, Repair
 from tierhouse.operators.history import OPEN_END
 from tierhouse.operators.rows import in_snapshot
 from tierhouse.plans.marts import status_counts
+from tierhouse.sources.warehouse import Warehouse
 
 RAW = "id bigint, name string, etl_time string"
 FIRST, SECOND, THIRD = "20190313", "20190314", "20190315"
@@ -95,6 +96,63 @@ def test_restating_covers_the_day_that_a_row_left(warehouse):
     assert bag(found) == bag([("20190102", 1, 1, SECOND), ("20190103", 1, 1, None), ("20190104", 1, 2, SECOND)])
 
 
+def test_a_restated_mart_equals_a_fresh_one_after_resends_and_an_undo(warehouse):
+    columns = "id int, create_time timestamp_ntz, status int, etl_time string"
+    raw = warehouse.partitioned("ods.orders").create(frame(columns).schema)
+    merge, detail = Merge("ods.orders", "dwd.orders", ["id"]), warehouse.versioned("dwd.orders")
+    mart = RestateMart("dwd.orders", ["id"], "create_time", status_counts, "mart.orders")
+
+    def assert_fresh(period):
+        assert bag(mart.run(warehouse, period).drop("restated_by")) == bag(status_counts(detail.read()))
+
+    for period, days in ((FIRST, {1: 1, 2: 2}), (SECOND, {1: 3, None: 4}), (SECOND, {1: 5, None: 6}), (SECOND, {})):
+        raw.overwrite(frame(columns, *((key, datetime(2019, 1, day), 1, period) for key, day in days.items())), period)
+        merge.run(warehouse, period)
+        assert_fresh(period)
+    detail.restore(detail.before(SECOND).number)
+    assert_fresh(SECOND)
+
+
+def test_a_repair_takes_back_what_a_superseded_file_did(warehouse, inbox, tmp_path):
+    warehouse.versioned("dwd.things").replace(frame(f"{RAW}, record_is_delete int", (1, "given", "20190312", 0)))
+    deliver(inbox, FIRST, (1, "wrong"), (2, "wrong"), (3, "wrong"))
+    deliver(inbox, SECOND, (3, "later"), (4, "later"))
+    deliver(inbox, THIRD, (5, "last"))
+    for period in (FIRST, SECOND, THIRD):
+        Land(FEED, str(inbox), "ods.things").run(warehouse, period)
+        Merge("ods.things", "dwd.things", ["id"]).run(warehouse, period)
+
+    def repaired():
+        rows = Repair(FEED, str(tmp_path), "ods.things", "dwd.things", ["id"]).run(warehouse, THIRD)
+        return dict(rows.select("id", "name").collect())
+
+    untouched = data_files(f"{warehouse.path('ods.things')}/etl_time={THIRD}")
+    deliver(tmp_path, FIRST, (3, "corrected"), (6, "corrected"))
+    assert repaired() == {1: "given", 3: "later", 4: "later", 5: "last", 6: "corrected"}
+    deliver(tmp_path, SECOND)
+    assert repaired() == {1: "given", 3: "corrected", 5: "last", 6: "corrected"}
+    files = data_files(warehouse.root)
+    repaired()
+    assert untouched < files == data_files(warehouse.root)
+
+
+def test_the_catalogs_names_follow_every_change_and_take_no_one_elses(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's a warehouse"), schema_prefix="jobs_")
+    raw = warehouse.partitioned("ods.things").load(frame(RAW, (1, "a", FIRST), (1, "b", SECOND)))
+    for period in (FIRST, SECOND):
+        merged = Merge("ods.things", "dwd.things", ["id"]).run(warehouse, period)
+        assert bag(spark.sql("SELECT * FROM jobs_dwd.things")) == bag(merged)
+    warehouse.versioned("dwd.things").restore(1)
+    assert (spark.table("jobs_dwd.things").dtypes, spark.table("jobs_dwd.things").count()) == (merged.dtypes, 0)
+
+    assert bag(spark.table("jobs_ods.things")) == bag(raw.read())
+    raw.reload_from(frame(RAW, (2, "c", FIRST)), FIRST)
+    assert bag(spark.table("jobs_ods.things")) == bag([(2, "c", FIRST)])
+    assert bag(spark.sql("SHOW PARTITIONS jobs_ods.things")) == bag([(f"etl_time={FIRST}",)])
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path / "other"), schema_prefix="jobs_").versioned("dwd.things").replace(merged)
+
+
 def test_a_stopped_backfill_gives_the_history_of_daily_runs(warehouse, raw):
     def all_days(warehouse, periods):
         return raw.read().withColumns({in_snapshot(period): F.col("etl_time") == period for period in periods})

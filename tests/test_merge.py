@@ -79,3 +79,11 @@ def test_rows_are_flagged_by_deletions_at_or_after_their_last_change():
     deletions = frame("id int, deleted int", (1, 5), (1, 2), (2, None), (3, 1), (None, 9), (8, 9))
     flagged = flag_deleted(table, deletions, ["id"], "changed", "deleted")
     assert bag(flagged) == bag([(1, 5, 1), (1, 6, 0), (1, None, 1), (2, None, 0), (3, 9, 1)])
+
+
+@pytest.mark.parametrize("condition", ["a.id < b.id", "a.id = b.id OR a.value = b.value", "a.id = 1"])
+def test_a_condition_that_would_test_all_pairs_is_refused(condition):
+    target, delta = frame(ROWS, (1, "a", OLD)), frame(ROWS, (2, "b", NEW))
+    with pytest.raises(ValueError, match="equality"):
+        upsert_on(target, delta, condition, NEW)
+    assert upsert_on(target, delta, f"a.id + 1 = b.id AND ({condition})", NEW).count() >= 1

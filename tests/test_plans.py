@@ -6,14 +6,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame
+from tests.helpers import frame, operators_above
 from tierhouse.operators import history, joins, latest, merge
-from tierhouse.operators.rows import delete_where, scan_period
+from tierhouse.operators.rows import delete_where, scan_period, union_padded
 from tierhouse.plans.dimension import business_dimension
 from tierhouse.plans.model import open_tables
 from tierhouse.queries import dimension
 from tierhouse.queries.common import latest_orders, lookups
 from tierhouse.session import settings
+from tierhouse.sources.scratch import materialize
 
 PERIOD = "20190313"
 DAY = date(2019, 3, 13)
@@ -112,3 +113,31 @@ def test_the_dimension_needs_no_broadcast_and_reads_whole_orders_once(spark, sam
         plan = plan_of(business_dimension(latest_orders(tables), lookups(tables)))
     assert not re.search("Broadcast|CartesianProduct|Window|Python", plan)
     assert len(re.findall(r"FileScan.*bte_custname", plan)) == 1
+
+
+def test_whole_orders_cross_one_exchange_before_they_are_cut_to_the_winners(spark, sample):
+    with settings(spark, AS_IF_LARGE):
+        above = operators_above(plan_of(latest_orders(open_tables(spark, sample))), r"FileScan.*bte_custname")
+    assert above.partition("LeftSemi")[2].count("Exchange") == 1
+
+
+def test_null_keys_go_around_a_merges_join(spark, warehouse, hot):
+    target = warehouse.versioned("dwd.things").replace(hot).read()
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(merge.upsert(target, hot, KEY, PERIOD))
+    assert "Join" in operators_above(plan, r"IsNotNull\(key\)")
+    assert not re.search("Join|Exchange", operators_above(plan, r"IsNull\(key\)"))
+
+
+def test_the_tied_sites_of_one_business_are_spread_over_tasks(spark, sample):
+    tables = open_tables(spark, sample)
+    orders = materialize(latest_orders(tables))
+    buid = orders.groupBy("buid").count().where("count = 1").first().buid
+    facts = {"buid": F.lit(buid), "edition": F.lit(1), "site_url": F.sha2(F.col("id").cast("string"), 256)}
+    tied = union_padded(tables["site"].where(F.col("buid") != buid), spark.range(20_000).withColumns(facts).drop("id"))
+    with settings(spark, AS_IF_LARGE):
+        rows = business_dimension(orders, lookups(tables)._replace(site=tied.repartition(8, "site_url")))
+        tasks = rows.select("buid", "site_url", F.spark_partition_id().alias("task")).toPandas()
+    per_task = tasks[tasks.buid == buid].task.value_counts()
+    assert per_task.sum() >= 20_000
+    assert per_task.max() <= per_task.sum() / 4

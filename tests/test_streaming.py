@@ -1,14 +1,17 @@
 """Streaming loads: the order of arrival, repeats, stops and the size of the table make no difference."""
 
 import os
-from dataclasses import replace
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.helpers import FEED, bag, data_files, deliver, frame
 from tierhouse.operators.history import OPEN_END
+from tierhouse.operators.merge import current_rows
+from tierhouse.operators.rows import DELETED
 from tierhouse.sources.files import Folder
 from tierhouse.sources.tables import PeriodTable
 from tierhouse.streaming.fold import FoldedTable
@@ -50,28 +53,35 @@ def table(warehouse):
 def test_an_increment_that_comes_again_changes_nothing(table):
     for number in (0, 0, 1, 2, 1, 2):
         table.absorb(frame(ROWS, *INCREMENTS[number]), number)
-    assert bag(table.read()) == bag(MERGED)
+    assert bag(table.table.read()) == bag(MERGED)
 
 
-def test_a_large_table_is_rewritten_only_when_increments_have_piled_up(table):
-    patient = replace(table, small_bytes=0, backlog_share=100)
-    for number in (0, 1, 2, 2):
-        patient.absorb(frame(ROWS, *INCREMENTS[number]), number)
-    assert bag(table.table.read()) == bag(INCREMENTS[0])
-    assert bag(patient.read()) == bag(MERGED)
+@pytest.mark.parametrize("increments", [1, 2, 4, 5])
+def test_the_stored_table_equals_the_batch_result_after_every_increment(warehouse, table, source, increments):
+    random = Random(increments)
+    rows = [(random.choice([None, *range(30)]), random.choice("ab"), random.choice([FIRST, SECOND])) for _ in range(80)]
+    step = len(rows) // increments
+    for end in range(step, len(rows) + 1, step):
+        table.follow(source.after(rows[end - step : end])).awaitTermination()
+        assert bag(warehouse.read("dwd.things")) == bag(current_rows(frame(ROWS, *rows[:end]), ["id"]))
 
-    replace(patient, backlog_share=0.5).absorb(frame(ROWS), 3)
-    assert bag(table.table.read()) == bag(patient.read()) == bag(MERGED)
 
-    patient.absorb(frame(ROWS, (3, "c", THIRD)), 4)
-    assert bag(patient.read()) == bag([*MERGED, (3, "c", THIRD)])
+def test_only_the_touched_groups_are_folded_and_null_is_a_group(warehouse):
+    def count_folds(rows):
+        return rows.groupBy("id", "name").agg((F.sum("folds") + 1).alias("folds"))
+
+    columns = "id int, name string, folds long"
+    folded = FoldedTable(warehouse.versioned("mart.things"), ["id", "name"], count_folds)
+    for number, keys in enumerate([[(1, "a"), (2, "a"), (1, None), (None, None)], [(1, None)], [(1, None), (1, "a")]]):
+        folded.absorb(frame(columns, *((*key, 0) for key in keys)), number)
+    assert bag(warehouse.read("mart.things")) == bag([(1, "a", 2), (2, "a", 1), (1, None, 3), (None, None, 1)])
 
 
 def test_a_stream_carries_on_from_a_table_that_batches_built(table):
     table.table.replace(frame(ROWS, *INCREMENTS[0]), label=SECOND)
     for number, rows in enumerate(INCREMENTS[1:]):
         table.absorb(frame(ROWS, *rows), number)
-    assert bag(table.read()) == bag(MERGED)
+    assert bag(table.table.read()) == bag(MERGED)
 
 
 def test_a_stop_between_the_write_and_the_checkpoint_doubles_nothing(table, source):
@@ -82,9 +92,9 @@ def test_a_stop_between_the_write_and_the_checkpoint_doubles_nothing(table, sour
 
     table.follow(source.after(INCREMENTS[0])).awaitTermination()
     with pytest.raises(StreamingQueryException):
-        Crashing(table.table, table.fold).follow(source.after(INCREMENTS[1])).awaitTermination()
+        Crashing(table.table, table.keys, table.fold).follow(source.after(INCREMENTS[1])).awaitTermination()
     table.follow(source.after(INCREMENTS[2])).awaitTermination()
-    assert bag(table.read()) == bag(MERGED)
+    assert bag(table.table.read()) == bag(MERGED)
 
 
 def test_a_load_can_keep_running(spark, source, tmp_path):
@@ -140,26 +150,42 @@ def test_files_of_a_failed_increment_are_loaded_by_the_next_call(warehouse, inbo
     assert bag(log.read()) == bag([(1, "a", FIRST, 0), (2, "b", SECOND, 0), (3, "c", THIRD, 0)])
 
 
-@pytest.mark.parametrize("small_bytes", [2**30, 0])
-def test_a_late_period_splits_and_fuses_versions(warehouse, small_bytes):
+def test_an_empty_file_is_loaded_once_and_replaces_rows_with_its_stamp(warehouse, inbox):
+    given = frame(f"{FEED.raw_schema().toDDL()}, {DELETED} int", (1, "a", FIRST, 0))
+    log = warehouse.partitioned("dwd.log").load(given)
+    deliver(inbox, FIRST)
+    for _ in range(2):
+        append_ready_files(FEED, Folder(warehouse.spark, str(inbox)), log)
+    assert (log.periods(), log.read().count(), len(log.unused_folders())) == ([FIRST], 0, 1)
+
+
+def test_files_pass_through_the_raw_table_whatever_strays_lie_beside_them(warehouse, inbox):
+    for stray in (f"thing_{FIRST}.dat.10:30", "thing_[*] {a,b}.dat"):
+        (inbox / stray).write_text("9\x01stray\n")
+    for period in (FIRST, SECOND):
+        deliver(inbox, period, (1, "a"))
+    log, raw = warehouse.partitioned("dwd.log"), warehouse.partitioned("ods.log")
+    append_ready_files(FEED, Folder(warehouse.spark, str(inbox)), log, raw)
+    assert bag(raw.read()) == bag(log.read().drop(DELETED)) == bag([(1, "a", FIRST), (1, "a", SECOND)])
+
+
+def test_a_late_period_splits_and_fuses_versions(warehouse):
     columns = "id int, etl_time string, time int, name string"
     tables = warehouse.versioned("dim.things"), warehouse.versioned("dim.states")
     history = StreamedHistory(*tables, ["id"], "time", ["name"])
-    history.states = replace(history.states, small_bytes=small_bytes, backlog_share=100)
-    history.versions = replace(history.versions, small_bytes=small_bytes, backlog_share=100)
     first, second, third = (date(2019, 3, day) for day in (13, 14, 15))
     unbroken = [(1, "a", first, OPEN_END), (2, None, first, OPEN_END)]
 
     opening = [(1, FIRST, 0, "a"), (1, THIRD, 0, "a"), (2, FIRST, 0, None), (None, FIRST, 0, "n")]
     history.absorb(frame(columns, *opening), 0)
-    assert bag(history.read()) == bag(unbroken)
+    assert bag(warehouse.read("dim.things")) == bag(unbroken)
 
     # The load stops between its two tables, and takes the increment again.
     split = frame(columns, (1, SECOND, 0, "b"))
     history.states.absorb(split, 1)
     history.absorb(split, 1)
     expected = [(1, "a", first, second), (1, "b", second, third), (1, "a", third, OPEN_END), unbroken[1]]
-    assert bag(history.read()) == bag(expected)
+    assert bag(warehouse.read("dim.things")) == bag(expected)
 
     history.absorb(frame(columns, (1, SECOND, 1, "a")), 2)
-    assert bag(history.read()) == bag(unbroken)
+    assert bag(warehouse.read("dim.things")) == bag(unbroken)

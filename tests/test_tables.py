@@ -1,11 +1,16 @@
 """Stored tables: what a write touches, and what readers see when one fails."""
 
+from contextlib import suppress
+from functools import partial
+from itertools import count
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.helpers import bag, data_files, failing, frame
-from tierhouse.sources.files import Journal
-from tierhouse.sources.tables import MissingTable
+from tierhouse.sources import files
+from tierhouse.sources.files import Folder, Journal
+from tierhouse.sources.tables import STORED_PERIOD, MissingTable
 
 ROWS = "etl_time string, name string"
 FIRST, SECOND, THIRD = "20190312", "20190313", "20190314"
@@ -57,6 +62,75 @@ def test_a_failed_write_leaves_the_period_and_its_files_as_they_were(log):
     assert data_files(log.folder.path) == before
 
 
+def test_a_failed_reload_changes_nothing(log):
+    with pytest.raises(SparkRuntimeException):
+        log.reload_from(failing(names("x"), "name"), FIRST)
+    assert bag(log.read()) == bag([(FIRST, "a"), (SECOND, "b"), (THIRD, "c")])
+
+
+def killed_at_move(monkeypatch, number, change):
+    """Make a change that dies before its move with this number. Returns whether it came that far."""
+    moves, move_in = count(), Folder.move_in
+
+    def dying(folder, source, name):
+        if next(moves) == number:
+            raise SystemExit
+        move_in(folder, source, name)
+
+    with monkeypatch.context() as patch, suppress(SystemExit):
+        patch.setattr(Folder, "move_in", dying)
+        change()
+    monkeypatch.setattr(files, "_OWN_PATHS", set())
+    return next(moves) > number
+
+
+def test_a_reload_that_is_killed_at_any_point_shows_the_old_or_the_new_table(warehouse, log, monkeypatch):
+    old, new = bag(log.read()), bag([(FIRST, "x")])
+    for number in count():
+        copy = warehouse.partitioned(f"dwd.copy_{number}").load(log.read())
+        if not killed_at_move(monkeypatch, number, partial(copy.reload_from, names("x"), FIRST)):
+            break
+        seen = bag(copy.read())
+        assert seen in (old, new)
+        copy.overwrite(names("y"), "20190401")
+        assert bag(copy.read()) == seen + bag([("20190401", "y")])
+    assert number > 4
+
+
+@pytest.fixture
+def busy_log(warehouse):
+    periods = ["20190130", "20190131", "20190131", "20190201", "20190202", "20190301", "20190302"]
+    return warehouse.partitioned("dwd.busy").load(frame(ROWS, *((period, "a") for period in periods)))
+
+
+def test_compaction_changes_no_row_and_only_closed_months_that_need_it(busy_log):
+    rows, periods = bag(busy_log.read()), busy_log.periods()
+    assert busy_log.compact("201902") == (["201901"], 6, 5)
+    assert busy_log.compact("201903") == (["201902"], 5, 4)
+    assert busy_log.compact("201903") == ([], 4, 4)
+    assert (bag(busy_log.read()), busy_log.periods()) == (rows, periods)
+    units = {row[STORED_PERIOD] for row in busy_log.read_with_units().collect()}
+    assert units == {"201901", "201902", "20190301", "20190302"}
+
+
+def test_a_compacted_period_can_be_reloaded_or_undone_on_its_own(busy_log):
+    busy_log.compact("201904")
+    busy_log.overwrite(names("new"), "20190131")
+    busy_log.clear(["20190201", "20190301", "20190302"])
+    expected = [("20190130", "a"), ("20190131", "new"), ("20190202", "a")]
+    assert (bag(busy_log.read()), bag(busy_log.read("20190130"))) == (bag(expected), bag(expected[:1]))
+    assert busy_log.compact("201904").months == ["201901"]
+    assert bag(busy_log.read()) == bag(expected)
+
+
+def test_a_stopped_compaction_shows_every_row_once(busy_log, monkeypatch):
+    rows = bag(busy_log.read())
+    for number in (3, 5, 1, 1, 1, 1):
+        assert killed_at_move(monkeypatch, number, partial(busy_log.compact, "201903"))
+        assert bag(busy_log.read()) == rows
+    assert (busy_log.compact("201903").files_after, bag(busy_log.read())) == (4, rows)
+
+
 def test_a_period_may_be_rewritten_from_itself(log):
     log.overwrite(log.read(SECOND).union(log.read(SECOND)), SECOND)
     assert bag(log.read(SECOND)) == bag([(SECOND, "b")] * 2)
@@ -110,10 +184,10 @@ def test_a_failed_first_write_creates_no_table(warehouse):
 
 def test_restoring_copies_nothing(table):
     table.replace(names("b"))
-    files = data_files(table.folder.path)
+    before = data_files(table.folder.path)
     table.restore(1)
     assert bag(table.read()) == bag([("a",)])
-    assert data_files(table.folder.path) == files
+    assert data_files(table.folder.path) == before
 
 
 def test_the_version_before_a_period_is_found_behind_its_reruns(table):
@@ -122,6 +196,26 @@ def test_the_version_before_a_period_is_found_behind_its_reruns(table):
     assert bag(table.read(table.before(SECOND))) == bag([(FIRST,)])
 
 
+def test_two_undos_give_the_original_table_and_a_new_change_builds_on_that(table):
+    table.replace(names("b"), FIRST).replace(names("c"), SECOND)
+    for label, left in ((SECOND, "b"), (SECOND, "b"), (FIRST, "a")):
+        table.restore(table.before(label).number)
+        assert bag(table.read()) == bag([(left,)])
+    assert bag(table.read(table.replace(names("d"), SECOND).before(SECOND))) == bag([("a",)])
+
+
+def test_retention_keeps_what_the_backups_use_and_what_this_run_did_not_write(table, monkeypatch):
+    monkeypatch.setattr(files, "_OWN_PATHS", set())
+    table.replace(names("b")).replace(names("c")).append(names("d"), "more").replace(names("e"))
+    for _ in range(2):
+        assert table.retain(backups=1) == [table.folder / table.version(1).parts[table.BASE]]
+    assert [version.number for version in table.versions() if not table.is_stored(version)] == [2]
+    with pytest.raises(MissingTable):
+        table.restore(2)
+    table.restore(4)
+    assert bag(table.read()) == bag(names("c", "d"))
+
+
 def test_appending_under_a_label_again_replaces_that_part(table):
     table.append(names("b"), "one").append(names("c"), "two").append(names("d"), "one")
     assert bag(table.read()) == bag(names("a", "c", "d"))

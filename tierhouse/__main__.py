@@ -51,6 +51,12 @@ def _undo(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    report = warehouse.partitioned(options.table).compact(options.first_open_month, options.file_megabytes << 20)
+    print(f"compacted {len(report.months)} months: {report.files_before} data files before, {report.files_after} after")
+    return 0
+
+
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> int:
     for path in warehouse.table(options.table).unused_folders():
         print(path)
@@ -61,9 +67,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierhouse", description="Load and maintain a layered warehouse.")
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables and the batches' state")
     parser.add_argument("--inputs", help="a folder of <name>.parquet tables, read as input.<name>")
+    parser.add_argument("--schema-prefix", help="keep written tables in the catalog as <prefix><layer>.<table>")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="run a batch as far as it can go; exit code 1: error, 2: file missing")
+    exit_codes = "exit code 1: error, 2: file missing, 3: waiting for another batch, 4: out of time"
+    run = commands.add_parser("run", help=f"run a batch as far as it can go; {exit_codes}")
     run.add_argument("batch_id")
     run.add_argument("--settings", required=True, help="the TOML file that describes the batch")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a variable of the settings")
@@ -91,6 +99,12 @@ def _parser() -> argparse.ArgumentParser:
     undo.add_argument("period")
     undo.set_defaults(command=_undo)
 
+    compact = commands.add_parser("compact", help="let the periods of each closed month share a few large files")
+    compact.add_argument("table")
+    compact.add_argument("first_open_month")
+    compact.add_argument("--file-megabytes", type=int, default=256)
+    compact.set_defaults(command=_compact)
+
     unused = commands.add_parser("unused", help="list the backups and old versions of a table that is at rest")
     unused.add_argument("table")
     unused.set_defaults(command=_unused)
@@ -104,7 +118,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     # Periods in the folder names of imported and input tables are text, although they look like numbers.
     spark = build_session(overrides={"spark.sql.sources.partitionColumnTypeInference.enabled": "false"})
     inputs = ParquetTables(spark, options.inputs) if options.inputs else None
-    return options.command(Warehouse(spark, options.warehouse, inputs), options)
+    return options.command(Warehouse(spark, options.warehouse, inputs, options.schema_prefix), options)
 
 
 if __name__ == "__main__":

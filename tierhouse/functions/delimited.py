@@ -40,9 +40,13 @@ def _literal_pattern(character: str) -> str:
 
 
 def split_line(line: ColumnOrName, separator: str = SEPARATOR) -> Column:
-    """A line's fields as an array. A blank line has one empty field."""
+    """A line's fields as an array. A blank line has one empty field.
+
+    Byte-order marks in front are dropped from every line, since a file's reader drops one from the first.
+    """
+    unmarked = F.ltrim(line, F.lit("\N{BOM}"))
     # A bare single character lets the JVM split without a regular expression.
-    return F.split(line, _literal_pattern(separator) if separator.isprintable() else separator, -1)
+    return F.split(unmarked, _literal_pattern(separator) if separator.isprintable() else separator, -1)
 
 
 def parse_field(text: Column, type_name: str) -> Column:

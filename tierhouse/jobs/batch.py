@@ -9,13 +9,14 @@ import logging
 import math
 import threading
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import IntEnum
 from functools import partial
 from graphlib import TopologicalSorter
-from typing import Protocol
+from itertools import takewhile
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +31,29 @@ log = logging.getLogger(__name__)
 
 
 class Status(IntEnum):
-    """Where a job stands for a period, with the codes under which that is stored."""
+    """Where a job stands for a period, or how a run ended, with the codes under which that is stored."""
 
     DONE = 0
     FAILED = 1
     FILE_MISSING = 2
+    WAITING = 3
+    OUT_OF_TIME = 4
     RUNNING = 9
 
 
+# What can hold up a period, the gravest first.
+_HOLDUPS = (Status.FAILED, Status.FILE_MISSING, Status.WAITING)
+
+
+class StillWaiting(Exception):
+    """Another batch has not come far enough."""
+
+
 class Job(Protocol):
-    """What a batch needs of a job."""
+    """What a batch needs of a job.
+
+    One whose data has periods of its own also has `reached(warehouse)`, the latest of them that it has loaded.
+    """
 
     def run(self, warehouse: Warehouse, period: str) -> DataFrame:
         """Do the period's work, and return the rows to count for the record."""
@@ -47,13 +61,23 @@ class Job(Protocol):
 
 @dataclass(frozen=True)
 class Step:
-    """A job's place in a batch. Among the jobs whose prerequisites are done, the lowest `priority` starts first."""
+    """A job's place in a batch. Among the jobs whose prerequisites are done, the lowest `priority` starts first.
+
+    The job runs `after` others are done. It also comes after those that it `uses`, but goes ahead without them while
+    their data has not come. The period then stays open, and once they are done, the job and its dependents run again.
+    """
 
     job: Job
     after: Sequence[str] = ()
+    uses: Sequence[str] = ()
     retries: int = 0
     priority: int = 0
 
+    @property
+    def prerequisites(self) -> list[str]:
+        """The jobs that have their turn before this one."""
+        return [*self.after, *self.uses]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -69,7 +93,7 @@ class Batch:
 
     def __post_init__(self) -> None:
         self.grain.start(self.first_period)
-        named = TopologicalSorter({name: step.after for name, step in self.steps.items()}).static_order()
+        named = TopologicalSorter({name: step.prerequisites for name, step in self.steps.items()}).static_order()
         if unknown := set(named) - set(self.steps):
             raise ValueError(f"batch {self.name} has no jobs {sorted(unknown)}")
 
@@ -90,23 +114,29 @@ class Progress:
         self.period = period
         self.record(None)
 
-    def record(self, job: str | None, status: Status | None = None, attempt: int = 0, rows: int | None = None) -> None:
+    def record(self, job: str | None, status: Status | None = None, attempt: int = 0, **facts: Any) -> None:
         """Store a job's status for the current period. Raises FileExistsError if another run has got in between."""
         with self._lock:
             entry = {"run_period": self.period, "job_name": job, "status": status, "attempt": attempt}
-            self._journal.add(self._number + 1, {"number": self._number + 1, **entry, "row_count": rows})
+            self._journal.add(self._number + 1, {"number": self._number + 1, **entry, **facts})
             self._number += 1
 
-    def finished_jobs(self) -> set[str]:
-        """The jobs that are done since the current period was opened."""
-        finished = set()
-        for entry in map(self._journal.read, range(self._number, 0, -1)):
-            if entry["job_name"] is None:
-                break
+    def finished_jobs(self) -> dict[str, int]:
+        """The jobs that are done since the current period was opened, each with a number that says how lately."""
+        finished = {}
+        for entry in takewhile(lambda entry: entry["job_name"], self._newest_first()):
             if entry["status"] == Status.DONE:
-                finished.add(entry["job_name"])
+                finished.setdefault(entry["job_name"], entry["number"])
         return finished
 
+    def reached_by(self, job: str) -> str:
+        """The period of the data that a job last finished, empty if there is none."""
+        done = (entry for entry in self._newest_first() if (entry["job_name"], entry["status"]) == (job, Status.DONE))
+        return next((entry.get("reached", entry["run_period"]) for entry in done), "")
+
+    def _newest_first(self) -> Iterator[dict[str, Any]]:
+        return map(self._journal.read, range(self._number, 0, -1))
+
     def statuses(self) -> DataFrame:
         """The last status, attempt and row count of each job in each attempted period. Null means not run."""
         folder = self._journal.folder
@@ -121,16 +151,25 @@ class Progress:
 
 @dataclass(frozen=True)
 class WaitFor:
-    """A prerequisite in another `batch`, of any grain. It counts as a missing delivery until that batch is past."""
+    """A prerequisite in another `batch`, of any grain, by that batch's stored progress.
+
+    The whole batch must be past all the time that the period covers. With `jobs`, it is enough that each of those
+    has finished a period within that time, around it or later.
+    """
 
     batch: str
+    jobs: Sequence[str] = ()
 
     def run(self, warehouse: Warehouse, period: str) -> DataFrame:
-        """Succeed, with no rows, if the other batch has finished all the time that `period` covers."""
-        stands_at = Progress(warehouse, self.batch).period or ""
-        coarser = min(len(stands_at), len(period))
-        if stands_at[:coarser] <= period[:coarser]:
-            raise MissingDelivery(f"batch {self.batch} has not finished {period}")
+        """Succeed, with no rows, or raise StillWaiting."""
+        progress = Progress(warehouse, self.batch)
+        if self.jobs:
+            met = all(reached and reached >= period[: len(reached)] for reached in map(progress.reached_by, self.jobs))
+        else:
+            stands_at = progress.period or ""
+            met = stands_at[: len(period)] > period[: len(stands_at)]
+        if not met:
+            raise StillWaiting(f"batch {self.batch} has not finished {period}")
         return warehouse.spark.range(0)
 
 
@@ -153,11 +192,12 @@ def advance(batch: Batch, warehouse: Warehouse, first: str | None = None, last:
         return period <= last if last else period < grain.label(datetime.now())
 
     deadline = time.monotonic() + batch.max_minutes * 60
-    while is_due(progress.period) and time.monotonic() < deadline:
-        outcomes = _run_period(batch, warehouse, progress)
-        for holdup in (Status.FAILED, Status.FILE_MISSING):
-            if holdup in outcomes.values():
-                return holdup
+    while is_due(progress.period):
+        if time.monotonic() >= deadline:
+            log.warning("batch %s has used up its time with %s still due", batch.name, progress.period)
+            return Status.OUT_OF_TIME
+        if holdup := _gravest(_run_period(batch, warehouse, progress).values()):
+            return holdup
         if grain is Grain.SECOND:
             progress.open(max(grain.label(datetime.now()), grain.after(progress.period)))
             break
@@ -165,20 +205,32 @@ def advance(batch: Batch, warehouse: Warehouse, first: str | None = None, last:
     return Status.DONE
 
 
+def _gravest(outcomes: Iterable[Status]) -> Status | None:
+    return min(set(outcomes) & set(_HOLDUPS), key=_HOLDUPS.index, default=None)
+
+
 def _run_period(batch: Batch, warehouse: Warehouse, progress: Progress) -> dict[str, Status]:
-    """Run every unfinished job whose prerequisites get done, and return the outcomes."""
-    outcomes = dict.fromkeys(progress.finished_jobs(), Status.DONE)
+    """Run every job that is unfinished or outdated and can run. A job that cannot shares the outcome of its holdup."""
+    outcomes: dict[str, Status] = {}
     by_priority = sorted(batch.steps, key=lambda name: batch.steps[name].priority)
 
-    def is_ready(name: str) -> bool:
-        return name not in outcomes and all(outcomes.get(other) is Status.DONE for other in batch.steps[name].after)
-
-    while ready := list(filter(is_ready, by_priority)):
-        jobs = [partial(_run_job, batch, name, warehouse, progress) for name in ready]
-        outcomes.update(zip(ready, run_together(warehouse.spark, jobs, batch.parallel_jobs)))
-    for name in by_priority:
-        if name not in outcomes:
-            progress.record(name)
+    def has_its_turn(name: str) -> bool:
+        return name not in outcomes and all(other in outcomes for other in batch.steps[name].prerequisites)
+
+    while turn := list(filter(has_its_turn, by_priority)):
+        finished, due = progress.finished_jobs(), []
+        for name in turn:
+            step = batch.steps[name]
+            failed = [other for other in step.uses if outcomes[other] is Status.FAILED]
+            if holdup := _gravest(outcomes[other] for other in (*step.after, *failed)):
+                outcomes[name] = holdup
+                progress.record(name)
+            elif finished.get(name, 0) > max((finished.get(other, 0) for other in step.prerequisites), default=0):
+                outcomes[name] = Status.DONE
+            else:
+                due.append(name)
+        jobs = [partial(_run_job, batch, name, warehouse, progress) for name in due]
+        outcomes.update(zip(due, run_together(warehouse.spark, jobs, batch.parallel_jobs)))
     return outcomes
 
 
@@ -190,14 +242,17 @@ def _run_job(batch: Batch, name: str, warehouse: Warehouse, progress: Progress)
             time.sleep(batch.retry_wait_seconds)
         progress.record(name, Status.RUNNING, attempt)
         try:
-            status, rows = Status.DONE, step.job.run(warehouse, progress.period).count()
-        except MissingDelivery as missing:
-            log.warning("%s, attempt %d for %s: %s", name, attempt, progress.period, missing)
-            status, rows = Status.FILE_MISSING, None
+            facts = {"row_count": step.job.run(warehouse, progress.period).count()}
+        except (MissingDelivery, StillWaiting) as reason:
+            log.warning("%s, attempt %d for %s: %s", name, attempt, progress.period, reason)
+            status = Status.WAITING if isinstance(reason, StillWaiting) else Status.FILE_MISSING
         except Exception:
             log.exception("%s, attempt %d for %s, failed", name, attempt, progress.period)
-            status, rows = Status.FAILED, None
-        progress.record(name, status, attempt, rows)
-        if status is Status.DONE:
-            break
+            status = Status.FAILED
+        else:
+            if hasattr(step.job, "reached"):
+                facts["reached"] = step.job.reached(warehouse)
+            progress.record(name, Status.DONE, attempt, **facts)
+            return Status.DONE
+        progress.record(name, status, attempt)
     return status

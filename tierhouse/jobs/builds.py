@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.periods import PERIOD_PLACEHOLDER, Grain, fill_period, period_of
+from tierhouse.operators.audit import count_differences
 from tierhouse.operators.history import apply_snapshot, empty_history, snapshot_conflicts
 from tierhouse.operators.joins import matched, unmatched
-from tierhouse.operators.rows import STAT_TIME, in_snapshot, scan_period
+from tierhouse.operators.rows import STAT_TIME, in_snapshot, scan_period, union_padded
 from tierhouse.sources.scratch import materialize, temporary_folder
 from tierhouse.sources.warehouse import Warehouse
 
@@ -98,8 +99,9 @@ class RestateMart:
     """After a merge into `source`, recompute just those days of the mart `target` that the merge touched.
 
     `summarise` turns detail rows into mart rows, whose `stat_time` must be the day of the column `time`. A day
-    is touched if a row of the period belongs to it, or a row that the period replaced. The mart's column
-    `restated_by` holds the period that last restated a row, if any.
+    is touched if a row of the period belongs to it, or a row that the period replaced, or any other row in
+    which `source` differs from the version that the mart was built from, as after a resend or an undo. The mart's
+    column `restated_by` holds the period that last restated a row, if any.
     """
 
     source: str
@@ -110,24 +112,32 @@ class RestateMart:
 
     def rebuild(self, warehouse: Warehouse) -> DataFrame:
         """Compute all days afresh and return the mart."""
-        rows = self.summarise(warehouse.read(self.source)).withColumn("restated_by", F.lit(None).cast("string"))
-        return warehouse.versioned(self.target).replace(rows).read()
+        source = warehouse.versioned(self.source)
+        version = source.current()
+        rows = self.summarise(source.read(version)).withColumn("restated_by", F.lit(None).cast("string"))
+        return warehouse.versioned(self.target).replace(rows, built_from=version.number).read()
 
     def run(self, warehouse: Warehouse, period: str) -> DataFrame:
-        """Bring the mart up to the period's merge and return it. A mart that is absent is built whole."""
+        """Bring the mart up to the period's merge and return it.
+
+        A mart that is absent, or whose version of the source is no longer stored, is built whole.
+        """
         source, mart = warehouse.versioned(self.source), warehouse.versioned(self.target)
-        if not mart.exists():
+        built_from = mart.exists() and mart.current().built_from
+        if not built_from or not source.is_stored(reflected := source.version(built_from)):
             return self.rebuild(warehouse)
 
-        detail = source.read()
-        day = period_of(self.time).alias(STAT_TIME)
-        delta = scan_period(detail, period)
-        replaced = matched(source.read(source.before(period)), delta, self.keys)
+        current = source.current()
+        old, detail = source.read(reflected), source.read(current)
+        delta, day = scan_period(detail, period), period_of(self.time).alias(STAT_TIME)
+        changes = [delta, matched(old, delta, self.keys), scan_period(old, period)]
+        if (current.parent, current.label) != (reflected.number, period) and current.parts != reflected.parts:
+            changes.append(count_differences(old, detail, "_before", "_after"))
         with temporary_folder(warehouse.spark) as scratch:
-            touched = materialize(delta.select(day).union(replaced.select(day)).distinct(), scratch)
+            touched = materialize(union_padded(*changes).select(day).distinct(), scratch)
             fresh = self.summarise(matched(detail.select("*", day), touched, [STAT_TIME]).drop(STAT_TIME))
             fresh = fresh.withColumn("restated_by", F.lit(period))
-            mart.update(lambda old: unmatched(old, touched, [STAT_TIME]).unionByName(fresh), label=period)
+            mart.update(lambda rows: unmatched(rows, touched, [STAT_TIME]).unionByName(fresh), period, current.number)
         return mart.read()
 
 

@@ -5,17 +5,27 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
 from tierhouse.functions.periods import fill_period
-from tierhouse.operators.merge import upsert, upsert_on
-from tierhouse.operators.rows import stamp_live
-from tierhouse.sources.buckets import BucketedTable
-from tierhouse.sources.feeds import Deliveries, Feed, MissingDelivery, find_deliveries, read_deliveries, read_delivery
+from tierhouse.operators.audit import count_differences
+from tierhouse.operators.merge import current_rows, upsert_on
+from tierhouse.operators.rows import PERIOD, stamp_live
+from tierhouse.sources.buckets import Buckets
+from tierhouse.sources.feeds import (
+    Deliveries,
+    Feed,
+    MissingDelivery,
+    find_deliveries,
+    missing_files,
+    read_deliveries,
+    read_delivery,
+)
 from tierhouse.sources.files import Folder
 from tierhouse.sources.warehouse import Warehouse
-from tierhouse.streaming.loads import append_ready_files
+from tierhouse.streaming.loads import LoadedFiles, append_ready_files
 
 log = logging.getLogger(__name__)
 
@@ -24,20 +34,26 @@ log = logging.getLogger(__name__)
 class Land:
     """Replace a period of the raw table `target` by the feed's data file in `folder`.
 
-    A missing data or check file raises MissingDelivery and lands nothing. For an `optional` feed it is only
-    logged, and the jobs that load the period further find nothing to do.
+    A missing data or check file raises MissingDelivery and lands nothing. For an `optional` feed, one that need not
+    come every period, it is only logged, and the jobs that load the period further find nothing to do.
+
+    A period that is ready in the folder of `corrections` is taken from there.
     """
 
     feed: Feed
     folder: str
     target: str
     optional: bool = False
+    corrections: str | None = None
 
     def run(self, warehouse: Warehouse, period: str) -> DataFrame:
         """Land one period and return it."""
         table = warehouse.partitioned(self.target).create(self.feed.raw_schema())
+        folder = Folder(warehouse.spark, self.corrections or self.folder)
+        if self.corrections and missing_files(self.feed, folder, period):
+            folder = Folder(warehouse.spark, self.folder)
         try:
-            table.overwrite(read_delivery(self.feed, Folder(warehouse.spark, self.folder), period), period)
+            table.overwrite(read_delivery(self.feed, folder, period), period)
         except MissingDelivery as missing:
             if not self.optional:
                 raise
@@ -70,8 +86,10 @@ def _delta(warehouse: Warehouse, source: str, period: str) -> DataFrame | None:
 class Merge:
     """Merge a period of the raw table `source` into the detail table `target`, which is created if absent.
 
-    Without `condition`, rows match on the columns in `keys`. With it, see `upsert_on`. A large table that
-    is merged by key should be given a number of `buckets`; see `BucketedTable`.
+    Without `condition`, rows match on the columns in `keys`, and the table is kept in `Buckets`, whose number follows
+    its size unless it is given. With a condition, see `upsert_on`.
+
+    With a number of `backups`, older versions are removed after each merge; see `VersionedTable.retain`.
     """
 
     source: str
@@ -80,6 +98,7 @@ class Merge:
     condition: str | None = None
     greatest: str | None = None
     buckets: int | None = None
+    backups: int | None = None
 
     def __post_init__(self) -> None:
         if not self.keys and not self.condition:
@@ -87,27 +106,68 @@ class Merge:
         if self.buckets and self.condition:
             raise ValueError(f"the merge into {self.target} can use buckets only if it matches on keys alone")
 
-    def merged(self, target: DataFrame, delta: DataFrame, period: str) -> DataFrame:
-        """The rows that the merge leaves."""
-        if self.condition:
-            return upsert_on(target, delta, self.condition, period, self.keys, self.greatest)
-        return upsert(target, delta, self.keys, period)
+    def delta(self, warehouse: Warehouse, period: str) -> DataFrame | None:
+        """The rows to merge, or None if the period was never landed."""
+        return _delta(warehouse, self.source, period)
 
     def run(self, warehouse: Warehouse, period: str) -> DataFrame:
         """Publish the merged table as a version labelled with the period, and return it."""
         table = warehouse.versioned(self.target)
-        delta = _delta(warehouse, self.source, period)
+        delta = self.delta(warehouse, period)
         if delta is None:
             return table.read()
         if not table.exists():
             table.replace(delta.limit(0))
-        if self.buckets:
-            BucketedTable(warehouse.spark, table.folder.path, self.keys, self.buckets).merge(delta, period)
+        if self.condition:
+            table.update(lambda old: upsert_on(old, delta, self.condition, period, self.keys, self.greatest), period)
         else:
-            table.update(lambda target: self.merged(target, delta, period), label=period)
+            Buckets(table, self.keys, self.buckets).merge(delta, period)
+        if self.backups is not None and (left := table.retain(self.backups)):
+            log.warning("%s has %d unused folders of earlier runs, which may be removed", self.target, len(left))
         return table.read()
 
 
+@dataclass(frozen=True)
+class Repair:
+    """Take corrected files of periods that were already landed, from `folder`, into a raw table and its detail table.
+
+    The detail table `target` becomes what it would be had the corrections come in the first place: rows that only
+    a superseded file brought vanish, and those they replaced return. It must be a table that nothing but the
+    merge from `source` by `keys` changes, and whose version from before the earliest correction is still stored.
+    """
+
+    feed: Feed
+    folder: str
+    source: str
+    target: str
+    keys: Sequence[str]
+
+    def run(self, warehouse: Warehouse, period: str) -> DataFrame:
+        """Repair the periods whose file differs from what was landed, whichever period is running. Returns the table.
+
+        The raw table changes last, so a repair that was stopped finds the same differences again.
+        """
+        raw, folder = warehouse.partitioned(self.source), Folder(warehouse.spark, self.folder)
+        landed = raw.create(self.feed.raw_schema()).periods()
+        if resent := sorted(set(find_deliveries(self.feed, folder).ready) & set(landed)):
+            differences = count_differences(raw.read(*resent), read_deliveries(self.feed, folder, resent), "old", "new")
+            if stale := sorted(row[PERIOD] for row in differences.select(PERIOD).distinct().collect()):
+                corrected = read_deliveries(self.feed, folder, stale)
+                self._merge_again(warehouse, landed, stale, corrected)
+                raw.overwrite_periods(corrected, stale)
+        return warehouse.read(self.target)
+
+    def _merge_again(self, warehouse: Warehouse, landed: list[str], stale: list[str], corrected: DataFrame) -> None:
+        """Go back to before the first stale period, and merge all periods since then in one pass."""
+        raw, table = warehouse.partitioned(self.source), warehouse.versioned(self.target)
+        base = min(map(table.before, stale), key=lambda version: version.number)
+        undone = list(takewhile(lambda version: version != base, table.lineage()))
+        if merged := [period for period in landed if any(version.covers(period) for version in undone)]:
+            rows = raw.read(*merged)
+            rows = rows.where(~rows[PERIOD].isin(stale)).unionByName(corrected.where(corrected[PERIOD].isin(merged)))
+            Buckets(table, self.keys).merge(stamp_live(current_rows(rows, self.keys)), *merged, onto=base)
+
+
 @dataclass(frozen=True)
 class Append:
     """Add a period of the raw table `source` to the keyless detail table `target`, which is created if absent.
@@ -137,15 +197,21 @@ class Append:
 class AppendReady:
     """Append to the keyless detail table `target` each of the feed's files that has become ready since the last run.
 
-    This is the load of a near-real-time batch: rows are stamped with their file's period, not the batch's.
+    This is the load of a near-real-time batch: rows are stamped with their file's period, not the batch's, and
+    replace any that have that stamp. With a `raw` table, the files are landed there on their way.
     """
 
     feed: Feed
     folder: str
     target: str
+    raw: str | None = None
 
     def run(self, warehouse: Warehouse, period: str) -> DataFrame:
         """Load the new files and return the whole table."""
-        table = warehouse.partitioned(self.target)
-        append_ready_files(self.feed, Folder(warehouse.spark, self.folder), table)
+        table, raw = warehouse.partitioned(self.target), self.raw and warehouse.partitioned(self.raw)
+        append_ready_files(self.feed, Folder(warehouse.spark, self.folder), table, raw)
         return table.read()
+
+    def reached(self, warehouse: Warehouse) -> str:
+        """The period of the latest file that has been loaded, empty if there is none."""
+        return LoadedFiles(warehouse.partitioned(self.target)).latest

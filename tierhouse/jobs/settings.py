@@ -10,16 +10,17 @@ import os
 import re
 import tomllib
 from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 from pkgutil import resolve_name
 from typing import Any
 
 from tierhouse.functions.periods import PERIOD_PLACEHOLDER, Grain
 from tierhouse.jobs.batch import Batch, Status, Step, WaitFor, advance
-from tierhouse.jobs.builds import ExtendHistory, Insert, Refresh, ReloadMart, RestateMart, SqlQuery
+from tierhouse.jobs.builds import Builder, ExtendHistory, Insert, Refresh, ReloadMart, RestateMart, SqlQuery
 from tierhouse.jobs.changes import Delete, Update
 from tierhouse.jobs.exchange import Dump, Export, Extract, Publish
-from tierhouse.jobs.loads import Append, AppendReady, Land, Merge
+from tierhouse.jobs.loads import Append, AppendReady, Land, Merge, Repair
 from tierhouse.sources.feeds import Feed
 from tierhouse.sources.jdbc import Database
 from tierhouse.sources.warehouse import Warehouse
@@ -27,6 +28,7 @@ from tierhouse.sources.warehouse import Warehouse
 JOB_KINDS = {
     "land": Land,
     "merge": Merge,
+    "repair": Repair,
     "append": Append,
     "append_ready": AppendReady,
     "delete": Delete,
@@ -43,7 +45,7 @@ JOB_KINDS = {
     "wait_for": WaitFor,
 }
 
-_STEP_SETTINGS = ("after", "retries", "priority")
+_STEP_SETTINGS = ("after", "uses", "retries", "priority")
 
 
 def run_batch(
@@ -71,7 +73,7 @@ def read_batch(settings: str | Path, batch_id: str, variables: Mapping[str, str]
     readers = {
         "feed": lambda name: resolve_name(name) if ":" in name else _feed(**section("feeds", name)),
         "database": lambda name: _database(**section("databases", name)),
-        "rows": lambda rows: resolve_name(rows) if isinstance(rows, str) else _sql_query(path.parent, **rows),
+        "rows": lambda rows: resolve_name(rows) if isinstance(rows, str) else _builder(path.parent, **rows),
         "summarise": resolve_name,
     }
 
@@ -110,5 +112,6 @@ def _database(password_variable: str | None = None, options: Mapping[str, str] |
     return Database(options={**(options or {}), **password}, **rest)
 
 
-def _sql_query(folder: Path, file: str, **settings: Any) -> SqlQuery:
-    return SqlQuery(folder / file, **settings)
+def _builder(folder: Path, file: str | None = None, function: str | None = None, **settings: Any) -> Builder:
+    """A SQL `file` beside the settings, or a `function`, with its further settings."""
+    return SqlQuery(folder / file, **settings) if file else partial(resolve_name(function), **settings)

@@ -74,4 +74,4 @@ def ranking_quality(scores: DataFrame) -> float | None:
     if scores.select("decommissioned").distinct().count() < 2:
         return None
     labelled = scores.withColumn("label", F.col("decommissioned").cast("double"))
-    return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    return BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(labelled)

@@ -1,4 +1,4 @@
-"""Joins that filter or enrich a large table. A null key matches nothing in any of them."""
+"""Joins that filter or enrich a large table. Unless one says otherwise, a null key matches nothing."""
 
 from __future__ import annotations
 
@@ -14,10 +14,25 @@ from tierhouse.operators.skew import per_key
 def lookup(df: DataFrame, value: ColumnOrName, table: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
     """Add columns from the rows of `table` whose `key` equals `value`; `columns` maps new names to its own.
 
-    A row without a match stays, with nulls. A row with several matches appears once for each.
+    A row without a match stays, with nulls. A row with several matches appears once for each. Spark cannot split
+    the matches of one key over tasks here; where they may be many, use `attach`.
     """
-    entries = table.select(F.col(key).alias("_entry"), *(F.col(old).alias(new) for new, old in columns.items()))
-    return df.join(entries, as_column(value) == F.col("_entry"), "left").drop("_entry")
+    return df.join(_entries(table, key, columns), as_column(value) == F.col("_entry"), "left").drop("_entry")
+
+
+def attach(df: DataFrame, value: str, table: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
+    """`lookup` in a table that has a row for every value in `df`, null included, if only one of nulls.
+
+    That makes it an inner join, which adaptive execution can split on either side, provided that both come straight
+    from a shuffle. So the join has a hash of its own among its keys, and cannot run on in the stage of an earlier one.
+    """
+    seed = F.lit(",".join(columns))
+    same = (F.xxhash64(seed, value) == F.xxhash64(seed, "_entry")) & F.col(value).eqNullSafe(F.col("_entry"))
+    return df.join(_entries(table, key, columns), same).drop("_entry")
+
+
+def _entries(table: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
+    return table.select(F.col(key).alias("_entry"), *(F.col(old).alias(new) for new, old in columns.items()))
 
 
 def matched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +46,23 @@ def unmatched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def _filter_by_keys(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return df.join(per_key(other.where(non_null(*keys)), keys), list(keys), how).select(*df.columns)
+    wanted = per_key(other.where(non_null(*keys)), keys).withColumnsRenamed({key: f"_other_{key}" for key in keys})
+    return df.join(wanted, all_of(F.col(key) == F.col(f"_other_{key}") for key in keys), how)
+
+
+def in_groups(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `matched`, but null is a key like any other, as it is in a grouping."""
+    return _filter_by_groups(df, other, keys, "left_semi")
+
+
+def outside_groups(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `in_groups` leaves out."""
+    return _filter_by_groups(df, other, keys, "left_anti")
+
+
+def _filter_by_groups(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    groups = per_key(other, keys).withColumnsRenamed({key: f"_group_{key}" for key in keys})
+    return df.join(groups, all_of(F.col(key).eqNullSafe(F.col(f"_group_{key}")) for key in keys), how)
 
 
 def keys_with_more_rows(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.predicates import ColumnOrName, any_of, as_column
+from tierhouse.functions.predicates import ColumnOrName, any_of, as_column, non_null
+from tierhouse.operators.rows import union_padded
 from tierhouse.operators.skew import per_key
 
 
@@ -30,6 +31,19 @@ def latest(
     return df.withColumn("_hash", F.xxhash64(F.struct(*keys, *ranks))).join(tops, is_top, "left_semi").drop("_hash")
 
 
+def latest_or_blank(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], sought: DataFrame | None = None
+) -> DataFrame:
+    """`latest`, and for each key in `sought` that has no rows, one row of nulls. A null key then has only that row.
+
+    The blank rows enter the ranking below all others, so no further join is needed to tell which keys lack rows.
+    """
+    if sought is None:
+        return latest(df, keys, order)
+    real = df.where(non_null(*keys)).withColumn("_real", F.lit(True))
+    return latest(union_padded(real, sought.select(*keys).distinct()), keys, ["_real", *order]).drop("_real")
+
+
 def latest_at(df: DataFrame, keys: Sequence[str], rank: Column, moments: Sequence[str]) -> DataFrame:
     """Each key's rows of the greatest non-null `rank` at each of several moments, for about the cost of one.
 

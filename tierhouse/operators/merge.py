@@ -7,6 +7,7 @@ without shuffling the table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,14 +20,14 @@ from tierhouse.operators.rows import DELETED, PERIOD, delete_where, in_snapshot,
 from tierhouse.operators.skew import per_key
 
 
-def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
-    """Every delta row, plus the target's rows whose key is not in the delta.
+def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], *periods: str) -> DataFrame:
+    """Every row of the delta of one or more periods, plus the target's rows whose key is not in the delta.
 
-    Rows with a null in their key match nothing and stay. Those already stamped `period` come from an
-    earlier attempt at this merge and go, so merging twice equals merging once.
+    Rows with a null in their key match nothing, so they go around the join and stay. Those already stamped with
+    one of the periods come from an earlier attempt at this merge and go, so merging twice equals merging once.
     """
-    earlier = delete_where(target, ~non_null(*keys) & (F.col(PERIOD) == period))
-    return unmatched(earlier, delta, keys).unionByName(delta)
+    keyless = delete_where(target.where(~non_null(*keys)), F.col(PERIOD).isin(*periods))
+    return unmatched(target.where(non_null(*keys)), delta, keys).union(keyless).unionByName(delta)
 
 
 def upsert_on(
@@ -40,8 +41,8 @@ def upsert_on(
     """Every delta row, plus the target's rows that match none of them and are not already stamped `period`.
 
     An old row `a` matches a delta row `b` if the SQL expressions in `keys` are equal on both and the SQL
-    `condition` over `a` and `b` holds. Between them they must state at least one equality: without one,
-    Spark has to test every pair of rows.
+    `condition` over `a` and `b` holds. Between them they must state at least one equality. Without one,
+    Spark would test every pair of rows, and ValueError is raised.
 
     If the condition only bounds one delta column from below, as `a.time <= b.time` does, name that column
     as `greatest`. Each old row is then tested against a single value instead of all delta rows of its key,
@@ -54,16 +55,25 @@ def upsert_on(
         bound = F.max(greatest).alias(greatest)
         new = per_key(new, list(computed), bound) if computed else new.agg(bound)
     match = all_of([*(F.col(f"a.{name}") == F.col(f"b.{name}") for name in computed), F.expr(condition)])
-    return old.alias("a").join(new.alias("b"), match, "left_anti").drop(*computed).unionByName(delta)
+    staying = old.alias("a").join(new.alias("b"), match, "left_anti")
+    if not keys and not greatest and _tests_all_pairs(staying):
+        raise ValueError(f"the condition {condition!r} needs an equality between the old rows and the delta")
+    return staying.drop(*computed).unionByName(delta)
 
 
-def current_rows(deliveries: DataFrame, keys: Sequence[str], sequence: str = PERIOD) -> DataFrame:
+def _tests_all_pairs(joined: DataFrame) -> bool:
+    """Whether the planner finds no keys for the outermost join."""
+    outermost = re.search(r"\w+Join", joined._jdf.queryExecution().sparkPlan().toString())
+    return bool(outermost) and "NestedLoop" in outermost[0]
+
+
+def current_rows(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What merging all periods in order leaves, in one pass: each key's rows of its last period.
 
     Rows with a null in their key all stay. The join is on key and period together, which spreads a hot key,
     and the null key, over as many partitions as it has periods.
     """
-    number = F.col(sequence).cast("bigint")
+    number = F.col(PERIOD).cast("bigint")
     newest = per_key(deliveries.where(non_null(*keys)), keys, F.max(number).alias("_newest"))
     newest = newest.withColumnsRenamed({key: f"_newest_{key}" for key in keys})
     is_newest = all_of([*(F.col(key) == F.col(f"_newest_{key}") for key in keys), number == F.col("_newest")])

@@ -10,18 +10,27 @@ from pyspark.sql import DataFrame
 from tierhouse.operators.rows import scan_period, through_period
 from tierhouse.plans import marts
 from tierhouse.plans.dimension import Lookups, business_core, business_dimension
-from tierhouse.plans.orders import current_orders, latest_live_orders, latest_live_orders_at
+from tierhouse.plans.orders import latest_live_increments, latest_live_orders, latest_live_orders_at
 from tierhouse.sources.warehouse import Warehouse
 
 BATCH_SETTINGS = Path(__file__).with_name("batches.toml")
 
 
-def dimension(warehouse: Warehouse, period: str) -> DataFrame:
-    """The business dimension, from the three detail tables that the batch loads and the other inputs."""
-    layers = dict.fromkeys(Lookups._fields, "input") | {"work_job": "dwd", "order_attr": "dwd"}
-    tables = Lookups(**{name: warehouse.read(f"{layer}.{name}") for name, layer in layers.items()})
-    orders = latest_live_orders(warehouse.read("dwd.biz_order"), warehouse.read("input.biz_order_his"))
-    return business_dimension(orders, tables)
+def latest_orders(warehouse: Warehouse, period: str, orders: str, deletions: str) -> DataFrame:
+    """Each business's latest live order in the detail table `orders`."""
+    return latest_live_orders(warehouse.read(orders), warehouse.read(deletions))
+
+
+def latest_orders_through(warehouse: Warehouse, period: str, increments: str, deletions: str) -> DataFrame:
+    """Each business's latest live order, as the raw table `increments` shows it through the period."""
+    return latest_live_increments(through_period(warehouse.read(increments), period), warehouse.read(deletions))
+
+
+def dimension(warehouse: Warehouse, period: str, orders: str, **lookups: str) -> DataFrame:
+    """The dimension from the table of latest `orders`. Those of the `Lookups` that are not named are inputs."""
+    names = {name: f"input.{name}" for name in Lookups._fields} | lookups
+    tables = Lookups(**{role: warehouse.read(name) for role, name in names.items()})
+    return business_dimension(warehouse.read(orders), tables)
 
 
 def staged_dimension(warehouse: Warehouse, period: str) -> DataFrame:
@@ -31,8 +40,7 @@ def staged_dimension(warehouse: Warehouse, period: str) -> DataFrame:
 
 def past_snapshot(warehouse: Warehouse, period: str) -> DataFrame:
     """The businesses as the orders delivered through any past period show them, for rerunning the history."""
-    orders = current_orders(through_period(warehouse.read("input.biz_order_ods"), period))
-    return _core(warehouse, latest_live_orders(orders, warehouse.read("input.biz_order_his")))
+    return _core(warehouse, latest_orders_through(warehouse, period, "input.biz_order_ods", "input.biz_order_his"))
 
 
 def past_snapshots(warehouse: Warehouse, periods: Sequence[str]) -> DataFrame:
@@ -41,8 +49,8 @@ def past_snapshots(warehouse: Warehouse, periods: Sequence[str]) -> DataFrame:
     return _core(warehouse, latest_live_orders_at(raw_orders, deletions, periods))
 
 
-def _core(warehouse: Warehouse, latest_orders: DataFrame) -> DataFrame:
-    return business_core(latest_orders, warehouse.read("input.industry"), warehouse.read("input.item_price"))
+def _core(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    return business_core(orders, warehouse.read("input.industry"), warehouse.read("input.item_price"))
 
 
 def product_mix(warehouse: Warehouse, period: str) -> DataFrame:

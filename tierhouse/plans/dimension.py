@@ -2,6 +2,8 @@
 
 Nothing makes it one row per business. Ties for 'latest' and repeated lookup keys multiply rows, rather than
 one of them being picked at random; `fanout` shows where that happens.
+
+The functions that rank a table take the keys that are `sought`, to give those without rows a blank one.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ from tierhouse.functions.business import industry_columns
 from tierhouse.functions.predicates import non_blank, non_null
 from tierhouse.operators.audit import repeated_values
 from tierhouse.operators.history import END, OPEN_END
-from tierhouse.operators.joins import lookup
-from tierhouse.operators.latest import latest, latest_values
+from tierhouse.operators.joins import attach, lookup
+from tierhouse.operators.latest import latest_or_blank, latest_values
 from tierhouse.operators.rows import DELETED, PERIOD, live, stack, union_padded
 from tierhouse.plans.model import BUSINESS
 from tierhouse.plans.orders import with_city, with_partner, with_price
@@ -24,6 +26,9 @@ from tierhouse.plans.orders import with_city, with_partner, with_price
 # The work-order attributes that have a column, by that column's name.
 ATTRIBUTE_KEYS = {"saas_product_type": "PM_HYSAAS", "term": "PM_TERM", "pay_mode": "PM_PAYMODE", "promo": "PM_PROMO"}
 
+# What the dimension takes from a classification.
+_INDUSTRY_COLUMNS = {"_industry": "industry_type", "industry_name": "industry_name"}
+
 # What the dimension takes from a site. Names that an order has too get a prefix.
 _SITE_COLUMNS = {
     **{f"site_{name}": name for name in ("create_time", "audit_time", "status", "case_id")},
@@ -56,17 +61,17 @@ class Lookups(NamedTuple):
     order_attr: DataFrame
 
 
-def latest_industries(industry: DataFrame) -> DataFrame:
+def latest_industries(industry: DataFrame, sought: DataFrame | None = None) -> DataFrame:
     """Each business's latest classification that names an industry, with its one-letter class."""
-    newest = latest(industry.where(non_blank("buid", "industry_id")), BUSINESS, ["modify_time", "id"])
+    newest = latest_or_blank(industry.where(non_blank("buid", "industry_id")), BUSINESS, ["modify_time", "id"], sought)
     columns = industry_columns("industry_id", "industry_name")
     return newest.select("buid", *(column.alias(name) for name, column in columns.items()))
 
 
-def latest_sites(site: DataFrame, site_del: DataFrame) -> DataFrame:
+def latest_sites(site: DataFrame, site_del: DataFrame, sought: DataFrame | None = None) -> DataFrame:
     """Each business's latest paid site, live or deleted. A live row beats its deleted twin if it was reviewed."""
     both = union_padded(site, site_del).where(F.col("edition") != 0).drop(PERIOD, DELETED)
-    return latest(both, BUSINESS, ["modify_time", "id", "info_audit_status", "del_time"])
+    return latest_or_blank(both, BUSINESS, ["modify_time", "id", "info_audit_status", "del_time"], sought)
 
 
 def named_work_jobs(work_job: DataFrame, work_job_del: DataFrame) -> DataFrame:
@@ -74,15 +79,15 @@ def named_work_jobs(work_job: DataFrame, work_job_del: DataFrame) -> DataFrame:
     return union_padded(work_job, work_job_del).where(non_blank("buid")).drop(PERIOD, DELETED)
 
 
-def latest_work_jobs(jobs: DataFrame) -> DataFrame:
+def latest_work_jobs(jobs: DataFrame, sought: DataFrame | None = None) -> DataFrame:
     """Each business's latest of the `named_work_jobs`. A deleted row beats its live twin."""
-    return latest(jobs, BUSINESS, ["modify_time", "id", "del_time"])
+    return latest_or_blank(jobs, BUSINESS, ["modify_time", "id", "del_time"], sought)
 
 
-def latest_products(order_attr: DataFrame) -> DataFrame:
+def latest_products(order_attr: DataFrame, sought: DataFrame | None = None) -> DataFrame:
     """Each work order's latest live value of the software-product attribute."""
     values = live(order_attr).where(F.col("attr_key") == ATTRIBUTE_KEYS["saas_product_type"])
-    newest = latest(values, ["order_id"], ["create_time", "id"])
+    newest = latest_or_blank(values, ["order_id"], ["create_time", "id"], sought)
     return newest.select("order_id", F.col("attr_value").alias("saas_product_type"), "id", "create_time")
 
 
@@ -93,11 +98,9 @@ def wide_attributes(order_attr: DataFrame) -> DataFrame:
     return entries.groupBy("order_id").agg(*values, F.count("*").alias("attr_rows"))
 
 
-def _describe(latest_orders: DataFrame, industries: DataFrame, item_price: DataFrame) -> DataFrame:
-    """Add industry, price and partner."""
-    classes = {"_industry": "industry_type", "industry_name": "industry_name"}
-    rows = lookup(latest_orders, "buid", industries, "buid", classes)
-    rows = rows.withColumns(industry_columns("_industry", "industry_name")).drop("_industry")
+def _describe(classified: DataFrame, item_price: DataFrame) -> DataFrame:
+    """Complete the industry, and add price and partner."""
+    rows = classified.withColumns(industry_columns("_industry", "industry_name")).drop("_industry")
     return with_partner(with_price(rows, item_price))
 
 
@@ -106,19 +109,25 @@ def business_core(latest_orders: DataFrame, industry: DataFrame, item_price: Dat
 
     The other lookups, and copies among the industries, would only repeat rows, and are left out.
     """
-    return _describe(latest_orders, latest_industries(industry).distinct(), item_price)
+    industries = latest_industries(industry).distinct()
+    return _describe(lookup(latest_orders, "buid", industries, "buid", _INDUSTRY_COLUMNS), item_price)
 
 
 def business_dimension(latest_orders: DataFrame, tables: Lookups) -> DataFrame:
-    """The dimension. The joins on `buid` come before the one on the work order, so they share a partitioning."""
-    sites = latest_sites(tables.site, tables.site_del)
-    jobs = latest_work_jobs(named_work_jobs(tables.work_job, tables.work_job_del))
-    products = latest_products(tables.order_attr)
-
-    rows = with_city(_describe(latest_orders, latest_industries(tables.industry), tables.item_price), tables.city)
-    rows = lookup(rows, "buid", sites, "buid", _SITE_COLUMNS)
-    rows = lookup(rows, "buid", jobs, "buid", {"typt_hy_status": "status"})
-    rows = lookup(rows, "sps_orderid", products, "order_id", {"saas_product_type": "saas_product_type"})
+    """The dimension. The keys of `latest_orders` are read apart from its rows, so it had better be stored.
+
+    The tables that grow are attached by inner joins, so that the ties of one key can be spread over tasks.
+    """
+    industries = latest_industries(tables.industry, latest_orders)
+    sites = latest_sites(tables.site, tables.site_del, latest_orders)
+    jobs = latest_work_jobs(named_work_jobs(tables.work_job, tables.work_job_del), latest_orders)
+    products = latest_products(tables.order_attr, latest_orders.select(F.col("sps_orderid").alias("order_id")))
+
+    rows = attach(latest_orders, "buid", industries, "buid", _INDUSTRY_COLUMNS)
+    rows = attach(rows, "buid", sites, "buid", _SITE_COLUMNS)
+    rows = attach(rows, "sps_orderid", products, "order_id", {"saas_product_type": "saas_product_type"})
+    rows = attach(rows, "buid", jobs, "buid", {"typt_hy_status": "status"})
+    rows = with_city(_describe(rows, tables.item_price), tables.city)
     fixed = {"intersect_user": F.lit(0), "delete_time": F.lit(None).cast("timestamp_ntz"), END: F.lit(OPEN_END)}
     return rows.fillna("", ["site_url"]).withColumns(fixed).select(*COLUMNS)
 

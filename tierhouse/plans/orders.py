@@ -13,7 +13,7 @@ from tierhouse.functions.times import epoch_seconds
 from tierhouse.operators.joins import drop_overtaken, lookup, unmatched
 from tierhouse.operators.latest import latest, latest_at, top_k
 from tierhouse.operators.merge import current_rows, current_rows_at
-from tierhouse.operators.rows import in_snapshot, live, stamp_live
+from tierhouse.operators.rows import PERIOD, in_snapshot, live, stamp_live
 from tierhouse.operators.skew import per_key
 from tierhouse.plans.model import BUSINESS, RECORD
 
@@ -60,6 +60,17 @@ def latest_live_orders(orders: DataFrame, deletions: DataFrame) -> DataFrame:
     return _alive(latest(orders, BUSINESS, _recency(), contenders=_alive(orders, deletions)), deletions)
 
 
+def latest_live_increments(raw_orders: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The `latest_live_orders` among the `current_orders`, without first merging whole rows.
+
+    Each winner and its period are found on a few columns, and one join cuts the increments down to them. Rows
+    without an id are current whatever their period.
+    """
+    period = F.when(F.isnotnull("id"), F.col(PERIOD).cast("bigint"))
+    contenders = _alive(current_orders(raw_orders), deletions)
+    return _alive(latest(stamp_live(raw_orders), BUSINESS, [*_recency(), period], contenders), deletions)
+
+
 def latest_live_orders_at(raw_orders: DataFrame, deletions: DataFrame, periods: Sequence[str]) -> DataFrame:
     """The latest live orders as of each of several periods, with an `in_snapshot` column for each."""
     orders = _alive(stamp_live(current_rows_at(raw_orders, RECORD, periods)), deletions)

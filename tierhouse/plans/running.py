@@ -13,6 +13,8 @@ from tierhouse.functions.predicates import is_true, non_null
 from tierhouse.operators.rows import PERIOD, STAT_TIME, union_padded
 from tierhouse.plans.orders import countable, is_paid_business, last_activity
 
+CHANGE_KEYS = (STAT_TIME, "area_code")
+
 
 def order_changes(raw_orders: DataFrame) -> DataFrame:
     """Each dated order row as one change, filed under the day on which it happened."""
@@ -29,7 +31,7 @@ def order_changes(raw_orders: DataFrame) -> DataFrame:
 
 def fold_changes(changes: DataFrame) -> DataFrame:
     """Add up `order_changes` per day and area."""
-    return changes.groupBy(STAT_TIME, "area_code").agg(
+    return changes.groupBy(*CHANGE_KEYS).agg(
         *(F.sum(name).alias(name) for name in ("change_rows", "late_rows", "price_total")),
         # The maximum of a number, unlike that of a text, lets Spark aggregate by hashing instead of sorting.
         F.max(F.col("last_period").cast("bigint")).cast("string").alias("last_period"),

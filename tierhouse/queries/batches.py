@@ -1,25 +1,33 @@
-"""Running the batches of `plans/batches.toml`, starting from the given detail tables."""
+"""Running batches, mostly those of `plans/batches.toml`, starting from the given detail tables."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierhouse.jobs.batch import Progress, Status
+from tierhouse.functions.periods import Grain
+from tierhouse.jobs.batch import Batch, Progress, Status, Step, advance
+from tierhouse.jobs.loads import Land, Merge, Repair
 from tierhouse.jobs.settings import run_batch
 from tierhouse.operators.audit import period_counts
-from tierhouse.operators.rows import before_period
+from tierhouse.operators.rows import before_period, stack, union_padded
 from tierhouse.plans.builders import BATCH_SETTINGS
-from tierhouse.plans.model import ATTRIBUTE_FEED, DELETION_FEED, INDUSTRY_FEED, WORK_JOB_FEED
+from tierhouse.plans.dimension import business_dimension
+from tierhouse.plans.model import ATTRIBUTE_FEED, DELETION_FEED, FEEDS, INDUSTRY_FEED, RECORD, WORK_JOB_FEED
 from tierhouse.plans.orders import current_orders
-from tierhouse.queries.common import RUN_PERIOD, new_warehouse, restore_drop, store
+from tierhouse.queries.common import RESEND, RUN_PERIOD, latest_orders, lookups, new_warehouse, restore_drop, store
 from tierhouse.session import run_together
+from tierhouse.sources.tables import Version, no_rows
 from tierhouse.sources.warehouse import Warehouse
 
+LOADING_BATCHES = ("daily", "monthly", "near_real_time")
+
 
 def _run(warehouse: Warehouse, batch_id: str, inbox: str, period: str | None = None) -> None:
-    """Run a batch until it is through or has to wait for a file. Any other stop is an error."""
+    """Run a batch until it is through or has to wait. Any other stop is an error."""
     if run_batch(warehouse, BATCH_SETTINGS, batch_id, {"inbox": inbox}, period) is Status.FAILED:
         raise RuntimeError(f"a job of batch {batch_id} failed; its error has been logged")
 
@@ -48,6 +56,70 @@ def run_near_real_time_batch(spark: SparkSession, folder: str) -> DataFrame:
     return period_counts(warehouse.read("dwd.biz_order_his"))
 
 
+def run_dependent_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the three loading batches, and the dimension's batch before and after them: it waits for their loads.
+
+    Returns the dimension of the last day that could be built, with that day as `run_period`; no rows if none could.
+    """
+    warehouse = new_warehouse(spark, folder)
+    inbox = open_detail_layer(warehouse)
+    _run(warehouse, "dimension", inbox)
+    run_together(spark, [partial(_run, warehouse, batch_id, inbox) for batch_id in LOADING_BATCHES])
+    _run(warehouse, "dimension", inbox)
+
+    staged = warehouse.versioned("staging.business")
+    if staged.exists():
+        return stack("run_period", {staged.current().label: staged.read()})
+    unbuilt = business_dimension(latest_orders(warehouse.inputs), lookups(warehouse.inputs))
+    return stack("run_period", {"": no_rows(spark, unbuilt.schema)})
+
+
+def open_detail_layer(warehouse: Warehouse) -> str:
+    """Store the detail tables that the `LOADING_BATCHES` start from, and return the folder of their feeds."""
+    keyed = [partial(store, warehouse, f"dwd.{name}", warehouse.inputs[name]) for name in ("work_job", "industry")]
+    logs = [
+        partial(warehouse.partitioned(f"dwd.{name}").load, warehouse.inputs[name])
+        for name in ("biz_order_his", "order_attr")
+    ]
+    *_, inbox = run_together(warehouse.spark, [*logs, *keyed, partial(restore_drop, warehouse, *FEEDS.values())])
+    return inbox
+
+
+def _merge_work_job_days(warehouse: Warehouse, landing: Land, merge: Merge) -> None:
+    """Land and merge work jobs from where that batch stands, until a day's delivery is missing."""
+    batch = Batch("work_jobs", Grain.DAY, RUN_PERIOD, {"land": Step(landing), "merge": Step(merge, after=["land"])})
+    if advance(batch, warehouse) is Status.FAILED:
+        raise RuntimeError("loading the work jobs failed; the error has been logged")
+
+
+def detail_repair_after_resend(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge work jobs until a day is missing; then take in the corrections, repair the table and carry on."""
+    warehouse = new_warehouse(spark, folder)
+    merge = Merge("ods.work_job", "dwd.work_job", RECORD)
+    store(warehouse, merge.target, warehouse.read("input.work_job"))
+    landing = Land(WORK_JOB_FEED, restore_drop(warehouse, WORK_JOB_FEED), merge.source)
+    _merge_work_job_days(warehouse, landing, merge)
+
+    resend = restore_drop(warehouse, WORK_JOB_FEED, drop=RESEND)
+    Repair(WORK_JOB_FEED, resend, merge.source, merge.target, RECORD).run(warehouse, RUN_PERIOD)
+    _merge_work_job_days(warehouse, replace(landing, corrections=resend), merge)
+    return warehouse.read(merge.target)
+
+
+def table_backup_retention(spark: SparkSession, folder: str, backups: int = 1) -> DataFrame:
+    """Merge work jobs day by day, keeping so many backups. Returns the rows of every version that is still stored."""
+    warehouse = new_warehouse(spark, folder)
+    merge = Merge("ods.work_job", "dwd.work_job", RECORD, backups=backups)
+    table = warehouse.versioned(merge.target).replace(warehouse.read("input.work_job"))
+    _merge_work_job_days(warehouse, Land(WORK_JOB_FEED, restore_drop(warehouse, WORK_JOB_FEED), merge.source), merge)
+
+    def rows_of(back: int, version: Version) -> DataFrame:
+        day = F.lit(version.label).cast("string")
+        return table.read(version).select(F.lit(back).alias("versions_back"), day.alias("merged_through"), "*")
+
+    return union_padded(*(rows_of(back, one) for back, one in enumerate(table.lineage()) if table.is_stored(one)))
+
+
 def warehouse_period_run(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Take one period from its files through the detail tables and the dimension to the history and the mart.
 

@@ -1,16 +1,28 @@
 """The results of the batches, in DuckDB's SQL."""
 
-from tierhouse.queries.common_sql import landed_rows, merged_by_id, orders_through, ready_periods, unbroken_run
+from tierhouse.queries.common_sql import (
+    appended,
+    landed_rows,
+    merged_by_id,
+    orders_through,
+    ready_periods,
+    unbroken_run,
+)
 from tierhouse.queries.dimension_sql import dimension
 from tierhouse.queries.loads_sql import APPENDED_ATTRIBUTES, MERGED_WORK_JOBS
 
+_COMPLETE_DAYS = f"""
+    FROM ({unbroken_run("work_job", "2019-03-13", "day")})
+    INTERSECT FROM ({unbroken_run("order_attr", "2019-03-13", "day")})"""
+
+_ATTEMPTED_DAYS = f"""
+    SELECT strftime(DATE '2019-03-13' + CAST(unnest(generate_series(0, count(*))) AS INT), '%Y%m%d') AS p
+    FROM ({_COMPLETE_DAYS})"""
+
+_COMPLETE_MONTHS = unbroken_run("industry", "2019-02-01", "month")
+
 DAILY_JOB_STATUSES = f"""
-    WITH complete AS (
-            FROM ({unbroken_run("work_job", "2019-03-13", "day")})
-            INTERSECT FROM ({unbroken_run("order_attr", "2019-03-13", "day")})),
-         days AS (
-            SELECT strftime(DATE '2019-03-13' + CAST(unnest(generate_series(0, count(*))) AS INT), '%Y%m%d') AS p
-            FROM complete),
+    WITH days AS ({_ATTEMPTED_DAYS}),
          jobs AS (FROM ({landed_rows("work_job")}) WHERE etl_time >= '20190313'),
          attrs AS (FROM ({landed_rows("order_attr")}) WHERE etl_time >= '20190313'),
          sizes AS (
@@ -33,7 +45,7 @@ DAILY_JOB_STATUSES = f"""
           UNION ALL SELECT p, 'land_order_attr', attrs_came, attrs_landed FROM sizes
           UNION ALL SELECT p, 'append_order_attr', attrs_came, attrs_held FROM sizes)"""
 
-MERGED_INDUSTRIES = merged_by_id("industry", unbroken_run("industry", "2019-02-01", "month"))
+MERGED_INDUSTRIES = merged_by_id("industry", _COMPLETE_MONTHS)
 
 DELETIONS_PER_FILE = f"""
     SELECT etl_time, count(*) AS row_count, count(*) AS live_count FROM ({landed_rows("biz_order_his")}) GROUP BY ALL"""
@@ -43,3 +55,36 @@ PRODUCT_MIX = f"""
            count(*) AS dimension_rows, count(DISTINCT buid) AS business_count
     FROM ({dimension(orders_through("20190313"), f"({MERGED_WORK_JOBS})", f"({APPENDED_ATTRIBUTES})")})
     GROUP BY ALL"""
+
+DIMENSION_AFTER_LOADS = f"""
+    WITH reached AS MATERIALIZED (
+            SELECT least((SELECT coalesce(max(period), '') FROM ({_COMPLETE_DAYS})),
+                         (SELECT coalesce(strftime(last_day(strptime(max(period), '%Y%m')), '%Y%m%d'), '')
+                          FROM ({_COMPLETE_MONTHS})),
+                         (SELECT coalesce(left(max(period), 8), '') FROM ({ready_periods("biz_order_his")}))) AS day),
+         days AS MATERIALIZED ({_ATTEMPTED_DAYS}),
+         jobs AS MATERIALIZED ({merged_by_id("work_job", f"({ready_periods('work_job')}) INTERSECT FROM days")}),
+         attrs AS MATERIALIZED ({appended("order_attr", f"({ready_periods('order_attr')}) INTERSECT FROM days")}),
+         industry AS MATERIALIZED ({MERGED_INDUSTRIES}),
+         biz_order_his AS MATERIALIZED ({appended("biz_order_his", ready_periods("biz_order_his"))}),
+         biz_order_ods AS (FROM biz_order_ods WHERE etl_time <= (FROM reached))
+    SELECT (FROM reached) AS run_period, * FROM ({dimension(orders_through("99991231"), "jobs", "attrs")})
+    WHERE (FROM reached) >= '20190315'"""
+
+_RESENT = ready_periods("work_job", "resend")
+
+REPAIRED_WORK_JOBS = merged_by_id(
+    "work_job",
+    unbroken_run("work_job", "2019-03-13", "day", f"({ready_periods('work_job')}) UNION ({_RESENT})"),
+    f"""FROM ({landed_rows("work_job", "resend")})
+        UNION ALL FROM ({landed_rows("work_job")}) WHERE etl_time NOT IN ({_RESENT})""",
+)
+
+KEPT_VERSIONS = f"""
+    WITH merged AS ({unbroken_run("work_job", "2019-03-13", "day")}),
+         earlier AS (FROM merged WHERE period < (SELECT max(period) FROM merged))
+    SELECT 0 AS versions_back, (SELECT max(period) FROM merged) AS merged_through, *
+    FROM ({merged_by_id("work_job", "FROM merged")})
+    UNION ALL
+    SELECT 1, (SELECT max(period) FROM earlier), * FROM ({merged_by_id("work_job", "FROM earlier")})
+    WHERE EXISTS (FROM merged)"""

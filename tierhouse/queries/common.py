@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierhouse.operators.rows import scan_period
 from tierhouse.plans.dimension import Lookups
 from tierhouse.plans.model import open_tables
-from tierhouse.plans.orders import current_orders, latest_live_orders
+from tierhouse.plans.orders import latest_live_increments
 from tierhouse.sources.archive import feed_files, restore_files
 from tierhouse.sources.feeds import Feed
 from tierhouse.sources.files import Folder
@@ -21,9 +21,9 @@ INBOX = "inbox"
 RESEND = "resend"
 
 
-def new_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def new_warehouse(spark: SparkSession, folder: str, schema_prefix: str | None = None) -> Warehouse:
     """An empty warehouse in the shared scratch folder, whose layer `input` is the tables in `folder`."""
-    return Warehouse(spark, scratch_folder(spark), open_tables(spark, folder))
+    return Warehouse(spark, scratch_folder(spark), open_tables(spark, folder), schema_prefix)
 
 
 def store(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def restore_drop(warehouse: Warehouse, *feeds: Feed, drop: str = INBOX, period:
 
 def latest_orders(tables: ParquetTables) -> DataFrame:
     """Each business's latest live order, from the increments of all periods."""
-    return latest_live_orders(current_orders(tables["biz_order_ods"]), tables["biz_order_his"])
+    return latest_live_increments(tables["biz_order_ods"], tables["biz_order_his"])
 
 
 def lookups(tables: ParquetTables) -> Lookups:

@@ -50,7 +50,7 @@ def feed_files(feed: str, drop: str = "inbox") -> str:
     form = PERIOD_FORMATS[feed]
     return f"""
         SELECT *, regexp_extract(file_path, '{name}', 1) AS period, regexp_extract(file_path, '{name}', 2) AS extension,
-               string_split(line_text, chr(1)) AS f
+               string_split(ltrim(line_text, chr(65279)), chr(1)) AS f
         FROM feed_line WHERE strftime(try_strptime(period, '{form}'), '{form}') = period"""
 
 
@@ -73,22 +73,31 @@ def landed_rows(feed: str, drop: str = "inbox") -> str:
     return f"SELECT * FROM ({feed_rows(feed, drop)}) WHERE etl_time IN ({ready_periods(feed, drop)})"
 
 
-def merged_by_id(table: str, periods: str) -> str:
-    """A detail table after its feed's periods, those that the query `periods` gives, were merged in order."""
+def appended(table: str, periods: str) -> str:
+    """A keyless detail table after its feed's periods, those that the query `periods` gives, were appended."""
+    return f"""
+        SELECT * FROM {table} WHERE etl_time NOT IN ({periods})
+        UNION ALL
+        SELECT *, 0 FROM ({feed_rows(table)}) WHERE etl_time IN ({periods})"""
+
+
+def merged_by_id(table: str, periods: str, rows: str | None = None) -> str:
+    """A detail table after the periods that the query `periods` gives were merged in order, from its feed or `rows`."""
+    rows = rows or feed_rows(table)
     return f"""
         WITH loaded AS ({periods}),
-             delta AS (SELECT *, 0 AS record_is_delete FROM ({feed_rows(table)}) WHERE etl_time IN (FROM loaded))
+             delta AS (SELECT *, 0 AS record_is_delete FROM ({rows}) WHERE etl_time IN (FROM loaded))
         SELECT * FROM {table} a
         WHERE NOT EXISTS (FROM delta b WHERE b.id = a.id) AND NOT (id IS NULL AND etl_time IN (FROM loaded))
         UNION ALL
         SELECT * FROM delta QUALIFY id IS NULL OR etl_time = max(etl_time) OVER (PARTITION BY id)"""
 
 
-def unbroken_run(feed: str, first_day: str, unit: str) -> str:
+def unbroken_run(feed: str, first_day: str, unit: str, ready: str | None = None) -> str:
     """The ready periods from the one of `first_day` up to the first day or month that is not ready."""
     start = f"strptime(period, '{PERIOD_FORMATS[feed]}')"
     return f"""
-        SELECT period FROM ({ready_periods(feed)}) WHERE try({start}) >= DATE '{first_day}'
+        SELECT period FROM ({ready or ready_periods(feed)}) WHERE try({start}) >= DATE '{first_day}'
         QUALIFY date_diff('{unit}', DATE '{first_day}', try({start})) + 1 = row_number() OVER (ORDER BY period)"""
 
 

@@ -13,8 +13,8 @@ from tierhouse.queries.common import latest_orders, lookups, new_warehouse, stor
 def biz_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Stage each business's latest live order with its city, price, industry, site, work job and product."""
     warehouse = new_warehouse(spark, folder)
-    rows = dimension.business_dimension(latest_orders(warehouse.inputs), lookups(warehouse.inputs))
-    return store(warehouse, "staging.business", rows)
+    orders = store(warehouse, "staging.latest_order", latest_orders(warehouse.inputs))
+    return store(warehouse, "staging.business", dimension.business_dimension(orders, lookups(warehouse.inputs)))
 
 
 def dimension_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:

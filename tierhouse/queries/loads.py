@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from itertools import product, starmap
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tierhouse.functions.periods import Grain
 from tierhouse.jobs.loads import Append, Land, Merge
 from tierhouse.operators.audit import count_differences
-from tierhouse.operators.rows import PERIOD, before_period, stamp_live
+from tierhouse.operators.rows import PERIOD, before_period, stack, stamp_live, union_padded
 from tierhouse.plans.model import ATTRIBUTE_FEED, FEEDS, RECORD, WORK_JOB_FEED
 from tierhouse.plans.orders import current_orders
 from tierhouse.queries.common import RUN_PERIOD, new_warehouse, restore_drop, store, store_period
+from tierhouse.sources.scratch import materialize
 from tierhouse.sources.warehouse import Warehouse
 
 WORK_JOB_MERGE = Merge("ods.work_job", "dwd.work_job", RECORD)
@@ -25,19 +28,13 @@ def detail_merge_by_key(spark: SparkSession, folder: str, period: str = RUN_PERI
     return Merge("input.biz_order_ods", "dwd.biz_order", RECORD).run(warehouse, period)
 
 
-def detail_merge_bucketed(
-    spark: SparkSession, folder: str, first: str = RUN_PERIOD, last: str = "20190315", buckets: int | None = None
-) -> DataFrame:
-    """Merge periods of orders one by one into a table kept in buckets, which only the first merge has to shuffle.
-
-    By default there are as many buckets as the cluster has cores.
-    """
+def detail_merge_bucketed(spark: SparkSession, folder: str, first: str = RUN_PERIOD) -> DataFrame:
+    """Merge every period of orders from `first` on, one by one. Only the first merge has to shuffle the table."""
     warehouse = new_warehouse(spark, folder)
     orders = warehouse.read("input.biz_order_ods")
-    job = Merge("ods.biz_order", "dwd.biz_order", RECORD, buckets=buckets or spark.sparkContext.defaultParallelism)
+    job = Merge("ods.biz_order", "dwd.biz_order", RECORD, backups=1)
     store(warehouse, job.target, current_orders(before_period(orders, first)))
-    warehouse.partitioned(job.source).load(orders.where(orders[PERIOD].between(first, last)))
-    for period in Grain.DAY.span(first, last):
+    for period in warehouse.partitioned(job.source).load(orders.where(orders[PERIOD] >= first)).periods():
         job.run(warehouse, period)
     return warehouse.read(job.target)
 
@@ -133,3 +130,34 @@ def feed_to_keyless_detail(spark: SparkSession, folder: str, period: str = RUN_P
     inbox = restore_drop(warehouse, ATTRIBUTE_FEED, period=period)
     Land(ATTRIBUTE_FEED, inbox, "ods.order_attr", optional=True).run(warehouse, period)
     return Append("ods.order_attr", "dwd.order_attr").run(warehouse, period)
+
+
+def catalog_load_and_query(
+    spark: SparkSession, folder: str, first: str = RUN_PERIOD, schema_prefix: str | None = None
+) -> DataFrame:
+    """Load two days of work jobs and attributes into catalog tables, and after each, query those by name in SQL.
+
+    Returns each table's rows, ids and latest time per period, as of each load. The schemas are `<prefix>ods` and
+    `<prefix>dwd`; by default the prefix is a new one.
+    """
+    warehouse = new_warehouse(spark, folder, f"run_{uuid.uuid4().hex}_" if schema_prefix is None else schema_prefix)
+    store(warehouse, "dwd.work_job", warehouse.read("input.work_job"))
+    warehouse.partitioned("dwd.order_attr").load(warehouse.read("input.order_attr"))
+    inbox = restore_drop(warehouse, WORK_JOB_FEED, ATTRIBUTE_FEED)
+    times = {"work_job": "modify_time", "order_attr": "create_time"}
+    landings = [Land(FEEDS[table], inbox, f"ods.{table}", optional=True) for table in times]
+
+    def summary(layer: str, table: str) -> DataFrame:
+        return spark.sql(
+            """SELECT :layer AS layer, :table AS table_name, etl_time, count(*) AS row_count,
+                      count(DISTINCT id) AS id_count, max(IDENTIFIER(:time)) AS latest_time
+               FROM IDENTIFIER(:prefix || :layer || '.' || :table) GROUP BY etl_time""",
+            args={"prefix": warehouse.schema_prefix, "layer": layer, "table": table, "time": times[table]},
+        )
+
+    seen = {}
+    for period in (first, Grain.DAY.after(first)):
+        for job in (*landings, WORK_JOB_MERGE, Append("ods.order_attr", "dwd.order_attr")):
+            job.run(warehouse, period)
+        seen[period] = materialize(union_padded(*starmap(summary, product(("ods", "dwd"), times))))
+    return stack("loaded_period", seen)

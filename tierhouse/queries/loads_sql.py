@@ -1,10 +1,17 @@
 """The results of the detail loads, in DuckDB's SQL."""
 
-from tierhouse.queries.common_sql import CURRENT_ORDERS, landed_rows, merged_by_id, orders_through, ready_periods
+from tierhouse.queries.common_sql import (
+    CURRENT_ORDERS,
+    appended,
+    landed_rows,
+    merged_by_id,
+    orders_through,
+    ready_periods,
+)
 
-MERGED_ORDERS = f"SELECT *, 0 AS record_is_delete FROM ({orders_through('20190313')})"
+_TIMES = {"work_job": "modify_time", "order_attr": "create_time"}
 
-THRICE_MERGED_ORDERS = f"SELECT *, 0 AS record_is_delete FROM ({orders_through('20190315')})"
+MERGED_ORDERS = f"SELECT *, 0 AS record_is_delete FROM ({orders_through('20190313')})"
 
 ORDER_LOG = "SELECT *, 0 AS record_is_delete FROM biz_order_ods WHERE etl_time <= '20190313'"
 
@@ -50,3 +57,19 @@ SUPERSEDED_WORK_JOBS = _loaded(
         FROM delta b WHERE {_BUSINESS.format("a")} = {_BUSINESS.format("b")} AND {_BUSINESS.format("b")} <> ''
                        AND a.modify_time <= b.modify_time)""",
 )
+
+
+def _catalog_contents(period: str) -> str:
+    days = {feed: f"FROM ({ready_periods(feed)}) WHERE period BETWEEN '20190313' AND '{period}'" for feed in _TIMES}
+    tables = {("ods", feed): f"FROM ({landed_rows(feed)}) WHERE etl_time IN ({days[feed]})" for feed in _TIMES}
+    tables["dwd", "work_job"] = merged_by_id("work_job", days["work_job"])
+    tables["dwd", "order_attr"] = appended("order_attr", days["order_attr"])
+    return " UNION ALL ".join(
+        f"""SELECT '{period}' AS loaded_period, '{layer}' AS layer, '{table}' AS table_name, etl_time,
+                   count(*) AS row_count, count(DISTINCT id) AS id_count, max({_TIMES[table]}) AS latest_time
+            FROM ({rows}) GROUP BY etl_time"""
+        for (layer, table), rows in tables.items()
+    )
+
+
+CATALOG_CONTENTS = f"{_catalog_contents('20190313')} UNION ALL {_catalog_contents('20190314')}"

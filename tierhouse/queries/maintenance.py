@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -14,6 +15,8 @@ from tierhouse.operators.rows import DELETED, PERIOD, union_padded
 from tierhouse.plans.model import RECORD
 from tierhouse.queries.common import RUN_PERIOD, new_warehouse, store
 
+log = logging.getLogger(__name__)
+
 JOB_STATUS_QUERY = Path(__file__).with_name("job_status_counts.sql")
 
 OBSOLETE_SITE = "edition = 0 OR modify_time < TIMESTAMP_NTZ '2018-07-01 00:00:00'"
@@ -71,3 +74,12 @@ def period_sql_job(spark: SparkSession, folder: str) -> DataFrame:
         for period in ("20190228", RUN_PERIOD):
             job.run(warehouse, period)
     return warehouse.read("mart.job_status")
+
+
+def log_file_compaction(spark: SparkSession, folder: str, first_open_month: str = "201903") -> DataFrame:
+    """Store the decommissionings period by period, then compact the closed months. Rows come with their unit."""
+    warehouse = new_warehouse(spark, folder)
+    table = warehouse.partitioned("dwd.biz_order_his").load(warehouse.read("input.biz_order_his"))
+    report = table.compact(first_open_month)
+    log.info("compaction left %d of %d data files", report.files_after, report.files_before)
+    return table.read_with_units()

@@ -28,3 +28,6 @@ JOB_STATUS_COUNTS = " UNION ALL ".join(
     for table in ("work_job", "work_job_del")
     for period in ("20190228", "20190313")
 )
+
+COMPACTED_DELETIONS = """
+    SELECT *, if(etl_time < '201903', left(etl_time, 6), etl_time) AS stored_period FROM biz_order_his"""

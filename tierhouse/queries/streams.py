@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierhouse.operators.rows import PERIOD, stamp_live
 from tierhouse.plans import running
 from tierhouse.plans.dimension import latest_work_jobs, named_work_jobs
-from tierhouse.plans.model import DELETION_FEED, ORDER_TRACKED, RECORD
+from tierhouse.plans.model import BUSINESS, DELETION_FEED, ORDER_TRACKED, RECORD
 from tierhouse.plans.orders import ACTIVITY_TIMES, with_city, with_price
 from tierhouse.queries.common import new_warehouse, restore_drop
 from tierhouse.sources.files import Folder
@@ -31,7 +31,7 @@ def stream_keyed_merge(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark, folder)
     table = keyed_table(warehouse.versioned("dwd.biz_order"), RECORD)
     replay(lambda orders: table.follow(stamp_live(orders)), warehouse.read("input.biz_order_ods"))
-    return table.read()
+    return warehouse.read("dwd.biz_order")
 
 
 def stream_order_enrichment(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,29 +52,29 @@ def stream_order_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 def stream_order_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a daily mart of order changes current, counting late rows on the day they happened."""
     warehouse = new_warehouse(spark, folder)
-    mart = FoldedTable(warehouse.versioned("mart.order_changes"), running.fold_changes)
+    mart = FoldedTable(warehouse.versioned("mart.order_changes"), running.CHANGE_KEYS, running.fold_changes)
     source = warehouse.read("input.biz_order_ods").select("id", PERIOD, "update_time", "area_code", "order_price")
     replay(lambda orders: mart.follow(running.order_changes(orders)), source)
-    return mart.read()
+    return warehouse.read("mart.order_changes")
 
 
 def stream_latest_work_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each business's latest work job current from a stream of live rows and one of deleted rows."""
     warehouse = new_warehouse(spark, folder)
-    table = FoldedTable(warehouse.versioned("dwd.latest_work_job"), latest_work_jobs)
+    table = FoldedTable(warehouse.versioned("dwd.latest_work_job"), BUSINESS, latest_work_jobs)
     sources = warehouse.read("input.work_job"), warehouse.read("input.work_job_del")
     replay(lambda jobs, deleted: table.follow(named_work_jobs(jobs, deleted)), *sources)
-    return table.read()
+    return warehouse.read("dwd.latest_work_job")
 
 
 def stream_business_liveness(spark: SparkSession, folder: str) -> DataFrame:
     """Track from the order and decommissioning streams whether each business is live."""
     warehouse = new_warehouse(spark, folder)
-    table = FoldedTable(warehouse.versioned("dwd.business_liveness"), running.fold_events)
+    table = FoldedTable(warehouse.versioned("dwd.business_liveness"), BUSINESS, running.fold_events)
     source = warehouse.read("input.biz_order_ods").select("buid", "edition", *ACTIVITY_TIMES)
     sources = source, warehouse.read("input.biz_order_his")
     replay(lambda orders, deletions: table.follow(running.business_events(orders, deletions)), *sources)
-    return running.liveness(table.read())
+    return running.liveness(warehouse.read("dwd.business_liveness"))
 
 
 def stream_order_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,4 +83,4 @@ def stream_order_history(spark: SparkSession, folder: str) -> DataFrame:
     tables = warehouse.versioned("dim.order_history"), warehouse.versioned("dim.order_states")
     history = StreamedHistory(*tables, RECORD, "update_time", ORDER_TRACKED)
     replay(history.follow, warehouse.read("input.biz_order_ods").select("id", PERIOD, "update_time", *ORDER_TRACKED))
-    return history.read()
+    return warehouse.read("dim.order_history")

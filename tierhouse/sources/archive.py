@@ -30,12 +30,12 @@ def _starts_like(drop: str, template: str) -> Column:
 
 
 def feed_files(feeds: Iterable[Feed], drop: str, period: str | None = None) -> Column:
-    """True for the rows of the feeds' files for one period in folder `drop`, or of all files named like theirs."""
-    templates = [template for feed in feeds for template in (feed.data_file, feed.check_file)]
+    """True for the rows of the feeds' files for one period in folder `drop`, or for all. Strays are left out."""
+    templates = {template: feed for feed in feeds for template in (feed.data_file, feed.check_file)}
     if period:
         return F.col("file_path").isin([f"{drop}/{fill_period(template, period)}" for template in templates])
-    in_subfolder = F.col("file_path").like(f"{drop}/%/%")
-    return any_of(_starts_like(drop, template) for template in templates) & ~in_subfolder
+    names = "|".join(feed.name_pattern(f"{drop}/{template}") for template, feed in templates.items())
+    return any_of(_starts_like(drop, template) for template in templates) & F.col("file_path").rlike(rf"^({names})\z")
 
 
 def archive_files(root: Folder, drop: str) -> DataFrame:
@@ -58,7 +58,7 @@ def restore_files(archive: DataFrame, root: Folder) -> None:
     """Write archived files back under `root`, so that they can be loaded again.
 
     A file with lines becomes a folder of parts under the file's name, which lets many tasks write a large one.
-    Only the names are collected, one per file, as listing the restored folder would.
+    The names are fetched a partition at a time, for one rename each.
     """
     keyed = archive.withColumn("file", F.md5("file_path"))
     with root.staging() as staging:
@@ -66,7 +66,7 @@ def restore_files(archive: DataFrame, root: Folder) -> None:
         lines.hint("rebalance", "file").write.partitionBy("file").text(staging.path)
         written = set(staging.names())
         listing = archive.select("file_path").distinct().withColumn("file", F.md5("file_path"))
-        for path, key in listing.collect():
+        for path, key in listing.toLocalIterator():
             if ".." in path.split("/"):
                 raise ValueError(f"the archived path {path!r} leads out of its folder")
             if f"file={key}" in written:

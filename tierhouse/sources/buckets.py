@@ -1,4 +1,4 @@
-"""Keyed detail tables that are stored in hash buckets, so that a merge never shuffles them.
+"""Keyed tables that are stored in hash buckets, so that changing some keys never shuffles the table.
 
 An ordinary merge shuffles the whole table as soon as the delta's keys are too many to broadcast. Here only
 the delta moves: each task reads one bucket, meets its share of the delta and writes the bucket anew.
@@ -7,75 +7,127 @@ the delta moves: each task reads one bucket, meets its share of the delta and wr
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.functions.predicates import non_null
-from tierhouse.operators.joins import keys_with_more_rows, unmatched
+from tierhouse.operators.joins import in_groups, matched, outside_groups, unmatched
 from tierhouse.operators.merge import upsert
+from tierhouse.operators.skew import per_key
+from tierhouse.session import run_together
 from tierhouse.sources.files import Folder
 from tierhouse.sources.scratch import materialize, temporary_folder
 from tierhouse.sources.tables import Version, VersionedTable, conform, no_rows
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-class BucketedTable(VersionedTable):
-    """A versioned table in two parts, which readers see as one.
+# A table gets a bucket for about this many bytes, and is dealt anew once its buckets have grown fourfold.
+BUCKET_BYTES, FEWEST_BUCKETS, GROWTH = 128 << 20, 8, 4
 
-    A bucket cannot be split over tasks, so rows without a key, and keys with over `hot_rows` rows, are kept
-    out of the buckets in a loose part. Whatever else wrote the table leaves loose rows, and so does a change
-    of `buckets`; the next merge sorts them in. Choose `buckets` so that one holds a few hundred megabytes.
+# Up to this many of the delta's keys for each bucket are held in a hash table. With more, both sides are sorted.
+HASHED_KEYS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A way to change a versioned `table` by its `keys`. It leaves two parts, which readers see as one.
+
+    A bucket cannot be split over tasks, so rows with a null in their key, and keys with over `hot_rows` rows, are
+    kept out of the buckets in a loose part. Whatever else wrote the table leaves loose rows, and so does a change in
+    the number of buckets; the next change sorts them in. That number is stored with each version. It follows the
+    table's size, unless it is fixed as `count`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int, hot_rows: int = 100_000):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.buckets = buckets
-        self.hot_rows = hot_rows
-        self._bucketed = f"{buckets} buckets of {', '.join(keys)}"
-
-    def merge(self, delta: DataFrame, period: str) -> None:
-        """Publish `upsert` of the delta as a version labelled with the period."""
-        old = self.current()
-        with temporary_folder(self.spark) as scratch:
-            bucketed, loose = self.merged_parts(old, delta, period, scratch)
-            parts = {self._bucketed: self._write_buckets(bucketed), self.BASE: self._write(loose)}
-        self.publish(Version(old.number + 1, old.schema, parts, period))
-
-    def merged_parts(self, old: Version, delta: DataFrame, period: str, scratch: Folder) -> tuple[DataFrame, DataFrame]:
-        """The rows that a merge leaves in the buckets, a bucket per partition, and those it leaves loose."""
-        keys, schema = self.keys, StructType.fromJson(old.schema)
-        others = {part: folder for part, folder in old.parts.items() if part != self._bucketed}
-        loose, delta = self.read(replace(old, parts=others)), conform(delta, schema)
-        hot = materialize(keys_with_more_rows(loose.union(delta), keys, self.hot_rows), scratch)
+    table: VersionedTable
+    keys: Sequence[str]
+    count: int | None = None
+    hot_rows: int = 100_000
+
+    def merge(self, delta: DataFrame, *periods: str, onto: Version | None = None) -> None:
+        """Publish `upsert` of the delta of one or more periods, into the current version or `onto` another one."""
+        label = "..".join(dict.fromkeys([min(periods), max(periods)]))
+        self._change(delta, lambda old, new: upsert(old, new, self.keys, *periods), label, onto)
+
+    def replace_groups(self, rows: DataFrame, label: str) -> None:
+        """Publish `rows` in place of the stored rows with their keys. Here null is a key like any other."""
+        self._change(rows, lambda old, new: outside_groups(old, new, self.keys).unionByName(new), label)
+
+    def groups_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of `rows`. Here null is a key like any other."""
+        version = self.table.current()
+        bucketed, loose = self._parts(version, self.stored_count(version))
+        return matched(bucketed, rows, self.keys).unionByName(in_groups(loose, rows, self.keys))
+
+    def stored_count(self, version: Version) -> int:
+        """The number of buckets that a version has for these keys, 0 if it has none."""
+        counts = (int(word) for part in version.parts if (word := part.partition(" ")[0]).isdigit())
+        return next((count for count in counts if self._part_name(count) in version.parts), 0)
+
+    def changed_parts(
+        self, old: Version, delta: DataFrame, combine: Combine, count: int, scratch: Folder
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that a change leaves in the buckets, a bucket per partition, and those it leaves loose."""
+        keys, (bucketed, loose) = list(self.keys), self._parts(old, count)
+        arriving = loose.select(keys).union(delta.select(keys)).where(non_null(*keys))
+        sizes, is_hot = per_key(arriving, keys, F.count("*").alias("_rows")), F.col("_rows") > self.hot_rows
+        n_keys, n_hot = sizes.agg(F.count("*"), F.count_if(is_hot)).first()
+        hot = materialize(sizes.where(is_hot), scratch) if n_hot else None
 
         def ordinary(df: DataFrame) -> DataFrame:
-            return df.where(non_null(*keys)).join(hot, keys, "left_anti")
+            keyed = df.where(non_null(*keys))
+            return (keyed if hot is None else unmatched(keyed, hot, keys)).repartition(count, *keys)
 
         def left_out(df: DataFrame) -> DataFrame:
-            return df.where(~non_null(*keys)).unionByName(df.join(hot, keys, "left_semi"))
-
-        # For a broadcast join Spark would stop reading by bucket, and the files would multiply with each merge.
-        staying = unmatched(self._read_buckets(old.parts.get(self._bucketed), schema), delta.hint("shuffle_hash"), keys)
-        entering = upsert(ordinary(loose), ordinary(delta), keys, period).repartition(self.buckets, *keys)
-        return staying.unionByName(entering), upsert(left_out(loose), left_out(delta), keys, period)
-
-    def _read_buckets(self, folder: str | None, schema: StructType) -> DataFrame:
+            keyless = df.where(~non_null(*keys))
+            return keyless if hot is None else keyless.union(matched(df, hot, keys))
+
+        # For a broadcast join Spark would stop reading by bucket, and the files would multiply with each change.
+        replaced = per_key(delta, keys).hint("shuffle_hash" if n_keys <= count * HASHED_KEYS else "merge")
+        staying = [rows.join(replaced, keys, "left_anti") for rows in (bucketed, ordinary(loose))]
+        return ordinary(delta).unionByName(staying[0].union(staying[1])), combine(left_out(loose), left_out(delta))
+
+    def _change(self, delta: DataFrame, combine: Combine, label: str, onto: Version | None = None) -> None:
+        current = self.table.current()
+        old = onto or current
+        count, delta = self.count or self._fitting_count(old), conform(delta, StructType.fromJson(old.schema))
+        with temporary_folder(self.table.spark) as scratch:
+            bucketed, loose = self.changed_parts(old, delta, combine, count, scratch)
+            writes = partial(self._write_buckets, bucketed, count), partial(self.table.write, loose)
+            parts = dict(zip([self._part_name(count), self.table.BASE], run_together(self.table.spark, writes)))
+        self.table.publish(Version(current.number + 1, old.schema, parts, label, old.number))
+
+    def _fitting_count(self, version: Version) -> int:
+        size, stored = sum(map(self.table.folder.size, version.parts.values())), self.stored_count(version)
+        if stored and size <= stored * BUCKET_BYTES * GROWTH:
+            return stored
+        return max(1 << (size // BUCKET_BYTES).bit_length(), FEWEST_BUCKETS)
+
+    def _part_name(self, count: int) -> str:
+        return f"{count} buckets of {', '.join(self.keys)}"
+
+    def _parts(self, version: Version, count: int) -> tuple[DataFrame, DataFrame]:
+        """A version's rows that lie in this many buckets, and all its others."""
+        spark, schema, others = self.table.spark, StructType.fromJson(version.schema), dict(version.parts)
+        folder = others.pop(self._part_name(count), None)
+        loose = self.table.read(replace(version, parts=others))
         if folder is None:
-            return no_rows(self.spark, schema)
-        layout = f"CLUSTERED BY ({', '.join(f'`{key}`' for key in self.keys)}) INTO {self.buckets:d} BUCKETS"
+            return no_rows(spark, schema), loose
+        layout = f"CLUSTERED BY ({', '.join(f'`{key}`' for key in self.keys)}) INTO {count:d} BUCKETS"
         with self._catalog_entry() as name:
             statement = f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION :path"
-            self.spark.sql(statement, args={"path": self.folder.uri(folder)})
-            return self.spark.table(name)
+            spark.sql(statement, args={"path": self.table.folder.uri(folder)})
+            return spark.table(name), loose
 
-    def _write_buckets(self, df: DataFrame) -> str:
-        folder = self._new_folder()
+    def _write_buckets(self, df: DataFrame, count: int) -> str:
+        folder = self.table.new_folder()
         with self._catalog_entry() as name:
-            df.write.bucketBy(self.buckets, *self.keys).saveAsTable(name, "parquet", path=self.folder.uri(folder))
+            df.write.bucketBy(count, *self.keys).saveAsTable(name, "parquet", path=self.table.folder.uri(folder))
         return folder
 
     @contextmanager
@@ -85,4 +137,4 @@ class BucketedTable(VersionedTable):
         try:
             yield name
         finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.table.spark.sql(f"DROP TABLE IF EXISTS {name}")

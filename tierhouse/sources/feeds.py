@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tierhouse.functions.delimited import SEPARATOR, format_line, parse_fields, split_line
 from tierhouse.functions.periods import PERIOD_PLACEHOLDER, Grain, fill_period
+from tierhouse.operators.audit import count_differences
 from tierhouse.operators.rows import PERIOD
 from tierhouse.sources.files import Folder
 
@@ -70,12 +71,18 @@ def find_deliveries(feed: Feed, folder: Folder) -> Deliveries:
     return Deliveries(ready=sorted(data & checks), incomplete=sorted(data ^ checks))
 
 
+def missing_files(feed: Feed, folder: Folder, period: str) -> list[str]:
+    """The paths of those of a period's two files that have not come."""
+    names = (fill_period(template, period) for template in (feed.data_file, feed.check_file))
+    return [folder / name for name in names if not folder.has(name)]
+
+
 def read_delivery(feed: Feed, folder: Folder, period: str) -> DataFrame:
     """One period's rows. Raises MissingDelivery unless both its files exist; the check file is not opened."""
-    names = [fill_period(template, period) for template in (feed.data_file, feed.check_file)]
-    if missing := [folder / name for name in names if not folder.has(name)]:
+    if missing := missing_files(feed, folder, period):
         raise MissingDelivery(f"not delivered: {', '.join(missing)}")
-    return feed.parse(folder.spark.read.text(folder / names[0]), "value", F.lit(period).alias(PERIOD))
+    lines = folder.spark.read.text(folder / fill_period(feed.data_file, period))
+    return feed.parse(lines, "value", F.lit(period).alias(PERIOD))
 
 
 def read_deliveries(feed: Feed, folder: Folder, periods: Sequence[str]) -> DataFrame:
@@ -96,8 +103,9 @@ def export_deliveries(df: DataFrame, feed: Feed, folder: Folder, expected: Seque
     A data file has one part for each task that holds rows of its period. An `expected` period without rows
     gets an empty one.
 
-    A delivery is never rewritten, because its consumer may be reading it: a period whose data file is there
-    only gets its check file, if a stopped export left it without one. Send corrections to another folder.
+    A delivery is never rewritten, because its consumer may be reading it. A period whose data file is there with
+    the same lines only gets its check file, if a stopped export left it without one. If the lines differ, nothing
+    is delivered and FileExistsError is raised: send corrections to another folder.
     """
     lines = df.select(format_line(feed.fields, feed.separator), PERIOD)
     prefix = f"{PERIOD}="
@@ -107,8 +115,14 @@ def export_deliveries(df: DataFrame, feed: Feed, folder: Folder, expected: Seque
         for period in set(expected) - written:
             staging.touch(prefix + period)
         present = set(folder.names())
-        for period in sorted(written.union(expected)):
-            data_file, check_file = fill_period(feed.data_file, period), fill_period(feed.check_file, period)
+        data_files = {period: fill_period(feed.data_file, period) for period in sorted(written.union(expected))}
+        for period, data_file in data_files.items():
+            if data_file in present:
+                old, new = map(df.sparkSession.read.text, (folder / data_file, staging / (prefix + period)))
+                if not count_differences(old, new, "old", "new").isEmpty():
+                    raise FileExistsError(f"{folder / data_file} was delivered with other lines")
+        for period, data_file in data_files.items():
+            check_file = fill_period(feed.check_file, period)
             if data_file not in present:
                 folder.move_in(staging / (prefix + period), data_file)
             if check_file not in present:

@@ -12,6 +12,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The paths that this process has itself named and created. Nothing else is ever removed.
+_OWN_PATHS: set[str] = set()
+
 
 class Folder:
     """A folder, which need not exist yet, on any Hadoop file system."""
@@ -40,9 +43,18 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
-        if not self.has(""):
+        statuses = self._fs.listStatus(self._entry("")) if self.has("") else []
+        if not statuses:
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._entry("")))
+        # The JVM hands over the listing as one text, {path,path,...}, instead of being called for every entry.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].toString().rpartition("/")[0]
+        return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
+
+    def count_data_files(self, name: str) -> int:
+        """The number of Parquet files directly in a subfolder."""
+        return len(self._fs.globStatus(self._entry(f"{name}/*.parquet")))
 
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files of a folder."""
@@ -82,6 +94,9 @@ class Folder:
         self._fs.mkdirs(target.getParent())
         if not self._fs.rename(self._hadoop_path(source), target):
             raise OSError(f"could not move {source} to {self / name}")
+        if source in _OWN_PATHS:
+            _OWN_PATHS.remove(source)
+            _OWN_PATHS.add(self / name)
 
     def make_folder(self, name: str) -> None:
         """Create a subfolder, unless it exists."""
@@ -98,14 +113,28 @@ class Folder:
         self.set_aside(name)
         self.move_in(source, name)
 
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has had before, for a file or folder that `remove_own` may remove again."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        _OWN_PATHS.add(self / name)
+        return name
+
+    def remove_own(self, name: str) -> bool:
+        """Remove an entry if this process made it under a `new_name`, and tell whether it did."""
+        if self / name not in _OWN_PATHS:
+            return False
+        self._fs.delete(self._entry(name), True)
+        _OWN_PATHS.remove(self / name)
+        return True
+
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new hidden subfolder to assemble files in. It is removed afterwards, with whatever is left in it."""
-        name = f"_staging-{uuid.uuid4().hex}"
+        name = self.new_name("_staging")
         try:
             yield Folder(self.spark, self / name)
         finally:
-            self._fs.delete(self._entry(name), True)
+            self.remove_own(name)
 
 
 class Journal:

@@ -1,34 +1,41 @@
 """Stored Parquet tables: those that change a period at a time, and those that change as a whole.
 
 A table has one writer at a time. Its columns are fixed when it is created, and rows are matched to them by name.
-No stored data is ever deleted here: `unused_folders` lists what a retention policy may remove.
+What an earlier run stored is never deleted here: `unused_folders` lists what may be removed.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+import posixpath
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import islice, pairwise
-from typing import Any
+from functools import reduce
+from itertools import accumulate, dropwhile, islice
+from math import ceil
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tierhouse.functions.periods import fill_period
+from tierhouse.functions.periods import Grain, fill_period
 from tierhouse.operators.rows import PERIOD
+from tierhouse.sources.catalog import CatalogEntry
 from tierhouse.sources.files import Folder, Journal
 
+# The period, or the compacted month, in whose folder a row lies.
+STORED_PERIOD = "stored_period"
+
 
 class MissingTable(LookupError):
-    """A table was read before anything created it."""
+    """A table was read before anything created it, or a version after it was removed."""
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -36,21 +43,35 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     expected = {field.name: field.dataType.simpleString() for field in schema}
     if differences := set(df.dtypes) ^ set(expected.items()):
         raise ValueError(f"the rows do not fit the table in these columns: {sorted(differences)}")
-    return df.select(*expected)
+    return df if df.columns == list(expected) else df.select(*expected)
+
+
+class Compaction(NamedTuple):
+    """The months that a compaction rewrote, and the table's number of data files before and after it."""
+
+    months: list[str]
+    files_before: int
+    files_after: int
 
 
 class PeriodTable:
     """A table with one folder per period, such as `etl_time=20190313`: a raw table, a keyless log or a mart.
 
-    A write replaces whole periods and touches no others, so any load can be repeated. The new folders are
-    written out of sight and then swapped in, so a write that fails changes nothing.
+    A write replaces whole periods and touches no others, so any load can be repeated. All of a change is staged
+    out of sight, and one rename to `_pending` commits it, so a write that fails changes nothing. Its folders are
+    then swapped in. If that is cut short, readers here take the rest from `_pending`, and the next write finishes it.
     """
 
-    _LAYOUT = "_table.json"
+    _LAYOUT, _PENDING, _CLEARED = "_table.json", "_pending", "_cleared.json"
 
-    def __init__(self, spark: SparkSession, path: str):
+    # A compacted month's folder lists its periods in a file, and its rows have theirs in a column.
+    _CONTENTS, _OWN_PERIOD = "_periods.json", "_period"
+
+    def __init__(self, spark: SparkSession, path: str, entry: CatalogEntry | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._pending = Folder(spark, self.folder / self._PENDING)
+        self._entry = entry
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -65,60 +86,95 @@ class PeriodTable:
             if any(not name.startswith("_") for name in self.folder.names()):
                 raise FileExistsError(f"{self.folder.path} holds something other than a partitioned table")
             self.folder.write_text(self._LAYOUT, json.dumps({"schema": schema.jsonValue(), "by": by}))
+            self._announce()
         return self
 
     def periods(self) -> list[str]:
         """The periods that have been written, in order, also those that hold no rows."""
-        prefix = f"{self._layout()[1]}="
-        values = (name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix))
-        return [value for value in values if value.isdigit()]
+        return sorted(period for unit, home in self._homes().items() for period in self._contents(home, unit) or [unit])
 
-    def read(self, period: str | None = None) -> DataFrame:
-        """The whole table, or one period of it. For one period, no other folder is even listed."""
-        schema, by = self._layout()
-        name = _partition(by, period) if period else ""
-        if not self.folder.has(name):
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(self.folder / name).select(*schema.names)
-
-    def overwrite(self, df: DataFrame, period: str) -> None:
-        """Make `df` the content of `period`, which its rows are stamped with."""
+    def read(self, *periods: str) -> DataFrame:
+        """The whole table, or some periods of it. For those, no other folder is even listed."""
+        return self._read(self._homes(periods or None), periods).drop(STORED_PERIOD)
+
+    def read_with_units(self) -> DataFrame:
+        """The whole table with each row's `STORED_PERIOD`."""
+        return self._read(self._homes())
+
+    def overwrite(self, df: DataFrame, period: str, clearing: Iterable[str] = ()) -> None:
+        """Make `df` the content of `period`, which its rows are stamped with, and clear other periods with that."""
         schema, by = self._layout()
         rows, name = conform(df.withColumn(by, F.lit(period)), schema).drop(by), _partition(by, period)
         with self.folder.staging() as staging:
             rows.write.parquet(staging / name)
-            self.folder.swap_in(staging / name, name)
+            self._replace(staging, [period], list(clearing))
+
+    def overwrite_periods(self, df: DataFrame, expected: Iterable[str] = ()) -> list[str]:
+        """Replace, in one job, every period in which `df` has rows, and make other `expected` ones empty.
 
-    def overwrite_periods(self, df: DataFrame, expected: Iterable[str] = ()) -> None:
-        """Replace, in one job, every period in which `df` has rows. Other `expected` periods become empty."""
+        Returns all these periods.
+        """
         schema, by = self._layout()
         with self.folder.staging() as staging:
             conform(df, schema).write.partitionBy(by).parquet(staging.path)
             for period in expected:
                 staging.make_folder(_partition(by, period))
-            for name in staging.names():
-                if name.startswith(f"{by}="):
-                    self.folder.swap_in(staging / name, name)
+            written = _units(staging, by)
+            self._replace(staging, written, [])
+        return written
 
     def load(self, df: DataFrame, by: str = PERIOD) -> PeriodTable:
         """Create the table if need be and write rows of many periods, which may come in any order.
 
         The rows are regrouped first, so that a small period makes one file and a large one is split over tasks.
+        A new table is published by one rename.
         """
-        self.create(df.schema, by).overwrite_periods(df.hint("rebalance", by))
+        rows = df.hint("rebalance", by)
+        if self.folder.has(""):
+            self.create(df.schema, by).overwrite_periods(rows)
+            return self
+        location, name = posixpath.split(self.folder.path)
+        parent = Folder(self.spark, location or ".")
+        with parent.staging() as staging:
+            PeriodTable(self.spark, staging / name).create(df.schema, by)
+            rows.write.partitionBy(by).parquet(staging / name, mode="append")
+            parent.move_in(staging / name, name)
+        self._announce()
         return self
 
     def clear(self, periods: Iterable[str]) -> None:
-        """Take these periods' folders out of the table. A period that was never written is no error."""
-        by = self._layout()[1]
-        for period in periods:
-            self.folder.set_aside(_partition(by, period))
+        """Take these periods out of the table. A period that was never written is no error."""
+        with self.folder.staging() as staging:
+            self._replace(staging, [], list(periods))
 
     def reload_from(self, df: DataFrame, period: str) -> None:
         """Make `df` the content of `period`, and discard all later periods, which were built on the old one."""
-        self.clear([later for later in self.periods() if later > period])
-        self.overwrite(df, period)
+        self.overwrite(df, period, clearing=[later for later in self.periods() if later > period])
+
+    def compact(self, first_open_month: str, file_bytes: int = 256 << 20) -> Compaction:
+        """Let the periods of each month before `first_open_month` share a folder with files of about that size.
+
+        No row changes, and a month that is compact already is left alone. A compacted period can still be
+        overwritten or cleared, which rewrites its month. Readers of the bare folder see the month as the period, so
+        a table that has a name in the catalog is refused with ValueError.
+        """
+        if self._entry or not Grain.MONTH.accepts(first_open_month):
+            raise ValueError("compaction takes a month, as yyyyMM, and a table without a name in the catalog")
+        self._finish()
+        homes, by, before = self._homes(), self._layout()[1], self._count_data_files()
+        loose = [unit for unit in homes if unit != _month(unit) < first_open_month]
+        months = sorted(set(map(_month, loose)))
+        if months:
+            closed = {unit: home for unit, home in homes.items() if _month(unit) in months}
+            sizes = dict.fromkeys(months, 1)
+            for unit in closed:
+                sizes[_month(unit)] += self.folder.size(_partition(by, unit))
+            files = {month: ceil(size / file_bytes) for month, size in sizes.items()}
+            with self.folder.staging() as staging:
+                periods = [period for period in self.periods() if _month(period) in files]
+                self._stage_months(staging, _dealt_to_files(self._read(closed), by, files), periods)
+                self._commit(staging, loose)
+        return Compaction(months, before, self._count_data_files())
 
     def unused_folders(self) -> list[str]:
         """The backups of replaced and cleared periods, for a retention policy to remove."""
@@ -131,20 +187,139 @@ class PeriodTable:
         layout = json.loads(self.folder.read_text(self._LAYOUT))
         return StructType.fromJson(layout["schema"]), layout["by"]
 
+    def _homes(self, periods: Collection[str] | None = None) -> dict[str, Folder]:
+        """Where each unit of storage is, a period or a compacted month: all, or those that may hold `periods`."""
+        by = self._layout()[1]
+
+        def units_in(home: Folder) -> dict[str, Folder]:
+            if periods is None:
+                return dict.fromkeys(_units(home, by), home)
+            return {unit: home for unit in {*periods, *map(_month, periods)} if home.has(_partition(by, unit))}
+
+        homes = units_in(self.folder)
+        if self._pending.has(""):
+            cleared = set(self._cleared())
+            homes = {unit: home for unit, home in homes.items() if unit not in cleared} | units_in(self._pending)
+        return homes
+
+    def _contents(self, home: Folder, unit: str) -> list[str]:
+        """The periods in a compacted month; none for any other unit."""
+        if unit == _month(unit) and home.has(name := f"{self._layout()[1]}={unit}/{self._CONTENTS}"):
+            return json.loads(home.read_text(name))
+        return []
+
+    def _cleared(self) -> list[str]:
+        return json.loads(self._pending.read_text(self._CLEARED)) if self._pending.has(self._CLEARED) else []
+
+    def _read(self, homes: dict[str, Folder], periods: Sequence[str] = ()) -> DataFrame:
+        schema, by = self._layout()
+        alike = defaultdict(list)
+        for unit, home in homes.items():
+            alike[home, bool(self._contents(home, unit))].append(home / f"{by}={unit}")
+        frames = []
+        for (home, compacted), paths in alike.items():
+            columns = StructType([*schema, *[StructField(self._OWN_PERIOD, StringType())] * compacted])
+            rows = self.spark.read.schema(columns).option("basePath", home.path).parquet(*paths)
+            own = {by: F.col(self._OWN_PERIOD).alias(by)} if compacted else {}
+            frames.append(rows.select(*(own.get(name, name) for name in schema.names), rows[by].alias(STORED_PERIOD)))
+        rows = reduce(DataFrame.union, frames) if frames else no_rows(self.spark, schema.add(STORED_PERIOD, "string"))
+        return rows.where(F.col(by).isin(*periods)) if periods else rows
+
+    def _stage_months(self, staging: Folder, rows: DataFrame, periods: Sequence[str]) -> None:
+        """Write the rows of these periods into one folder for each month."""
+        by = self._layout()[1]
+        by_month = rows.withColumns({self._OWN_PERIOD: F.col(by), by: F.left(by, F.lit(Grain.MONTH.width))})
+        by_month.drop(STORED_PERIOD).write.partitionBy(by).parquet(staging.path, mode="append")
+        for month in set(map(_month, periods)):
+            contents = [period for period in periods if _month(period) == month]
+            staging.write_text(f"{_partition(by, month)}/{self._CONTENTS}", json.dumps(contents))
+
+    def _replace(self, staging: Folder, written: list[str], cleared: list[str]) -> None:
+        """Commit written and cleared periods, along with their compacted months, written anew without them."""
+        self._finish()
+        changed = {*written, *cleared}
+        for unit, home in self._homes(changed).items():
+            contents = self._contents(home, unit)
+            staying = sorted(set(contents) - changed)
+            if contents and not staying:
+                cleared = [*cleared, unit]
+            elif len(staying) < len(contents):
+                self._stage_months(staging, self._read({unit: home}, staying), staying)
+        self._commit(staging, cleared)
+
+    def _commit(self, staging: Folder, cleared: list[str]) -> None:
+        if cleared:
+            staging.write_text(self._CLEARED, json.dumps(cleared))
+        if staging.has(""):
+            self.folder.move_in(staging.path, self._PENDING)
+            self._finish()
+
+    def _finish(self) -> None:
+        """Carry out what is left of a committed change. Every step may be repeated."""
+        if self._pending.has(""):
+            by = self._layout()[1]
+            for unit in self._cleared():
+                self.folder.set_aside(_partition(by, unit))
+            for name in self._pending.names():
+                if name.startswith(f"{by}="):
+                    self.folder.swap_in(self._pending / name, name)
+            self._announce()
+            if not self.folder.remove_own(self._PENDING):
+                self.folder.set_aside(self._PENDING)
+
+    def _announce(self) -> None:
+        if self._entry:
+            self._entry.show_partitions(*self._layout())
+
+    def _count_data_files(self) -> int:
+        by = self._layout()[1]
+        return sum(home.count_data_files(f"{by}={unit}") for unit, home in self._homes().items())
+
 
 def _partition(by: str, period: str) -> str:
     """The name of a period's folder. Anything but a real period is refused, so it cannot point elsewhere."""
     return fill_period(by + "=${period}", period)
 
 
+def _units(folder: Folder, by: str) -> list[str]:
+    values = (name.removeprefix(f"{by}=") for name in folder.names() if name.startswith(f"{by}="))
+    return [value for value in values if value.isdigit()]
+
+
+def _month(period: str) -> str:
+    return period[: Grain.MONTH.width]
+
+
+def _dealt_to_files(rows: DataFrame, by: str, files: dict[str, int]) -> DataFrame:
+    """Rows in so many partitions for each month as it is to have files."""
+
+    def of_month(numbers: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files)), F.lit(list(numbers)))[F.left(by, F.lit(Grain.MONTH.width))]
+
+    file = of_month(accumulate(files.values())) - 1 - F.pmod(F.hash(*rows.columns), of_month(files.values()))
+    return rows.repartitionById(sum(files.values()), file)
+
+
 @dataclass(frozen=True)
 class Version:
-    """One published state of a `VersionedTable`: the data folder of each of its named parts."""
+    """One published state of a `VersionedTable`: the data folder of each of its named parts.
+
+    `parent` is the number of the version that the change was made on, 0 for none. The `label` names the change,
+    mostly by its period, or by `first..last` for several at once. A derived table may note in `built_from` which
+    version of its source it reflects.
+    """
 
     number: int
     schema: dict[str, Any]
     parts: dict[str, str]
     label: str | None = None
+    parent: int = 0
+    built_from: int | None = None
+
+    def covers(self, label: str) -> bool:
+        """Whether this is the change with that label, or one of several periods among which it is."""
+        first, _, last = (self.label or "").partition("..")
+        return first <= label <= (last or first)
 
 
 class VersionedTable:
@@ -157,19 +332,23 @@ class VersionedTable:
 
     BASE = "base"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, entry: CatalogEntry | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._journal = Journal(spark, self.folder / "_versions")
+        self._entry = entry
 
     def exists(self) -> bool:
         """Whether a version has been published."""
         return self._journal.last_number() > 0
 
+    def version(self, number: int) -> Version:
+        """The version with that number."""
+        return Version(**{"parent": number - 1, **self._journal.read(number)})
+
     def versions(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        for number in range(self._journal.last_number(), 0, -1):
-            yield Version(**self._journal.read(number))
+        return map(self.version, range(self._journal.last_number(), 0, -1))
 
     def current(self) -> Version:
         """The version that readers see."""
@@ -177,67 +356,91 @@ class VersionedTable:
             return version
         raise MissingTable(self.folder.path)
 
+    def lineage(self) -> Iterator[Version]:
+        """The current version and those that led to it, newest first. What was undone is not among them."""
+        version = self.current()
+        yield version
+        while version.parent:
+            version = self.version(version.parent)
+            yield version
+
     def before(self, label: str) -> Version:
-        """The version on which the last change with this label, and its immediate reruns, were made.
+        """The version on which the last change that covers this label, and its immediate reruns, were made.
 
-        If there was no such change, that is the current version.
+        If no such change is in effect, that is the current version.
         """
-        for later, earlier in pairwise(self.versions()):
-            if later.label == label != earlier.label:
-                return earlier
-        return self.current()
+        from_change = dropwhile(lambda version: not version.covers(label), self.lineage())
+        return next(dropwhile(lambda version: version.covers(label), from_change), None) or self.current()
+
+    def is_stored(self, version: Version) -> bool:
+        """Whether a version's data is still there."""
+        return all(map(self.folder.has, version.parts.values()))
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. The frame is not affected by later changes."""
         version = version or self.current()
-        paths = [self.folder / name for name in version.parts.values()]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
-
-    def size(self) -> int:
-        """The bytes that the current version takes up."""
-        return sum(map(self.folder.size, self.current().parts.values()))
+        schema, paths = StructType.fromJson(version.schema), [self.folder / name for name in version.parts.values()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def replace(self, df: DataFrame, label: str | None = None) -> VersionedTable:
+    def replace(self, df: DataFrame, label: str | None = None, built_from: int | None = None) -> VersionedTable:
         """Make `df` the table, with its columns, whether or not the table exists."""
-        number = self._journal.last_number() + 1
-        self.publish(Version(number, df.schema.jsonValue(), {self.BASE: self._write(df)}, label))
+        last = self._journal.last_number()
+        self.publish(Version(last + 1, df.schema.jsonValue(), {self.BASE: self.write(df)}, label, last, built_from))
         return self
 
-    def update(self, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> VersionedTable:
+    def update(
+        self, change: Callable[[DataFrame], DataFrame], label: str | None = None, built_from: int | None = None
+    ) -> VersionedTable:
         """Replace the table's rows by `change(rows)`."""
         old = self.current()
         rows = conform(change(self.read(old)), StructType.fromJson(old.schema))
-        self.publish(Version(old.number + 1, old.schema, {self.BASE: self._write(rows)}, label))
+        self.publish(Version(old.number + 1, old.schema, {self.BASE: self.write(rows)}, label, old.number, built_from))
         return self
 
     def append(self, df: DataFrame, label: str) -> VersionedTable:
         """Add rows without rewriting any. They replace the rows appended under the same label before."""
         old = self.current() if self.exists() else Version(0, df.schema.jsonValue(), {})
         rows = conform(df, StructType.fromJson(old.schema))
-        self.publish(Version(old.number + 1, old.schema, {**old.parts, label: self._write(rows)}, label))
+        self.publish(Version(old.number + 1, old.schema, {**old.parts, label: self.write(rows)}, label, old.number))
         return self
 
     def restore(self, number: int) -> None:
-        """Make an earlier version current again. No data is copied."""
-        earlier = Version(**self._journal.read(number))
+        """Make an earlier version current again, with its own lineage. No data is copied."""
+        earlier = self.version(number)
+        if not self.is_stored(earlier):
+            raise MissingTable(f"version {number} of {self.folder.path} has been removed")
         self.publish(replace(earlier, number=self._journal.last_number() + 1))
 
+    def new_folder(self) -> str:
+        """The name for a data folder that is still to be written and published."""
+        return self.folder.new_name("data")
+
+    def write(self, df: DataFrame) -> str:
+        """Write rows to a new folder, which no reader sees yet, and return its name."""
+        name = self.new_folder()
+        df.write.parquet(self.folder / name)
+        return name
+
     def publish(self, version: Version) -> None:
         """Show a written version to readers. Raises FileExistsError if another writer came first."""
         self._journal.add(version.number, asdict(version))
+        if self._entry:
+            self._entry.show_folders(StructType.fromJson(version.schema), version.parts.values())
 
     def unused_folders(self, keep: int = 2) -> list[str]:
-        """The data folders that none of the newest `keep` versions needs, for a retention policy to remove.
+        """The data folders that none of the newest `keep` versions of the lineage needs.
 
         Ask while no job is writing the table, since a folder that is not yet published counts as unused.
         """
-        needed = {name for version in islice(self.versions(), keep) for name in version.parts.values()}
+        needed = {name for version in islice(self.lineage(), keep) for name in version.parts.values()}
         return [self.folder / name for name in self.folder.names() if name.startswith("data-") and name not in needed]
 
-    def _new_folder(self) -> str:
-        return f"data-{uuid.uuid4().hex}"
+    def retain(self, backups: int) -> list[str]:
+        """Keep the current version and so many before it, and remove the other folders that this run wrote.
 
-    def _write(self, df: DataFrame) -> str:
-        name = self._new_folder()
-        df.write.parquet(self.folder / name)
-        return name
+        Returns the unused folders that stay because an earlier run wrote them.
+        """
+        if backups < 0:
+            raise ValueError("the number of backups cannot be negative")
+        unused = self.unused_folders(backups + 1)
+        return [path for path in unused if not self.folder.remove_own(posixpath.basename(path))]

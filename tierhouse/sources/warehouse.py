@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.rows import scan_period, stack, union_padded
 from tierhouse.session import apply_defaults
+from tierhouse.sources.catalog import CatalogEntry
+from tierhouse.sources.files import Folder
 from tierhouse.sources.tables import MissingTable, PeriodTable, VersionedTable
 
 INPUT_LAYER = "input."
@@ -54,13 +56,19 @@ class Warehouse:
 
     Two layers stand for read-only tables that something else maintains: `input.<table>` for those in `inputs`,
     and `catalog.<database>.<table>` for those in the session's catalog, such as a Hive metastore.
+
+    With a `schema_prefix`, which may be empty, every table that is written is also kept current in that catalog,
+    as `<prefix><layer>.<table>`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inputs: ParquetTables | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, inputs: ParquetTables | None = None, schema_prefix: str | None = None
+    ):
         apply_defaults(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs
+        self.schema_prefix = schema_prefix
 
     def path(self, name: str) -> str:
         """The folder that belongs to a name. No name can point outside the warehouse."""
@@ -70,18 +78,18 @@ class Warehouse:
 
     def partitioned(self, name: str) -> PeriodTable:
         """The table of that name, as one that changes a period at a time."""
-        return PeriodTable(self.spark, self.path(name))
+        return PeriodTable(self.spark, self.path(name), self._entry(name))
 
     def versioned(self, name: str) -> VersionedTable:
         """The table of that name, as one that changes as a whole."""
         if self.partitioned(name).exists():
             raise ValueError(f"{name} is a partitioned table")
-        return VersionedTable(self.spark, self.path(name))
+        return VersionedTable(self.spark, self.path(name), self._entry(name))
 
     def table(self, name: str) -> PeriodTable | VersionedTable:
         """The table of that name, of whichever kind it was created."""
         partitioned = self.partitioned(name)
-        return partitioned if partitioned.exists() else VersionedTable(self.spark, self.path(name))
+        return partitioned if partitioned.exists() else VersionedTable(self.spark, self.path(name), self._entry(name))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table of any kind."""
@@ -99,3 +107,11 @@ class Warehouse:
             return scan_period(self.read(name), period)
         table = self.partitioned(name)
         return table.read(period) if period in table.periods() else None
+
+    def _entry(self, name: str) -> CatalogEntry | None:
+        if self.schema_prefix is None:
+            return None
+        layer, table = name.split(".")
+        # Dropping a schema deletes its folder, so that folder holds none of the tables.
+        location = Folder(self.spark, self.root).uri(f"_schemas/{layer}")
+        return CatalogEntry(self.schema_prefix + layer, table, Folder(self.spark, self.path(name)), location)

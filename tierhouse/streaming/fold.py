@@ -6,15 +6,16 @@ second copy of all of it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierhouse.operators.rows import union_padded
-from tierhouse.sources.tables import VersionedTable
+from tierhouse.sources.buckets import Buckets
+from tierhouse.sources.scratch import materialize, temporary_folder
+from tierhouse.sources.tables import PeriodTable, VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -29,67 +30,46 @@ def writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamW
 
 @dataclass(frozen=True)
 class FoldedTable:
-    """A table that reads as `fold` applied to the rows it started with and all increments so far.
+    """A table that is, after every increment, `fold` applied to the rows it started with and all increments so far.
 
-    `fold` must keep its input's columns, and folding any parts first must not change its result, as holds for
-    sums, maxima and 'the latest rows per key'. The result then cannot depend on how the stream is cut or ordered.
+    `fold` must keep its input's columns and treat each group of equal `keys` on its own, null being a key like any
+    other. Folding any parts first must not change its result, as holds for sums, maxima and 'the latest rows per
+    key'. The result then cannot depend on how the stream is cut or ordered.
 
-    A table of up to `small_bytes` is rewritten with each increment. For a larger one, increments wait in a
-    backlog until they amount to `backlog_share` of its size, so that the bytes written stay in proportion to
-    the increments. `read` folds the backlog in; a reader of `table` itself sees a whole but earlier state.
+    Only the groups that an increment touches are folded. The table is kept in `Buckets`, so the others pass
+    through without a shuffle.
     """
 
     table: VersionedTable
+    keys: Sequence[str]
     fold: Transform
-    small_bytes: int = 128 * 2**20
-    backlog_share: float = 0.1
-
-    @property
-    def checkpoint(self) -> str:
-        """The stream's progress lies inside the table's folder, since neither is of use without the other."""
-        return self.table.folder / "_checkpoint"
-
-    @cached_property
-    def backlog(self) -> VersionedTable:
-        """The increments that wait. It is void whenever `table` has taken in a later one."""
-        return VersionedTable(self.table.spark, self.table.folder / "backlog")
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start absorbing a stream."""
-        return writer(stream, self.checkpoint, every).foreachBatch(self.absorb).start()
+        return writer(stream, checkpoint_of(self.table), every).foreachBatch(self.absorb).start()
 
     def absorb(self, increment: DataFrame, number: int) -> None:
         """Take in the stream's increment with this number, unless it already has been before a failure."""
-        merged, waiting = _last_increment(self.table), _last_increment(self.backlog)
-        if number <= max(merged, waiting):
-            return
-        label = f"{_LABEL}{number}"
-        backlog = [self.backlog.read()] if waiting > merged else []
-        if not self.table.exists():
-            self.table.replace(self.fold(increment), label)
-        elif self._is_worth_rewriting(self.backlog.size() if backlog else 0):
-            self.table.update(lambda stored: self.fold(union_padded(stored, *backlog, increment)), label)
-        elif backlog:
-            self.backlog.append(self.fold(increment), label)
-        else:
-            self.backlog.replace(self.fold(increment), label)
-
-    def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
-        """The up-to-date rows. `narrow` may first pick out whole groups of the fold, to save folding the others."""
-        stored = self.table.current()
-        has_backlog = _last_increment(self.backlog) > _last_increment(self.table)
-        rows = self.table.read(stored).unionByName(self.backlog.read()) if has_backlog else self.table.read(stored)
-        if self.table.current() != stored:
-            # The table was rewritten meanwhile, so what was seen of the backlog may not belong to `stored`.
-            return self.read(narrow)
-        return self.fold(narrow(rows)) if has_backlog else narrow(rows)
-
-    def _is_worth_rewriting(self, backlog_bytes: int) -> bool:
-        size = self.table.size()
-        return size <= self.small_bytes or backlog_bytes >= self.backlog_share * size
-
-
-def _last_increment(table: VersionedTable) -> int:
-    """The number of the last increment written to a table, -1 if there is none."""
+        touched = [self.groups_of(increment)] if self.table.exists() else []
+        publish_once(self.table, self.keys, self.fold(union_padded(*touched, increment)), number)
+
+    def groups_of(self, increment: DataFrame) -> DataFrame:
+        """The stored rows of the groups that an increment touches."""
+        return Buckets(self.table, self.keys).groups_of(increment)
+
+
+def checkpoint_of(table: VersionedTable | PeriodTable) -> str:
+    """A stream's progress lies inside its table's folder, since neither is of use without the other."""
+    return table.folder / "_checkpoint"
+
+
+def publish_once(table: VersionedTable, keys: Sequence[str], groups: DataFrame, number: int) -> None:
+    """Store the groups that the increment with this number has changed, unless the table has them already."""
     labels = (version.label or "" for version in table.versions())
-    return next((int(label.removeprefix(_LABEL)) for label in labels if label.startswith(_LABEL)), -1)
+    if number <= next((int(label.removeprefix(_LABEL)) for label in labels if label.startswith(_LABEL)), -1):
+        return
+    if table.exists():
+        with temporary_folder(table.spark) as scratch:
+            Buckets(table, keys).replace_groups(materialize(groups, scratch), f"{_LABEL}{number}")
+    else:
+        table.replace(groups, f"{_LABEL}{number}")

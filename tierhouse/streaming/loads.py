@@ -2,40 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.functions.periods import PERIOD_PLACEHOLDER
+from tierhouse.functions.periods import fill_period
 from tierhouse.operators.history import period_states, versions_from_states
-from tierhouse.operators.joins import matched
 from tierhouse.operators.merge import current_rows
 from tierhouse.operators.rows import DELETED, stamp_live
 from tierhouse.sources.feeds import Feed, find_deliveries, parse_files
-from tierhouse.sources.files import Folder
-from tierhouse.sources.tables import PeriodTable, VersionedTable
-from tierhouse.streaming.fold import FoldedTable, writer
+from tierhouse.sources.files import Folder, Journal
+from tierhouse.sources.tables import PeriodTable, VersionedTable, no_rows
+from tierhouse.streaming.fold import FoldedTable, checkpoint_of, publish_once, writer
 
 
-def append_ready_files(feed: Feed, folder: Folder, table: PeriodTable) -> None:
-    """Append each of the feed's files that has become ready since the last call, stamped with its period.
+class LoadedFiles:
+    """Which of the files that still lie in the folder a table has loaded, and the `latest` period it ever has."""
+
+    def __init__(self, table: PeriodTable):
+        self._journal = Journal(table.spark, table.folder / "_loaded")
+        self._number = self._journal.last_number()
+        entry = self._journal.read(self._number) if self._number else {"periods": [], "latest": ""}
+        self.periods, self.latest = set(entry["periods"]), entry["latest"]
+
+    def record(self, periods: list[str]) -> None:
+        """Store that these are now loaded."""
+        self._journal.add(self._number + 1, {"periods": periods, "latest": max(self.latest, *periods)})
+
+
+def append_ready_files(feed: Feed, folder: Folder, table: PeriodTable, raw: PeriodTable | None = None) -> None:
+    """Append each of the feed's files that has become ready since the last call, by way of `raw` if that is given.
 
     The file source cannot wait for a check file, and offers no file twice. So each call resumes the stream
     with a pattern for just the files that are ready and not loaded. Those are complete and come in one
-    increment, which replaces their periods and can therefore be repeated after a failure.
+    increment, which replaces their periods and can therefore be repeated after a failure. An empty file makes an
+    empty period.
     """
-    table.create(feed.raw_schema().add(DELETED, "integer"))
-    due = sorted(set(find_deliveries(feed, folder).ready) - set(table.periods()))
-    if not due:
-        return
-    pattern = feed.data_file.replace(PERIOD_PLACEHOLDER, "{" + ",".join(due) + "}")
-    # By default a file is ignored if it is a week older than the newest one, as one waiting for its check may be.
-    lines = folder.spark.readStream.option("maxFileAge", "36500d").text(folder / pattern)
-    rows = writer(stamp_live(parse_files(feed, lines)), table.folder / "_checkpoint", every=None)
-    rows.foreachBatch(lambda increment, _: table.overwrite_periods(increment)).start().awaitTermination()
+    spark, loaded = folder.spark, LoadedFiles(table.create(feed.raw_schema().add(DELETED, "integer")))
+    ready = find_deliveries(feed, folder).ready
+    due = {period: fill_period(feed.data_file, period) for period in ready if period not in loaded.periods}
+    empty = {period for period, name in due.items() if not folder.size(name)}
+
+    def store(rows: DataFrame, expected: Collection[str] = ()) -> None:
+        if raw and (landed := raw.create(feed.raw_schema()).overwrite_periods(rows, expected)):
+            rows = raw.read(*landed)
+        table.overwrite_periods(stamp_live(rows), expected)
+
+    if empty:
+        store(no_rows(spark, feed.raw_schema()), empty)
+    if filled := [name for period, name in due.items() if period not in empty]:
+        # With a slash in them, Hadoop looks the names up instead of listing the folder, where a stray could trip it.
+        pattern = "{" + ",".join(f"{name}/" for name in filled) + "}"
+        # By default a file is ignored if it is a week older than the newest, as one waiting for its check may be.
+        lines = spark.readStream.option("maxFileAge", "36500d").text(folder / pattern)
+        stream = writer(parse_files(feed, lines), checkpoint_of(table), every=None)
+        stream.foreachBatch(lambda increment, _: store(increment)).start().awaitTermination()
+    if due:
+        loaded.record(ready)
 
 
 def append_rows(stream: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -45,7 +70,7 @@ def append_rows(stream: DataFrame, path: str, every: str | None = None) -> Strea
 
 def keyed_table(table: VersionedTable, keys: Sequence[str]) -> FoldedTable:
     """A keyed detail table for a stream of detail rows. An older period that arrives later replaces nothing."""
-    return FoldedTable(table, partial(current_rows, keys=keys))
+    return FoldedTable(table, keys, partial(current_rows, keys=keys))
 
 
 class StreamedHistory:
@@ -60,20 +85,15 @@ class StreamedHistory:
     ):
         self.keys = keys
         self.attributes = attributes
-        self.states = FoldedTable(states, partial(period_states, keys=keys, time=time, attributes=attributes))
-        self.versions = FoldedTable(history, partial(current_rows, keys=keys, sequence="increment"))
+        self.history = history
+        self.states = FoldedTable(states, keys, partial(period_states, keys=keys, time=time, attributes=attributes))
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start absorbing a stream with the keys, `etl_time`, the time and the attributes."""
-        return writer(stream, self.versions.checkpoint, every).foreachBatch(self.absorb).start()
+        return writer(stream, checkpoint_of(self.history), every).foreachBatch(self.absorb).start()
 
     def absorb(self, increment: DataFrame, number: int) -> None:
         """Take in an increment. After a failure between the two tables, the repeat updates only the second."""
         self.states.absorb(increment, number)
-        touched = self.states.read(lambda states: matched(states, increment, self.keys))
-        versions = versions_from_states(touched, self.keys, self.attributes)
-        self.versions.absorb(versions.withColumn("increment", F.lit(number).cast("bigint")), number)
-
-    def read(self) -> DataFrame:
-        """The history."""
-        return self.versions.read().drop("increment")
+        versions = versions_from_states(self.states.groups_of(increment), self.keys, self.attributes)
+        publish_once(self.history, self.keys, versions, number)
