@@ -49,6 +49,11 @@ def test_clearing_takes_out_the_folder_keeps_a_backup_and_may_be_repeated(spark,
     assert [len(data_files(backup)) for backup in log.unused_folders()] == [1]
 
 
+def test_rows_without_a_period_are_not_lost(log):
+    log.load(frame(ROWS, (None, "d")))
+    assert (log.periods(), log.read().count()) == ([FIRST, SECOND, THIRD], 4)
+
+
 def test_reloading_discards_later_periods(log):
     log.reload_from(names("x"), SECOND)
     assert bag(log.read()) == bag([(FIRST, "a"), (SECOND, "x")])

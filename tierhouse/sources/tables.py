@@ -91,7 +91,8 @@ class PeriodTable:
 
     def periods(self) -> list[str]:
         """The periods that have been written, in order, also those that hold no rows."""
-        return sorted(period for unit, home in self._homes().items() for period in self._contents(home, unit) or [unit])
+        found = (period for unit, home in self._homes().items() for period in self._contents(home, unit) or [unit])
+        return sorted(filter(str.isdigit, found))
 
     def read(self, *periods: str) -> DataFrame:
         """The whole table, or some periods of it. For those, no other folder is even listed."""
@@ -119,7 +120,7 @@ class PeriodTable:
             conform(df, schema).write.partitionBy(by).parquet(staging.path)
             for period in expected:
                 staging.make_folder(_partition(by, period))
-            written = _units(staging, by)
+            written = list(filter(str.isdigit, _units(staging, by)))
             self._replace(staging, written, [])
         return written
 
@@ -282,8 +283,8 @@ def _partition(by: str, period: str) -> str:
 
 
 def _units(folder: Folder, by: str) -> list[str]:
-    values = (name.removeprefix(f"{by}=") for name in folder.names() if name.startswith(f"{by}="))
-    return [value for value in values if value.isdigit()]
+    """The values that partitions are named after. Rows without a period lie in one whose value is no number."""
+    return [name.removeprefix(f"{by}=") for name in folder.names() if name.startswith(f"{by}=")]
 
 
 def _month(period: str) -> str:
