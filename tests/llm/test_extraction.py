@@ -26,6 +26,9 @@ CASES = {
         "T" + " word" * 60
     ),
     "<main><p>before<table><tr><td>1<td>2<tr><td>3</table><ul><li>x<li>y</ul></main>": "before 1 2 3 x y",
+    '<div class="main-sidebar-wrap"><article><h2>T</h2><p>' + "long " * 30 + "</article>": "T" + " long" * 30,
+    '<div class="col-8"><h1>T</h1>The story</div><div class="col-4">About us</div>': "T The story",
+    "<table><tr><td>About us<td><h1>T</h1>The story</table>": "T The story",
     "<ARTICLE><P>a</SPAN></DIV> b</ARTICLE>": "a b",
 }
 

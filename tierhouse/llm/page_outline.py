@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from enum import Enum, auto
+from enum import IntEnum, auto
 from functools import lru_cache
 from html import unescape
 
@@ -43,11 +43,12 @@ IMPLIED_ENDS = {
     "option": ("option",),
 }
 
-# Words in a class, id or role that mark what is not the article.
+# Words in a class, id or role that mark readers' comments, and anything else that is not the article.
+COMMENT_WORDS = _names("comment commentlist comments discussion disqus replies reply responses")
 BOILERPLATE_WORDS = _names(
-    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies share sharing side "
+    "ad adbox ads adsbygoogle adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice notification pager pagination popup promo related share sharing side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 
@@ -57,6 +58,9 @@ ARTICLE_WORDS = _names("article entry post story")
 # First words of classes that describe a page's state or topic, such as has-sidebar, and not the element.
 MODIFIERS = _names("has no with without is tag category active current selected first last odd even")
 
+# First words of grid classes, such as col-md-8, whose number is a width and no serial number.
+GRID_WORDS = _names("col column columns grid span small medium large")
+
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -78,12 +82,13 @@ _MENU_LINK_SHARE = 0.7
 _SURROUNDING_SHARE = 0.2
 
 
-class Role(Enum):
+class Role(IntEnum):
     """What an element's tag and attributes say about it."""
 
     PLAIN = auto()
     HEADER = auto()
     SUSPECT = auto()
+    COMMENTS = auto()
     EXCLUDED = auto()
 
 
@@ -91,9 +96,9 @@ class Role(Enum):
 class Element:
     """An element that is not inline, and the range of the page's blocks that it holds.
 
-    `path` hashes the generalised steps from the body down to it. The measures count characters: `all_text` is
-    everything inside, and the others leave out boilerplate. `prose` is what is neither link nor heading, and
-    `own_prose` the part of it that is in no container further in.
+    `path` hashes the generalised steps from the body down to it. The measures count characters: `all_text`
+    leaves out only comments and what is never content, the others all boilerplate. `prose` is what is neither link
+    nor heading, and `own_prose` the part of it that is in no container further in.
     """
 
     tag: str
@@ -104,6 +109,7 @@ class Element:
     first_block: int
     end_block: int = 0
     has_landmark: bool = False
+    has_article: bool = False
     boilerplate: bool = False
     all_text: int = 0
     link_text: int = 0
@@ -129,6 +135,7 @@ class Outline:
     def __init__(self, html: str):
         reader = _Reader(html)
         self.elements, self.blocks = reader.elements, reader.blocks
+        self._n_articles = reader.n_articles
         for element in self.elements[:0:-1]:
             self._measure(element)
         for element in self.elements[1:]:
@@ -148,7 +155,7 @@ class Outline:
         around = [element for element in best.lineage() if element.tag in CONTAINERS]
         if article := next((element for element in around if element.tag == "article"), None):
             return article
-        alike = sum(element.prose for element in self.containers() if element.path == best.path)
+        alike = sum(element.prose for element in self._on_path(best.path))
         for outer in around[1:-1]:
             if outer.prose - outer.own_prose > alike * (1 + _SURROUNDING_SHARE) or best.has_landmark:
                 break
@@ -158,17 +165,25 @@ class Outline:
 
     def text_of(self, path: int) -> str:
         """The blocks in the containers on a path that are not boilerplate, in page order, joined by one space."""
-        chosen = (element for element in self.containers() if element.path == path)
+        chosen = self._on_path(path)
         blocks = (block for element in chosen for block in self.blocks[element.first_block : element.end_block])
         return " ".join(text for text, element in blocks if not element.boilerplate)
 
+    def _on_path(self, path: int) -> list[Element]:
+        """The containers on a path. Nameless ones may have it by chance, so of those, one with a landmark wins."""
+        found = [element for element in self.containers() if element.path == path]
+        return [element for element in found if element.has_landmark and element.step in ("div", "td")] or found
+
     def _measure(self, element: Element) -> None:
         """Decide on an element whose children are measured, and add what it holds to its parent."""
         parent, page_text = element.parent, self.elements[0].all_text
-        if element.role is Role.SUSPECT:
-            # Some sites wrap the whole article in a form, or in a class such as content-sidebar.
-            wraps_page = element.tag == "form" and element.all_text == page_text
-            element.boilerplate = not (wraps_page or element.has_landmark and 2 * element.all_text > page_text)
+        element.has_article |= element.tag == "article"
+        if element.role in (Role.SUSPECT, Role.COMMENTS):
+            # Some sites wrap the whole article in a form, or in a class such as content-sidebar. But comments and
+            # teasers are often articles too.
+            only_article = element.has_article and element.role is Role.SUSPECT and self._n_articles == 1
+            wraps_article = (element.has_landmark or only_article) and 2 * element.all_text > page_text
+            element.boilerplate = not (wraps_article or element.tag == "form" and element.all_text == page_text)
         elif element.tag in CONTAINERS or element.tag in LISTS:
             is_menu = element.link_text > _MENU_LINK_SHARE * (element.link_text + element.prose)
             element.boilerplate = is_menu and not element.has_landmark and element.tag != "article"
@@ -176,6 +191,7 @@ class Outline:
         if element.boilerplate:
             return
         parent.has_landmark |= element.has_landmark
+        parent.has_article |= element.has_article
         parent.link_text += element.link_text
         parent.prose += element.prose
         if element.tag in CONTAINERS:
@@ -192,7 +208,9 @@ class _Reader:
         self._current = Element("body", "body", 0, Role.PLAIN, None, 0)
         self.elements = [self._current]
         self.blocks: list[tuple[str, Element]] = []
-        self._open: Counter[str] = Counter()
+        # Those among the comments do not count.
+        self.n_articles = 0
+        self._open: Counter[str | Role] = Counter()
         self._pending: list[str] = []
         self._pending_links = 0
         # The elements in which a link, and an inline element that is not content, began and are still open.
@@ -235,11 +253,13 @@ class _Reader:
         self._current = Element(tag, step, path, role, self._current, len(self.blocks), has_landmark=tag in LANDMARKS)
         self.elements.append(self._current)
         self._open[tag] += 1
+        self._open[role] += 1
+        self.n_articles += tag == "article" and not self._open[Role.COMMENTS]
 
     def _start_inline(self, tag: str, attributes: str, role: Role) -> None:
         if self._muting:
             self._muting += [tag] * (tag == self._muting[0])
-        elif role is Role.EXCLUDED or role is Role.SUSPECT and not self._open["pre"]:
+        elif role is Role.EXCLUDED or role in (Role.SUSPECT, Role.COMMENTS) and not self._open["pre"]:
             self._muting, self._mute_owner = [tag], self._current
         elif tag == "a" and "href" in attributes.lower():
             self._link_owner = self._current
@@ -272,8 +292,9 @@ class _Reader:
         element = self._current
         element.end_block = len(self.blocks)
         self._open[element.tag] -= 1
+        self._open[element.role] -= 1
         self._current = element.parent
-        if element.parent:
+        if element.parent and element.role not in (Role.EXCLUDED, Role.COMMENTS):
             element.parent.all_text += element.all_text
         if element is self._link_owner:
             self._link_owner = None
@@ -292,11 +313,14 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role]:
 @lru_cache(maxsize=4096)
 def _generalise(tag: str, classes: str, element_id: str, aria_role: str) -> tuple[str, Role]:
     """A step is the tag with its sorted classes, or else its id. Modifiers and serial numbers are left out."""
-    names = [name for name in classes.split() if re.split("[-_]", name.lower())[0] not in MODIFIERS]
-    general = {_SERIAL_NUMBER.sub("*", name.lower()) for name in names or element_id.split()}
+    names = [name for name in classes.split() if _first_word(name) not in MODIFIERS]
+    naming = map(str.lower, names or element_id.split())
+    general = {name if _first_word(name) in GRID_WORDS else _SERIAL_NUMBER.sub("*", name) for name in naming}
     words = {word.lower() for word in _NAME_WORD.findall(" ".join([*names, element_id, aria_role]))}
     if tag in NEVER_CONTENT:
         role = Role.EXCLUDED
+    elif words & COMMENT_WORDS and tag not in HEADINGS:
+        role = Role.COMMENTS
     elif tag == "form" or words & BOILERPLATE_WORDS and tag not in HEADINGS:
         role = Role.SUSPECT
     elif (tag == "header" or "header" in words) and not words & ARTICLE_WORDS and tag not in HEADINGS:
@@ -304,3 +328,7 @@ def _generalise(tag: str, classes: str, element_id: str, aria_role: str) -> tupl
     else:
         role = Role.PLAIN
     return ".".join([tag, *sorted(general)]), role
+
+
+def _first_word(name: str) -> str:
+    return re.split("[-_]", name.lower())[0]
