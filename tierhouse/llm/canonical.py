@@ -6,7 +6,6 @@ import struct
 import unicodedata
 from collections.abc import Iterator
 from enum import IntEnum
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +15,7 @@ from xxhash import xxh3_64_intdigest
 
 from tierhouse.llm.chunks import Ragged, Remembering, convert_chunks, cut_at_word_edges, offsets_of
 from tierhouse.llm.stop_words import ALL_STOP_WORDS
+from tierhouse.llm.tasks import kept_by_worker
 
 # Numbers and units of measure in English words, and the pronouns that change along with a name.
 NUMBER_WORDS = frozenset(
@@ -92,7 +92,7 @@ def readings(texts: pa.Array) -> Iterator[Reading]:
 
     In a template, adjacent slots of one kind are a single placeholder, so "Mary Jane" can stand for "Tom".
     """
-    tokens = convert_chunks(cut_at_word_edges(texts), _tokeniser(), _TOKEN_TYPE)
+    tokens = convert_chunks(cut_at_word_edges(texts), kept_by_worker(Remembering, _tokenise_all), _TOKEN_TYPE)
     values, kinds = (np.ascontiguousarray(tokens.values[field]) for field in _TOKEN_TYPE.names)
     yield Reading(True, Ragged(values, tokens.offsets), np.zeros_like(kinds), values, np.arange(len(values) + 1))
 
@@ -127,7 +127,5 @@ def _tokenise(chunk: bytes) -> bytes:
     return b"".join([_pack_token(xxh3_64_intdigest(plain), kind) for kind, plain in map(classify, tokens)])
 
 
-@cache
-def _tokeniser() -> Remembering:
-    """A Python worker keeps the words it knows from task to task."""
-    return Remembering(lambda chunks: list(map(_tokenise, chunks)))
+def _tokenise_all(chunks: list[bytes]) -> list[bytes]:
+    return list(map(_tokenise, chunks))

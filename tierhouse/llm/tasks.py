@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import batched
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from tierhouse.sources.files import Folder
 from tierhouse.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
+Kept = TypeVar("Kept")
 
 _ARCHIVE = "tierhouse-tasks.zip"
 _SHIPPING = Lock()
@@ -62,6 +65,12 @@ def as_columns(rows: Iterable[tuple]) -> Iterator[Sequence]:
         yield list(zip(*some))
 
 
+@lru_cache(maxsize=1)
+def kept_by_worker(build: Callable[..., Kept], *arguments: Hashable) -> Kept:
+    """`build(*arguments)`, which a Python worker keeps from task to task. It keeps one such thing at a time."""
+    return build(*arguments)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors where it is not installed. This happens once for a context."""
     with _SHIPPING:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import batched
 from pathlib import Path
 
@@ -18,7 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tierhouse.llm.chunks import Ragged, Remembering, convert_chunks, cut_at_word_edges, slices, whole_texts
 from tierhouse.llm.expressions import text_of
-from tierhouse.llm.tasks import Batches, as_columns, map_batches
+from tierhouse.llm.tasks import Batches, as_columns, kept_by_worker, map_batches
 
 # Ids are stored end to end, as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -47,7 +46,7 @@ def token_pieces(
     end = np.array([end_id], ID_TYPE)
 
     def pieces(batches: Batches) -> Iterator[tuple]:
-        encoder = _encoder(definition.value)
+        encoder = kept_by_worker(Encoder, definition.value)
         for batch in slices(batches):
             for doc_id, encoded in zip(batch["id"].to_pylist(), encoder.encode(batch["text"]).split()):
                 ids = np.concatenate([encoded, end])
@@ -66,6 +65,8 @@ class Encoder:
     _CHUNKS_AT_ONCE = 4096
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -93,10 +94,3 @@ class Encoder:
             for some in batched(map(bytes.decode, chunks), self._CHUNKS_AT_ONCE)
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """A Python worker keeps its encoder, and so the words it knows, from task to task."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
