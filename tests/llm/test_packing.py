@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import frame
 from tests.llm.helpers import ODD_TEXTS, by_id, corpus, prose, with_columns_named
+from tests.llm.plain import plain_ids
 from tierhouse.llm.cutting_stock import plan_bins
 from tierhouse.llm.packing import pack, sequences
 from tierhouse.llm.queries import TOKENIZER
@@ -23,19 +24,16 @@ FRAGMENTS = [*"a Z 1 é 漢 😀 . ' 's 'll <|endoftext|>".split(), *" \n\r\t\x1
 
 
 @cache
-def encoders(name):
-    plain = Tokenizer.from_file(str(tokenizer_file(name)))
-    plain.encode_special_tokens = True
-    return Encoder(tokenizer_file(name).read_text()), lambda text: plain.encode(text, add_special_tokens=False).ids
+def encoder(name):
+    return Encoder(tokenizer_file(name).read_text())
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=300, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=5))
 def test_encoding_by_words_gives_the_ids_of_whole_texts(name, texts):
-    encoder, plain = encoders(name)
-    found = encoder.encode(pa.array(["left out", *texts])[1:]).split()
-    assert [ids.tolist() for ids in found] == list(map(plain, texts))
+    found = encoder(name).encode(pa.array(["left out", *texts])[1:]).split()
+    assert [ids.tolist() for ids in found] == [plain_ids(text, name) for text in texts]
 
 
 @settings(deadline=None, database=None)
@@ -64,7 +62,7 @@ def test_every_id_comes_back_from_the_sequences(spark):
         assert piece.start == len(restored[piece.doc_id])
         restored[piece.doc_id] += content[piece.sequence_id][piece.offset : piece.offset + piece.length]
 
-    assert list(restored.values()) == [[*encoders(TOKENIZER)[1](text or ""), 1] for text in texts]
+    assert list(restored.values()) == [[*plain_ids(text or ""), 1] for text in texts]
     for number, row in rows.items():
         assert content[number][sum(row.lengths) :] == [7] * (capacity - sum(row.lengths))
     assert sorted(rows) == list(range(len(rows)))

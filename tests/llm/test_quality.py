@@ -1,38 +1,23 @@
 """Quality rules, against counts in plain Python."""
 
 import re
-from collections import Counter
 from random import Random
 
 import pytest
 
 from tests.helpers import bag
 from tests.llm.helpers import ODD_TEXTS, by_id, corpus, plan_of, prose, with_columns_named
+from tests.llm.plain import plain_counts
 from tierhouse.llm.quality import Rule, assess, keep_passing
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-
-
-def plain_counts(text):
-    words = WORD.findall(text)
-    lines = [line for line in text.split("\n") if WORD.search(line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    occurrences = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if occurrences[window] > 1 for step in range(3)}
-    symbols = len(re.findall(r"[#*$%&|<>]", text))
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
-
 
 def test_the_counts_are_those_of_plain_python(spark):
     random = Random(1)
     jumbles = ["".join(random.choices("ab😀A#<  \n\n\r\x0b\x1c\u00a0", k=random.randrange(80))) for _ in range(300)]
     texts = [*ODD_TEXTS, *jumbles, "x x x", "x x x x", "go " * 50_000, prose(1, 100_000)]
-    found = by_id(assess(corpus(*texts)))
-    for doc_id, text in enumerate(texts):
-        row = found[doc_id]
-        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == plain_counts(
-            text or ""
-        )
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    expected = [(doc_id, *plain_counts(text or "")) for doc_id, text in enumerate(texts)]
+    assert bag(assess(corpus(*texts)).select("doc_id", *counts)) == bag(expected)
 
 
 def test_each_kind_of_junk_breaks_its_rule(spark):

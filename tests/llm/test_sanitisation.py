@@ -8,37 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from tests.llm.helpers import ODD_TEXTS, by_id, corpus, plan_of, prose, with_columns_named
+from tests.llm.plain import KINDS, plain_spans
 from tierhouse.llm.expressions import text_of
 from tierhouse.llm.identifiers import identifier_spans
 from tierhouse.llm.sanitisation import REMOVED, Policy, disclosing_terms, sanitise, sensitive_spans
 
 
-def digits(value):
-    return [int(digit) for digit in re.findall("[0-9]", value)]
-
-
-def is_card(value):
-    doubled = (sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits(value))))
-    return 12 <= len(digits(value)) <= 19 and sum(doubled) % 10 == 0
-
-
-KINDS = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
-    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
-}
-
-
-def plain_spans(text):
-    return sorted(
-        (match.start(), rank, match.end(), kind)
-        for rank, (kind, (pattern, valid)) in enumerate(KINDS.items())
-        for match in re.finditer(pattern, text)
-        if valid(match[0])
-    )
-
-
 def spans_of(texts):
     found = by_id(corpus(*texts).select("doc_id", identifier_spans(text_of("text"))))
     return [[tuple(span[:4]) for span in found[place][1]] for place in range(len(texts))]
@@ -86,6 +61,14 @@ def test_alpha_sets_the_threshold_and_a_taxonomy_the_substitutes(spark, texts):
     assert bag(terms) == bag([("94107", "something local")])
 
 
+def test_a_named_entity_is_protected_along_with_what_gives_it_away(spark):
+    cases = [f"{prose(at)} takes Zentrava for Morb's Disease {prose(at + 10)}" for at in range(4)]
+    policy = Policy(protected=["Morb", "morb's disease"])
+    found = by_id(sanitise(corpus(*cases, *["takes nothing for Morbs"] * 9), policy))
+    assert found[0].text == f"{prose(0)} takes {REMOVED} for [NAME] {prose(10)}"
+    assert found[4].text == "takes nothing for Morbs"
+
+
 def test_nothing_is_left_of_overlapping_identifiers(spark):
     cases = {
         "\N{BOM}😀 +378282246310005 \N{BOM}": "\N{BOM}😀 [PHONE] \N{BOM}",

@@ -76,7 +76,7 @@ def test_a_damaged_archive_is_named_and_not_published(spark, inbox, tmp_path, co
     (inbox / "bad.warc.gz").write_bytes(content)
     with pytest.raises(PythonException, match="bad.warc.gz"):
         warc.normalise(spark, str(inbox), str(tmp_path / "indexed"))
-    assert not list((tmp_path / "indexed").glob("[!_]*"))
+    assert not list((tmp_path / "indexed").iterdir())
 
 
 def test_an_empty_table(spark, tmp_path):

@@ -6,7 +6,8 @@ there, its `rank` among the kinds, its `value`, and the `substitute` that takes
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Collection
 from operator import add
 from typing import NamedTuple
 
@@ -85,8 +86,11 @@ def span(match: Column, rank: int, kind: str, value: Column, substitute: Column)
     return F.struct(*(F.lit(field).alias(name) for name, field in fields.items()), substitute.alias("substitute"))
 
 
-def identifier_spans(text: Column) -> Column:
-    """The spans of a text's valid identifiers, by start and then rank. Those of different kinds may overlap."""
+def identifier_spans(text: Column, names: Collection[str] = ()) -> Column:
+    """The spans of a text's valid identifiers, by start and then rank. Those of different kinds may overlap.
+
+    Where one of the `names` stands as whole words, in any case, it is an identifier of the kind `name`.
+    """
 
     def spans_of(rank: int, identifier: Identifier) -> Column:
         valid = F.filter(matches(text, identifier.pattern), lambda match: identifier.valid(match["value"]))
@@ -94,7 +98,12 @@ def identifier_spans(text: Column) -> Column:
         return F.transform(valid, lambda match: span(match, rank, kind, identifier.plain(match["value"]), tag))
 
     found = F.concat(*(spans_of(rank, identifier) for rank, identifier in enumerate(IDENTIFIERS)))
-    return F.when(text.rlike(_IN_EVERY_IDENTIFIER), F.sort_array(found)).otherwise(F.array().cast(SPANS))
+    found = F.when(text.rlike(_IN_EVERY_IDENTIFIER), found).otherwise(F.array().cast(SPANS))
+    if any(names):
+        longest_first = "|".join(map(re.escape, sorted(filter(None, names), key=len, reverse=True)))
+        named = Identifier("name", rf"(?iU)(?<!\w)(?:{longest_first})(?!\w)", F.isnotnull, F.lower)
+        found = F.concat(found, spans_of(len(IDENTIFIERS), named))
+    return F.sort_array(found)
 
 
 def addressable(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation, after Sánchez and Batet, "C-sanitized" (2016), in built-in Spark only.
 
-The protected entities are the identifiers that the corpus holds (see `identifiers`). Deleting them is not enough
-if a term, such as a surname or a postcode, gives one away. A term t discloses an entity c if
+The protected entities are the identifiers that the corpus holds (see `identifiers`), and any that the policy names.
+Deleting them is not enough if a term, such as a postcode, gives one away. A term t discloses an entity c if
 
     PMI(c, t) = log(p(c, t) / (p(c) p(t)))  >=  IC(c) / alpha = -log(p(c)) / alpha,
 
@@ -11,7 +11,7 @@ term is replaced, wherever it occurs, by a broader one that discloses nothing, o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,12 +43,14 @@ class Policy:
     `min_passages` differently worded passages of different texts: copies are one piece of evidence.
 
     `generalise` is the taxonomy. It gives a term's broader terms, narrowest first, or null if it has none.
+    `protected` names further entities, such as people or diagnoses.
     """
 
     alpha: float = 1.05
     reach: int = 80
     min_passages: int = 3
     generalise: Callable[[Column], Column] = masked_numbers
+    protected: Collection[str] = ()
 
 
 def sensitive_spans(
@@ -63,14 +65,18 @@ def sensitive_spans(
     return marked.select(F.col("row")[id_column].alias(id_column), "spans")
 
 
-def sanitise(docs: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
+def sanitise(
+    docs: DataFrame, policy: Policy = Policy(), text_column: str = "text", length_column: str | None = None
+) -> DataFrame:
     """`docs` with the `sensitive_spans` replaced: an identifier by its kind, a term by a broader one or `REMOVED`.
 
-    Texts without spans, null ones among them, and all other columns stay as they are.
+    Where a text changes, so does its `length_column`. Rows without spans, and all other columns, stay as they are.
     """
     columns = {name: F.col("row")[name] for name in docs.columns}
     redacted = identifiers.redact(F.col("text"), F.col("spans"))
-    columns[text_column] = F.when(F.size("spans") > 0, redacted).otherwise(columns[text_column])
+    for name, value in ((text_column, redacted), (length_column, F.length(redacted))):
+        if name in columns:
+            columns[name] = F.when(F.size("spans") > 0, value).otherwise(columns[name])
     return _marked(docs, policy, text_column).select(*(value.alias(name) for name, value in columns.items()))
 
 
@@ -79,7 +85,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy(), text_column: st
 
     That is its narrowest generalisation that discloses no entity, or else `REMOVED`.
     """
-    scanned = _scanned(docs.select(text_column), text_column)
+    scanned = _scanned(docs.select(text_column), policy, text_column)
     with temporary_folder(docs.sparkSession) as scratch:
         passages = materialize(_passages(scanned, policy), scratch)
         occurrences = scanned.select(F.explode(_with_broader(_terms(F.col("rest")), policy)).alias("term"))
@@ -94,10 +100,10 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy(), text_column: st
         return materialize(terms.join(safe, "term", "left").fillna(REMOVED, ["substitute"]))
 
 
-def _scanned(docs: DataFrame, text_column: str) -> DataFrame:
+def _scanned(docs: DataFrame, policy: Policy, text_column: str) -> DataFrame:
     """Each `row` with its `text`, the spans of its `identifiers`, and the `rest` of the text without them."""
     rows = docs.select(F.struct("*").alias("row"), text_of(text_column).alias("text"))
-    found = F.struct(identifiers.identifier_spans(F.col("text")).alias("identifiers"))
+    found = F.struct(identifiers.identifier_spans(F.col("text"), policy.protected).alias("identifiers"))
     rest = identifiers.blank_out(F.col("text"), F.col("identifiers"))
     return rows.select("row", "text", fields_of(found)).withColumn("rest", rest)
 
@@ -164,7 +170,7 @@ def _over_threshold(passages: DataFrame, frequencies: DataFrame, n_docs: int, po
 
 def _marked(docs: DataFrame, policy: Policy, text_column: str) -> DataFrame:
     """Each `row` with its `text` and all its `spans`. Terms are located only in texts that have a disclosing one."""
-    scanned = _scanned(docs, text_column).withColumn("text_hash", F.xxhash64("text"))
+    scanned = _scanned(docs, policy, text_column).withColumn("text_hash", F.xxhash64("text"))
     holders = (
         scanned.select("text_hash", F.explode(_terms(F.col("rest"))).alias("term"))
         .join(disclosing_terms(docs, policy, text_column), "term")
@@ -174,7 +180,7 @@ def _marked(docs: DataFrame, policy: Policy, text_column: str) -> DataFrame:
 
     def as_span(match: Column) -> Column:
         term = F.lower(match["value"])
-        return identifiers.span(match, len(identifiers.IDENTIFIERS), "term", term, F.col("substitutes")[term])
+        return identifiers.span(match, len(identifiers.IDENTIFIERS) + 1, "term", term, F.col("substitutes")[term])
 
     every_term = F.transform(identifiers.matches(F.col("rest"), f"[^{_SEPARATORS}]+"), as_span)
     disclosing = F.filter(every_term, lambda one: one["substitute"].isNotNull())

@@ -204,8 +204,13 @@ def _creating(folder: str, name: str) -> Iterator[BinaryIO]:
     """A file that gets its name once it is whole."""
     system, path = _resolve(folder)
     draft = f"{path}/_draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-        yield file
+    file = system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with file:
+            yield file
+    except Exception:
+        system.delete_file(draft)
+        raise
     system.move(draft, f"{path}/{name}")
 
 
