@@ -7,7 +7,6 @@ the columns of `documents`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierhouse.llm import decontamination, jaccard, quality, queries, sanitisation
 from tierhouse.sources.scratch import materialize, temporary_folder
@@ -31,7 +30,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the terms that disclose them. Every document stays, and `n_chars` follows its text."""
-    return sanitisation.sanitise(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return sanitisation.sanitise(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
