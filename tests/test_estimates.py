@@ -138,7 +138,7 @@ def test_every_active_business_gets_a_risk_and_its_true_outcome(spark, folder, l
         ended, others = table.decommissioned.sum(), (~table.decommissioned).sum()
         quality = (table.risk.rank()[table.decommissioned].mean() - (ended + 1) / 2) / others
         assert quality >= 0.7
-        assert risk.ranking_quality(scores) == pytest.approx(quality, abs=0.005)
+        assert risk.ranking_quality(scores) == pytest.approx(quality, abs=1e-9)
 
 
 def test_features_know_nothing_of_later_days(spark, tmp_path):
@@ -159,3 +159,9 @@ def test_features_know_nothing_of_later_days(spark, tmp_path):
         "biz_order_his": [row | {"delete_time": datetime(2019, 2, 20)} for row in tables["biz_order_his"]],
     }
     assert features("all", tables) == features("known", as_known)
+
+
+def test_the_area_under_the_curve_is_exact_also_for_many_distinct_scores(spark):
+    outcome = (F.col("id") % 5 == 4).alias("decommissioned")
+    scores = spark.range(20_000).select((F.col("id") / 20_000).alias("risk"), outcome)
+    assert risk.ranking_quality(scores) == pytest.approx(4001 / 8000, abs=1e-9)
