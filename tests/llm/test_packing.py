@@ -10,7 +10,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tests.helpers import frame
 from tests.llm.helpers import ODD_TEXTS, by_id, corpus, prose, with_columns_named

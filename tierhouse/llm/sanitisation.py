@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm import identifiers
 from tierhouse.llm.expressions import fields_of, let, text_of
+from tierhouse.llm.stop_words import ALL_STOP_WORDS
 from tierhouse.operators.skew import per_key
 from tierhouse.sources.scratch import materialize, temporary_folder
 
@@ -150,7 +151,7 @@ def _passages(scanned: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _over_threshold(passages: DataFrame, frequencies: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
-    """The terms whose mutual information with some entity reaches that entity's threshold."""
+    """The terms, other than function words, whose mutual information with an entity reaches its threshold."""
     holders = passages.select("entity", "text_hash", "copies").distinct()
     entities = per_key(holders, ["entity"], F.sum("copies").alias("with_entity"), F.count("*").alias("n_texts"))
     meetings = (
@@ -160,7 +161,7 @@ def _over_threshold(passages: DataFrame, frequencies: DataFrame, n_docs: int, po
         .agg(F.min("wording").alias("wording"))
         .groupBy("entity", "with_entity", "term")
         .agg(F.sum("copies").alias("with_both"), F.count_distinct("wording").alias("n_passages"))
-        .where(F.col("n_passages") >= policy.min_passages)
+        .where((F.col("n_passages") >= policy.min_passages) & ~F.col("term").isin(sorted(ALL_STOP_WORDS)))
     )
     information = F.log2(n_docs / F.col("with_entity"))
     mutual_information = information + F.log2(F.col("with_both") / F.col("with_term"))
