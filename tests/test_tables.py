@@ -209,11 +209,14 @@ def test_two_undos_give_the_original_table_and_a_new_change_builds_on_that(table
     assert bag(table.read(table.replace(names("d"), SECOND).before(SECOND))) == bag([("a",)])
 
 
-def test_retention_keeps_what_the_backups_use_and_what_this_run_did_not_write(table, monkeypatch):
+def test_retention_keeps_what_the_backups_use_and_what_this_run_did_not_write(warehouse, table, monkeypatch):
     monkeypatch.setattr(files, "_OWN_PATHS", set())
+    table = warehouse.versioned("dwd.things", backups=1)
     table.replace(names("b")).replace(names("c")).append(names("d"), "more").replace(names("e"))
+    with pytest.raises(SparkRuntimeException):
+        table.update(lambda old: failing(old, "name"))
     for _ in range(2):
-        assert table.retain(backups=1) == [table.folder / table.version(1).parts[table.BASE]]
+        assert table.retain() == [table.folder / table.version(1).parts[table.BASE]]
     assert [version.number for version in table.versions() if not table.is_stored(version)] == [2]
     with pytest.raises(MissingTable):
         table.restore(2)

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.periods import PERIOD_PLACEHOLDER, Grain, fill_period, period_of
-from tierhouse.operators.audit import count_differences
+from tierhouse.operators.audit import changed_groups
 from tierhouse.operators.history import apply_snapshot, empty_history, snapshot_conflicts
 from tierhouse.operators.joins import matched, unmatched
 from tierhouse.operators.rows import STAT_TIME, in_snapshot, scan_period, union_padded
+from tierhouse.sources.buckets import Buckets
 from tierhouse.sources.scratch import materialize, temporary_folder
 from tierhouse.sources.warehouse import Warehouse
 
@@ -55,14 +56,15 @@ class SqlQuery:
 
 @dataclass(frozen=True)
 class Refresh:
-    """Replace all rows of `target`, which is created if absent."""
+    """Replace all rows of `target`, which is created if absent and keeps so many `backups`, by default all."""
 
     rows: Builder
     target: str
+    backups: int | None = None
 
     def run(self, warehouse: Warehouse, period: str) -> DataFrame:
         """Publish the new table and return it."""
-        return warehouse.versioned(self.target).replace(self.rows(warehouse, period), label=period).read()
+        return warehouse.versioned(self.target, self.backups).replace(self.rows(warehouse, period), period).read()
 
 
 @dataclass(frozen=True)
@@ -130,11 +132,13 @@ class RestateMart:
         current = source.current()
         old, detail = source.read(reflected), source.read(current)
         delta, day = scan_period(detail, period), period_of(self.time).alias(STAT_TIME)
-        changes = [delta, matched(old, delta, self.keys), scan_period(old, period)]
-        if (current.parent, current.label) != (reflected.number, period) and current.parts != reflected.parts:
-            changes.append(count_differences(old, detail, "_before", "_after"))
+        days = [rows.select(day) for rows in (delta, matched(old, delta, self.keys), scan_period(old, period))]
+        is_next = (current.parent, current.label) == (reflected.number, period)
+        if current.parts != reflected.parts and not (is_next and Buckets(source, self.keys).stored_count(current)):
+            # More has happened than this period's merge by key.
+            days.append(changed_groups(old, detail, day))
         with temporary_folder(warehouse.spark) as scratch:
-            touched = materialize(union_padded(*changes).select(day).distinct(), scratch)
+            touched = materialize(union_padded(*days).distinct(), scratch)
             fresh = self.summarise(matched(detail.select("*", day), touched, [STAT_TIME]).drop(STAT_TIME))
             fresh = fresh.withColumn("restated_by", F.lit(period))
             mart.update(lambda rows: unmatched(rows, touched, [STAT_TIME]).unionByName(fresh), period, current.number)

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierhouse.functions.periods import fill_period
-from tierhouse.operators.audit import count_differences
+from tierhouse.operators.audit import changed_groups
 from tierhouse.operators.merge import current_rows, upsert_on
 from tierhouse.operators.rows import PERIOD, stamp_live
 from tierhouse.sources.buckets import Buckets
@@ -112,7 +113,7 @@ class Merge:
 
     def run(self, warehouse: Warehouse, period: str) -> DataFrame:
         """Publish the merged table as a version labelled with the period, and return it."""
-        table = warehouse.versioned(self.target)
+        table = warehouse.versioned(self.target, self.backups)
         delta = self.delta(warehouse, period)
         if delta is None:
             return table.read()
@@ -122,8 +123,6 @@ class Merge:
             table.update(lambda old: upsert_on(old, delta, self.condition, period, self.keys, self.greatest), period)
         else:
             Buckets(table, self.keys, self.buckets).merge(delta, period)
-        if self.backups is not None and (left := table.retain(self.backups)):
-            log.warning("%s has %d unused folders of earlier runs, which may be removed", self.target, len(left))
         return table.read()
 
 
@@ -150,8 +149,8 @@ class Repair:
         raw, folder = warehouse.partitioned(self.source), Folder(warehouse.spark, self.folder)
         landed = raw.create(self.feed.raw_schema()).periods()
         if resent := sorted(set(find_deliveries(self.feed, folder).ready) & set(landed)):
-            differences = count_differences(raw.read(*resent), read_deliveries(self.feed, folder, resent), "old", "new")
-            if stale := sorted(row[PERIOD] for row in differences.select(PERIOD).distinct().collect()):
+            differing = changed_groups(raw.read(*resent), read_deliveries(self.feed, folder, resent), F.col(PERIOD))
+            if stale := sorted(row[PERIOD] for row in differing.collect()):
                 corrected = read_deliveries(self.feed, folder, stale)
                 self._merge_again(warehouse, landed, stale, corrected)
                 raw.overwrite_periods(corrected, stale)

@@ -70,6 +70,20 @@ def count_differences(left: DataFrame, right: DataFrame, left_count: str, right_
     )
 
 
+def changed_groups(old: DataFrame, new: DataFrame, group: Column) -> DataFrame:
+    """The values of `group` whose rows differ between two frames with the same columns.
+
+    Groups are compared by the sum of their rows' 64-bit hashes, so no row is shuffled.
+    """
+
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        row_hash = F.xxhash64(*old.columns, *map(F.isnull, old.columns))
+        return df.select(group, (row_hash.cast("decimal(20, 0)") * sign).alias("_hash"))
+
+    both = signed(old, -1).union(signed(new, 1))
+    return both.groupBy(both.columns[0]).agg(F.sum("_hash").alias("_hash")).where(F.col("_hash") != 0).drop("_hash")
+
+
 def merge_effects(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per period, what merging the periods in order inserts and replaces, without running the merges.
 

@@ -26,8 +26,8 @@ def attach(df: DataFrame, value: str, table: DataFrame, key: str, columns: Mappi
     That makes it an inner join, which adaptive execution can split on either side, provided that both come straight
     from a shuffle. So the join has a hash of its own among its keys, and cannot run on in the stage of an earlier one.
     """
-    seed = F.lit(",".join(columns))
-    same = (F.xxhash64(seed, value) == F.xxhash64(seed, "_entry")) & F.col(value).eqNullSafe(F.col("_entry"))
+    seed, sought = F.lit(",".join(columns)), F.col(value).cast(table.schema[key].dataType)
+    same = (F.xxhash64(seed, sought) == F.xxhash64(seed, "_entry")) & sought.eqNullSafe(F.col("_entry"))
     return df.join(_entries(table, key, columns), same).drop("_entry")
 
 

@@ -15,6 +15,9 @@ from tierhouse.streaming.fold import FoldedTable
 from tierhouse.streaming.loads import StreamedHistory, append_ready_files, append_rows, keyed_table
 from tierhouse.streaming.replay import arrivals, replay
 
+# Every increment makes a version of its table. So many are kept besides the current one.
+BACKUPS = 1
+
 
 def stream_feed_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append each decommissioning file once, as soon as both it and its check file have arrived."""
@@ -29,7 +32,7 @@ def stream_feed_append(spark: SparkSession, folder: str) -> DataFrame:
 def stream_keyed_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the orders' keyed detail table current, in whatever order their increments arrive."""
     warehouse = new_warehouse(spark, folder)
-    table = keyed_table(warehouse.versioned("dwd.biz_order"), RECORD)
+    table = keyed_table(warehouse.versioned("dwd.biz_order", BACKUPS), RECORD)
     replay(lambda orders: table.follow(stamp_live(orders)), warehouse.read("input.biz_order_ods"))
     return warehouse.read("dwd.biz_order")
 
@@ -52,7 +55,7 @@ def stream_order_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 def stream_order_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a daily mart of order changes current, counting late rows on the day they happened."""
     warehouse = new_warehouse(spark, folder)
-    mart = FoldedTable(warehouse.versioned("mart.order_changes"), running.CHANGE_KEYS, running.fold_changes)
+    mart = FoldedTable(warehouse.versioned("mart.order_changes", BACKUPS), running.CHANGE_KEYS, running.fold_changes)
     source = warehouse.read("input.biz_order_ods").select("id", PERIOD, "update_time", "area_code", "order_price")
     replay(lambda orders: mart.follow(running.order_changes(orders)), source)
     return warehouse.read("mart.order_changes")
@@ -61,7 +64,7 @@ def stream_order_mart(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_work_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each business's latest work job current from a stream of live rows and one of deleted rows."""
     warehouse = new_warehouse(spark, folder)
-    table = FoldedTable(warehouse.versioned("dwd.latest_work_job"), BUSINESS, latest_work_jobs)
+    table = FoldedTable(warehouse.versioned("dwd.latest_work_job", BACKUPS), BUSINESS, latest_work_jobs)
     sources = warehouse.read("input.work_job"), warehouse.read("input.work_job_del")
     replay(lambda jobs, deleted: table.follow(named_work_jobs(jobs, deleted)), *sources)
     return warehouse.read("dwd.latest_work_job")
@@ -70,7 +73,7 @@ def stream_latest_work_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_business_liveness(spark: SparkSession, folder: str) -> DataFrame:
     """Track from the order and decommissioning streams whether each business is live."""
     warehouse = new_warehouse(spark, folder)
-    table = FoldedTable(warehouse.versioned("dwd.business_liveness"), BUSINESS, running.fold_events)
+    table = FoldedTable(warehouse.versioned("dwd.business_liveness", BACKUPS), BUSINESS, running.fold_events)
     source = warehouse.read("input.biz_order_ods").select("buid", "edition", *ACTIVITY_TIMES)
     sources = source, warehouse.read("input.biz_order_his")
     replay(lambda orders, deletions: table.follow(running.business_events(orders, deletions)), *sources)
@@ -80,7 +83,7 @@ def stream_business_liveness(spark: SparkSession, folder: str) -> DataFrame:
 def stream_order_history(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the history of the orders' status and price current, repairing it when a period arrives late."""
     warehouse = new_warehouse(spark, folder)
-    tables = warehouse.versioned("dim.order_history"), warehouse.versioned("dim.order_states")
+    tables = warehouse.versioned("dim.order_history", BACKUPS), warehouse.versioned("dim.order_states", BACKUPS)
     history = StreamedHistory(*tables, RECORD, "update_time", ORDER_TRACKED)
     replay(history.follow, warehouse.read("input.biz_order_ods").select("id", PERIOD, "update_time", *ORDER_TRACKED))
     return warehouse.read("dim.order_history")

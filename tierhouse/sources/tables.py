@@ -7,6 +7,7 @@ What an earlier run stored is never deleted here: `unused_folders` lists what ma
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
@@ -25,6 +26,8 @@ from tierhouse.operators.rows import PERIOD
 from tierhouse.sources.catalog import CatalogEntry
 from tierhouse.sources.files import Folder, Journal
 
+log = logging.getLogger(__name__)
+
 # The period, or the compacted month, in whose folder a row lies.
 STORED_PERIOD = "stored_period"
 
@@ -108,7 +111,7 @@ class PeriodTable:
         rows, name = conform(df.withColumn(by, F.lit(period)), schema).drop(by), _partition(by, period)
         with self.folder.staging() as staging:
             rows.write.parquet(staging / name)
-            self._replace(staging, [period], list(clearing))
+            self._replace(staging, [period], sorted(set(clearing) - {period}))
 
     def overwrite_periods(self, df: DataFrame, expected: Iterable[str] = ()) -> list[str]:
         """Replace, in one job, every period in which `df` has rows, and make other `expected` ones empty.
@@ -329,15 +332,20 @@ class VersionedTable:
     New rows go to a new folder and become visible through a single journal entry. Readers therefore see the
     old table or the new one, a write that fails or is killed changes nothing, a change may read the table it
     replaces, and earlier versions can be restored without having been copied.
+
+    With a number of `backups`, older versions are removed whenever a new one has become current; see `retain`.
     """
 
     BASE = "base"
 
-    def __init__(self, spark: SparkSession, path: str, entry: CatalogEntry | None = None):
+    def __init__(self, spark: SparkSession, path: str, entry: CatalogEntry | None = None, backups: int | None = None):
+        if backups is not None and backups < 0:
+            raise ValueError("the number of backups cannot be negative")
         self.spark = spark
         self.folder = Folder(spark, path)
         self._journal = Journal(spark, self.folder / "_versions")
         self._entry = entry
+        self._backups = backups
 
     def exists(self) -> bool:
         """Whether a version has been published."""
@@ -427,6 +435,8 @@ class VersionedTable:
         self._journal.add(version.number, asdict(version))
         if self._entry:
             self._entry.show_folders(StructType.fromJson(version.schema), version.parts.values())
+        if left := self.retain():
+            log.warning("%s has %d unused folders of earlier runs, which may be removed", self.folder.path, len(left))
 
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The data folders that none of the newest `keep` versions of the lineage needs.
@@ -436,12 +446,11 @@ class VersionedTable:
         needed = {name for version in islice(self.lineage(), keep) for name in version.parts.values()}
         return [self.folder / name for name in self.folder.names() if name.startswith("data-") and name not in needed]
 
-    def retain(self, backups: int) -> list[str]:
-        """Keep the current version and so many before it, and remove the other folders that this run wrote.
+    def retain(self) -> list[str]:
+        """Keep the current version and its backups, and remove the table's other folders that this run wrote.
 
-        Returns the unused folders that stay because an earlier run wrote them.
+        Returns the unused folders that stay because an earlier run wrote them. Without a number of backups,
+        nothing is removed.
         """
-        if backups < 0:
-            raise ValueError("the number of backups cannot be negative")
-        unused = self.unused_folders(backups + 1)
+        unused = [] if self._backups is None else self.unused_folders(self._backups + 1)
         return [path for path in unused if not self.folder.remove_own(posixpath.basename(path))]

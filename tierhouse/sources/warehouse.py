@@ -80,16 +80,16 @@ class Warehouse:
         """The table of that name, as one that changes a period at a time."""
         return PeriodTable(self.spark, self.path(name), self._entry(name))
 
-    def versioned(self, name: str) -> VersionedTable:
-        """The table of that name, as one that changes as a whole."""
+    def versioned(self, name: str, backups: int | None = None) -> VersionedTable:
+        """The table of that name, as one that changes as a whole and keeps so many `backups`, by default all."""
         if self.partitioned(name).exists():
             raise ValueError(f"{name} is a partitioned table")
-        return VersionedTable(self.spark, self.path(name), self._entry(name))
+        return VersionedTable(self.spark, self.path(name), self._entry(name), backups)
 
     def table(self, name: str) -> PeriodTable | VersionedTable:
         """The table of that name, of whichever kind it was created."""
         partitioned = self.partitioned(name)
-        return partitioned if partitioned.exists() else VersionedTable(self.spark, self.path(name), self._entry(name))
+        return partitioned if partitioned.exists() else self.versioned(name)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table of any kind."""
