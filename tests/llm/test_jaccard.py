@@ -1,33 +1,16 @@
 """The similarity join, against a comparison of all pairs."""
 
-import re
-from itertools import combinations
 from random import Random
 
 import pytest
 
 from tests.helpers import bag, frame
 from tests.llm.helpers import ODD_TEXTS, corpus, prose, with_columns_named
+from tests.llm.plain import brute_force
+from tierhouse.llm import jaccard
 from tierhouse.llm.jaccard import drop_near_duplicates, similarity_classes
 
 
-def brute_force(texts, width=5, percent=80):
-    sets = []
-    for text in texts:
-        words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()})
-    components, links = list(range(len(sets))), [0] * len(sets)
-    for one, other in combinations(range(len(sets)), 2):
-        shared = len(sets[one] & sets[other])
-        if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
-            links[one] += 1
-            links[other] += 1
-            low, high = sorted((components[one], components[other]))
-            if low != high:
-                components = [low if component == high else component for component in components]
-    return list(zip(range(len(sets)), map(len, sets), components, links))
-
-
 def edited(text, random, edits):
     words = text.split()
     for _ in range(edits):
@@ -46,16 +29,31 @@ def test_families_chains_and_common_passages_equal_brute_force(spark):
     long_pair = [prose(4, 20_000), edited(prose(4, 20_000), random, 300)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", *family, *chain, *with_passage, *long_pair]
     random.shuffle(texts)
-    assert bag(similarity_classes(corpus(*texts), group_size=32)) == bag(brute_force(texts))
+    expected = brute_force(texts)
+    assert bag(similarity_classes(corpus(*texts), count_links=True, group_size=32)) == bag(expected)
+    assert bag(similarity_classes(corpus(*texts), group_size=32)) == bag([row[:3] for row in expected])
 
 
-@pytest.mark.parametrize(("width", "percent"), [(1, 80), (2, 50)])
-def test_sets_of_few_words_equal_brute_force_also_at_the_threshold(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "count_links"), [(1, 80, True), (1, 80, False), (2, 50, False)])
+def test_sets_of_few_words_equal_brute_force_also_at_the_threshold(spark, width, percent, count_links):
     random = Random(2)
     texts = [" ".join(random.choices("abcdefghijklmn", k=random.randrange(12))) for _ in range(300)]
     texts += ["p q r s", "p q r s t"]
-    found = similarity_classes(corpus(*texts), width, percent, group_size=8)
-    assert bag(found) == bag(brute_force(texts, width, percent))
+    found = similarity_classes(corpus(*texts), width, percent, count_links, group_size=8)
+    assert bag(found) == bag([row[: 3 + count_links] for row in brute_force(texts, width, percent)])
+
+
+def test_the_groups_of_a_flood_of_near_copies_are_searched_once_each(spark, monkeypatch):
+    meetings, search = [], jaccard._search
+
+    def counting(matrix, pairs, percent):
+        meetings.append(pairs.count())
+        return search(matrix, pairs, percent)
+
+    monkeypatch.setattr(jaccard, "_search", counting)
+    found = similarity_classes(corpus(*(f"{prose(1)} page {number}" for number in range(2000))), group_size=20)
+    assert bag(found.select("component_id")) == bag([(0,)] * 2000)
+    assert sum(meetings) <= 2000 / 20
 
 
 def test_dropping_keeps_the_least_id_with_its_repeats_and_columns(spark):

@@ -14,10 +14,7 @@ import pytest
 import corpus_pipeline
 from tests.helpers import bag, frame
 from tests.llm.helpers import ODD_TEXTS, by_id, prose, with_columns_named
-from tests.llm.test_jaccard import brute_force
-from tests.llm.test_packing import encoders
-from tests.llm.test_quality import plain_counts
-from tests.llm.test_sanitisation import KINDS, plain_spans
+from tests.llm.plain import KINDS, brute_force, plain_counts, plain_ids, plain_spans
 from tierhouse.llm import queries, queries_sql
 from tierhouse.sources.scratch import materialize
 
@@ -69,7 +66,7 @@ def test_benchmark_leaks_are_the_documents_with_a_long_run_of_an_item(spark, sam
 
 
 def test_packed_pieces_hold_every_id_once_with_little_padding(spark, sample, texts):
-    ids = {doc_id: np.array([*encoders(queries.TOKENIZER)[1](text), 1], "<u4") for doc_id, text in texts.items()}
+    ids = {doc_id: np.array([*plain_ids(text), 1], "<u4") for doc_id, text in texts.items()}
     filled, placed = defaultdict(int), defaultdict(int)
     for piece in queries.packed_pieces(spark, sample).orderBy("sequence_id", "offset").collect():
         own = ids[piece.doc_id]
@@ -92,7 +89,7 @@ def test_license_findings_have_every_place_of_the_base_phrases(spark, sample, te
 
 
 def test_near_duplicate_classes_equal_brute_force(spark, sample, texts):
-    assert bag(queries.near_duplicate_classes(spark, sample)) == bag(brute_force(texts.values()))
+    assert bag(queries.near_duplicate_classes(spark, sample)) == bag([row[:3] for row in brute_force(texts.values())])
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, sample, texts):
@@ -114,7 +111,7 @@ def test_personal_data_spans_are_those_of_plain_regular_expressions(spark, sampl
 
 
 def store_tables(folder, texts, item):
-    rows = [(doc_id, text, None, "test", text and len(text)) for doc_id, text in enumerate(texts) if text != ""]
+    rows = [(doc_id, text, None, "test", len(text or "")) for doc_id, text in enumerate(texts)]
     with_columns_named(frame(DOCUMENTS, *rows), "kept", "spans").write.parquet(str(folder / "documents.parquet"))
     frame("item_id long, text string", (0, item)).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
@@ -130,7 +127,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         assert (docs.dtypes, sorted(by_id(docs))) == (first.dtypes, kept)
     final = {0: prose(0), 3: f"{prose(3)} [EMAIL]"}
     assert bag(docs.select("doc_id", "text", "n_chars")) == bag([(at, text, len(text)) for at, text in final.items()])
-    tokens = [(doc_id, len(encoders(queries.TOKENIZER)[1](text)) + 1) for doc_id, text in final.items()]
+    tokens = [(doc_id, len(plain_ids(text)) + 1) for doc_id, text in final.items()]
     assert bag(corpus_pipeline.run(spark, folder).select("doc_id", "length")) == bag(tokens)
 
 

@@ -9,11 +9,14 @@ place of their learned partitioning:
 
 The bound is computed for groups that have a leading shingle in common: the rarest shingles of two linked sets
 always meet. Links are never listed. A task reports how many it found, and just enough to keep the sets connected.
+
+A flood of near copies fills many groups. These are first searched against one of them, and the sets that this
+connects are not compared with one another again, unless their links are to be counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -31,6 +34,8 @@ from tierhouse.operators.skew import per_key
 from tierhouse.session import settings
 from tierhouse.sources.scratch import materialize, temporary_folder
 
+Store = Callable[[DataFrame], DataFrame]
+
 # The shingles of a group's members together, about. It bounds groups of long texts.
 _GROUP_SHINGLES = 200_000
 
@@ -50,16 +55,19 @@ def similarity_classes(
     docs: DataFrame,
     width: int = 5,
     percent: int = 80,
-    group_size: int = 512,
+    count_links: bool = False,
+    group_size: int = 256,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row for each row of `docs`: its integer id, `n_shingles`, `component_id` and `n_links`.
+    """One row for each row of `docs`: its integer id, `n_shingles` and `component_id`.
 
     Two rows link if their sets of `width`-word shingles have an intersection of at least `percent` % of their
-    union. `component_id` is the least id that links reach, the row's own included, and `n_links` counts the other
-    rows that it links to directly. `group_size` changes only how the work is divided. Shingles and sets are
-    compared by 64-bit hashes; nothing else is approximate.
+    union. `component_id` is the least id that links reach, the row's own included. `group_size` changes only how
+    the work is divided. Shingles and sets are compared by 64-bit hashes; nothing else is approximate.
+
+    `count_links` adds `n_links`, the number of other rows that a row links to directly. For that, all different
+    texts in a flood of near copies must be compared, group by group.
 
     A null or blank text has no shingles and links to nothing. Repeated rows are copies of one another. Rows
     without an id are left out.
@@ -74,12 +82,13 @@ def similarity_classes(
         sets = store(_distinct_sets(summary))
         shared = shared_shingles(texts, summary, width, percent, scratch)
         candidates = store(_with_families(shared, percent).join(sets, SET_KEY))
-        matrix = store(_token_group_matrix(candidates, percent, group_size))
+        candidates = candidates.withColumn("flood", F.lit(None).cast("long"))
+        if not count_links:
+            candidates = _with_floods(candidates, percent, group_size, store)
+        matrix = store(_token_group_matrix(candidates, _family_sizes(candidates, group_size), percent))
         found = store(_search(matrix, store(_meeting_groups(matrix, percent)), percent))
-        edges = found.where(F.col("node") != F.col("partner")).select(
-            F.greatest("node", "partner").alias("node"), F.least("node", "partner").alias("parent")
-        )
-        classes = _classes(summary, sets, found, collapse_to_stars(edges.distinct(), scratch))
+        stars = collapse_to_stars(_edges(found.drop("n_links").union(candidates.select("node", "flood"))), scratch)
+        classes = _classes(summary, sets, stars, found if count_links else None)
         return materialize(classes.withColumnRenamed("id", id_column))
 
 
@@ -118,45 +127,76 @@ def _with_families(shared: DataFrame, percent: int) -> DataFrame:
     return shared.select(*SET_KEY, "shingles", family.alias("family"))
 
 
-def _token_group_matrix(candidates: DataFrame, percent: int, group_size: int) -> DataFrame:
-    """One row for each group: the `union` of its shingles, the `leading` ones, and its `members`.
+def _family_sizes(candidates: DataFrame, group_size: int) -> DataFrame:
+    """Into how many groups, or `parts`, each family must be split to bound their members and shingles."""
+    load = F.greatest(F.count("*") / group_size, F.sum("n_shingles") / _GROUP_SHINGLES)
+    return per_key(candidates, ["family"], F.ceil(load).alias("parts"))
 
-    A large family is split into as many groups as it takes to bound their members and shingles.
+
+def _token_group_matrix(candidates: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """One row for each group of these families: the `union` of its shingles, the `leading` ones, and its `members`.
+
+    No member shares enough to link to a set with more shingles than `largest_partner`.
     """
-    load = F.greatest(F.count("*") / group_size, F.sum("n_shingles") / _GROUP_SHINGLES)
-    families = per_key(candidates, ["family"], F.ceil(load).alias("parts"))
     leading = F.slice("shingles", 1, _leading_count(percent))
+    largest_partner = F.floor(F.size("shingles").cast("long") * (100 + percent) / percent) - F.col("n_shingles")
     return (
         candidates.join(families, "family")
         .withColumn("group", F.xxhash64("family", F.pmod("digest", "parts")))
         .repartition("group")
-        .groupBy("group")
+        .groupBy("group", "family", "flood")
         .agg(
             F.collect_list(F.struct("node", "copies", "n_shingles", "shingles")).alias("members"),
             F.array_distinct(F.flatten(F.collect_list(leading))).alias("leading"),
-            F.min("n_shingles").cast("long").alias("smallest"),
-            F.max("n_shingles").cast("long").alias("largest"),
+            F.min("n_shingles").alias("smallest"),
+            F.max(largest_partner).alias("largest_partner"),
             F.count("*").alias("n_members"),
         )
         .withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.shingles"))))
     )
 
 
+def _with_floods(candidates: DataFrame, percent: int, group_size: int, store: Store) -> DataFrame:
+    """Search each family of several groups against one of them, and mark the largest class that this connects.
+
+    Its sets get the node of one of them as their `flood`, and become a family of their own.
+    """
+    crowded = store(_family_sizes(candidates, group_size).where(F.col("parts") > 1))
+    if crowded.isEmpty():
+        return candidates
+    matrix = store(_token_group_matrix(candidates, crowded, percent))
+    anchors = per_key(matrix, ["family"], F.min("group").alias("target"))
+    found = store(_search(matrix, matrix.join(anchors, "family").select("group", "target"), percent))
+    leaders = found.select(F.col("node").alias("partner"), F.col("partner").alias("flood"))
+    led = store(found.join(leaders, "partner").join(candidates.select("node", "family"), "node"))
+    largest = led.groupBy("family", "flood").count().groupBy("family").agg(F.max(F.struct("count", "flood"))["flood"])
+    flooded = store(led.join(largest.toDF("family", "flood"), ["family", "flood"]).select("node", "flood"))
+    family = F.when(F.isnull("flood"), F.col("family")).otherwise(F.xxhash64("family", "flood"))
+    return candidates.drop("flood").join(flooded, "node", "left").withColumn("family", family)
+
+
 def _meeting_groups(matrix: DataFrame, percent: int) -> DataFrame:
-    """Each pair of groups that have a leading shingle in common and sizes that fit, once. The larger is `target`."""
+    """Each pair of groups that have a leading shingle in common and sizes that fit, once. The larger is `target`.
+
+    A group of several members meets itself. The groups of a flood count as one `party`, and so never meet.
+    """
 
     def side(name: str) -> DataFrame:
-        facts = F.struct("n_members", "group", "smallest", "largest")
-        return matrix.select(F.explode("leading").alias("shingle"), facts.alias(name))
+        facts = F.struct("n_members", "group", "smallest", "largest_partner")
+        party = F.when(F.isnull("flood"), F.col("group")).otherwise(F.col("family"))
+        return matrix.select(F.explode("leading").alias("shingle"), party.alias(f"{name}_party"), facts.alias(name))
 
     query, target = F.col("query"), F.col("target")
-    sizes_fit = (100 * query.largest >= percent * target.smallest) & (100 * target.largest >= percent * query.smallest)
+    sizes_fit = (query["smallest"] <= target["largest_partner"]) & (target["smallest"] <= query["largest_partner"])
     return (
         side("query")
-        .join(side("target"), "shingle")
+        .join(side("target").drop("target").distinct(), "shingle")
+        .where(F.col("query_party") != F.col("target_party"))
+        .join(side("target"), ["shingle", "target_party"])
         .where((query < target) & sizes_fit)
         .select(query["group"].alias("group"), target["group"].alias("target"))
         .distinct()
+        .union(matrix.where((F.col("n_members") > 1) & F.isnull("flood")).select("group", "group"))
     )
 
 
@@ -165,8 +205,8 @@ def _search(matrix: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
 
     Each target is sent once, followed by the groups whose members are its queries.
     """
-    targets = meetings.select("target").union(matrix.where(F.col("n_members") > 1).select("group")).distinct()
-    deliveries = meetings.union(targets.select(F.col("target").alias("group"), "target"))
+    targets = meetings.select(F.col("target").alias("group"), "target").distinct()
+    deliveries = meetings.where(F.col("group") != F.col("target")).union(targets)
     queued = (
         deliveries.join(matrix, "group")
         .select("target", "members", F.when(F.col("group") == F.col("target"), F.col("union")).alias("union"))
@@ -188,16 +228,20 @@ def _search(matrix: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
     return map_batches(queued, lambda batches: as_columns(search(batches)), "node long, partner long, n_links long")
 
 
-def _classes(summary: DataFrame, sets: DataFrame, found: DataFrame, stars: DataFrame) -> DataFrame:
-    """Hand each set's component and links on to the rows that have the set."""
-    links = found.groupBy("node").agg(F.sum("n_links").alias("outside"))
-    labelled = sets.join(stars, "node", "left").join(links, "node", "left")
-    return summary.join(labelled, SET_KEY, "left").select(
-        "id",
-        F.col("n_shingles").cast("long"),
-        F.coalesce("parent", "node", "id").alias("component_id"),
-        (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("outside", F.lit(0))).alias("n_links"),
-    )
+def _edges(pairs: DataFrame) -> DataFrame:
+    """Pairs of a node and a partner as distinct edges from a node to a lesser parent."""
+    ends = F.greatest("node", "partner").alias("node"), F.least("node", "partner").alias("parent")
+    return pairs.where(F.col("node") != F.col("partner")).select(*ends).distinct()
+
+
+def _classes(summary: DataFrame, sets: DataFrame, stars: DataFrame, found: DataFrame | None) -> DataFrame:
+    """Hand each set's component, and the links that were `found` if they are wanted, on to its rows."""
+    labelled = sets.join(stars, "node", "left")
+    columns = [F.col("n_shingles").cast("long"), F.coalesce("parent", "node", "id").alias("component_id")]
+    if found is not None:
+        labelled = labelled.join(found.groupBy("node").agg(F.sum("n_links").alias("outside")), "node", "left")
+        columns.append((F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("outside", F.lit(0))).alias("n_links"))
+    return summary.join(labelled, SET_KEY, "left").select("id", *columns)
 
 
 class _Sets(NamedTuple):
@@ -223,8 +267,9 @@ class _Target:
         self.members, self.union, self.percent = members, union, percent
         self.columns = np.searchsorted(union, members.shingles)
         self.leaders = np.arange(len(members.nodes))
-        _, linked = self._links(members)
-        np.fill_diagonal(linked, True)
+        linked = np.identity(len(members.nodes), bool)
+        passed, among_members = self._links(members)
+        linked[passed] |= among_members
         for row in linked:
             self._connect(row)
         self.n_links = linked @ members.copies - members.copies
@@ -254,7 +299,8 @@ class _Target:
         columns = np.searchsorted(self.union[:-1], queries.shingles)
         hits = self.union[columns] == queries.shingles
         bounds = np.bincount(queries.owners[hits], minlength=len(queries.nodes))
-        passed = 100 * bounds >= self.percent * np.maximum(queries.sizes, self.members.sizes.min())
+        least_unions = queries.sizes + np.maximum(self.members.sizes.min() - bounds, 0)
+        passed = 100 * bounds >= self.percent * least_unions
         hits &= passed[queries.owners]
         overlaps = self._overlaps(offsets_of(passed)[queries.owners[hits]], columns[hits], passed.sum())
         unions = queries.sizes[passed, None] + self.members.sizes - overlaps

@@ -93,7 +93,7 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of near duplicates, and how many documents it is similar to."""
+    """Each document's number of shingles and its class of near duplicates."""
     return jaccard.similarity_classes(ParquetTables(spark, folder)["documents"])
 
 
