@@ -57,14 +57,18 @@ def similarity_classes(
     percent: int = 80,
     count_links: bool = False,
     group_size: int = 256,
+    shingles_per_task: int = 1_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """One row for each row of `docs`: its integer id, `n_shingles` and `component_id`.
 
     Two rows link if their sets of `width`-word shingles have an intersection of at least `percent` % of their
-    union. `component_id` is the least id that links reach, the row's own included. `group_size` changes only how
-    the work is divided. Shingles and sets are compared by 64-bit hashes; nothing else is approximate.
+    union. `component_id` is the least id that links reach, the row's own included. Shingles and sets are compared
+    by 64-bit hashes; nothing else is approximate.
+
+    `group_size` and `shingles_per_task` change only how the work is divided. A Python worker needs about 100 bytes
+    for each of the latter, so raise it where memory allows, to have fewer tasks.
 
     `count_links` adds `n_links`, the number of other rows that a row links to directly. For that, all different
     texts in a flood of near copies must be compared, group by group.
@@ -80,7 +84,7 @@ def similarity_classes(
         store = partial(materialize, within=scratch)
         summary = store(summarise_sets(texts, width))
         sets = store(_distinct_sets(summary))
-        shared = shared_shingles(texts, summary, width, percent, scratch)
+        shared = shared_shingles(texts, summary, width, percent, shingles_per_task, scratch)
         candidates = store(_with_families(shared, percent).join(sets, SET_KEY))
         candidates = candidates.withColumn("flood", F.lit(None).cast("long"))
         if not count_links:

@@ -26,9 +26,6 @@ from tierhouse.sources.scratch import materialize
 # The columns that identify a set: a hash of its shingles, and their number.
 SET_KEY = ["digest", "n_shingles"]
 
-# A posting says that a set has a shingle. A task sorts about this many.
-_POSTINGS_PER_TASK = 1_000_000
-
 # The shingles are dealt in this many waves, one after the other, so that only a share is on disk at a time.
 _WAVES = 2
 
@@ -36,6 +33,7 @@ _WAVES = 2
 # A shingle beyond this number has at most about a millionth of all postings, and is counted like the others.
 _TALLY_EVERY, _HOT_TALLY, _MOST_HOT = 4, 32, 1 << 20
 
+# A posting says that a set has a shingle.
 _POSTINGS = {"shingles": np.int64, "digests": np.int64, "sizes": np.int32}
 _WEIGHED_POSTINGS = {**_POSTINGS, "frequencies": np.int32}
 
@@ -73,7 +71,9 @@ def summarise_sets(texts: DataFrame, width: int) -> DataFrame:
     return map_batches(texts, summarise, "id long, digest long, n_shingles int, tallies array<long>")
 
 
-def shared_shingles(texts: DataFrame, summary: DataFrame, width: int, percent: int, scratch: Folder) -> DataFrame:
+def shared_shingles(
+    texts: DataFrame, summary: DataFrame, width: int, percent: int, shingles_per_task: int, scratch: Folder
+) -> DataFrame:
     """One row for each distinct set of which at least `percent` % occurs in other distinct sets.
 
     It has the set's key, those `shingles` and their `frequencies`. They are ordered rarest first, in an order
@@ -81,7 +81,7 @@ def shared_shingles(texts: DataFrame, summary: DataFrame, width: int, percent: i
     """
     spark = texts.sparkSession
     total = summary.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(total / _WAVES / _POSTINGS_PER_TASK))
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(total / _WAVES / shingles_per_task))
     hot = spark.sparkContext.broadcast(_hot_shingles(summary))
     waves = []
     for wave in range(_WAVES):
