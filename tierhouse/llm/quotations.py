@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.expressions import fields_of, let, text_of
 from tierhouse.operators.skew import per_key
+from tierhouse.session import settings
 from tierhouse.sources.files import Folder
 from tierhouse.sources.scratch import materialize, temporary_folder
 
@@ -23,12 +24,18 @@ _QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
 # The endings of the line that introduces a quote, as in "On Monday, Ann wrote:".
 _ATTRIBUTION = r"(?iu)\b(?:wrote|writes|said|a écrit|escribió|schrieb[^:]{0,80}) ?:\s*$"
 
-_SENTENCE_END = r"(?<=[.!?])\s|(?<=[。！？])|\n\s*\n"
+_SENTENCE_END = r"[.!?]\s|[。！？]|\n\s*\n"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 
+# A sentence that only one message wrote counts this many times as much as a common one.
+_UNIQUE_WEIGHT = 10
+
 # Pointers that are followed between two written tables. A chain of n messages takes log n / log 4 of those steps.
 _JUMPS = 3
 
+# Each step ends in a written table, after which its shuffle files are of no use.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def link_replies(
     messages: DataFrame, scope: str = "conv_id", order: str = "turn", role: str = "role", text: str = "text"
@@ -48,18 +55,20 @@ def link_replies(
     conversation.
     """
     given = {"scope": F.col(scope), "order": F.col(order), "role": F.col(role), "text": text_of(text)}
-    with temporary_folder(messages.sparkSession) as scratch:
+    with temporary_folder(messages.sparkSession) as scratch, settings(messages.sparkSession, _STEP_SETTINGS):
         store = partial(materialize, within=scratch)
         parsed = store(_parsed(messages.select(*(column.alias(name) for name, column in given.items()))))
         parents = store(_parents(parsed))
-        linked = parsed.join(parents, "id", "left").join(_chain_heads(parents, scratch), "id", "left")
+        places = store(parents.drop("sent").join(_chain_heads(parents, scratch), "id", "left"))
+        alike = [F.any_value(name).alias(name) for name in given]
+        linked = parsed.groupBy("id").agg(*alike, F.count("*").alias("copies")).join(places, "id", "left")
         return materialize(
             linked.select(
                 *(F.col(name).alias(outer) for name, outer in zip(given, (scope, order, role, text))),
-                F.col("id").alias("message_id"),
-                F.col("parent.id").alias("parent_id"),
+                F.hex("id").alias("message_id"),
+                F.hex("parent.id").alias("parent_id"),
                 F.col("parent.order").alias("parent_order"),
-                F.coalesce("head", "id").alias("conversation_id"),
+                F.hex(F.coalesce("head", "id")).alias("conversation_id"),
                 F.coalesce("distance", F.lit(0)).alias("position"),
                 "copies",
             )
@@ -85,8 +94,11 @@ def quote_levels(text: Column) -> Column:
     """
 
     def read(line: Column) -> Column:
-        depth = F.length(F.regexp_replace(F.regexp_extract(line, _QUOTE_MARKS, 0), "[^>]", ""))
-        return F.struct(depth.alias("depth"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("words"))
+        def split_at(marks: Column) -> Column:
+            depth = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+            return F.struct(depth.alias("depth"), F.substr(line, F.length(marks) + 1).alias("words"))
+
+        return let(F.regexp_extract(line, _QUOTE_MARKS, 0), split_at)
 
     def runs(lines: Column) -> Column:
         def depth_at(place: Column) -> Column:
@@ -118,7 +130,7 @@ def _sentence_hashes(passage: Column) -> Column:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Each distinct message with an `id`, its own `text`, and the hashes of its sentences by level."""
+    """Each message with an `id` that its copies share, its own `text`, and the hashes of its sentences by level."""
 
     def hash_level(level: Column) -> Column:
         return F.struct(level["depth"].alias("depth"), _sentence_hashes(level["passage"]).alias("hashes"))
@@ -129,26 +141,24 @@ def _parsed(messages: DataFrame) -> DataFrame:
         hashed = F.transform(levels, hash_level)
         return F.struct(F.array_join(F.array_remove(trimmed, ""), "\n\n").alias("text"), hashed.alias("levels"))
 
-    message_id = F.md5(F.to_json(F.struct("scope", F.col("order").cast("string"), "role", "text"))).alias("id")
+    message_id = F.unhex(F.md5(F.to_json(F.struct("scope", F.col("order").cast("string"), "role", "text"))))
     parts = let(quote_levels(F.col("text")), take_apart)
-    rows = messages.select(message_id, "scope", "order", "role", fields_of(parts))
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    return messages.select(message_id.alias("id"), "scope", "order", "role", fields_of(parts))
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
     """The `id` and `sent` key of each message that quotes an earlier one, and the key of its `parent`."""
     levels = parsed.select("scope", F.struct("order", "id").alias("sent"), F.inline("levels"))
-    sentences = levels.select("*", F.explode("hashes").alias("hash")).select(
-        "sent", "depth", F.struct("scope", "hash").alias("sentence")
-    )
+    sentences = levels.select("*", F.explode("hashes").alias("hash")).withColumn("sentence", F.struct("scope", "hash"))
     written = sentences.where(F.col("depth") == 0)
-    origins = per_key(written, ["sentence"], F.min("sent").alias("parent"), F.count("*").alias("writers"))
+    weight = F.when(F.min("sent") == F.max("sent"), _UNIQUE_WEIGHT).otherwise(1)
+    origins = per_key(written, ["sentence"], F.min("sent").alias("parent"), weight.alias("weight"))
     votes = (
         sentences.where(F.col("depth") > 0)
         .join(origins, "sentence")
         .where(F.col("parent") < F.col("sent"))
         .groupBy("sent", "parent", "depth")
-        .agg(F.sum(F.ceil(1000 / F.col("writers"))).alias("weight"))
+        .agg(F.sum("weight").alias("weight"))
     )
     best = F.max(F.struct(-F.col("depth"), "weight", "parent"))["parent"]
     return votes.groupBy("sent").agg(best.alias("parent")).select("sent.id", "sent", "parent")
