@@ -134,9 +134,10 @@ def test_a_batch_waits_for_its_day_to_end(warehouse):
 def test_a_batch_of_seconds_runs_one_period_and_takes_the_next_from_the_clock(warehouse):
     runs = []
     started = Grain.SECOND.label(datetime.now())
-    advance(Batch("test", Grain.SECOND, "20190313000000", {"a": Step(Probe("a", runs))}), warehouse)
-    assert runs == [("20190313000000", "a")]
-    assert Progress(warehouse, "test").period >= started
+    for _ in range(2):
+        advance(Batch("test", Grain.SECOND, "20190313000000", {"a": Step(Probe("a", runs))}), warehouse)
+    (first, _), (second, _) = runs
+    assert "20190313000000" == first < started <= second < Progress(warehouse, "test").period
 
 
 def test_no_period_is_begun_once_the_time_is_used_up(warehouse):

@@ -178,7 +178,7 @@ def advance(batch: Batch, warehouse: Warehouse, first: str | None = None, last:
 
     Jobs that an earlier run finished are not run again; one that was stopped midway is. `first` moves the
     batch to that period beforehand, to run it again. The run ends after `last` or, without it, before the
-    period that is not over yet. A batch of seconds runs one period, and the clock names its next.
+    period that is not over yet. A batch of seconds runs one period each time, and the clock names its next.
     """
     grain = batch.grain
     if not all(grain.accepts(period) for period in (first, last) if period):
@@ -189,7 +189,7 @@ def advance(batch: Batch, warehouse: Warehouse, first: str | None = None, last:
         progress.open(start)
 
     def is_due(period: str) -> bool:
-        return period <= last if last else period < grain.label(datetime.now())
+        return period <= last if last else grain is Grain.SECOND or period < grain.label(datetime.now())
 
     deadline = time.monotonic() + batch.max_minutes * 60
     while is_due(progress.period):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 from itertools import product, starmap
 from string import ascii_lowercase, ascii_uppercase
 
@@ -15,6 +16,7 @@ from tierhouse.operators.rows import PERIOD, before_period, stack, stamp_live, u
 from tierhouse.plans.model import ATTRIBUTE_FEED, FEEDS, RECORD, WORK_JOB_FEED
 from tierhouse.plans.orders import current_orders
 from tierhouse.queries.common import RUN_PERIOD, new_warehouse, restore_drop, store, store_period
+from tierhouse.session import run_together
 from tierhouse.sources.scratch import materialize
 from tierhouse.sources.warehouse import Warehouse
 
@@ -43,8 +45,8 @@ def detail_append_no_key(spark: SparkSession, folder: str, period: str = RUN_PER
     """Append one period of orders, from a raw table named after it, to the log of the earlier ones, twice over."""
     warehouse = new_warehouse(spark, folder)
     orders = warehouse.read("input.biz_order_ods")
-    warehouse.partitioned("dwd.biz_order_log").load(stamp_live(before_period(orders, period)))
-    store_period(warehouse, f"ods.biz_order_{period}", orders, period)
+    store_log = partial(warehouse.partitioned("dwd.biz_order_log").load, stamp_live(before_period(orders, period)))
+    run_together(spark, [store_log, partial(store_period, warehouse, f"ods.biz_order_{period}", orders, period)])
 
     job = Append("ods.biz_order_${period}", "dwd.biz_order_log")
     job.run(warehouse, period)
@@ -66,11 +68,16 @@ def merge_replay_old_period(spark: SparkSession, folder: str, period: str = "201
     return Merge("ods.order_status", "dwd.order_status", RECORD).run(warehouse, period)
 
 
+def _land(warehouse: Warehouse, table: str, period: str) -> None:
+    """Land a period of the feed of that name in its raw table, if it was delivered."""
+    inbox = restore_drop(warehouse, FEEDS[table], period=period)
+    Land(FEEDS[table], inbox, f"ods.{table}", optional=True).run(warehouse, period)
+
+
 def _land_and_merge(warehouse: Warehouse, table: str, merge: Merge, period: str) -> DataFrame:
     """Take a period's file through the raw layer into a stored copy of the detail table of the feed's name."""
-    store(warehouse, merge.target, warehouse.read(f"input.{table}"))
-    inbox = restore_drop(warehouse, FEEDS[table], period=period)
-    Land(FEEDS[table], inbox, merge.source, optional=True).run(warehouse, period)
+    store_copy = partial(store, warehouse, merge.target, warehouse.read(f"input.{table}"))
+    run_together(warehouse.spark, [store_copy, partial(_land, warehouse, table, period)])
     return merge.run(warehouse, period)
 
 
@@ -93,8 +100,7 @@ def merge_undo_by_restore(spark: SparkSession, folder: str, period: str = RUN_PE
     _land_and_merge(warehouse, "work_job", WORK_JOB_MERGE, period)
 
     unwanted = Grain.DAY.after(period)
-    inbox = restore_drop(warehouse, WORK_JOB_FEED, period=unwanted)
-    Land(WORK_JOB_FEED, inbox, WORK_JOB_MERGE.source, optional=True).run(warehouse, unwanted)
+    _land(warehouse, "work_job", unwanted)
     WORK_JOB_MERGE.run(warehouse, unwanted)
 
     table = warehouse.versioned(WORK_JOB_MERGE.target)
@@ -126,9 +132,8 @@ def merge_on_condition(spark: SparkSession, folder: str, period: str = RUN_PERIO
 def feed_to_keyless_detail(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Land a period's attribute file and append it, in place of what a stopped load left of that period."""
     warehouse = new_warehouse(spark, folder)
-    warehouse.partitioned("dwd.order_attr").load(warehouse.read("input.order_attr"))
-    inbox = restore_drop(warehouse, ATTRIBUTE_FEED, period=period)
-    Land(ATTRIBUTE_FEED, inbox, "ods.order_attr", optional=True).run(warehouse, period)
+    store_copy = partial(warehouse.partitioned("dwd.order_attr").load, warehouse.read("input.order_attr"))
+    run_together(spark, [store_copy, partial(_land, warehouse, "order_attr", period)])
     return Append("ods.order_attr", "dwd.order_attr").run(warehouse, period)
 
 
