@@ -12,7 +12,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.expressions import text_of
 from tierhouse.llm.tasks import Batches, as_columns, as_rows, map_batches, map_rows
-from tierhouse.operators.skew import per_key
 from tierhouse.sources.files import Folder
 from tierhouse.sources.scratch import materialize, temporary_folder
 
@@ -86,12 +85,10 @@ def fit(docs: DataFrame, training: Training = Training(), text_column: str = "te
     labelled = docs.select(F.col(label).cast("string").alias("lang"), text_of(text_column).alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     with temporary_folder(docs.sparkSession) as scratch:
-        sample = _sample(labelled, training.sample_size, scratch)
+        sample = _sample(labelled, training, scratch)
         schema = "lang string, lot long, dimensions array<int>, counts array<int>"
         counted = materialize(map_rows(sample, _counted, schema), scratch)
         n_texts, n_languages = counted.agg(F.count("*"), F.count_distinct("lang")).first()
-        if n_languages * training.centroids > MOST_CENTROIDS:
-            raise ValueError(f"{n_languages} languages would have more than {MOST_CENTROIDS} centroids")
         idf = _inverse_frequencies(counted, n_texts)
         by_language = counted.repartition(max(n_languages, 1), "lang").sortWithinPartitions("lang", "lot")
         cluster = partial(_cluster_languages, idf, training)
@@ -146,19 +143,21 @@ def _cosines(vector: Vector, centroids: np.ndarray) -> np.ndarray:
     return vector.values @ centroids.take(vector.dimensions, axis=0)
 
 
-def _sample(labelled: DataFrame, size: int, scratch: Folder) -> DataFrame:
-    """The distinct texts of each language that have the lowest `lot`, a hash, and `size` of them at most.
+def _sample(labelled: DataFrame, training: Training, scratch: Folder) -> DataFrame:
+    """The distinct texts of each language that have the lowest `lot`, a hash, up to the sample's size.
 
     A filter first cuts each language down to about twice that, so no task ranks a language's whole corpus.
     """
     drawn = labelled.select("lang", F.pmod(F.xxhash64("text"), F.lit(_LOTS)).alias("lot"), "text")
     lots = materialize(drawn.select("lang", "lot").distinct(), scratch)
-    rates = per_key(lots, ["lang"], (2 * size / F.count("*")).alias("rate"))
+    counts = lots.groupBy("lang").count().take(MOST_CENTROIDS + 1)
+    if len(counts) * training.centroids > MOST_CENTROIDS:
+        raise ValueError(f"the languages would have more than {MOST_CENTROIDS} centroids")
+    n_texts = F.create_map(*map(F.lit, chain(*counts))).cast("map<string, long>")[F.col("lang")]
     chosen = (
-        lots.join(rates, "lang")
-        .where(F.col("lot") < F.col("rate") * _LOTS)
-        .select("lang", "lot", F.row_number().over(Window.partitionBy("lang").orderBy("lot")).alias("rank"))
-        .where(F.col("rank") <= size)
+        lots.where(F.col("lot") / _LOTS < 2 * training.sample_size / n_texts)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
+        .where(F.col("rank") <= training.sample_size)
     )
     return drawn.join(materialize(chosen.drop("rank"), scratch), ["lang", "lot"], "left_semi").distinct()
 
