@@ -34,9 +34,9 @@ def plan_bins(histogram: dict[int, int], capacity: int, gap: float = 5e-4) -> li
         raise ValueError(f"sizes must be from 1 to the capacity of {capacity}")
     sizes = np.array(sorted(histogram, reverse=True))
     demand = np.array([histogram[size] for size in sizes])
-    basis, usage = _solve_relaxation(sizes, demand, capacity, gap)
+    basis = _solve_relaxation(sizes, demand, capacity, gap)
     chosen = []
-    for column, bins in zip(basis.T, np.floor(usage + 1e-6).astype(np.int64)):
+    for column, bins in zip(basis.patterns.T, np.floor(basis.usage + 1e-6).astype(np.int64)):
         bins = min(bins, _repeats(column, demand))
         if bins > 0:
             chosen.append((column, bins))
@@ -50,31 +50,49 @@ def _repeats(column: np.ndarray, demand: np.ndarray) -> int:
     return (demand[column > 0] // column[column > 0]).min()
 
 
-def _solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float) -> tuple[np.ndarray, ...]:
-    """The patterns, as columns, and their fractional usage, by the revised simplex method.
+class _Basis:
+    """A feasible basis of the revised simplex method: `patterns` as columns, their fractional `usage`, the inverse.
+
+    It starts with one pattern for each size.
+    """
+
+    def __init__(self, sizes: np.ndarray, demand: np.ndarray, capacity: int):
+        per_bin = capacity // sizes
+        self.patterns, self.inverse, self.usage = np.diag(per_bin), np.diag(1 / per_bin), demand / per_bin
+
+    def prices(self) -> np.ndarray:
+        """The duals: what an item of each size costs now, in bins."""
+        return self.inverse.sum(axis=0)
+
+    def enter(self, pattern: np.ndarray) -> int:
+        """Use a pattern until another is not used any more, and put it in that one's place, which is returned."""
+        direction = (self.inverse[:, pattern > 0] * pattern[pattern > 0]).sum(axis=1)
+        room = np.divide(self.usage, direction, out=np.full(len(pattern), np.inf), where=direction > _EPSILON)
+        leaving = room.argmin()
+        pivot_row, changed = self.inverse[leaving] / direction[leaving], direction != 0
+        self.inverse[changed] -= direction[changed, None] * pivot_row
+        self.usage = np.maximum(self.usage - direction * room[leaving], 0)
+        self.patterns[:, leaving], self.inverse[leaving], self.usage[leaving] = pattern, pivot_row, room[leaving]
+        return leaving
+
+
+def _solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float) -> _Basis:
+    """Column generation, after a start with first-fit patterns, each of which uses up a size.
 
     The duals price the sizes, and the knapsack that is worth most enters the basis while it is worth more than the
     one bin it costs. Its worth also bounds the optimum from below (Farley, 1990), which tells when to stop.
     """
-    basis = _greedy_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(basis)
-    usage, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
-    lower_bound = sizes @ demand / capacity
+    basis, available = _Basis(sizes, demand, capacity), np.full(len(sizes), capacity)
+    while available.any():
+        available[basis.enter(_first_fit(sizes, available, capacity))] = 0
+    lower_bound = (sizes * demand).sum() / capacity
     for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
-        worth, column = _best_pattern(sizes, prices, capacity)
-        lower_bound = max(lower_bound, usage.sum() / worth)
-        if usage.sum() <= lower_bound * (1 + gap) + 0.5:
+        worth, pattern = _best_pattern(sizes, basis.prices(), capacity)
+        lower_bound = max(lower_bound, basis.usage.sum() / worth)
+        if basis.usage.sum() <= lower_bound * (1 + gap) + 0.5:
             break
-        direction = inverse[:, column > 0] @ column[column > 0]
-        room = np.divide(usage, direction, out=np.full(len(sizes), np.inf), where=direction > _EPSILON)
-        leaving = room.argmin()
-        pivot_row = inverse[leaving] / direction[leaving]
-        changed = np.abs(direction) > _EPSILON**1.5
-        inverse[changed] -= direction[changed, None] * pivot_row
-        usage = np.maximum(usage - direction * room[leaving], 0)
-        basis[:, leaving], inverse[leaving], usage[leaving] = column, pivot_row, room[leaving]
-        prices = prices - (worth - 1) * pivot_row
-    return basis, usage
+        basis.enter(pattern)
+    return basis
 
 
 def _best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -104,17 +122,6 @@ def _first_fit(sizes: np.ndarray, available: np.ndarray, capacity: int) -> np.nd
     return column
 
 
-def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """A feasible basis: each first-fit pattern is used until a size runs out, and becomes that size's column."""
-    basis, left = np.diag(capacity // sizes), demand.astype(float)
-    while left.any():
-        column = _first_fit(sizes, np.where(left > 0, capacity, 0), capacity)
-        lasts = np.divide(left, column, out=np.full(len(sizes), np.inf), where=column > 0)
-        left = np.maximum(left - column * lasts.min(), 0)
-        basis[:, lasts.argmin()], left[lasts.argmin()] = column, 0
-    return basis
-
-
 def _pack_greedily(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """First fit decreasing, a pattern at a time."""
     chosen = []
