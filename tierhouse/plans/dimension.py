@@ -8,6 +8,7 @@ The functions that rank a table take the keys that are `sought`, to give those w
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from tierhouse.operators.latest import latest_or_blank, latest_values
 from tierhouse.operators.rows import DELETED, PERIOD, live, stack, union_padded
 from tierhouse.plans.model import BUSINESS
 from tierhouse.plans.orders import with_city, with_partner, with_price
+from tierhouse.session import run_together
 
 # The work-order attributes that have a column, by that column's name.
 ATTRIBUTE_KEYS = {"saas_product_type": "PM_HYSAAS", "term": "PM_TERM", "pay_mode": "PM_PAYMODE", "promo": "PM_PROMO"}
@@ -113,15 +115,22 @@ def business_core(latest_orders: DataFrame, industry: DataFrame, item_price: Dat
     return _describe(lookup(latest_orders, "buid", industries, "buid", _INDUSTRY_COLUMNS), item_price)
 
 
-def business_dimension(latest_orders: DataFrame, tables: Lookups) -> DataFrame:
+def business_dimension(
+    latest_orders: DataFrame, tables: Lookups, stage: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """The dimension. The keys of `latest_orders` are read apart from its rows, so it had better be stored.
 
-    The tables that grow are attached by inner joins, so that the ties of one key can be spread over tasks.
+    The tables that grow are ranked, and attached by inner joins so that the ties of one key can be spread over
+    tasks. `stage` may store each ranking first, which keeps the plan small and tells the planner its true size.
     """
-    industries = latest_industries(tables.industry, latest_orders)
-    sites = latest_sites(tables.site, tables.site_del, latest_orders)
-    jobs = latest_work_jobs(named_work_jobs(tables.work_job, tables.work_job_del), latest_orders)
-    products = latest_products(tables.order_attr, latest_orders.select(F.col("sps_orderid").alias("order_id")))
+    work_orders = latest_orders.select(F.col("sps_orderid").alias("order_id"))
+    rankings = [
+        lambda: stage(latest_industries(tables.industry, latest_orders)),
+        lambda: stage(latest_sites(tables.site, tables.site_del, latest_orders)),
+        lambda: stage(latest_work_jobs(named_work_jobs(tables.work_job, tables.work_job_del), latest_orders)),
+        lambda: stage(latest_products(tables.order_attr, work_orders)),
+    ]
+    industries, sites, jobs, products = run_together(latest_orders.sparkSession, rankings)
 
     rows = attach(latest_orders, "buid", industries, "buid", _INDUSTRY_COLUMNS)
     rows = attach(rows, "buid", sites, "buid", _SITE_COLUMNS)

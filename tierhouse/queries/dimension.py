@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.operators.rows import PERIOD
 from tierhouse.plans import dimension, orders
 from tierhouse.plans.model import open_tables
 from tierhouse.queries.common import latest_orders, lookups, new_warehouse, store
+from tierhouse.sources.scratch import materialize, temporary_folder
 
 
 def biz_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Stage each business's latest live order with its city, price, industry, site, work job and product."""
     warehouse = new_warehouse(spark, folder)
-    orders = store(warehouse, "staging.latest_order", latest_orders(warehouse.inputs))
-    return store(warehouse, "staging.business", dimension.business_dimension(orders, lookups(warehouse.inputs)))
+    with temporary_folder(spark) as scratch:
+        stage = partial(materialize, within=scratch)
+        rows = dimension.business_dimension(stage(latest_orders(warehouse.inputs)), lookups(warehouse.inputs), stage)
+        return store(warehouse, "staging.business", rows)
 
 
 def dimension_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
