@@ -7,7 +7,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -30,6 +30,7 @@ def encoder(name):
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=300, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=5))
+@example(texts=["A blank line ends this.\n\n", "", "The next text must not change its ids.\n\n", "a"])
 def test_encoding_by_words_gives_the_ids_of_whole_texts(name, texts):
     found = encoder(name).encode(pa.array(["left out", *texts])[1:]).split()
     assert [ids.tolist() for ids in found] == [plain_ids(text, name) for text in texts]

@@ -77,6 +77,8 @@ def cut_at_word_edges(texts: pa.Array) -> Ragged:
     content, bounds = _bytes_of(texts.cast(pa.binary()))
     # In UTF-8, white space beyond ASCII starts with C2, or E1 to E3.
     visible = (content > 0x20) & (content != 0xC2) & (content - np.uint8(0xE1) > 2)
+    # White space that ends a text is not in front of the next one.
+    visible[bounds[bounds < len(content)]] = False
     letter = (content | np.uint8(0x20)) - np.uint8(ord("a")) < 26
     line_feed = (content[:-1] == ord("\n")) & visible[1:]
     cuts = np.zeros(len(content) + 1, bool)
