@@ -13,12 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tierhouse.llm.tasks import Batches
+from tierhouse.llm.tasks import BATCH_BYTES, Batches
 
 Convert = Callable[[list[bytes]], list[bytes]]
 
-_SLICE_BYTES = 3 << 20
-
 # The multipliers of the SplitMix64 generator.
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -52,7 +50,7 @@ def slices(batches: Batches, text_column: str = "text") -> Batches:
     """Batches cut down to a few megabytes of text, which bounds working memory. No text is cut."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[text_column]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1)).tolist()
+        starts = np.flatnonzero(np.diff(ends // BATCH_BYTES, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -90,34 +88,48 @@ def cut_at_word_edges(texts: pa.Array) -> Ragged:
     return Ragged(pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers), np.searchsorted(edges, bounds))
 
 
-def convert_chunks(chunks: Ragged, convert: Convert, dtype: np.dtype | type | str) -> Ragged:
+def convert_chunks(chunks: Ragged, convert: Convert | Remembering, dtype: np.dtype | type | str) -> Ragged:
     """For each text, what its chunks convert to, joined and read as values of `dtype`."""
     encoded = chunks.values.dictionary_encode()
-    converted = pa.array(convert(encoded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+    distinct = encoded.dictionary
+    converted = convert.results_of(distinct) if isinstance(convert, Remembering) else _converted(distinct, convert)
     content, edges = _bytes_of(converted.take(encoded.indices))
     return Ragged(content.view(dtype), edges[chunks.offsets].astype(np.int64) // np.dtype(dtype).itemsize)
 
 
 class Remembering:
-    """A conversion that keeps its results for short chunks, within a fixed number of entries."""
-
-    ENTRIES, LONGEST = 700_000, 32
+    """A conversion that keeps its results for short chunks, within a fixed number of entries.
 
-    def __init__(self, convert: Convert):
-        self._convert = convert
-        self._known: dict[bytes, bytes] = {}
+    They lie in two Arrow arrays, which take a fraction of the memory of a dictionary of Python objects.
+    """
 
-    def __call__(self, chunks: list[bytes]) -> list[bytes]:
-        results = list(map(self._known.get, chunks))
-        missing = [place for place, result in enumerate(results) if result is None]
+    def __init__(self, convert: Convert, entries: int = 700_000, longest: int = 32):
+        self._convert, self._entries, self._longest = convert, entries, longest
+        self._chunks = self._results = pa.array([], pa.binary())
+
+    def __len__(self) -> int:
+        return len(self._chunks)
+
+    def results_of(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
+        """What each of some distinct chunks converts to."""
+        sought = pc.index_in(self._chunks, value_set=distinct)
+        found = sought.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        new = distinct.take(missing)
+        recalled, fresh = self._results.filter(sought.is_valid()), _converted(new, self._convert)
+        self._remember(new, fresh)
+        return pa.concat_arrays([recalled, fresh]).take(np.argsort(np.concatenate([found, missing])))
+
+    def _remember(self, chunks: pa.BinaryArray, results: pa.BinaryArray) -> None:
+        short = np.flatnonzero(pc.binary_length(chunks).to_numpy() <= self._longest)[: self._entries]
         # Common chunks turn up early, so the newest entries are the ones to give up.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - self.ENTRIES)):
-            self._known.popitem()
-        for place, result in zip(missing, self._convert([chunks[place] for place in missing]), strict=True):
-            results[place] = result
-            if len(chunks[place]) <= self.LONGEST:
-                self._known[chunks[place]] = result
-        return results
+        staying = self._entries - len(short)
+        self._chunks = pa.concat_arrays([self._chunks[:staying], chunks.take(short)])
+        self._results = pa.concat_arrays([self._results[:staying], results.take(short)])
+
+
+def _converted(chunks: pa.BinaryArray, convert: Convert) -> pa.BinaryArray:
+    return pa.array(convert(chunks.to_numpy(zero_copy_only=False).tolist()), pa.binary())
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

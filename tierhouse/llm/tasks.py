@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -28,17 +30,29 @@ _SHIPPING = Lock()
 # So many rows at most are Python objects at a time.
 _ROWS_AT_ONCE = 256
 
+# A batch lies several times in an executor's memory outside its heap, so it is kept small.
+BATCH_BYTES = 3 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
-    """Run `work` over each partition's batches. It yields sequences of columns, in the order of `schema`."""
-    _ship_library(df.sparkSession)
+    """Run `work` over each partition's batches. It yields sequences of columns, in the order of `schema`.
+
+    Batches have about `BATCH_BYTES`, unless the session has a size of its own for them.
+    """
+    spark = df.sparkSession
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     columns = StructType.fromDDL(schema)
-    fields = to_arrow_schema(columns)
+    fields, step = to_arrow_schema(columns), uuid.uuid4().hex
 
     def run(batches: Batches) -> Batches:
+        _enter_step(step)
         for result in work(batches):
             arrays = [pa.array(values, field.type) for values, field in zip(result, fields, strict=True)]
             yield pa.record_batch(arrays, schema=fields)
+        _release_memory()
 
     return df.mapInArrow(run, columns)
 
@@ -67,10 +81,25 @@ def as_columns(rows: Iterable[tuple]) -> Iterator[Sequence]:
 
 @lru_cache(maxsize=1)
 def kept_by_worker(build: Callable[..., Kept], *arguments: Hashable) -> Kept:
-    """`build(*arguments)`, which a Python worker keeps from task to task. It keeps one such thing at a time."""
+    """`build(*arguments)`, which a Python worker keeps for the further tasks of the same `map_batches`."""
     return build(*arguments)
 
 
+@lru_cache(maxsize=1)
+def _enter_step(step: str) -> None:
+    """Give up what the worker kept, unless its last task was of this step too."""
+    kept_by_worker.cache_clear()
+    # What was kept may refer to itself, and work on arrays hardly ever sets off a full collection.
+    gc.collect()
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise idle at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors where it is not installed. This happens once for a context."""
     with _SHIPPING:
