@@ -1,6 +1,7 @@
 """Merging into a table that is kept in buckets."""
 
 import re
+import uuid
 from dataclasses import replace
 
 import pytest
@@ -8,12 +9,13 @@ import pytest
 from tests.helpers import bag, data_files, frame, operators_above
 from tierhouse.jobs.loads import Merge
 from tierhouse.jobs.settings import read_batch
-from tierhouse.operators.merge import upsert
+from tierhouse.operators.merge import current_rows, upsert
 from tierhouse.plans.builders import BATCH_SETTINGS
 from tierhouse.session import settings
 from tierhouse.sources import buckets
 from tierhouse.sources.buckets import Buckets
 from tierhouse.sources.tables import VersionedTable
+from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.loads import keyed_table
 
 ROWS = "id bigint, name string, etl_time string"
@@ -113,3 +115,63 @@ def test_the_number_of_buckets_is_stored_and_follows_the_size(table, bucketed, m
     assert list(map(count_after_merge, [automatic, bucketed, automatic])) == [buckets.FEWEST_BUCKETS, BUCKETS, BUCKETS]
     monkeypatch.setattr(buckets, "BUCKET_BYTES", 300)
     assert count_after_merge(automatic) in (16, 32)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Makes tables of a few rows keep their recent rows apart, although their files are mostly footers."""
+    monkeypatch.setattr(buckets, "CHEAP_BYTES", 0)
+    monkeypatch.setattr(buckets, "RECENT_SHARE", 2)
+
+
+def test_small_deltas_leave_the_bulk_of_a_large_table_in_its_files(table, plans, as_if_large):
+    target = Buckets(table, ["id"], BUCKETS)
+
+    def folder_after(ids):
+        expected = bag(upsert(table.read(), rows(SECOND, ids), ["id"], SECOND))
+        target.merge(rows(SECOND, ids), SECOND)
+        assert bag(table.read()) == expected
+        assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+        return table.current().parts[f"{BUCKETS} buckets of id"]
+
+    assert folder_after([1]) == folder_after([2, 2, 50, None]) == folder_after([2, 7]) != folder_after(range(9, 5000))
+    assert len(table.current().parts) == 2
+
+
+def test_recent_rows_hide_just_the_rows_that_they_replace(table, bucketed, as_if_large):
+    def merge(ids, target=bucketed):
+        expected = bag(upsert(table.read(), rows(SECOND, ids), target.keys, SECOND))
+        target.merge(rows(SECOND, ids), SECOND)
+        assert bag(table.read()) == expected
+        return len(table.current().parts)
+
+    assert [merge([1]), merge([]), merge([2, *[7] * 5])] == [2, 3, 3]
+    earlier, earlier_rows = table.current(), bag(table.read())
+    assert [merge([8] * 5), merge([3])] == [2, 3]
+    table.append(rows(FIRST, [3, 4]), "added")
+    assert [merge([5]), merge([6]), merge([9], Buckets(table, ["name", "id"]))] == [2, 3, 2]
+    table.restore(earlier.number)
+    assert bag(table.read()) == earlier_rows
+
+
+def test_sql_users_never_see_replaced_rows(spark, tmp_path, as_if_large):
+    prefix = f"run_{uuid.uuid4().hex}_"
+    table = Warehouse(spark, str(tmp_path), schema_prefix=prefix).versioned("dwd.things").replace(rows(OLD, range(40)))
+    for period in (FIRST, SECOND):
+        Buckets(table, ["id"]).merge(rows(period, [1]), period)
+    assert bag(spark.table(f"{prefix}dwd.things").where("id = 1")) == bag(rows(SECOND, [1]))
+
+
+def test_loose_rows_are_shuffled_once_on_their_way_into_buckets(table, plans):
+    Buckets(table, ["id"], BUCKETS).merge(rows(FIRST, [1]), FIRST)
+    assert operators_above(plans[0], "FileScan").count("Exchange") == 1
+
+
+def test_merging_any_periods_leaves_the_current_rows_and_moves_a_key_that_grew_hot(spark, warehouse):
+    table = warehouse.versioned("dwd.things")
+    delivered = rows(OLD, [])
+    for lot in (rows(FIRST, [1, 1, 2, 3, None]).union(rows(OLD, [2])), rows(FIRST, [1, 1]).union(rows(OLD, [3] * 4))):
+        delivered = delivered.union(lot)
+        Buckets(table, ["id"], BUCKETS, hot_rows=3).merge_newest(lot)
+        assert bag(table.read()) == bag(current_rows(delivered, ["id"]))
+    assert {row.id for row in table.read_apart(table.current())[1].collect()} == {1, 3, None}

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.operators.rows import scan_period
+from tierhouse.operators.rows import before_period, scan_period, stamp_live
 from tierhouse.plans.dimension import Lookups
-from tierhouse.plans.model import open_tables
+from tierhouse.plans.model import RECORD, open_tables
 from tierhouse.plans.orders import latest_live_increments
 from tierhouse.sources.archive import feed_files, restore_files
+from tierhouse.sources.buckets import Buckets
 from tierhouse.sources.feeds import Feed
 from tierhouse.sources.files import Folder
 from tierhouse.sources.scratch import scratch_folder
@@ -31,6 +32,12 @@ def store(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return warehouse.versioned(name).replace(rows).read()
 
 
+def store_orders_before(warehouse: Warehouse, name: str, period: str) -> None:
+    """Create the orders' detail table as merging all earlier periods leaves it: their current rows, in buckets."""
+    earlier = before_period(warehouse.read("input.biz_order_ods"), period)
+    Buckets(warehouse.versioned(name), RECORD).merge_newest(stamp_live(earlier))
+
+
 def store_period(warehouse: Warehouse, name: str, rows: DataFrame, period: str) -> None:
     """Put one period of `rows` into a raw table."""
     warehouse.partitioned(name).create(rows.schema).overwrite(scan_period(rows, period), period)

@@ -15,7 +15,7 @@ from tierhouse.operators.audit import count_differences
 from tierhouse.operators.rows import PERIOD, before_period, stack, stamp_live, union_padded
 from tierhouse.plans.model import ATTRIBUTE_FEED, FEEDS, RECORD, WORK_JOB_FEED
 from tierhouse.plans.orders import current_orders
-from tierhouse.queries.common import RUN_PERIOD, new_warehouse, restore_drop, store, store_period
+from tierhouse.queries.common import RUN_PERIOD, new_warehouse, restore_drop, store, store_orders_before, store_period
 from tierhouse.session import run_together
 from tierhouse.sources.scratch import materialize
 from tierhouse.sources.warehouse import Warehouse
@@ -31,11 +31,11 @@ def detail_merge_by_key(spark: SparkSession, folder: str, period: str = RUN_PERI
 
 
 def detail_merge_bucketed(spark: SparkSession, folder: str, first: str = RUN_PERIOD) -> DataFrame:
-    """Merge every period of orders from `first` on, one by one. Only the first merge has to shuffle the table."""
+    """Merge every period of orders from `first` on, one by one. Each merge shuffles only its own period."""
     warehouse = new_warehouse(spark, folder)
     orders = warehouse.read("input.biz_order_ods")
     job = Merge("ods.biz_order", "dwd.biz_order", RECORD, backups=1)
-    store(warehouse, job.target, current_orders(before_period(orders, first)))
+    store_orders_before(warehouse, job.target, first)
     for period in warehouse.partitioned(job.source).load(orders.where(orders[PERIOD] >= first)).periods():
         job.run(warehouse, period)
     return warehouse.read(job.target)

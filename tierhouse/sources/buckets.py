@@ -1,15 +1,14 @@
 """Keyed tables that are stored in hash buckets, so that changing some keys never shuffles the table.
 
 An ordinary merge shuffles the whole table as soon as the delta's keys are too many to broadcast. Here only
-the delta moves: each task reads one bucket, meets its share of the delta and writes the bucket anew.
+the delta moves: each task reads one bucket, meets its share of the delta and writes the bucket anew. In a large
+table that is done to the recently changed rows alone, so that a small delta does not cost a copy of the table.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,30 +17,69 @@ from pyspark.sql.types import StructType
 
 from tierhouse.functions.predicates import non_null
 from tierhouse.operators.joins import in_groups, matched, outside_groups, unmatched
-from tierhouse.operators.merge import upsert
+from tierhouse.operators.merge import current_rows, upsert
+from tierhouse.operators.rows import PERIOD, union_padded
 from tierhouse.operators.skew import per_key
 from tierhouse.session import run_together
-from tierhouse.sources.files import Folder
+from tierhouse.sources.catalog import write_buckets
 from tierhouse.sources.scratch import materialize, temporary_folder
-from tierhouse.sources.tables import Version, VersionedTable, conform, no_rows
+from tierhouse.sources.tables import Bucketing, Version, VersionedTable, conform
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# A table gets a bucket for about this many bytes, and is dealt anew once its buckets have grown fourfold.
-BUCKET_BYTES, FEWEST_BUCKETS, GROWTH = 128 << 20, 8, 4
+# A table gets a bucket for about this many bytes, and is dealt anew once its buckets have grown fourfold. The task
+# that writes a bucket holds its rows uncompressed, which takes several times as much memory.
+BUCKET_BYTES, FEWEST_BUCKETS, GROWTH = 32 << 20, 8, 4
+
+# Recent rows are kept apart until they are this share of the settled ones, unless those are cheap to write anew.
+RECENT_SHARE, CHEAP_BYTES = 1 / 3, 16 << 20
+
+# About what a value takes in a file, for sizing rows that are not stored yet.
+VALUE_BYTES = 3
 
 # Up to this many of the delta's keys for each bucket are held in a hash table. With more, both sides are sorted.
 HASHED_KEYS = 1_000_000
 
 
+@dataclass(frozen=True)
+class _Dealer:
+    """Sends the rows of one change, of `n_keys` keys, to `count` buckets, but for those with a null or `hot` key."""
+
+    keys: list[str]
+    count: int
+    n_keys: int
+    hot: DataFrame | None
+
+    def ordinary(self, df: DataFrame) -> DataFrame:
+        """The rows that belong in buckets, a bucket per partition."""
+        keyed = df.where(non_null(*self.keys))
+        rows = keyed if self.hot is None else unmatched(keyed, self.hot, self.keys)
+        return rows.repartition(self.count, *self.keys)
+
+    def left_out(self, df: DataFrame) -> DataFrame:
+        """The other rows."""
+        keyless = df.where(~non_null(*self.keys))
+        return keyless if self.hot is None else keyless.union(matched(df, self.hot, self.keys))
+
+    def with_notes(self, bucketed: DataFrame, notes: DataFrame) -> DataFrame:
+        """Add the columns of `notes`, which has a row per key at most, to rows that stay in their buckets.
+
+        Spark would move an anti join ahead of a repartition, and so shuffle twice. It would also deal two freshly
+        shuffled sides to its usual number of partitions, which the `distinct` prevents.
+        """
+        # For a broadcast join Spark would stop reading by bucket, and the files would multiply with each change.
+        method = "shuffle_hash" if self.n_keys <= self.count * HASHED_KEYS else "merge"
+        return bucketed.join(notes.repartition(self.count, *self.keys).distinct().hint(method), self.keys, "left")
+
+
 @dataclass(frozen=True)
 class Buckets:
-    """A way to change a versioned `table` by its `keys`. It leaves two parts, which readers see as one.
+    """A way to change a versioned `table` by its `keys`. It leaves up to three parts, which readers see as one.
 
-    A bucket cannot be split over tasks, so rows with a null in their key, and keys with over `hot_rows` rows, are
-    kept out of the buckets in a loose part. Whatever else wrote the table leaves loose rows, and so does a change in
-    the number of buckets; the next change sorts them in. That number is stored with each version. It follows the
-    table's size, unless it is fixed as `count`.
+    Two lie in buckets, the settled rows and the recent ones; see `Bucketing`. A bucket cannot be split over tasks,
+    so rows with a null in their key, and keys with over `hot_rows` rows, are kept out of the buckets in a loose part.
+    Whatever else wrote the table leaves loose rows, and so does a change in the number of buckets; the next change
+    sorts them in. That number is stored with each version. It follows the table's size, unless it is fixed as `count`.
     """
 
     table: VersionedTable
@@ -54,6 +92,34 @@ class Buckets:
         label = "..".join(dict.fromkeys([min(periods), max(periods)]))
         self._change(delta, lambda old, new: upsert(old, new, self.keys, *periods), label, onto)
 
+    def merge_newest(self, rows: DataFrame, label: str | None = None) -> None:
+        """Take in rows of any periods, leaving the `current_rows` of their keys. The table is created if absent.
+
+        Each key's last period is found on those columns alone. Whole rows move once, and only to reach their bucket.
+        """
+        old = self.table.current() if self.table.exists() else Version(0, rows.schema.jsonValue(), {})
+        keys, rows = list(self.keys), conform(rows, StructType.fromJson(old.schema))
+        count = self.count or self._fitting_count(old, rows)
+        bucketed, loose = self._parts(old, count)
+        period, is_hot = F.col(PERIOD).cast("bigint"), F.col("_rows") > self.hot_rows
+        known = union_padded(rows.withColumn("_new", F.lit(True)), loose, *bucketed).where(non_null(*keys))
+        tallies = F.count("*").alias("_rows"), F.max(period).alias("_newest"), F.bool_or("_new").alias("_new")
+        with temporary_folder(self.table.spark) as scratch:
+            notes = materialize(per_key(known, keys, *tallies).where(F.col("_new") | is_hot).drop("_new"), scratch)
+            n_keys, n_hot = notes.agg(F.count("*"), F.count_if(is_hot)).first()
+            dealer = _Dealer(keys, count, n_keys, materialize(notes.where(is_hot), scratch) if n_hot else None)
+
+            noted = [dealer.with_notes(part, notes) for part in (*bucketed, dealer.ordinary(rows.union(loose)))]
+            stays = F.isnull("_rows") | (~is_hot & (period == F.col("_newest")))
+            inside = union_padded(*noted).where(stays).select(rows.columns)
+
+            stored = dealer.left_out(union_padded(loose, *bucketed) if n_hot else loose)
+            arriving = materialize(dealer.left_out(rows), scratch)
+            merged = current_rows(matched(stored, arriving, keys).union(arriving), keys)
+            outside = unmatched(stored, arriving, keys).union(merged)
+            parts = self._write(self._bucketing(count).settled, inside, outside, count)
+        self.table.publish(Version(old.number + 1, old.schema, parts, label, old.number))
+
     def replace_groups(self, rows: DataFrame, label: str) -> None:
         """Publish `rows` in place of the stored rows with their keys. Here null is a key like any other."""
         self._change(rows, lambda old, new: outside_groups(old, new, self.keys).unionByName(new), label)
@@ -62,79 +128,73 @@ class Buckets:
         """The stored rows that have the key of one of `rows`. Here null is a key like any other."""
         version = self.table.current()
         bucketed, loose = self._parts(version, self.stored_count(version))
-        return matched(bucketed, rows, self.keys).unionByName(in_groups(loose, rows, self.keys))
+        return union_padded(*(matched(part, rows, self.keys) for part in bucketed), in_groups(loose, rows, self.keys))
 
     def stored_count(self, version: Version) -> int:
         """The number of buckets that a version has for these keys, 0 if it has none."""
-        counts = (int(word) for part in version.parts if (word := part.partition(" ")[0]).isdigit())
-        return next((count for count in counts if self._part_name(count) in version.parts), 0)
-
-    def changed_parts(
-        self, old: Version, delta: DataFrame, combine: Combine, count: int, scratch: Folder
-    ) -> tuple[DataFrame, DataFrame]:
-        """The rows that a change leaves in the buckets, a bucket per partition, and those it leaves loose."""
-        keys, (bucketed, loose) = list(self.keys), self._parts(old, count)
-        arriving = loose.select(keys).union(delta.select(keys)).where(non_null(*keys))
-        sizes, is_hot = per_key(arriving, keys, F.count("*").alias("_rows")), F.col("_rows") > self.hot_rows
-        n_keys, n_hot = sizes.agg(F.count("*"), F.count_if(is_hot)).first()
-        hot = materialize(sizes.where(is_hot), scratch) if n_hot else None
-
-        def ordinary(df: DataFrame) -> DataFrame:
-            keyed = df.where(non_null(*keys))
-            return (keyed if hot is None else unmatched(keyed, hot, keys)).repartition(count, *keys)
-
-        def left_out(df: DataFrame) -> DataFrame:
-            keyless = df.where(~non_null(*keys))
-            return keyless if hot is None else keyless.union(matched(df, hot, keys))
-
-        # For a broadcast join Spark would stop reading by bucket, and the files would multiply with each change.
-        replaced = per_key(delta, keys).hint("shuffle_hash" if n_keys <= count * HASHED_KEYS else "merge")
-        staying = [rows.join(replaced, keys, "left_anti") for rows in (bucketed, ordinary(loose))]
-        return ordinary(delta).unionByName(staying[0].union(staying[1])), combine(left_out(loose), left_out(delta))
+        stored = version.bucketing()
+        return stored.buckets if stored and stored.keys == tuple(self.keys) else 0
 
     def _change(self, delta: DataFrame, combine: Combine, label: str, onto: Version | None = None) -> None:
         current = self.table.current()
         old = onto or current
-        count, delta = self.count or self._fitting_count(old), conform(delta, StructType.fromJson(old.schema))
+        keys, delta = list(self.keys), conform(delta, StructType.fromJson(old.schema))
+        count = self.count or self._fitting_count(old, delta)
+        names, (bucketed, loose) = self._bucketing(count), self._parts(old, count)
+        arriving = union_padded(delta.withColumn("_new", F.lit(True)), loose).where(non_null(*keys))
+        sizes = per_key(arriving, keys, F.count("*").alias("_rows"), F.bool_or("_new").alias("_new"))
+        is_hot = F.col("_rows") > self.hot_rows
+        n_keys, n_hot, n_strays, n_rows = sizes.agg(
+            F.count("*"),
+            F.count_if(is_hot),
+            F.count_if(~is_hot & F.isnull("_new")),
+            F.sum(F.when(~is_hot, F.col("_rows"))),
+        ).first()
         with temporary_folder(self.table.spark) as scratch:
-            bucketed, loose = self.changed_parts(old, delta, combine, count, scratch)
-            writes = partial(self._write_buckets, bucketed, count), partial(self.table.write, loose)
-            parts = dict(zip([self._part_name(count), self.table.BASE], run_together(self.table.spark, writes)))
-        self.table.publish(Version(current.number + 1, old.schema, parts, label, old.number))
-
-    def _fitting_count(self, version: Version) -> int:
+            dealer = _Dealer(keys, count, n_keys, materialize(sizes.where(is_hot), scratch) if n_hot else None)
+            name, kept = names.settled, {}
+            # Recent rows hide the settled rows of their keys. Stray loose rows must not, and those of a hot key cannot.
+            fits = not n_strays and self._has_room(old, names, (n_rows or 0) * len(delta.columns) * VALUE_BYTES)
+            if fits and (not n_hot or matched(bucketed[0], dealer.hot, keys).isEmpty()):
+                name, kept, bucketed = names.recent, {names.settled: old.parts[names.settled]}, bucketed[1:]
+
+            replaced = per_key(delta, keys, F.count("*").alias("_replacing"))
+            stored = [*bucketed, dealer.ordinary(loose)] if n_strays else bucketed
+            staying = [dealer.with_notes(part, replaced).where(F.isnull("_replacing")) for part in stored]
+            inside = union_padded(dealer.ordinary(delta), *(part.drop("_replacing") for part in staying))
+            parts = self._write(name, inside, combine(dealer.left_out(loose), dealer.left_out(delta)), count)
+        self.table.publish(Version(current.number + 1, old.schema, kept | parts, label, old.number))
+
+    def _has_room(self, version: Version, names: Bucketing, more_bytes: int) -> bool:
+        """Whether so many bytes may join the recent rows, instead of all rows being written anew as settled ones."""
+        if names.settled not in version.parts or self.table.is_in_catalog():
+            return False
+        settled = self.table.folder.size(version.parts[names.settled])
+        recent = self.table.folder.size(version.parts[names.recent]) if names.recent in version.parts else 0
+        return settled > CHEAP_BYTES and recent + more_bytes <= settled * RECENT_SHARE
+
+    def _fitting_count(self, version: Version, delta: DataFrame) -> int:
         size, stored = sum(map(self.table.folder.size, version.parts.values())), self.stored_count(version)
         if stored and size <= stored * BUCKET_BYTES * GROWTH:
             return stored
+        size += delta.count() * len(delta.columns) * VALUE_BYTES
         return max(1 << (size // BUCKET_BYTES).bit_length(), FEWEST_BUCKETS)
 
-    def _part_name(self, count: int) -> str:
-        return f"{count} buckets of {', '.join(self.keys)}"
-
-    def _parts(self, version: Version, count: int) -> tuple[DataFrame, DataFrame]:
-        """A version's rows that lie in this many buckets, and all its others."""
-        spark, schema, others = self.table.spark, StructType.fromJson(version.schema), dict(version.parts)
-        folder = others.pop(self._part_name(count), None)
-        loose = self.table.read(replace(version, parts=others))
-        if folder is None:
-            return no_rows(spark, schema), loose
-        layout = f"CLUSTERED BY ({', '.join(f'`{key}`' for key in self.keys)}) INTO {count:d} BUCKETS"
-        with self._catalog_entry() as name:
-            statement = f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION :path"
-            spark.sql(statement, args={"path": self.table.folder.uri(folder)})
-            return spark.table(name), loose
+    def _bucketing(self, count: int) -> Bucketing:
+        return Bucketing(count, tuple(self.keys))
+
+    def _parts(self, version: Version, count: int) -> tuple[list[DataFrame], DataFrame]:
+        """A version's rows that lie in this many buckets, part by part, and all its others."""
+        if version.bucketing() == self._bucketing(count):
+            return self.table.read_apart(version)
+        return [], self.table.read(version)
+
+    def _write(self, name: str, bucketed: DataFrame, loose: DataFrame, count: int) -> dict[str, str]:
+        """Write the bucketed part of that name and the loose part, and return their folders."""
+        writes = partial(self._write_buckets, bucketed, count), partial(self.table.write, loose)
+        return dict(zip([name, self.table.BASE], run_together(self.table.spark, writes)))
 
     def _write_buckets(self, df: DataFrame, count: int) -> str:
         folder = self.table.new_folder()
-        with self._catalog_entry() as name:
-            df.write.bucketBy(count, *self.keys).saveAsTable(name, "parquet", path=self.table.folder.uri(folder))
+        write_buckets(df, self.table.folder.uri(folder), self.keys, count)
         return folder
-
-    @contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        """Spark knows of buckets only through its catalog. The entry is external, so its files outlive it."""
-        name = f"tierhouse_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.table.spark.sql(f"DROP TABLE IF EXISTS {name}")

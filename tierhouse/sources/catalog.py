@@ -6,8 +6,11 @@ of its current version's folders, which a single statement points at the next ve
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierhouse.sources.files import Folder
@@ -56,6 +59,31 @@ class CatalogEntry:
         return True
 
 
+def read_buckets(spark: SparkSession, uri: str, columns: StructType, keys: Sequence[str], count: int) -> DataFrame:
+    """The rows that `write_buckets` wrote, such that a join on their keys need not shuffle them."""
+    layout = f"CLUSTERED BY ({', '.join(map(_identifier, keys))}) INTO {count:d} BUCKETS"
+    with _passing_entry(spark) as name:
+        statement = f"CREATE TABLE {name} ({columns.toNullable().toDDL()}) USING parquet {layout} LOCATION :path"
+        spark.sql(statement, args={"path": uri})
+        return spark.table(name)
+
+
+def write_buckets(df: DataFrame, uri: str, keys: Sequence[str], count: int) -> None:
+    """Write rows to a new folder, in so many hash buckets of their keys."""
+    with _passing_entry(df.sparkSession) as name:
+        df.write.bucketBy(count, *keys).saveAsTable(name, "parquet", path=uri)
+
+
+@contextmanager
+def _passing_entry(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. The entry is external, so its files outlive it."""
+    name = f"tierhouse_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

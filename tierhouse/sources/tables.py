@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import logging
 import posixpath
+import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -23,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tierhouse.functions.periods import Grain, fill_period
 from tierhouse.operators.rows import PERIOD
-from tierhouse.sources.catalog import CatalogEntry
+from tierhouse.sources.catalog import CatalogEntry, read_buckets
 from tierhouse.sources.files import Folder, Journal
 
 log = logging.getLogger(__name__)
@@ -304,6 +305,23 @@ def _dealt_to_files(rows: DataFrame, by: str, files: dict[str, int]) -> DataFram
     return rows.repartitionById(sum(files.values()), file)
 
 
+class Bucketing(NamedTuple):
+    """A number of hash buckets of some keys, and the names of the two parts of a version that may lie in them."""
+
+    buckets: int
+    keys: tuple[str, ...]
+
+    @property
+    def settled(self) -> str:
+        """The part that holds the bulk of the rows."""
+        return f"{self.buckets} buckets of {', '.join(self.keys)}"
+
+    @property
+    def recent(self) -> str:
+        """The part whose rows take the place of the settled rows with their keys."""
+        return f"changes to {self.settled}"
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a `VersionedTable`: the data folder of each of its named parts.
@@ -325,6 +343,13 @@ class Version:
         first, _, last = (self.label or "").partition("..")
         return first <= label <= (last or first)
 
+    def bucketing(self) -> Bucketing | None:
+        """The buckets that this version has, if any."""
+        for part in self.parts:
+            if found := re.fullmatch(r"(\d+) buckets of (.+)", part):
+                return Bucketing(int(found[1]), tuple(found[2].split(", ")))
+        return None
+
 
 class VersionedTable:
     """A table whose every change is published as a new version: a keyed detail table, a dimension, a history.
@@ -351,6 +376,10 @@ class VersionedTable:
         """Whether a version has been published."""
         return self._journal.last_number() > 0
 
+    def is_in_catalog(self) -> bool:
+        """Whether the table has a name in the catalog, whose readers take its folders as they are."""
+        return self._entry is not None
+
     def version(self, number: int) -> Version:
         """The version with that number."""
         return Version(**{"parent": number - 1, **self._journal.read(number)})
@@ -387,9 +416,21 @@ class VersionedTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. The frame is not affected by later changes."""
-        version = version or self.current()
-        schema, paths = StructType.fromJson(version.schema), [self.folder / name for name in version.parts.values()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        bucketed, loose = self.read_apart(version or self.current())
+        return reduce(DataFrame.union, [loose, *bucketed])
+
+    def read_apart(self, version: Version) -> tuple[list[DataFrame], DataFrame]:
+        """A version's rows in buckets, the settled ones that still count and then any recent ones, and its others."""
+        schema, parts, bucketing = StructType.fromJson(version.schema), dict(version.parts), version.bucketing()
+        names = [bucketing.settled, bucketing.recent] if bucketing else []
+        uris = [self.folder.uri(parts.pop(name)) for name in names if name in parts]
+        paths = [self.folder / name for name in parts.values()]
+        loose = self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        bucketed = [read_buckets(self.spark, uri, schema, bucketing.keys, bucketing.buckets) for uri in uris]
+        if len(bucketed) < 2:
+            return bucketed, loose
+        keys, (settled, recent) = list(bucketing.keys), bucketed
+        return [settled.join(recent.hint("shuffle_hash"), keys, "left_anti").select(schema.names), recent], loose
 
     def replace(self, df: DataFrame, label: str | None = None, built_from: int | None = None) -> VersionedTable:
         """Make `df` the table, with its columns, whether or not the table exists."""
