@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, operators_above
+from tests.helpers import bag, frame, operators_above
 from tierhouse.operators import history, joins, latest, merge
 from tierhouse.operators.rows import delete_where, scan_period, union_padded
 from tierhouse.plans.dimension import business_dimension
@@ -14,6 +14,7 @@ from tierhouse.plans.model import open_tables
 from tierhouse.queries import dimension
 from tierhouse.queries.common import latest_orders, lookups
 from tierhouse.session import settings
+from tierhouse.sources.buckets import Buckets
 from tierhouse.sources.scratch import materialize
 
 PERIOD = "20190313"
@@ -141,3 +142,22 @@ def test_the_tied_sites_of_one_business_are_spread_over_tasks(spark, sample):
     per_task = tasks[tasks.buid == buid].task.value_counts()
     assert per_task.sum() >= 20_000
     assert per_task.max() <= per_task.sum() / 4
+
+
+def test_whole_orders_cross_one_exchange_to_meet_all_four_rankings(spark, awkward):
+    tables = open_tables(spark, awkward)
+    orders = materialize(latest_orders(tables))
+    with settings(spark, AS_IF_LARGE):
+        above = operators_above(plan_of(business_dimension(orders, lookups(tables))), r"FileScan.*bte_custname")
+    assert above.partition("Inner")[2].count("Exchange") == 1
+
+
+def test_the_latest_rows_are_fetched_from_their_buckets_without_a_shuffle(spark, warehouse):
+    given = [(1, "a", 5), (2, "a", 5), (2, "a", 5), (2, "a", 4), (2, "b", 1), (None, "b", 2), (3, None, None)]
+    rows = frame("id int, key string, time int, etl_time string", *((*row, PERIOD) for row in given))
+    table = warehouse.versioned("dwd.things").replace(rows.limit(0))
+    Buckets(table, ["id"]).merge(rows, PERIOD)
+    with settings(spark, AS_IF_LARGE):
+        found = latest.latest(table.read(), KEY, ["time", "id"], ends_in_id=True)
+        assert "Exchange" not in operators_above(plan_of(found), r"FileScan.*etl_time.*Bucketed: true")
+        assert bag(found.drop("etl_time")) == bag([(2, "a", 5), (2, "a", 5), (None, "b", 2), (3, None, None)])

@@ -13,7 +13,11 @@ from tierhouse.operators.skew import per_key
 
 
 def latest(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], contenders: DataFrame | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    contenders: DataFrame | None = None,
+    ends_in_id: bool = False,
 ) -> DataFrame:
     """Each key's top rows by `order`, descending with nulls last. Ties all stay; null is a key like any other.
 
@@ -21,14 +25,26 @@ def latest(
     tie: the top rank is found by an aggregate over the narrow columns and then joined back.
 
     With `contenders`, the top rank is sought among those rows, and the rows of `df` that have it are returned.
+
+    If the order `ends_in_id`, rows that have that id are joined back on it. A table in buckets of the id then stays
+    where it is, at the price of a second scan for the rows without one.
     """
     ranks = [as_column(column).alias(f"_rank_{position}") for position, column in enumerate(order)]
     tops = per_key(df if contenders is None else contenders, keys, F.max(F.struct(*ranks)).alias("_best"))
     tops = tops.select(F.struct(*keys, "_best.*").alias("_top"))
-    # Key and rank together spread a hot key over all partitions. Their hash is the only join key, because one
-    # number sorts and probes fastest; `between` compares the values exactly without becoming a key as well.
-    is_top = (F.col("_hash") == F.xxhash64("_top")) & F.struct(*keys, *ranks).between(F.col("_top"), F.col("_top"))
-    return df.withColumn("_hash", F.xxhash64(F.struct(*keys, *ranks))).join(tops, is_top, "left_semi").drop("_hash")
+    # `between` compares the values exactly without becoming a join key.
+    is_top = F.struct(*keys, *ranks).between(F.col("_top"), F.col("_top"))
+
+    def by_hash(rows: DataFrame, sought: DataFrame) -> DataFrame:
+        # Key and rank together spread a hot key over all partitions, and one number sorts and probes fastest.
+        hashed = rows.withColumn("_hash", F.xxhash64(F.struct(*keys, *ranks)))
+        return hashed.join(sought, (F.col("_hash") == F.xxhash64("_top")) & is_top, "left_semi").drop("_hash")
+
+    if not ends_in_id:
+        return by_hash(df, tops)
+    row_id, top_id = as_column(order[-1]), F.col(f"_top._rank_{len(order) - 1}")
+    by_id = df.where(row_id.isNotNull()).join(tops, (row_id == top_id) & is_top, "left_semi")
+    return by_id.union(by_hash(df.where(row_id.isNull()), tops.where(top_id.isNull())))
 
 
 def latest_or_blank(

@@ -122,6 +122,7 @@ def business_dimension(
 
     The tables that grow are ranked, and attached by inner joins so that the ties of one key can be spread over
     tasks. `stage` may store each ranking first, which keeps the plan small and tells the planner its true size.
+    The rankings are gathered on the orders' keys alone, so that the wide orders go through one join instead of four.
     """
     work_orders = latest_orders.select(F.col("sps_orderid").alias("order_id"))
     rankings = [
@@ -132,10 +133,14 @@ def business_dimension(
     ]
     industries, sites, jobs, products = run_together(latest_orders.sparkSession, rankings)
 
-    rows = attach(latest_orders, "buid", industries, "buid", _INDUSTRY_COLUMNS)
-    rows = attach(rows, "buid", sites, "buid", _SITE_COLUMNS)
-    rows = attach(rows, "sps_orderid", products, "order_id", {"saas_product_type": "saas_product_type"})
-    rows = attach(rows, "buid", jobs, "buid", {"typt_hy_status": "status"})
+    keys = ["buid", "sps_orderid"]
+    found = latest_orders.select(keys).distinct()
+    found = attach(found, "sps_orderid", products, "order_id", {"saas_product_type": "saas_product_type"})
+    found = attach(found, "buid", jobs, "buid", {"typt_hy_status": "status"})
+    found = attach(found, "buid", industries, "buid", _INDUSTRY_COLUMNS)
+    found = attach(found, "buid", sites, "buid", _SITE_COLUMNS)
+    added, both = {name: name for name in found.drop(*keys).columns}, {"_keys": F.struct(*keys)}
+    rows = attach(latest_orders.withColumns(both), "_keys", found.withColumns(both), "_keys", added)
     rows = with_city(_describe(rows, tables.item_price), tables.city)
     fixed = {"intersect_user": F.lit(0), "delete_time": F.lit(None).cast("timestamp_ntz"), END: F.lit(OPEN_END)}
     return rows.fillna("", ["site_url"]).withColumns(fixed).select(*COLUMNS)

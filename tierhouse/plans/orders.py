@@ -55,9 +55,10 @@ def _recency() -> list[Column]:
 def latest_live_orders(orders: DataFrame, deletions: DataFrame) -> DataFrame:
     """Each business's last completed order among those active at or after its last decommissioning.
 
-    The winning rank is found on a few columns. Whole rows are cut down to it before they meet the deletions.
+    The winning rank is found on a few columns. Whole rows are cut down to it before they meet the deletions, and
+    without a shuffle if they lie in buckets of their id.
     """
-    return _alive(latest(orders, BUSINESS, _recency(), contenders=_alive(orders, deletions)), deletions)
+    return _alive(latest(orders, BUSINESS, _recency(), _alive(orders, deletions), ends_in_id=True), deletions)
 
 
 def latest_live_increments(raw_orders: DataFrame, deletions: DataFrame) -> DataFrame:

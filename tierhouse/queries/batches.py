@@ -13,12 +13,20 @@ from tierhouse.jobs.batch import Batch, Progress, Status, Step, advance
 from tierhouse.jobs.loads import Land, Merge, Repair
 from tierhouse.jobs.settings import run_batch
 from tierhouse.operators.audit import period_counts
-from tierhouse.operators.rows import before_period, stack, union_padded
+from tierhouse.operators.rows import stack, union_padded
 from tierhouse.plans.builders import BATCH_SETTINGS
 from tierhouse.plans.dimension import business_dimension
 from tierhouse.plans.model import ATTRIBUTE_FEED, DELETION_FEED, FEEDS, INDUSTRY_FEED, RECORD, WORK_JOB_FEED
-from tierhouse.plans.orders import current_orders
-from tierhouse.queries.common import RESEND, RUN_PERIOD, latest_orders, lookups, new_warehouse, restore_drop, store
+from tierhouse.queries.common import (
+    RESEND,
+    RUN_PERIOD,
+    latest_orders,
+    lookups,
+    new_warehouse,
+    restore_drop,
+    store,
+    store_orders_before,
+)
 from tierhouse.session import run_together
 from tierhouse.sources.tables import Version, no_rows
 from tierhouse.sources.warehouse import Warehouse
@@ -132,9 +140,8 @@ def warehouse_period_run(spark: SparkSession, folder: str, period: str = RUN_PER
 
 def open_all_layers(warehouse: Warehouse, period: str) -> str:
     """Store the tables that the batch `all_layers` starts a period from, and return the folder of its feeds."""
-    earlier_orders = current_orders(before_period(warehouse.read("input.biz_order_ods"), period))
     steps = [
-        partial(store, warehouse, "dwd.biz_order", earlier_orders),
+        partial(store_orders_before, warehouse, "dwd.biz_order", period),
         partial(store, warehouse, "dwd.work_job", warehouse.read("input.work_job")),
         partial(store, warehouse, "dim.biz_info", warehouse.read("input.biz_info")),
         partial(warehouse.partitioned("dwd.order_attr").load, warehouse.read("input.order_attr")),
