@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import FEED, bag, data_files, deliver, frame
+from tests.helpers import FEED, bag, data_files, deliver, frame, operators_above
 from tierhouse.operators.history import OPEN_END
 from tierhouse.operators.merge import current_rows
 from tierhouse.operators.rows import DELETED
+from tierhouse.sources.buckets import Buckets
 from tierhouse.sources.files import Folder
 from tierhouse.sources.tables import PeriodTable
 from tierhouse.streaming.fold import FoldedTable
@@ -66,6 +67,23 @@ def test_the_stored_table_equals_the_batch_result_after_every_increment(warehous
         assert bag(warehouse.read("dwd.things")) == bag(current_rows(frame(ROWS, *rows[:end]), ["id"]))
 
 
+def test_arriving_rows_are_shuffled_once_and_stored_ones_never(spark, table, tmp_path, monkeypatch):
+    plans, write = [], Buckets._write_buckets
+
+    def noting(self, df, count):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df, count)
+
+    monkeypatch.setattr(Buckets, "_write_buckets", noting)
+    for number, rows in enumerate(INCREMENTS):
+        frame(ROWS, *rows).withColumnRenamed("name", "arriving").write.parquet(path := str(tmp_path / str(number)))
+        table.absorb(spark.read.parquet(path).withColumnRenamed("arriving", "name"), number)
+    assert len(plans) == len(INCREMENTS)
+    assert [operators_above(plan, "FileScan.*arriving#").count("Exchange") for plan in plans] == [1, 1, 1]
+    assert not any("Exchange" in operators_above(plan, "Bucketed: true") for plan in plans[1:])
+    assert bag(table.table.read()) == bag(MERGED)
+
+
 def test_only_the_touched_groups_are_folded_and_null_is_a_group(warehouse):
     def count_folds(rows):
         return rows.groupBy("id", "name").agg((F.sum("folds") + 1).alias("folds"))

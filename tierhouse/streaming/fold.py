@@ -63,13 +63,19 @@ def checkpoint_of(table: VersionedTable | PeriodTable) -> str:
     return table.folder / "_checkpoint"
 
 
+def unused_label(table: VersionedTable, number: int) -> str | None:
+    """The label for the version that the increment with this number makes, or None if the table has it already."""
+    labels = (version.label or "" for version in table.versions())
+    last = next((int(label.removeprefix(_LABEL)) for label in labels if label.startswith(_LABEL)), -1)
+    return f"{_LABEL}{number}" if number > last else None
+
+
 def publish_once(table: VersionedTable, keys: Sequence[str], groups: DataFrame, number: int) -> None:
     """Store the groups that the increment with this number has changed, unless the table has them already."""
-    labels = (version.label or "" for version in table.versions())
-    if number <= next((int(label.removeprefix(_LABEL)) for label in labels if label.startswith(_LABEL)), -1):
+    if not (label := unused_label(table, number)):
         return
     if table.exists():
         with temporary_folder(table.spark) as scratch:
-            Buckets(table, keys).replace_groups(materialize(groups, scratch), f"{_LABEL}{number}")
+            Buckets(table, keys).replace_groups(materialize(groups, scratch), label)
     else:
-        table.replace(groups, f"{_LABEL}{number}")
+        table.replace(groups, label)

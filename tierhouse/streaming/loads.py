@@ -12,10 +12,11 @@ from tierhouse.functions.periods import fill_period
 from tierhouse.operators.history import period_states, versions_from_states
 from tierhouse.operators.merge import current_rows
 from tierhouse.operators.rows import DELETED, stamp_live
+from tierhouse.sources.buckets import Buckets
 from tierhouse.sources.feeds import Feed, find_deliveries, parse_files
 from tierhouse.sources.files import Folder, Journal
 from tierhouse.sources.tables import PeriodTable, VersionedTable, no_rows
-from tierhouse.streaming.fold import FoldedTable, checkpoint_of, publish_once, writer
+from tierhouse.streaming.fold import FoldedTable, checkpoint_of, publish_once, unused_label, writer
 
 
 class LoadedFiles:
@@ -68,9 +69,17 @@ def append_rows(stream: DataFrame, path: str, every: str | None = None) -> Strea
     return writer(stream, f"{path}/_checkpoint", every).format("parquet").start(path)
 
 
+class _KeyedTable(FoldedTable):
+    """A table folded by `current_rows`. That fold only picks rows, so stored ones need not leave their buckets."""
+
+    def absorb(self, increment: DataFrame, number: int) -> None:
+        if label := unused_label(self.table, number):
+            Buckets(self.table, self.keys).merge_newest(increment, label)
+
+
 def keyed_table(table: VersionedTable, keys: Sequence[str]) -> FoldedTable:
     """A keyed detail table for a stream of detail rows. An older period that arrives later replaces nothing."""
-    return FoldedTable(table, keys, partial(current_rows, keys=keys))
+    return _KeyedTable(table, keys, partial(current_rows, keys=keys))
 
 
 class StreamedHistory:
